@@ -97,6 +97,14 @@ def with_file_reasons(fetched: DataFrame, files: DataFrame) -> DataFrame:
     return located.withColumn("drop_reason", exact_reason).drop("_at_hand", "damage")
 
 
+def unusable_files(fetched: DataFrame, files: DataFrame) -> DataFrame:
+    """``(path, problem)`` of the files that a fetch looked in and found missing or damaged."""
+    at_hand = files.withColumn("_at_hand", F.lit(True))
+    problem = F.when(F.col("_at_hand"), F.col("damage")).otherwise("missing")
+    needed = fetched.select("path").distinct().join(at_hand, "path", "left")
+    return needed.select("path", problem.alias("problem")).dropna()
+
+
 def fetch_responses(rows: DataFrame, archives: DataFrame) -> DataFrame:
     """Cut the captures of index ``rows`` out of their WARC files, where those are at hand.
 

@@ -1,4 +1,9 @@
-"""Link graphs as tables of ``(crawl, src, dst)``. Each crawl is a graph of its own."""
+"""Link graphs as tables of ``(crawl, src, dst)``. Each crawl is a graph of its own.
+
+Where a function takes ``by``, those columns tell the graphs apart instead of ``crawl``.
+"""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -6,6 +11,7 @@ from pyspark.sql import functions as F
 from crawlgauge.functions.urls import url_host
 from crawlgauge.operators.skew import lookup
 
+BY_CRAWL = ("crawl",)
 EDGE_KEY = ("crawl", "src", "dst")
 PRUNING_MODES = ("closed", "self", "none")
 
@@ -27,32 +33,34 @@ def prune(links: DataFrame, mode: str = "closed") -> DataFrame:
     return edges.distinct()
 
 
-def with_weights(edges: DataFrame, strength: Column | None = None) -> DataFrame:
+def with_weights(
+    edges: DataFrame, by: Sequence[str] = BY_CRAWL, strength: str | None = None
+) -> DataFrame:
     """Add the source's ``out_degree``, and as ``weight`` the edge's share of its total strength.
 
-    By default all edges are equally strong. Reads ``edges`` twice.
+    Without a ``strength`` column all edges are equally strong. Reads ``edges`` twice.
     """
-    strength = F.lit(1) if strength is None else strength
-    totals = edges.groupBy("crawl", "src").agg(
-        F.count("*").alias("out_degree"), F.sum(strength).alias("_total")
+    own = F.col(strength) if strength else F.lit(1)
+    totals = edges.groupBy(*by, "src").agg(
+        F.count("*").alias("out_degree"), F.sum(own).alias("_total")
     )
-    weighted = lookup(edges, totals, ["crawl", "src"])
-    return weighted.withColumn("weight", strength / F.col("_total")).drop("_total")
+    weighted = lookup(edges, totals, [*by, "src"])
+    return weighted.select(*edges.columns, "out_degree", (own / F.col("_total")).alias("weight"))
 
 
-def vertices(edges: DataFrame) -> DataFrame:
-    """``(crawl, id)`` of everything at either end of an edge."""
-    return edges.select("crawl", F.explode(F.array("src", "dst")).alias("id")).distinct()
+def vertices(edges: DataFrame, by: Sequence[str] = BY_CRAWL) -> DataFrame:
+    """The ``id`` of everything at either end of an edge."""
+    return edges.select(*by, F.explode(F.array("src", "dst")).alias("id")).distinct()
 
 
-def degrees(edges: DataFrame) -> DataFrame:
-    """``(crawl, id, in_degree, out_degree, has_self_loop)`` of every vertex of distinct edges."""
+def degrees(edges: DataFrame, by: Sequence[str] = BY_CRAWL) -> DataFrame:
+    """``id, in_degree, out_degree, has_self_loop`` of every vertex of distinct edges."""
     ends = edges.select(
-        "crawl",
+        *by,
         (F.col("src") == F.col("dst")).alias("is_loop"),
         F.posexplode(F.array("src", "dst")).alias("end", "id"),
     )
-    return ends.groupBy("crawl", "id").agg(
+    return ends.groupBy(*by, "id").agg(
         F.count_if(F.col("end") == 1).alias("in_degree"),
         F.count_if(F.col("end") == 0).alias("out_degree"),
         F.bool_or("is_loop").alias("has_self_loop"),
@@ -72,7 +80,6 @@ def host_edges(edges: DataFrame) -> DataFrame:
     )
 
 
-def vertex_key(url: str) -> Column:
-    """A 128-bit digest of crawl and URL, which iterative steps shuffle in place of the strings."""
-    named = F.concat_ws(" ", F.length("crawl").cast("string"), "crawl", url)
-    return F.substring(F.unhex(F.sha2(named, 256)), 1, 16)
+def vertex_key(url: str, by: Sequence[str] = BY_CRAWL) -> Column:
+    """A 128-bit digest of graph and URL, which iterative steps shuffle in place of the strings."""
+    return F.substring(F.unhex(F.sha2(F.concat_ws("\n", *by, url), 256)), 1, 16)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from crawlgauge.functions.common import settle
 from crawlgauge.operators.ordering import top_k
-from crawlgauge.operators.skew import broadcast_if_small, lookup
+from crawlgauge.operators.skew import lookup
 
 
 def by_importance() -> list[Column]:
@@ -70,7 +70,7 @@ def share_changes(importance: DataFrame) -> DataFrame:
     present, past = (F.col("crawl"), F.col("before"), share, absent), ("after", "crawl", absent, share)
     roles = F.stack(F.lit(2), *present, *past).alias("later", "previous_crawl", "now", "then")
     pairs = (
-        lookup(importance, broadcast_if_small(crawls), ["crawl"])
+        lookup(importance, crawls, ["crawl"])
         .select("keywords", roles)
         .dropna(subset=["later", "previous_crawl"])
         .groupBy(F.col("later").alias("crawl"), "keywords", "previous_crawl")

@@ -5,14 +5,15 @@ vertices that link to it. A vertex without outgoing edges passes nothing on. The
 scaled so that a crawl's ranks sum to its number of vertices.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crawlgauge.operators.graph import vertex_key, vertices
+from crawlgauge.operators.graph import BY_CRAWL, vertex_key, vertices, with_weights
 from crawlgauge.operators.ordering import running_total
-from crawlgauge.operators.skew import broadcast_if_small, lookup
+from crawlgauge.operators.skew import lookup
 from crawlgauge.sources.workspace import materialize
 
 RESET = 0.15
@@ -36,17 +37,31 @@ def rank(
     edges: DataFrame,
     reset: float = RESET,
     iterations: int = ITERATIONS,
+    *,
+    by: Sequence[str] = BY_CRAWL,
     nodes: DataFrame | None = None,
+    strength: str | None = None,
+    mostly_sinks: bool = False,
 ) -> DataFrame:
-    """Add ``pagerank`` to the vertices after a fixed number of iterations.
+    """The vertices with their ``pagerank`` after a fixed number of iterations.
 
     Args:
-        edges: the result of :func:`crawlgauge.operators.graph.with_weights`, read several times.
-        nodes: the edges' ``(crawl, id)`` with any further columns, which are kept. A column
-            ``bias`` gives the starting ranks and the reset target in place of 1.
+        edges: distinct edges, which are read several times.
+        nodes: the edges' vertices with any further columns, which are kept. A column ``bias``
+            gives the starting ranks and the reset target in place of 1.
+        strength: the column by which a source divides its rank among its edges.
+        mostly_sinks: most targets have no edges of their own. Their ranks affect no others, so
+            edges to them are then followed in the last iteration only, with the same result.
     """
-    walk = _Walk(edges, nodes, reset)
-    return walk.scaled(pagerank=walk.advance(walk.start, iterations))
+    walk = _Walk(edges, reset, by, nodes, strength)
+    transitions = walk.without_sinks() if mostly_sinks else walk.transitions
+    ranks = walk.start
+    for done in range(iterations):
+        if done and done % ITERATIONS_PER_CHECKPOINT == 0:
+            ranks = materialize(ranks)
+        is_last = done == iterations - 1
+        ranks = walk.step(ranks, walk.transitions if is_last else transitions)
+    return walk.scaled(pagerank=ranks)
 
 
 def rank_until_settled(
@@ -58,31 +73,34 @@ def rank_until_settled(
     moves by more than ``c`` in an iteration, all are within a relative ``c / reset`` of their
     limits, and scaling at most doubles that. So the tolerance is guaranteed, not estimated.
     """
-    walk = _Walk(edges, None, reset)
-    early = ranks = walk.advance(walk.start, ITERATIONS)
-    iterations = ITERATIONS
-    while iterations < max_iterations:
-        before = ranks
-        for _ in range(ITERATIONS_PER_CHECKPOINT - 1):
-            before = walk.step(before)
-        ranks = materialize(walk.step(before))
-        iterations += ITERATIONS_PER_CHECKPOINT
-        change = ranks.agg(F.max(F.abs(F.col("rank") - F.col("previous")))).first()[0] or 0.0
+    walk = _Walk(edges, reset, BY_CRAWL)
+    ranks = walk.start
+    for _ in range(ITERATIONS):
+        ranks = walk.step(ranks)
+    early = ranks = materialize(ranks)
+    # Rank that is caught in a closed group of pages settles slowest: its error shrinks, or flips and
+    # shrinks, by exactly 1 - reset per iteration. One step of each of these sizes cancels it.
+    for size in (1 / (2 - reset), 1 / reset):
+        ranks = walk.step(ranks, rank=walk.held + size * (walk.inflow - walk.held))
+
+    for iteration in range(ITERATIONS + 3, max_iterations + 1):
+        if iteration % ITERATIONS_PER_CHECKPOINT:
+            ranks = walk.step(ranks)
+            continue
+        ranks = materialize(walk.step(ranks, rank=walk.inflow, change=walk.inflow - walk.held))
+        change = ranks.agg(F.max(F.abs("change"))).first()[0] or 0.0
         if change / reset <= tolerance / (2 + tolerance):
-            scaled = walk.scaled(pagerank=ranks, early_pagerank=early)
-            return Convergence(scaled, iterations, change)
-    raise RuntimeError(f"the ranks have not settled after {iterations} iterations")
+            return Convergence(walk.scaled(pagerank=ranks, early_pagerank=early), iteration, change)
+    raise RuntimeError(f"the ranks have not settled after {max_iterations} iterations")
 
 
 def with_bias(nodes: DataFrame, preference: str) -> DataFrame:
     """Turn a non-negative ``preference`` (null is 0) into a ``bias`` that averages 1 per crawl."""
-    nodes = materialize(nodes.fillna({preference: 0.0}))
-    means = broadcast_if_small(nodes.groupBy("crawl").agg(F.avg(preference).alias("_mean")))
-    bias = F.coalesce(F.try_divide(preference, "_mean"), F.lit(1.0))
-    return lookup(nodes, means, ["crawl"]).withColumn("bias", bias).drop(preference, "_mean")
+    preferences = nodes.withColumn("bias", F.zeroifnull(preference)).drop(preference)
+    return _scaled_to_mean_one(preferences, BY_CRAWL, ["bias"])
 
 
-def rank_levels(ranks: DataFrame, group: list[str], gap: float = 1e-6) -> DataFrame:
+def rank_levels(ranks: DataFrame, group: Sequence[str], gap: float = 1e-6) -> DataFrame:
     """Group sorted ranks into numbered levels; a step of more than ``gap`` begins a new one.
 
     Ranks within a cell of width ``gap`` share their level, and a cell can only continue the level
@@ -105,63 +123,72 @@ def rank_levels(ranks: DataFrame, group: list[str], gap: float = 1e-6) -> DataFr
 class _Walk:
     """A graph prepared so that an iteration is one join and one aggregation.
 
-    Besides its edges, every vertex has a transition to itself that carries no rank but the reset
-    share. Vertices without incoming edges thus stay, with no join back to a vertex table.
+    Besides its edges, every vertex has an own transition that carries no rank but the reset share.
+    Vertices without incoming edges thus stay, with no join back to a vertex table.
     """
 
-    def __init__(self, edges: DataFrame, nodes: DataFrame | None, reset: float) -> None:
+    def __init__(
+        self,
+        edges: DataFrame,
+        reset: float,
+        by: Sequence[str],
+        nodes: DataFrame | None = None,
+        strength: str | None = None,
+    ) -> None:
         if not 0 < reset <= 1:
             raise ValueError(f"reset must be above 0 and at most 1, not {reset}")
-        nodes = vertices(edges) if nodes is None else nodes
-        bias = F.col("bias") if "bias" in nodes.columns else F.lit(1.0)
-        self._nodes = materialize(nodes.withColumn("vertex", vertex_key("id")))
-        self._has_hub = not edges.where(F.col("out_degree") > HUB_OUT_DEGREE).isEmpty()
-        links = edges.select(
-            vertex_key("src").alias("vertex"),
-            vertex_key("dst").alias("target"),
-            ((1 - reset) * F.col("weight")).alias("share"),
-            F.lit(0.0).alias("refill"),
+        nodes = vertices(edges, by) if nodes is None else nodes
+        self._by, self._nodes = by, nodes.withColumn("vertex", vertex_key("id", by))
+        links = with_weights(edges, by, strength).select(
+            vertex_key("src", by).alias("vertex"),
+            vertex_key("dst", by).alias("target"),
+            "weight",
+            (F.col("out_degree") > HUB_OUT_DEGREE).alias("from_hub"),
         )
-        refills = self._nodes.select(
-            "vertex",
-            F.col("vertex").alias("target"),
-            F.lit(0.0).alias("share"),
-            (reset * bias).alias("refill"),
-        )
-        self._transitions = links.unionByName(refills)
-        self.start = self._nodes.select("vertex", bias.alias("rank"))
-
-    def step(self, ranks: DataFrame) -> DataFrame:
-        """``(vertex, rank, previous)`` one iteration later.
+        bias = F.col("bias") if "bias" in nodes.columns else F.lit(1.0).alias("bias")
+        own = self._nodes.select("vertex", F.col("vertex").alias("target"), bias)
+        self.transitions = materialize(links.unionByName(own, allowMissingColumns=True))
+        self.start = self.transitions.select("vertex", F.col("bias").alias("rank")).dropna()
+        self._has_hub = self.transitions.agg(F.bool_or("from_hub")).first()[0]
+
+        # What a transition adds to its target's next rank, and to its target's present one.
+        is_own, rank_now = F.col("bias").isNotNull(), F.col("rank")
+        passed_on = (1 - reset) * F.col("weight") * rank_now
+        self.inflow = F.when(is_own, reset * F.col("bias")).otherwise(passed_on)
+        self.held = F.when(is_own, rank_now).otherwise(0.0)
+
+    def without_sinks(self) -> DataFrame:
+        """The transitions into vertices that have outgoing edges."""
+        sources = self.transitions.dropna(subset=["weight"]).select(F.col("vertex").alias("target"))
+        return materialize(lookup(self.transitions, sources.distinct(), ["target"]))
+
+    def step(
+        self, ranks: DataFrame, transitions: DataFrame | None = None, **terms: Column
+    ) -> DataFrame:
+        """Per vertex, the sums of ``terms`` over its incoming transitions; by default its next rank.
 
         Spark shuffles the transitions once per checkpoint and reuses that shuffle. The ranks are
         already partitioned alike, so only their pre-summed contributions move in an iteration.
         """
-        ranks = ranks.select("vertex", "rank")
+        transitions = self.transitions if transitions is None else transitions
         if self._has_hub:
-            flows = lookup(self._transitions, ranks, ["vertex"])
+            flows = lookup(transitions, ranks, ["vertex"], "left")
         else:
-            flows = self._transitions.join(ranks.hint("merge"), "vertex")
-        return flows.groupBy(F.col("target").alias("vertex")).agg(
-            F.sum(F.col("share") * F.col("rank") + F.col("refill")).alias("rank"),
-            F.max(F.when(F.col("vertex") == F.col("target"), F.col("rank"))).alias("previous"),
-        )
-
-    def advance(self, ranks: DataFrame, iterations: int) -> DataFrame:
-        """The checkpointed ranks some iterations later."""
-        for done in range(1, iterations + 1):
-            ranks = self.step(ranks)
-            if done == iterations or done % ITERATIONS_PER_CHECKPOINT == 0:
-                ranks = materialize(ranks.select("vertex", "rank"))
-        return ranks
+            flows = transitions.join(ranks.hint("merge"), "vertex", "left")
+        sums = (F.sum(term).alias(name) for name, term in (terms or {"rank": self.inflow}).items())
+        return flows.groupBy(F.col("target").alias("vertex")).agg(*sums)
 
     def scaled(self, **named_ranks: DataFrame) -> DataFrame:
-        """The vertices with each set of ranks as a column that averages 1 per crawl."""
+        """The vertices with each set of ranks as a column that averages 1 per graph."""
         nodes = self._nodes
         for name, ranks in named_ranks.items():
-            nodes = nodes.join(ranks.select("vertex", F.col("rank").alias(name)), "vertex")
-        nodes = materialize(nodes.drop("vertex"))
-        means = F.struct(*(F.avg(name).alias(name) for name in named_ranks)).alias("_mean")
-        scales = broadcast_if_small(nodes.groupBy("crawl").agg(means))
-        columns = {name: F.col(name) / F.col("_mean")[name] for name in named_ranks}
-        return lookup(nodes, scales, ["crawl"]).withColumns(columns).drop("_mean")
+            nodes = nodes.join(ranks.select("vertex", F.col("rank").alias(name)).hint("merge"), "vertex")
+        return _scaled_to_mean_one(nodes.drop("vertex"), self._by, list(named_ranks))
+
+
+def _scaled_to_mean_one(nodes: DataFrame, by: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Divide columns by their mean in each graph. Where that is 0, all values become 1."""
+    nodes = materialize(nodes)
+    means = nodes.groupBy(*by).agg(F.struct(*(F.avg(c).alias(c) for c in columns)).alias("_mean"))
+    scaled = {c: F.coalesce(F.try_divide(c, F.col("_mean")[c]), F.lit(1.0)) for c in columns}
+    return lookup(nodes, means, by).withColumns(scaled).drop("_mean")

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crawlgauge.functions.common import range_scale, settle
-from crawlgauge.operators.skew import broadcast_if_small, lookup
+from crawlgauge.operators.skew import lookup
 
 Bounds = tuple[float, float]
 
@@ -42,7 +42,7 @@ def score_within_observed_bounds(pages: DataFrame) -> DataFrame:
     )
     rank = range_scale(F.col("pagerank"), F.col("rank_low"), F.col("rank_high"))
     frequency = range_scale(F.col("word_frequency"), F.col("frequency_low"), F.col("frequency_high"))
-    return lookup(pages, broadcast_if_small(bounds), ["crawl"]).select(
+    return lookup(pages, bounds, ["crawl"]).select(
         "crawl",
         "url",
         settle(rank).alias("pagerank_scaled"),

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from crawlgauge.sources.workspace import materialize
 
-# Broadcast sides hold only numbers, hashes and crawl names, so this bounds them to tens of MB.
-MAX_BROADCAST_ROWS = 1_000_000
+# The most 8-byte key hashes that are broadcast.
+MAX_BROADCAST_KEYS = 4_000_000
 
 # The most copies of a row that one task makes in one piece.
 REPEATS_PER_PIECE = 1_000
@@ -17,9 +17,10 @@ REPEATS_PER_PIECE = 1_000
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows``, whose keys may be hot, to a ``table`` with one row per key.
 
-    Adaptive execution splits a hot partition only if both sides come straight from a shuffle,
-    which an aggregate on the same keys does not. Joining on the keys' hash as well gives the table
-    its own shuffle. It also lets the sort compare numbers instead of URLs with a shared prefix.
+    Adaptive execution broadcasts the table if its measured size allows, and otherwise splits the
+    hot partitions. It can split only where both sides come straight from a shuffle, which an
+    aggregate on the same keys does not; joining on the keys' hash as well gives the table its own
+    shuffle. The sort then also compares numbers instead of URLs with a shared prefix.
     """
     key_hash = F.xxhash64(*keys)
     theirs = {key: f"_their_{key}" for key in ("_key_hash", *keys)}
@@ -29,14 +30,8 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     return joined.drop("_key_hash", *theirs.values())
 
 
-def broadcast_if_small(table: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Count a narrow table and mark it for broadcast if it fits. Otherwise joins shuffle it."""
-    table = materialize(table)
-    return F.broadcast(table) if table.count() <= max_rows else table
-
-
 def key_filter(
-    wanted: DataFrame, max_rows: int = MAX_BROADCAST_ROWS
+    wanted: DataFrame, max_keys: int = MAX_BROADCAST_KEYS
 ) -> Callable[[DataFrame], DataFrame]:
     """A step that drops, without a shuffle, heavy rows whose key isn't among the ``wanted`` ones.
 
@@ -45,7 +40,7 @@ def key_filter(
     """
     key_hash = F.xxhash64(*wanted.columns)
     hashes = materialize(wanted.select(key_hash.alias("_wanted")).distinct())
-    if hashes.count() > max_rows:
+    if hashes.count() > max_keys:
         return lambda rows: rows
     return lambda rows: rows.join(F.broadcast(hashes), key_hash == F.col("_wanted"), "left_semi")
 

@@ -20,10 +20,8 @@ NEGATIVE_PAGES = Dataset("negative_pages", "url string, summary string, emotion
 
 CLOUD_MAPS = Dataset("word_clouds", "weights map<string, double>", "json", {})
 _EXPORT_COLUMNS = "name string, value double, url string"
-KEYWORD_EXPORTS = (
-    Dataset("top_keywords/json", _EXPORT_COLUMNS, "json", {}),
-    Dataset("top_keywords/csv", _EXPORT_COLUMNS, "csv", CSV_OPTIONS),
-)
+TOP_KEYWORDS_JSON = Dataset("top_keywords/json", _EXPORT_COLUMNS, "json", {})
+TOP_KEYWORDS_CSV = Dataset("top_keywords/csv", _EXPORT_COLUMNS, "csv", CSV_OPTIONS)
 KEYWORD_URL_MAPS = Dataset("top_keywords/urls", "urls map<string, string>", "json", {})
 
 # The analysis counts each URL once, so it keeps its tables apart from the per-capture ones above.

@@ -1,0 +1,33 @@
+"""Summaries and emotion labels from pretrained transformers. The weights are the user's to bring."""
+
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+
+from crawlgauge.operators.inference import BatchEmotionModel, BatchSummaryModel
+from crawlgauge.operators.selection import PAGE_KEY
+from crawlgauge.operators.summaries import SUMMARY_LENGTH, with_summary
+from crawlgauge.plans.study import Study
+from crawlgauge.sources.onnx_models import OnnxClassifier, OnnxSummarizer
+
+
+def pretrained_summaries(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    summarizer_dir: str,
+    max_length: int = SUMMARY_LENGTH,
+    **options,
+) -> DataFrame:
+    """Generate a summary of each topic page's whole text with the ONNX model in a folder."""
+    model = BatchSummaryModel(partial(OnnxSummarizer.load, summarizer_dir))
+    texts = Study(spark, data_dir, **options).texts()
+    return with_summary(texts, model, max_length).select(*PAGE_KEY, "summary")
+
+
+def pretrained_emotion_labels(
+    spark: SparkSession, data_dir: str, *, summarizer_dir: str, classifier_dir: str, **options
+) -> DataFrame:
+    """Label each topic page's generated summary with the ONNX emotion classifier in a folder."""
+    summaries = pretrained_summaries(spark, data_dir, summarizer_dir=summarizer_dir, **options)
+    return BatchEmotionModel(partial(OnnxClassifier.load, classifier_dir)).label(summaries, "summary")

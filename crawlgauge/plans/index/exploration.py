@@ -27,7 +27,7 @@ def explore_index(
     if study.index_dir is None:
         folder = study.store.path("index")
         write_index_layout(study.tables.index, folder)
-        study = replace(study, index_dir=folder, output_dir=study.store.root)
+        study = replace(study, index_dir=folder)
     matches = record_locators(study.rows)
     study.store.report("index_matches", matches.agg(F.count("*").alias("n_matches")))
     study.store.report("index_preview", matches.orderBy("crawl", "url").limit(PREVIEW_ROWS))

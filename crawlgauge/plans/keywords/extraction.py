@@ -3,12 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crawlgauge.operators import fetch, keywords
+from crawlgauge.operators import keywords
 from crawlgauge.operators.selection import PAGE_KEY
-from crawlgauge.operators.skew import repeat_rows
 from crawlgauge.plans.datasets import KEYWORDS
 from crawlgauge.plans.study import Study
-from crawlgauge.sources.workspace import materialize
 
 NO_CANDIDATE = "no_candidate"
 
@@ -25,9 +23,8 @@ def publish_keywords(study: Study) -> DataFrame:
     """Run :func:`page_keywords` as a stage of a study."""
     reason = F.coalesce("drop_reason", F.when(F.col("keywords").isNull(), NO_CANDIDATE))
     described = keywords.with_keyword(study.fetch_texts(), study.tables.stop_words)
-    fetched = materialize(described.drop("text").withColumn("drop_reason", reason))
-    study.report_fetch("page_keywords", fetched, study.wet)
-    return study.publish(KEYWORDS, repeat_rows(fetch.kept(fetched)))
+    fetched = described.drop("text").withColumn("drop_reason", reason)
+    return study.publish_fetched("page_keywords", KEYWORDS, fetched)
 
 
 def described_pages(study: Study) -> DataFrame:

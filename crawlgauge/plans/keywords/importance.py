@@ -13,7 +13,8 @@ from crawlgauge.plans import datasets
 from crawlgauge.plans.keywords.extraction import described_pages, publish_keywords
 from crawlgauge.plans.study import Study
 from crawlgauge.plans.text.frequency import publish_frequencies
-from crawlgauge.sources.results import ResultStore
+from crawlgauge.session import run_together
+from crawlgauge.sources.results import Dataset, ResultStore
 from crawlgauge.sources.workspace import materialize
 
 CLOUD_WORDS = 200
@@ -59,9 +60,8 @@ def cloud_weights(
 ) -> DataFrame:
     """Store the pages' keywords and frequencies, then weigh the words of each crawl's cloud."""
     study = Study(spark, data_dir, **options)
-    publish_frequencies(study)
-    publish_keywords(study)
-    return stored_cloud_weights(spark, study.store.root, crawls=study.crawls, max_words=max_words)
+    run_together(spark, lambda: publish_frequencies(study), lambda: publish_keywords(study))
+    return stored_cloud_weights(spark, study.output_dir, crawls=study.crawls, max_words=max_words)
 
 
 def stored_cloud_weights(
@@ -98,10 +98,15 @@ def export_top_keywords(spark: SparkSession, data_dir: str, *, k: int = 50, **op
         best.withColumnsRenamed({"keywords": "name", "importance": "value", "example_url": "url"})
     )
     maps = best.groupBy("crawl").agg(collect_map("name", "url").alias("urls"))
-    study.publish(datasets.KEYWORD_URL_MAPS, maps)
-    as_json, as_csv = (
-        study.publish(export, best).select(F.lit(export.format).alias("format"), "*")
-        for export in datasets.KEYWORD_EXPORTS
+
+    def export(dataset: Dataset) -> DataFrame:
+        return study.publish(dataset, best).select(F.lit(dataset.format).alias("format"), "*")
+
+    as_json, as_csv, _ = run_together(
+        spark,
+        lambda: export(datasets.TOP_KEYWORDS_JSON),
+        lambda: export(datasets.TOP_KEYWORDS_CSV),
+        lambda: study.publish(datasets.KEYWORD_URL_MAPS, maps),
     )
     return as_json.unionByName(as_csv)
 

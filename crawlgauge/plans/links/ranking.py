@@ -16,8 +16,14 @@ from crawlgauge.operators.pagerank import (
 from crawlgauge.operators.scoring import highest_frequency
 from crawlgauge.operators.skew import count_rows
 from crawlgauge.plans.datasets import RANKED_EDGES, RANKED_VERTICES
-from crawlgauge.plans.links.structure import COMPARED_MODES, all_edges, weighted_graph
+from crawlgauge.plans.links.structure import (
+    BY_MODE_AND_CRAWL,
+    all_edges,
+    edges_by_mode,
+    pruned_edges,
+)
 from crawlgauge.plans.study import Study
+from crawlgauge.session import run_together
 from crawlgauge.sources.workspace import materialize
 
 
@@ -41,18 +47,21 @@ def publish_ranks(
     study: Study, reset: float = RESET, iterations: int = ITERATIONS, pruning: str = "closed"
 ) -> DataFrame:
     """Run :func:`pagerank` as a stage of a study."""
-    study.report_fetch("pagerank", study.metadata, study.wat)
     n_links = study.links.groupBy("crawl").agg(count_rows().alias("n_links"))
-    study.store.report("pagerank_links", n_links)
-    edges = materialize(weighted_graph(study, pruning))
-    ranks = rank(edges, reset, iterations)
-    study.publish(RANKED_EDGES, edges)
-    return study.publish(RANKED_VERTICES, ranks)
+    edges = pruned_edges(study, pruning)
+    ranks, *_ = run_together(
+        study.spark,
+        lambda: study.publish(RANKED_VERTICES, rank(edges, reset, iterations)),
+        lambda: study.publish(RANKED_EDGES, graph.with_weights(edges)),
+        lambda: study.report_fetch("pagerank", study.metadata, study.wat),
+        lambda: study.store.report("pagerank_links", n_links),
+    )
+    return ranks
 
 
-def page_ranks(study: Study, pruning: str = "closed") -> DataFrame:
+def page_ranks(study: Study) -> DataFrame:
     """``(crawl, id, pagerank)`` with the usual settings, for jobs that don't store them."""
-    return rank(materialize(weighted_graph(study, pruning)))
+    return rank(pruned_edges(study))
 
 
 def sampled_pagerank(
@@ -64,11 +73,8 @@ def sampled_pagerank(
 
 def distinct_ranks(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """List each graph's distinct rank levels, which exposes pruning that makes all pages equal."""
-    study = Study(spark, data_dir, **options)
-    closed, loops = (
-        page_ranks(study, mode).withColumn("mode", F.lit(mode)) for mode in COMPARED_MODES
-    )
-    return rank_levels(closed.unionByName(loops), ["mode", "crawl"])
+    ranks = rank(edges_by_mode(Study(spark, data_dir, **options)), by=BY_MODE_AND_CRAWL)
+    return rank_levels(ranks, BY_MODE_AND_CRAWL)
 
 
 def pagerank_converged(
@@ -79,7 +85,7 @@ def pagerank_converged(
     Reports the iterations used and the largest change in the last one.
     """
     study = Study(spark, data_dir, **options)
-    settled = rank_until_settled(materialize(weighted_graph(study)), tolerance=tolerance)
+    settled = rank_until_settled(pruned_edges(study), tolerance=tolerance)
     progress = {"iterations": settled.iterations, "last_change": settled.last_change}
     study.store.report("pagerank_convergence", [progress])
     return settled.ranks.withColumnRenamed("early_pagerank", "pagerank_10")
@@ -87,20 +93,20 @@ def pagerank_converged(
 
 def pagerank_unpruned(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Rank everything that the topic's pages link to, including pages that were never captured."""
-    edges = materialize(weighted_graph(Study(spark, data_dir, **options), "none"))
+    edges = materialize(all_edges(Study(spark, data_dir, **options)))
     nodes = graph.degrees(edges).select("crawl", "id", (F.col("out_degree") > 0).alias("is_source"))
-    return rank(edges, nodes=nodes).select("crawl", "id", "pagerank", "is_source")
+    ranks = rank(edges, nodes=nodes, mostly_sinks=True)
+    return ranks.select("crawl", "id", "pagerank", "is_source")
 
 
 def host_pagerank(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Rank the sites behind and cited by the topic's pages, over all crawls together."""
-    links = (
+    edges = materialize(
         graph.host_edges(all_edges(Study(spark, data_dir, **options)))
         .groupBy(F.col("src_host").alias("src"), F.col("dst_host").alias("dst"))
-        .agg(F.lit("all").alias("crawl"), F.sum("n_links").alias("n_links"))
+        .agg(F.lit("all crawls").alias("crawl"), F.sum("n_links").alias("n_links"))
     )
-    edges = materialize(graph.with_weights(materialize(links), F.col("n_links")))
-    return rank(edges, nodes=graph.degrees(edges)).select(
+    return rank(edges, nodes=graph.degrees(edges), strength="n_links").select(
         F.col("id").alias("host"), "pagerank", F.col("in_degree").alias("n_linking_hosts")
     )
 
@@ -108,7 +114,7 @@ def host_pagerank(spark: SparkSession, data_dir: str, **options) -> DataFrame:
 def topic_biased_pagerank(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Rank so that links from pages which speak much of the topic count for more."""
     study = Study(spark, data_dir, **options)
-    edges = materialize(weighted_graph(study))
+    edges = pruned_edges(study)
     relevance = highest_frequency(study.frequencies()).withColumnRenamed("url", "id")
     nodes = graph.vertices(edges).join(relevance, ["crawl", "id"], "left")
     return rank(edges, nodes=with_bias(nodes, "word_frequency"))

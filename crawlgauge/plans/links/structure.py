@@ -12,8 +12,7 @@ from crawlgauge.operators.skew import repeat_rows
 from crawlgauge.plans.study import Study
 from crawlgauge.sources.workspace import materialize
 
-# The modes that are worth comparing: the usual one, and the one that leaves only self-loops.
-COMPARED_MODES = ("closed", "self")
+BY_MODE_AND_CRAWL = ("mode", "crawl")
 
 # The tasks' sketches are merged in this many groups first, so no task receives all of them.
 SKETCH_MERGE_GROUPS = 64
@@ -38,12 +37,8 @@ def link_edges(spark: SparkSession, data_dir: str, **options) -> DataFrame:
 
 def prune_links(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Reduce the links to the weighted graph that gets ranked, in both pruning modes."""
-    study = Study(spark, data_dir, **options)
-    closed, loops = (
-        weighted_graph(study, mode).select(F.lit(mode).alias("mode"), *graph.EDGE_KEY, "weight")
-        for mode in COMPARED_MODES
-    )
-    return closed.unionByName(loops)
+    edges = edges_by_mode(Study(spark, data_dir, **options))
+    return graph.with_weights(edges, BY_MODE_AND_CRAWL).drop("out_degree")
 
 
 def page_degrees(spark: SparkSession, data_dir: str, **options) -> DataFrame:
@@ -58,8 +53,7 @@ def host_link_graph(spark: SparkSession, data_dir: str, **options) -> DataFrame:
 
 def link_components(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Find the islands of each crawl's ranked graph, between which no rank flows."""
-    study = Study(spark, data_dir, **options)
-    return connected_components(materialize(graph.prune(study.links)))
+    return connected_components(pruned_edges(Study(spark, data_dir, **options)))
 
 
 def approx_heavy_link_targets(
@@ -93,7 +87,13 @@ def all_edges(study: Study) -> DataFrame:
     return graph.prune(extract_links(fetch.kept(study.fetch_metadata())), "none")
 
 
-def weighted_graph(study: Study, mode: str = "closed") -> DataFrame:
-    """A study's edges after pruning, with their weights."""
-    edges = all_edges(study) if mode == "none" else graph.prune(study.links, mode)
-    return graph.with_weights(materialize(edges))
+def pruned_edges(study: Study, mode: str = "closed") -> DataFrame:
+    """A study's distinct edges after pruning, computed once for repeated reading."""
+    return materialize(graph.prune(study.links, mode))
+
+
+def edges_by_mode(study: Study) -> DataFrame:
+    """The graphs of the modes ``closed`` and ``self`` together. The first holds the second."""
+    is_loop = F.col("src") == F.col("dst")
+    modes = F.when(is_loop, F.lit(["closed", "self"])).otherwise(F.lit(["closed"]))
+    return pruned_edges(study).select(F.explode(modes).alias("mode"), *graph.EDGE_KEY)

@@ -12,6 +12,7 @@ from crawlgauge.plans.datasets import PT_SCORE, RANKED_VERTICES, WORD_FREQUENCY
 from crawlgauge.plans.links.ranking import page_ranks, publish_ranks
 from crawlgauge.plans.study import Study
 from crawlgauge.plans.text.frequency import publish_frequencies
+from crawlgauge.session import run_together
 from crawlgauge.sources.results import ResultStore
 from crawlgauge.sources.workspace import materialize
 
@@ -26,11 +27,10 @@ def pt_score(
 ) -> DataFrame:
     """Store the pages' frequencies and ranks, then combine them into one stored score."""
     study = Study(spark, data_dir, **options)
-    publish_frequencies(study)
-    publish_ranks(study)
+    run_together(spark, lambda: publish_frequencies(study), lambda: publish_ranks(study))
     return stored_pt_score(
         spark,
-        study.store.root,
+        study.output_dir,
         crawls=study.crawls,
         rank_bounds=rank_bounds,
         frequency_bounds=frequency_bounds,

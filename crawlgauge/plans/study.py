@@ -12,8 +12,9 @@ from crawlgauge.functions.text import term_frequency
 from crawlgauge.functions.urls import sibling_path
 from crawlgauge.operators import fetch, selection
 from crawlgauge.operators.links import extract_links
-from crawlgauge.operators.skew import count_rows, key_filter
+from crawlgauge.operators.skew import count_rows, key_filter, repeat_rows
 from crawlgauge.plans.datasets import dropped_pages
+from crawlgauge.session import run_together
 from crawlgauge.sources.archives import read_records
 from crawlgauge.sources.results import Dataset, ResultStore
 from crawlgauge.sources.tables import CrawlTables, collect_small
@@ -28,7 +29,7 @@ class RecordSource(NamedTuple):
     files: DataFrame
 
 
-@dataclass(frozen=True)
+@dataclass
 class Study:
     """One topic, followed through some crawls.
 
@@ -54,6 +55,11 @@ class Study:
     packed: bool = False
     sample: tuple[float, int] | None = None
 
+    def __post_init__(self) -> None:
+        if isinstance(self.crawls, str):
+            raise TypeError("crawls must be a list of crawl names, not one string")
+        self.output_dir = self.output_dir or fresh_folder(self.spark)
+
     @cached_property
     def tables(self) -> CrawlTables:
         """The input tables."""
@@ -62,7 +68,7 @@ class Study:
     @cached_property
     def store(self) -> ResultStore:
         """The output folder."""
-        return ResultStore(self.spark, self.output_dir or fresh_folder(self.spark))
+        return ResultStore(self.spark, self.output_dir)
 
     @cached_property
     def rows(self) -> DataFrame:
@@ -125,17 +131,29 @@ class Study:
 
     def report_fetch(self, job: str, fetched: DataFrame, source: RecordSource) -> None:
         """Report each crawl's topic rows, the dropped pages and, if packed, the unusable files."""
-        dropped = F.col("drop_reason").isNotNull()
+        is_dropped = F.col("drop_reason").isNotNull()
         counts = fetched.groupBy("crawl").agg(
-            count_rows().alias("n_topic_rows"), count_rows(dropped).alias("n_dropped")
+            count_rows().alias("n_topic_rows"), count_rows(is_dropped).alias("n_dropped")
         )
-        self.store.report(f"{job}_pages", counts)
-        self.publish_dropped(job, fetch.with_file_reasons(fetched.where(dropped), source.files))
+        dropped = fetch.with_file_reasons(fetched.where(is_dropped), source.files)
+        reports = [
+            lambda: self.store.report(f"{job}_pages", counts),
+            lambda: self.publish_dropped(job, dropped),
+        ]
         if self.packed:
-            missing = fetched.select("path").distinct().join(source.files, "path", "left_anti")
-            damaged = source.files.select("path", F.col("damage").alias("problem")).dropna()
-            problems = missing.withColumn("problem", F.lit("missing")).unionByName(damaged)
-            self.store.report_table(f"{job}_files", problems)
+            unusable = fetch.unusable_files(fetched, source.files)
+            reports.append(lambda: self.store.report_table(f"{job}_files", unusable))
+        run_together(self.spark, *reports)
+
+    def publish_fetched(self, job: str, dataset: Dataset, fetched: DataFrame) -> DataFrame:
+        """Publish one row per topic row of a text fetch that succeeded, and report on the rest."""
+        fetched = materialize(fetched)
+        rows, _ = run_together(
+            self.spark,
+            lambda: self.publish(dataset, repeat_rows(fetch.kept(fetched))),
+            lambda: self.report_fetch(job, fetched, self.wet),
+        )
+        return rows
 
     def publish_dropped(self, job: str, fetched: DataFrame) -> DataFrame:
         """Store the pages that have a ``drop_reason``."""
@@ -157,8 +175,9 @@ class Study:
             unpacked = read_records(self.tables.archives.transform(key_filter(wanted)))
             damaged = F.col("damage").isNotNull()
             records = materialize(unpacked.where(on_topic | damaged).drop("content_type"))
-            damage = records.where(damaged).join(wanted, "path", "left_semi").select("path", "damage")
-            return RecordSource(records, self.tables.archives.select("path").join(damage, "path", "left"))
+            damage = records.where(damaged).select("path", "damage")
+            files = self.tables.archives.select("path").join(damage, "path", "left")
+            return RecordSource(records, files)
 
         table = self.tables.read(f"{kind}_records")
         if self.crawls is not None:

@@ -28,9 +28,8 @@ def word_frequency(spark: SparkSession, data_dir: str, **options) -> DataFrame:
 
 def publish_frequencies(study: Study) -> DataFrame:
     """Run :func:`word_frequency` as a stage of a study."""
-    fetched = materialize(study.fetch_texts(word_frequency=study.frequency))
-    study.report_fetch("word_frequency", fetched, study.wet)
-    return study.publish(WORD_FREQUENCY, repeat_rows(fetch.kept(fetched)))
+    fetched = study.fetch_texts(word_frequency=study.frequency)
+    return study.publish_fetched("word_frequency", WORD_FREQUENCY, fetched)
 
 
 def relevance_trend(spark: SparkSession, data_dir: str, **options) -> DataFrame:

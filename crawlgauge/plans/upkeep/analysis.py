@@ -13,6 +13,7 @@ from crawlgauge.operators.selection import earliest_page
 from crawlgauge.plans.datasets import ANALYSIS_FREQUENCY, ANALYSIS_IMPORTANCE, ANALYSIS_KEYWORDS
 from crawlgauge.plans.keywords.extraction import described_pages
 from crawlgauge.plans.study import Study
+from crawlgauge.session import run_together
 from crawlgauge.sources.workspace import materialize
 
 logger = logging.getLogger(__name__)
@@ -26,9 +27,7 @@ def analyze_crawls(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """
     study = Study(spark, data_dir, **options)
     crawls = study.tables.studied_crawls
-    errors = isolate_failures(
-        crawls, lambda some: _analyze(replace(study, crawls=some, output_dir=study.store.root))
-    )
+    errors = isolate_failures(crawls, lambda some: _analyze(replace(study, crawls=some)))
     outcomes = [
         {"crawl": crawl, "status": "failed", "error": str(errors[crawl])}
         if crawl in errors
@@ -59,6 +58,9 @@ def isolate_failures(crawls: list[str], run: Callable[[list[str]], None]) -> dic
 
 def _analyze(study: Study) -> None:
     pages = materialize(earliest_page(described_pages(study), "word_frequency", "keywords"))
-    study.publish(ANALYSIS_FREQUENCY, pages)
-    study.publish(ANALYSIS_KEYWORDS, pages.dropna(subset=["keywords"]))
-    study.publish(ANALYSIS_IMPORTANCE, sum_by_keyword(pages))
+    run_together(
+        study.spark,
+        lambda: study.publish(ANALYSIS_FREQUENCY, pages),
+        lambda: study.publish(ANALYSIS_KEYWORDS, pages.dropna(subset=["keywords"])),
+        lambda: study.publish(ANALYSIS_IMPORTANCE, sum_by_keyword(pages)),
+    )

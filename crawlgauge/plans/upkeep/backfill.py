@@ -71,7 +71,7 @@ def backfill(
     run = max(finished.values(), default=0) + 1
     pending = [crawl for crawl in crawls if crawl not in finished]
     for start in range(0, len(pending), crawls_per_step):
-        step = replace(study, crawls=pending[start : start + crawls_per_step], output_dir=store.root)
+        step = replace(study, crawls=pending[start : start + crawls_per_step])
         step.publish(dataset, compute(step))
         entries = study.spark.range(0, 1, numPartitions=1).select(
             F.explode(string_array(step.crawls)).alias("crawl"), F.lit(run).alias("finished_in_run")

@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 
 from crawlgauge.functions.text import substring_hits
 from crawlgauge.sources import warc
+from crawlgauge.sources.folders import arrow_file_system
 from crawlgauge.sources.workspace import materialize
 
 BATCH_ROWS = 4096
@@ -39,7 +40,7 @@ def list_archive_folder(spark: SparkSession, root: str) -> DataFrame:
             if entry["is_file"]:
                 yield entry
                 return
-            file_system, base = _file_system(root)
+            file_system, base = arrow_file_system(root)
             selector = fs.FileSelector(f"{base}/{entry['path']}", recursive=recursive)
             for child in file_system.get_file_info(selector):
                 yield {"path": child.path[len(base) :].lstrip("/"), "is_file": child.is_file}
@@ -162,16 +163,11 @@ def _only_record(packed: bytes) -> dict:
     }
 
 
-def _file_system(root: str) -> tuple[fs.FileSystem, str]:
-    file_system, base = fs.FileSystem.from_uri(root.replace("s3a://", "s3://", 1))
-    return file_system, base.rstrip("/")
-
-
 def _open(file: dict, buffered: bool = True) -> BinaryIO:
     """Open a file and take its bytes or folder out of ``file``, leaving the columns to pass on."""
     if "content" in file:
         return pa.BufferReader(file.pop("content"))
-    file_system, base = _file_system(file.pop("root"))
+    file_system, base = arrow_file_system(file.pop("root"))
     location = f"{base}/{file['path']}"
     if buffered:
         return file_system.open_input_stream(location, compression=None, buffer_size=BATCH_BYTES)

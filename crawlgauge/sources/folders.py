@@ -1,7 +1,9 @@
-"""The two file operations that Spark's readers and writers lack, on any Hadoop file system."""
+"""The few file operations that Spark's readers and writers lack, on local and shared storage."""
 
+import os
 import re
 
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 
@@ -24,6 +26,14 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
+def arrow_file_system(folder: str) -> tuple[fs.FileSystem, str]:
+    """A folder's file system and its path there, for Python tasks, which can't reach Hadoop's."""
+    if not re.match(r"\w+:/", folder):
+        return fs.LocalFileSystem(), os.path.abspath(folder)
+    file_system, path = fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", folder))
+    return file_system, path.rstrip("/")
+
+
 def _locate(spark: SparkSession, path: str) -> tuple:
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path

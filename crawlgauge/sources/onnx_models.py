@@ -1,0 +1,139 @@
+"""Transformer models exported to ONNX, read from a folder that all executors can reach.
+
+A folder holds ``config.json`` and ``tokenizer.json``, with ``encoder_model.onnx`` and
+``decoder_model.onnx`` for a summariser such as T5, or ``model.onnx`` for a classifier such as BERT.
+Texts longer than a model's window are read whole, window by window. Needs the ``models`` extra.
+"""
+
+import json
+from collections.abc import Sequence
+from dataclasses import dataclass
+from itertools import chain, islice
+from typing import Any
+
+import numpy as np
+
+from crawlgauge.sources.folders import arrow_file_system
+
+# The task prefix that T5 models expect before a text to summarise.
+SUMMARY_PROMPT = "summarize:"
+DEFAULT_WINDOW = 512
+WINDOWS_PER_CALL = 32
+
+
+@dataclass(frozen=True)
+class OnnxSummarizer:
+    """Greedy generation with an encoder and a decoder."""
+
+    config: dict
+    tokenizer: Any
+    encoder: Any
+    decoder: Any
+
+    @classmethod
+    def load(cls, folder: str) -> "OnnxSummarizer":
+        """Read the model of a folder."""
+        return cls(*_read_folder(folder, "encoder_model.onnx", "decoder_model.onnx"))
+
+    def __call__(self, texts: list[str], max_length: int) -> list[str]:
+        """Summarise each text. The summaries of a long text's windows are summarised in turn."""
+        prompt, *encoded = (
+            self.tokenizer.encode(text, add_special_tokens=False).ids
+            for text in (SUMMARY_PROMPT, *texts)
+        )
+        room = self.config.get("n_positions", DEFAULT_WINDOW) - len(prompt) - 1
+        while long := [place for place, ids in enumerate(encoded) if len(ids) > room]:
+            windows = [_pieces(encoded[place], room) for place in long]
+            # Partial summaries fill at most half a window, so each pass shortens the text.
+            partial = iter(self._generate(prompt, list(chain(*windows)), min(max_length, room // 2)))
+            for place, own in zip(long, windows):
+                encoded[place] = list(chain(*islice(partial, len(own))))
+        summaries = iter(self._generate(prompt, [ids for ids in encoded if ids], max_length))
+        return [self.tokenizer.decode(next(summaries)).strip() if ids else "" for ids in encoded]
+
+    def _generate(self, prompt: list[int], windows: list[list[int]], limit: int) -> list[list[int]]:
+        end, results = self.config["eos_token_id"], []
+        for group in _pieces(windows, WINDOWS_PER_CALL):
+            ids, mask = _padded([[*prompt, *window, end] for window in group], self.config)
+            states = _run(self.encoder, input_ids=ids, attention_mask=mask)
+            context = {"encoder_hidden_states": states, "encoder_attention_mask": mask}
+            written = np.full((len(group), 1), self.config["decoder_start_token_id"], np.int64)
+            ended = np.zeros(len(group), bool)
+            while written.shape[1] <= limit and not ended.all():
+                likeliest = _run(self.decoder, input_ids=written, **context)[:, -1].argmax(axis=1)
+                ended |= likeliest == end
+                written = np.column_stack([written, np.where(ended, end, likeliest)])
+            results += [row[row != end].tolist() for row in written[:, 1:]]
+        return results
+
+
+@dataclass(frozen=True)
+class OnnxClassifier:
+    """Sequence classification, with the labels of the configuration's ``id2label``."""
+
+    config: dict
+    tokenizer: Any
+    network: Any
+
+    @classmethod
+    def load(cls, folder: str) -> "OnnxClassifier":
+        """Read the model of a folder."""
+        return cls(*_read_folder(folder, "model.onnx"))
+
+    def __call__(self, texts: list[str]) -> list[str | None]:
+        """Label each text by its windows' scores, weighted by length. Blank texts get no label."""
+        self.tokenizer.enable_truncation(self.config.get("max_position_embeddings", DEFAULT_WINDOW))
+        windows = []
+        for place, text in enumerate(texts):
+            first = self.tokenizer.encode(text)
+            windows += [(place, part.ids) for part in (first, *first.overflowing) if part.ids]
+        labels = self.config["id2label"]
+        scores = np.zeros((len(texts), len(labels)))
+        for group in _pieces(windows, WINDOWS_PER_CALL):
+            places, sequences = zip(*group)
+            ids, mask = _padded(sequences, self.config)
+            logits = _run(self.network, input_ids=ids, attention_mask=mask, token_type_ids=ids * 0)
+            np.add.at(scores, list(places), logits * mask.sum(axis=1, keepdims=True))
+        best = scores.argmax(axis=1)
+        return [labels[str(label)] if text.strip() else None for text, label in zip(texts, best)]
+
+
+def _read_folder(folder: str, *networks: str) -> list:
+    try:
+        import onnxruntime
+        from tokenizers import Tokenizer
+    except ImportError as error:
+        raise ImportError("ONNX models need crawlgauge[models] on every executor") from error
+
+    file_system, path = arrow_file_system(folder)
+
+    def read(name: str) -> bytes:
+        with file_system.open_input_stream(f"{path}/{name}") as stream:
+            return stream.read()
+
+    tokenizer = Tokenizer.from_buffer(read("tokenizer.json"))
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    # Spark already runs one worker per core.
+    options = onnxruntime.SessionOptions()
+    options.intra_op_num_threads = 1
+    sessions = [onnxruntime.InferenceSession(read(name), options) for name in networks]
+    return [json.loads(read("config.json")), tokenizer, *sessions]
+
+
+def _run(session: Any, **offered: np.ndarray) -> np.ndarray:
+    """A network's first output, given those of the offered inputs that it declares."""
+    inputs = {declared.name: offered[declared.name] for declared in session.get_inputs()}
+    return session.run(None, inputs)[0]
+
+
+def _padded(sequences: Sequence[list[int]], config: dict) -> tuple[np.ndarray, np.ndarray]:
+    lengths = np.array([len(sequence) for sequence in sequences])
+    mask = np.arange(lengths.max()) < lengths[:, None]
+    ids = np.full(mask.shape, config.get("pad_token_id", 0), np.int64)
+    ids[mask] = np.concatenate(sequences)
+    return ids, mask.astype(np.int64)
+
+
+def _pieces(items: list, size: int) -> list[list]:
+    return [items[start : start + size] for start in range(0, len(items), size)]

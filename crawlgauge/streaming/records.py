@@ -68,13 +68,12 @@ def follow_inlink_counts(spark: SparkSession, data_dir: str, *, feed: Feed, **op
     table = BatchTable(spark, f"{folder}/counts", columns, summed_by("crawl", "dst"))
 
     def add(number: int, edges: DataFrame) -> None:
-        table.commit(number, edges.groupBy("crawl", "dst").agg(F.count("*").alias("n_sources")))
+        by_target = edges.where(~F.col("is_loop")).groupBy("crawl", "dst")
+        table.commit(number, by_target.agg(F.count("*").alias("n_sources")))
 
-    edges = (
-        extract_links(response_metadata(feed.read(spark, "wat_records")))
-        .where(F.col("src") != F.col("dst"))
-        .select("crawl", "dst", vertex_key("src").alias("source"))
-    )
+    links = extract_links(response_metadata(feed.read(spark, "wat_records")))
+    is_loop = (F.col("src") == F.col("dst")).alias("is_loop")
+    edges = links.select("crawl", "dst", vertex_key("src").alias("source"), is_loop)
     feed.run(first_arrivals(edges), folder, add)
     return table.read()
 
