@@ -72,7 +72,8 @@ def approx_heavy_link_targets(
         F.call_function("approx_top_k_accumulate", F.col("dst"), tracked).alias("sketch"),
         F.count("*").alias("n"),
     )
-    merged = partial.agg(
+    # Without a group, a task that has no sketch would emit an empty one, on which Spark fails.
+    merged = partial.groupBy(F.lit(True)).agg(
         F.call_function("approx_top_k_combine", F.col("sketch"), tracked).alias("sketch"),
         F.sum("n").alias("n_total"),
     )

@@ -1,5 +1,6 @@
 """Comparing Spark results with DuckDB's and with plain Python rows."""
 
+import json
 import math
 from collections.abc import Iterable
 from datetime import datetime
@@ -25,6 +26,12 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return pa.table(connection.sql(sql).arrow())
 
 
+def read_report(output_dir: Path | str, name: str) -> list[dict]:
+    """The rows of a job's small report."""
+    with Path(output_dir, "reports", f"{name}.jsonl").open(encoding="utf-8") as lines:
+        return [json.loads(line) for line in lines]
+
+
 def tuples(rows: DataFrame | pa.Table | Iterable) -> list[tuple]:
     """Rows as plain tuples in a repeatable order."""
     if isinstance(rows, DataFrame):

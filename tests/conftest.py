@@ -24,7 +24,7 @@ def spark() -> SparkSession:
 
 
 @pytest.fixture
-def settings(spark):
+def configure(spark):
     """Change session settings for one test."""
     earlier = {}
 
@@ -51,3 +51,9 @@ def sample_dir() -> str:
 def odd_dir(tmp_path_factory) -> str:
     """A few dozen captures, most of them awkward in some way."""
     return corpus.odd_corpus().write(tmp_path_factory.mktemp("odd"))
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory) -> str:
+    """Listed crawls and word lists, but no captures at all."""
+    return corpus.Corpus().write(tmp_path_factory.mktemp("empty"))

@@ -9,16 +9,14 @@ from crawlgauge import plans
 from crawlgauge.cli import find_jobs
 from crawlgauge.plans.definitions import definition
 from tests.compare import assert_matches_sql
-from tests.corpus import Corpus
 
 JOBS = find_jobs()
 DEFINED = sorted(JOBS.keys() & {file.stem for file in Path(plans.__file__).parent.rglob("*.sql")})
 
 
 @pytest.fixture(scope="module")
-def comparisons(request, spark, sample_dir, odd_dir, tmp_path_factory):
+def comparisons(request, spark, sample_dir, odd_dir, empty_dir):
     """The selected comparisons, several running at a time, since each leaves most cores idle."""
-    empty_dir = Corpus().write(tmp_path_factory.mktemp("empty"))
     folders = {"sample": sample_dir, "odd": odd_dir, "empty": empty_dir}
 
     def compare(name: str, tables: str) -> None:
