@@ -72,7 +72,7 @@ def _setting(text: str) -> tuple[str, object]:
 
 
 def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
-    purposes = (f"  {name}\n      {inspect.getdoc(job).splitlines()[0]}" for name, job in jobs.items())
+    purposes = (f"  {name}\n      {job.__doc__.splitlines()[0]}" for name, job in jobs.items())
     parser = argparse.ArgumentParser(
         prog="crawlgauge",
         description="Measure how a topic is covered across web crawls.",

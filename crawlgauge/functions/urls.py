@@ -46,11 +46,14 @@ def resolve_url(base: Column, link: Column) -> Column:
         .otherwise(_directory(base))
     )
     merged = F.concat(prefix, link)
+    may_have_dots = link.startswith(".") | link.contains("/.") | base.contains("/.")
+    # The plain tests spare most links the regular expression.
+    has_scheme = link.startswith("https:") | (link.contains(":") & link.rlike(f"^{_SCHEME}"))
     return (
-        F.when(link.rlike(f"^{_SCHEME}"), link)
+        F.when(has_scheme, link)
         .when((link == "") | link.startswith("#"), F.concat(F.substring_index(base, "#", 1), link))
         .when(link.startswith("?"), F.concat(F.regexp_extract(base, "^[^?#]*", 0), link))
-        .when(link.startswith(".") | merged.contains("/."), bind(merged, _remove_dot_segments))
+        .when(may_have_dots, bind(merged, _remove_dot_segments))
         .otherwise(merged)
     )
 

@@ -57,8 +57,8 @@ class EmotionClassifier:
         return cls(PipelineModel.load(path))
 
     def save(self, path: str) -> None:
-        """Store the classifier, in place of an earlier one."""
-        self.pipeline.write().overwrite().save(path)
+        """Store the classifier in a new folder."""
+        self.pipeline.save(path)
 
     def label(self, rows: DataFrame, column: str, abstain: bool = True) -> DataFrame:
         """Add the likeliest ``emotion`` and its probability as ``confidence``.

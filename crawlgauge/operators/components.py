@@ -1,28 +1,40 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, 2020).
 
-In each step every vertex takes the lowest of the pseudo-random labels in its neighbourhood, and
-vertices with the same label merge. The graph shrinks by a constant factor in expectation whatever
-its shape, so even a long chain needs only a logarithmic number of steps.
+In each step every vertex takes the lowest of the pseudo-random keys in its neighbourhood as its
+label, and vertices with the same label merge. The graph shrinks by a constant factor in expectation
+whatever its shape, so even a long chain needs only a logarithmic number of steps.
+
+Like a partial aggregate, each task first replaces the edges it holds by stars that connect the same
+vertices. That leaves less to shuffle and saves most of the steps.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+from itertools import islice
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crawlgauge.operators.graph import vertex_key, vertices
+from crawlgauge.operators.graph import digest, vertex_key, vertices
 from crawlgauge.operators.skew import lookup
 from crawlgauge.sources.workspace import materialize
 
+# A task combines this many Arrow batches of edges at a time, which bounds its memory.
+BATCHES_PER_PASS = 100
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """``(crawl, id, component, component_size)``, ignoring direction. Reads ``edges`` twice.
 
     A component is named after its smallest vertex.
     """
-    pairs = _distinct_pairs(edges.select(vertex_key("src").alias("a"), vertex_key("dst").alias("b")))
+    stars = _as_stars(edges.select(vertex_key("src").alias("hub"), vertex_key("dst").alias("tip")))
     merges = []
-    while not pairs.isEmpty():
-        merges.append(_lowest_labels(pairs, step=len(merges)))
-        pairs = _distinct_pairs(_relabel(_relabel(pairs, "a", merges[-1]), "b", merges[-1]))
+    while not stars.isEmpty():
+        merges.append(_lowest_labels(stars))
+        stars = _as_stars(_relabel(_relabel(stars, "hub", merges[-1]), "tip", merges[-1]))
 
     # Later steps have fewer vertices, so following the merges from the last one back is cheapest.
     while len(merges) > 1:
@@ -36,21 +48,30 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return lookup(members, groups, ["group"]).drop("group")
 
 
-def _distinct_pairs(pairs: DataFrame) -> DataFrame:
-    unordered = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    return materialize(unordered.where(F.col("a") != F.col("b")).distinct())
+def _as_stars(pairs: DataFrame) -> DataFrame:
+    """Edges that connect the same vertices as ``pairs``, each from a ``hub`` to a higher key."""
+    distinct = pairs.where(F.col("hub") != F.col("tip")).distinct()
+    return materialize(distinct.mapInArrow(_combine, "hub binary, tip binary"))
 
 
-def _lowest_labels(pairs: DataFrame, step: int) -> DataFrame:
-    """``(vertex, label)``: the vertex in each neighbourhood that comes first in this step's order."""
+def _combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    while some := list(islice(batches, BATCHES_PER_PASS)):
+        ends = pa.concat_arrays([batch[end] for end in ("hub", "tip") for batch in some])
+        keys = pc.unique(ends).sort()
+        pairs = pc.index_in(ends, keys).to_numpy().reshape(2, -1)
+        root = np.arange(len(keys))
+        while np.any(root[pairs[0]] != root[pairs[1]]):
+            np.minimum.at(root, root[pairs].max(axis=0), root[pairs].min(axis=0))
+            while np.any(root != root[root]):
+                root = root[root]
+        tips = np.flatnonzero(root != np.arange(len(keys)))
+        yield pa.record_batch({"hub": keys.take(root[tips]), "tip": keys.take(tips)})
 
-    def order(vertex: str) -> Column:
-        return F.struct(F.xxhash64(F.lit(step), vertex).alias("draw"), F.col(vertex).alias("vertex"))
 
-    ends = pairs.select(
-        F.least(order("a"), order("b")).alias("first"), F.explode(F.array("a", "b")).alias("vertex")
-    )
-    return materialize(ends.groupBy("vertex").agg(F.min("first")["vertex"].alias("label")))
+def _lowest_labels(stars: DataFrame) -> DataFrame:
+    """``(vertex, label)``. Hashing the lowest key gives the next step a new random order."""
+    ends = stars.select("hub", F.explode(F.array("hub", "tip")).alias("vertex"))
+    return materialize(ends.groupBy("vertex").agg(digest(F.min("hub")).alias("label")))
 
 
 def _relabel(rows: DataFrame, column: str, merge: DataFrame) -> DataFrame:

@@ -34,7 +34,7 @@ class LexiconVote:
     def from_table(cls, lexicon: DataFrame) -> "LexiconVote":
         """Load ``(term, emotion)`` rows. Case, repeated rows and other labels don't matter."""
         rows = collect_small(lexicon.select(F.lower("term"), "emotion"), "emotion_lexicon")
-        return cls({name: sorted({term for term, label in rows if label == name}) for name in EMOTIONS})
+        return cls({name: [term for term, label in rows if label == name] for name in EMOTIONS})
 
     def label(self, rows: DataFrame, column: str) -> DataFrame:
         """Add the ``emotion`` with most votes, and its number of ``votes``."""
@@ -52,7 +52,7 @@ class LexiconVote:
 
 
 def strongest(counts: Sequence[Column]) -> Column:
-    """``(emotion, n)`` of the highest of six counts; the earliest on a tie, and null if all are 0."""
+    """``(emotion, n)`` of the highest of six counts: the earliest on a tie, null if all are 0."""
 
     def pick(values: Column) -> Column:
         highest = F.array_max(values)

@@ -86,7 +86,7 @@ def kept(fetched: DataFrame) -> DataFrame:
 
 
 def with_file_reasons(fetched: DataFrame, files: DataFrame) -> DataFrame:
-    """Tell a missing or damaged file from a missing record, given the ``(path, damage)`` at hand."""
+    """Tell a missing or damaged file from a missing record, given each file's ``damage``."""
     reason = F.col("drop_reason")
     exact_reason = (
         F.when((reason == NO_RECORD) & F.col("_at_hand").isNull(), NO_FILE)

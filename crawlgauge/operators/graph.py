@@ -81,5 +81,10 @@ def host_edges(edges: DataFrame) -> DataFrame:
 
 
 def vertex_key(url: str, by: Sequence[str] = BY_CRAWL) -> Column:
-    """A 128-bit digest of graph and URL, which iterative steps shuffle in place of the strings."""
-    return F.substring(F.unhex(F.sha2(F.concat_ws("\n", *by, url), 256)), 1, 16)
+    """The digest of graph and URL, which iterative steps shuffle in place of the strings."""
+    return digest(F.concat_ws("\n", *by, url))
+
+
+def digest(value: Column) -> Column:
+    """128 bits of SHA-256: short, yet free of collisions even among trillions of values."""
+    return F.substring(F.unhex(F.sha2(value, 256)), 1, 16)

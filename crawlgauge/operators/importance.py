@@ -62,12 +62,13 @@ def share_changes(importance: DataFrame) -> DataFrame:
     crawls = (
         importance.groupBy("crawl")
         .agg(F.sum("importance").alias("total"))
-        .withColumns({"before": F.lag("crawl").over(in_time), "after": F.lead("crawl").over(in_time)})
+        .withColumn("before", F.lag("crawl").over(in_time))
+        .withColumn("after", F.lead("crawl").over(in_time))
     )
     share = F.coalesce(F.try_divide("importance", "total"), F.lit(0.0))
     absent = F.lit(None).cast("double")
     # A keyword's share counts once for its own crawl, and once as the past of the next.
-    present, past = (F.col("crawl"), F.col("before"), share, absent), ("after", "crawl", absent, share)
+    present, past = ("crawl", "before", share, absent), ("after", "crawl", absent, share)
     roles = F.stack(F.lit(2), *present, *past).alias("later", "previous_crawl", "now", "then")
     pairs = (
         lookup(importance, crawls, ["crawl"])

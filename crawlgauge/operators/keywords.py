@@ -3,7 +3,7 @@
 A lower score is better. No text affects another, so these steps add no shuffle.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,9 +17,9 @@ TIE_FACTOR = 1 + 1e-9
 
 def term_statistics(pages: DataFrame, stop_words: Sequence[str]) -> DataFrame:
     """One row per page and ``term`` of its ``text``, with the figures that scores are made of."""
-    terms = _expand_text(pages, F.inline(count_terms(F.col("text"), stop_words)))
+    terms = _expand_text(pages, F.inline(count_terms(F.col("text"), stop_words)["terms"]))
     named = terms.withColumn("spelling", F.lower("spelling")).withColumnRenamed("spelling", "term")
-    return named.drop("first_position", "is_word")
+    return named.drop("first_position")
 
 
 def with_keyword(pages: DataFrame, stop_words: Sequence[str]) -> DataFrame:
@@ -55,8 +55,9 @@ def best_phrases(
         is_wanted = (F.size(chosen) < count) & ~repeats
         return F.when(is_wanted, F.array_append(chosen, phrase)).otherwise(chosen)
 
-    ranked = F.sort_array(bind(count_phrases(F.col("text"), stop_words, max_words), _scored_phrases))
-    nothing = F.array().cast("array<struct<score: double, first_position: bigint, spelling: string>>")
+    counts = count_phrases(F.col("text"), stop_words, max_words)
+    ranked = F.sort_array(bind(counts, _scored_phrases))
+    nothing = F.array().cast("array<struct<score double, first_position bigint, spelling string>>")
     return _expand_text(pages, F.inline(_numbered(F.aggregate(ranked, nothing, choose), "phrase")))
 
 
@@ -68,7 +69,9 @@ def _numbered(best: Column, name: str) -> Column:
     return F.transform(
         best,
         lambda item, place: F.struct(
-            (place + 1).alias("position"), item["spelling"].alias(name), item["score"].alias("score")
+            (place + 1).alias("position"),
+            item["spelling"].alias(name),
+            item["score"].alias("score"),
         ),
     )
 
@@ -82,45 +85,22 @@ def _scored(item: Column, score: Column) -> Column:
     )
 
 
-def _with_term_weight(terms: Column, body: Callable[[Callable], Column]) -> Column:
-    """Call ``body`` with the function that weighs a term against the others of its text."""
+def _weight(term: Column, counts: Column) -> Column:
+    """Low for a word that comes early, often, in capitals and among recurring neighbours."""
+    tf = term["tf"]
+    casing = F.greatest(term["n_upper"], term["n_capital"]) / (1 + F.ln(tf))
+    lateness = F.ln(F.ln(3 + term["median_sentence"]))
+    presence = tf / counts["usual_tf"] + term["sentence_share"]
+    looseness = 1 + (term["left_ratio"] + term["right_ratio"]) * tf / counts["largest_tf"]
+    return looseness * lateness / (casing + presence / looseness)
 
-    def moments(sums: Column, term: Column) -> Column:
-        tf = term["tf"]
-        return F.when(term["is_stop"], sums).otherwise(
-            F.array(sums[0] + 1, sums[1] + tf, sums[2] + tf * tf)
-        )
 
-    def mean_plus_deviation(sums: Column) -> Column:
-        spread = F.sqrt(sums[0].cast("double") * sums[2] - sums[1].cast("double") * sums[1])
-        return F.try_divide(sums[1] + spread, sums[0])
-
-    def weight(term: Column, text: Column) -> Column:
-        tf = term["tf"]
-        casing = F.greatest(term["n_upper"], term["n_capital"]) / (1 + F.ln(tf))
-        lateness = F.ln(F.ln(3 + term["median_sentence"]))
-        presence = tf / text["usual_tf"] + term["sentence_share"]
-        looseness = 1 + (term["left_ratio"] + term["right_ratio"]) * tf / text["largest_tf"]
-        return looseness * lateness / (casing + presence / looseness)
-
-    zeros = F.lit([0, 0, 0]).cast("array<bigint>")
-    figures = F.struct(
-        F.aggregate(terms, zeros, moments, mean_plus_deviation).alias("usual_tf"),
-        F.array_max(terms["tf"]).alias("largest_tf"),
-    )
-    return bind(figures, lambda text: body(lambda term: weight(term, text)))
-
-
-def _scored_terms(terms: Column) -> Column:
-    candidates = F.filter(terms, lambda term: term["is_word"] & ~term["is_stop"])
-
-    def score_all(weight: Callable) -> Column:
+def _scored_terms(counts: Column) -> Column:
+    def score(term: Column) -> Column:
         # This is weight / (tf * (1 + weight)), written so as to compute the weight once.
-        return F.transform(
-            candidates, lambda term: _scored(term, 1 / (term["tf"] * (1 + 1 / weight(term))))
-        )
+        return _scored(term, 1 / (term["tf"] * (1 + 1 / _weight(term, counts))))
 
-    return _with_term_weight(terms, score_all)
+    return F.transform(counts["terms"], score)
 
 
 def _best_terms(text: Column, stop_words: Sequence[str], count: int) -> Column:
@@ -137,12 +117,11 @@ def _best_terms(text: Column, stop_words: Sequence[str], count: int) -> Column:
         lowest_scores = F.slice(F.sort_array(scored["score"]), 1, count)
         return bind(lowest_scores, lambda lowest: settle_ties(scored, lowest))
 
-    return bind(bind(count_terms(text, stop_words), _scored_terms), pick)
+    return bind(bind(count_terms(text, stop_words, for_best=count), _scored_terms), pick)
 
 
 def _scored_phrases(counts: Column) -> Column:
     """Score by the product of the words' weights over their sum. Stop words count in neither."""
-    terms = counts["terms"]
 
     def score(phrase: Column, weights: Column) -> Column:
         places, one = phrase["terms"], F.lit(1.0)
@@ -150,8 +129,8 @@ def _scored_phrases(counts: Column) -> Column:
         total = F.aggregate(places, one, lambda s, i: s + F.coalesce(weights[i], F.lit(0.0)))
         return _scored(phrase, product / (phrase["tf"] * total))
 
-    all_weights = _with_term_weight(
-        terms, lambda weight: F.transform(terms, lambda term: F.when(~term["is_stop"], weight(term)))
+    all_weights = F.transform(
+        counts["terms"], lambda term: F.when(~term["is_stop"], _weight(term, counts))
     )
     return bind(
         all_weights, lambda weights: F.transform(counts["phrases"], lambda p: score(p, weights))

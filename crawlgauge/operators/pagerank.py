@@ -78,8 +78,8 @@ def rank_until_settled(
     for _ in range(ITERATIONS):
         ranks = walk.step(ranks)
     early = ranks = materialize(ranks)
-    # Rank that is caught in a closed group of pages settles slowest: its error shrinks, or flips and
-    # shrinks, by exactly 1 - reset per iteration. One step of each of these sizes cancels it.
+    # Rank that is caught in a closed group of pages settles slowest: its error shrinks, or flips
+    # and shrinks, by exactly 1 - reset per iteration. One step of each of these sizes cancels it.
     for size in (1 / (2 - reset), 1 / reset):
         ranks = walk.step(ranks, rank=walk.held + size * (walk.inflow - walk.held))
 
@@ -165,7 +165,7 @@ class _Walk:
     def step(
         self, ranks: DataFrame, transitions: DataFrame | None = None, **terms: Column
     ) -> DataFrame:
-        """Per vertex, the sums of ``terms`` over its incoming transitions; by default its next rank.
+        """Per vertex, the sums of ``terms`` over its incoming transitions, or else its next rank.
 
         Spark shuffles the transitions once per checkpoint and reuses that shuffle. The ranks are
         already partitioned alike, so only their pre-summed contributions move in an iteration.
@@ -182,7 +182,8 @@ class _Walk:
         """The vertices with each set of ranks as a column that averages 1 per graph."""
         nodes = self._nodes
         for name, ranks in named_ranks.items():
-            nodes = nodes.join(ranks.select("vertex", F.col("rank").alias(name)).hint("merge"), "vertex")
+            column = ranks.select("vertex", F.col("rank").alias(name))
+            nodes = nodes.join(column.hint("merge"), "vertex")
         return _scaled_to_mean_one(nodes.drop("vertex"), self._by, list(named_ranks))
 
 

@@ -41,7 +41,9 @@ def score_within_observed_bounds(pages: DataFrame) -> DataFrame:
         F.max("word_frequency").alias("frequency_high"),
     )
     rank = range_scale(F.col("pagerank"), F.col("rank_low"), F.col("rank_high"))
-    frequency = range_scale(F.col("word_frequency"), F.col("frequency_low"), F.col("frequency_high"))
+    frequency = range_scale(
+        F.col("word_frequency"), F.col("frequency_low"), F.col("frequency_high")
+    )
     return lookup(pages, bounds, ["crawl"]).select(
         "crawl",
         "url",

@@ -28,8 +28,8 @@ class LeadExtract:
 def with_summary(
     pages: DataFrame, model: SummaryModel | None = None, max_length: int = SUMMARY_LENGTH
 ) -> DataFrame:
-    """Add a ``summary`` of each ``text``, whose slashes the model reads as spaces."""
+    """Add a ``summary`` of each ``text``, which the model gets without slashes or nulls."""
     if max_length < 1:
         raise ValueError(f"max_length must be positive, not {max_length}")
-    prepared = pages.withColumn("_source", strip_slashes(F.col("text")))
+    prepared = pages.withColumn("_source", strip_slashes(F.coalesce("text", F.lit(""))))
     return (model or LeadExtract()).summarize(prepared, "_source", max_length).drop("_source")

@@ -13,6 +13,7 @@ from functools import partial
 from itertools import pairwise
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column
@@ -24,45 +25,51 @@ SENTENCE_END = r"\n|[.!?] "
 MIN_TERM_LENGTH = 3
 
 # Texts are counted in groups of about this many bytes, which bounds a task's memory.
-GROUP_BYTES = 2 << 20
+GROUP_BYTES = 1 << 20
 
-_TERMS = """array<struct<
+_COUNTS = """usual_tf: double, largest_tf: bigint, terms: array<struct<
     spelling: string, first_position: bigint, tf: bigint, n_upper: bigint, n_capital: bigint,
     median_sentence: double, sentence_share: double, left_ratio: double, right_ratio: double,
-    is_stop: boolean, is_word: boolean>>"""
+    is_stop: boolean>>"""
 _PHRASES = "array<struct<spelling: string, first_position: bigint, tf: bigint, terms: array<int>>>"
 
 
-def count_terms(text: Column, stop_words: Sequence[str]) -> Column:
-    """A struct per term of the text, with the term's ``spelling`` at its ``first_position``.
+def count_terms(text: Column, stop_words: Sequence[str], for_best: int | None = None) -> Column:
+    """The text's ``terms``, their ``largest_tf``, and the ``usual_tf`` of all but stop words.
 
-    ``n_upper`` counts occurrences in all capitals, and ``n_capital`` other capitalised ones away
-    from a sentence's start. The ratios are distinct over all direct neighbours within sentences.
-    ``is_stop`` marks stop words and very short terms, and ``is_word`` terms without digits.
+    The usual count is the mean plus the standard deviation. A term has its ``spelling`` at its
+    ``first_position``; ``n_upper`` counts its occurrences in all capitals, and ``n_capital`` other
+    capitalised ones away from a sentence's start. The ratios are distinct over all direct
+    neighbours within sentences, and ``is_stop`` marks stop words and very short terms.
+
+    With ``for_best``, only the words that could be among that many best keywords are listed.
     """
-    return _per_text(_Tokens.terms, _TERMS, stop_words)(text)
+    return _per_text(partial(_Tokens.terms, for_best=for_best), _COUNTS, stop_words)(text)
 
 
 def count_phrases(text: Column, stop_words: Sequence[str], max_words: int) -> Column:
-    """The text's ``terms`` as in :func:`count_terms`, and its ``phrases`` of two or more words.
+    """The fields of :func:`count_terms`, and the text's ``phrases`` of two or more words.
 
     A phrase's words are parted by single spaces, and neither end is a stop word. Its ``terms`` are
     the words' places in the text's list of terms.
     """
-    count = partial(_Tokens.terms_and_phrases, max_words=max_words)
-    return _per_text(count, f"struct<terms: {_TERMS}, phrases: {_PHRASES}>", stop_words)(text)
+
+    def count(tokens: _Tokens) -> dict:
+        return tokens.terms() | {"phrases": tokens.phrases(max_words)}
+
+    return _per_text(count, f"{_COUNTS}, phrases: {_PHRASES}", stop_words)(text)
 
 
-def _per_text(count: Callable, result_type: str, stop_words: Sequence[str]) -> Callable:
+def _per_text(count: Callable, fields: str, stop_words: Sequence[str]) -> Callable:
     def count_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         stops = pa.array(stop_words, pa.string())
         for batch in batches:
             texts = batch.fill_null("")
             group = np.cumsum(pc.binary_length(texts).to_numpy()) // GROUP_BYTES
             for start, end in pairwise([*np.flatnonzero(_changes(group)), len(texts)]):
-                yield count(_Tokens(texts[start:end], stops))
+                yield _structs(count(_Tokens(texts[start:end], stops)))
 
-    return F.arrow_udf(count_texts, result_type)
+    return F.arrow_udf(count_texts, f"struct<{fields}>")
 
 
 class _Tokens:
@@ -74,60 +81,75 @@ class _Tokens:
         spaced = pc.replace_substring_regex(sentences.flatten(), f"[^{TOKEN_CHARACTERS} ]+", "  ")
         pieces = pc.split_pattern(spaced, " ")
         self.n_texts = len(texts)
-        self.slot = np.flatnonzero(pc.binary_length(pieces.flatten()).to_numpy())
-        sentence = pc.list_parent_indices(pieces).to_numpy()[self.slot]
+        self.piece = np.flatnonzero(pc.binary_length(pieces.flatten()).to_numpy())
+        sentence = pc.list_parent_indices(pieces).to_numpy()[self.piece]
         self.text = pc.list_parent_indices(sentences).to_numpy()[sentence]
         self.opens_sentence = _changes(sentence)
 
-        spellings = pieces.flatten().take(self.slot).dictionary_encode()
+        spellings = pieces.flatten().take(self.piece).dictionary_encode()
         self.spellings, self.spelling = spellings.dictionary, spellings.indices.to_numpy()
-        lowered = pa.array([word.lower() for word in self.spellings.to_numpy(False)], pa.string())
-        term = lowered.dictionary_encode().indices.to_numpy()[self.spelling]
+        lowered = pa.array([word.lower() for word in np.asarray(self.spellings)], pa.string())
         is_short = pc.less(pc.utf8_length(lowered), MIN_TERM_LENGTH)
-        self.is_stop = pc.or_(is_short, pc.is_in(lowered, stop_words)).to_numpy(False)[self.spelling]
+        self.is_stop = np.asarray(pc.or_(is_short, pc.is_in(lowered, stop_words)))[self.spelling]
         self.is_word = self._matches(r"^\p{L}+$")
+        term = lowered.dictionary_encode().indices.to_numpy()[self.spelling]
         self.entry, self.first = _number_values(self.text * len(lowered) + term)
 
-    def terms(self) -> pa.Array:
-        """The list of terms of each text."""
+    def terms(self, for_best: int | None = None) -> dict:
+        """The fields of :func:`count_terms`."""
         entry, first, inside = self.entry, self.first, ~self.opens_sentence
+        text, is_stop = self.text[first], self.is_stop[first]
         tally = partial(np.bincount, minlength=len(first))
         upper = self._matches(r"^\p{Lu}{2,}$")
         capital = self._matches(r"^\p{Lu}") & ~upper & inside
         before, after = entry[:-1][inside[1:]], entry[1:][inside[1:]]
         distinct_before, distinct_after = _distinct_pairs(before, after)
+        tf, n_left, n_right = tally(entry), tally(after), tally(before)
 
         n_sentences = np.bincount(self.text[self.opens_sentence], minlength=self.n_texts)
-        number = np.cumsum(self.opens_sentence) - 1 - _starts(n_sentences)[self.text]
-        holders, numbers = _distinct_pairs(entry, number)
+        sentence = np.cumsum(self.opens_sentence) - 1 - _starts(n_sentences)[self.text]
+        holders, sentences = _distinct_pairs(entry, sentence)
         held = tally(holders)
-        middle = numbers[_starts(held) + (held - 1) // 2] + numbers[_starts(held) + held // 2]
-        return self._by_text(
-            first,
-            spelling=self.spellings.take(self.spelling[first]),
-            first_position=first - self._text_starts(self.text)[self.text[first]],
-            tf=tally(entry),
-            n_upper=tally(entry[upper]),
-            n_capital=tally(entry[capital]),
-            median_sentence=middle / 2,
-            sentence_share=held / n_sentences[self.text[first]],
-            left_ratio=tally(distinct_after) / np.maximum(tally(after), 1),
-            right_ratio=tally(distinct_before) / np.maximum(tally(before), 1),
-            is_stop=self.is_stop[first],
-            is_word=self.is_word[first],
-        )
-
-    def terms_and_phrases(self, max_words: int) -> pa.Array:
-        """The lists of terms and of phrases of each text."""
+        middle = sentences[_starts(held) + (held - 1) // 2] + sentences[_starts(held) + held // 2]
+        figures = {
+            "tf": tf,
+            "n_upper": tally(entry[upper]),
+            "n_capital": tally(entry[capital]),
+            "median_sentence": middle / 2,
+            "sentence_share": held / n_sentences[text],
+            "left_ratio": tally(distinct_after) / np.maximum(n_left, 1),
+            "right_ratio": tally(distinct_before) / np.maximum(n_right, 1),
+            "is_stop": is_stop,
+        }
+
+        listed = np.ones(len(first), bool)
+        if for_best is not None:
+            # Words that occur once, alike in capitals and neighbours, differ only in how late they
+            # come. So only the first few of each kind stand a chance.
+            listed = self.is_word[first] & ~is_stop
+            single = listed & (tf == 1)
+            kind = text * 6 + (upper | capital)[first] * 3 + n_left + n_right
+            listed[single] = _earlier_equals(kind[single]) < for_best
+        spellings = self.spellings.take(self.spelling[first[listed]])
+        terms = self._by_text(first[listed], spellings, {n: v[listed] for n, v in figures.items()})
+
+        largest = np.zeros(self.n_texts, np.int64)
+        np.maximum.at(largest, text, tf)
+        n, total, squares = (np.bincount(text, ~is_stop * tf**k, self.n_texts) for k in range(3))
+        usual = (total + np.sqrt(n * squares - total**2)) / np.maximum(n, 1)
+        return {"usual_tf": usual, "largest_tf": largest, "terms": terms}
+
+    def phrases(self, max_words: int) -> pa.Array:
+        """The list of phrases of each text, found by lengthening all of them one word at a time."""
         may_end = self.is_word & ~self.is_stop
-        follows = self.is_word & ~self.opens_sentence & (np.diff(self.slot, prepend=-1) == 1)
+        follows = self.is_word & ~self.opens_sentence & (np.diff(self.piece, prepend=-1) == 1)
         follows = np.append(follows, False)
         start = np.flatnonzero(may_end)
         phrase, found = self.entry[start], []
         for last in range(1, max_words):
             grows = follows[start + last]
             start = start[grows]
-            phrase, first = _number_values(phrase[grows] * len(self.first) + self.entry[start + last])
+            phrase, first = _number_values(phrase[grows] << 32 | self.entry[start + last])
             rows = np.stack([start[first], np.full(len(first), last + 1), np.bincount(phrase)])
             found.append(rows[:, may_end[start[first] + last]])
         rows = np.concatenate(found, axis=1)
@@ -136,26 +158,26 @@ class _Tokens:
         offsets = pa.array(np.append(0, np.cumsum(length)), pa.int32())
         token = np.repeat(start - _starts(length), length) + np.arange(length.sum())
         place = self.entry[token] - self._text_starts(self.text[self.first])[self.text[token]]
+        terms = pa.ListArray.from_arrays(offsets, pa.array(place, pa.int32()))
         words = pa.ListArray.from_arrays(offsets, self.spellings.take(self.spelling[token]))
-        phrases = self._by_text(
-            start,
-            spelling=pc.binary_join(words, pa.scalar(" ", self.spellings.type)),
-            first_position=start - self._text_starts(self.text)[self.text[start]],
-            tf=tf,
-            terms=pa.ListArray.from_arrays(offsets, pa.array(place, pa.int32())),
-        )
-        return pa.StructArray.from_arrays([self.terms(), phrases], ["terms", "phrases"])
+        spellings = pc.binary_join(words, pa.scalar(" ", self.spellings.type))
+        return self._by_text(start, spellings, {"tf": tf, "terms": terms})
 
     def _matches(self, pattern: str) -> np.ndarray:
-        return pc.match_substring_regex(self.spellings, pattern).to_numpy(False)[self.spelling]
+        return np.asarray(pc.match_substring_regex(self.spellings, pattern))[self.spelling]
 
     def _text_starts(self, owners: np.ndarray) -> np.ndarray:
         return np.searchsorted(owners, np.arange(self.n_texts + 1))
 
-    def _by_text(self, token: np.ndarray, **fields) -> pa.Array:
-        offsets = pa.array(self._text_starts(self.text[token]), pa.int32())
-        structs = pa.StructArray.from_arrays(list(fields.values()), list(fields))
-        return pa.ListArray.from_arrays(offsets, structs)
+    def _by_text(self, token: np.ndarray, spellings: pa.Array, figures: dict) -> pa.Array:
+        """One list per text of the items that first occur at ``token``."""
+        position = token - self._text_starts(self.text)[self.text[token]]
+        items = _structs({"spelling": spellings, "first_position": position} | figures)
+        return pa.ListArray.from_arrays(self._text_starts(self.text[token]).astype(np.int32), items)
+
+
+def _structs(fields: dict) -> pa.Array:
+    return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
 
 def _changes(ascending: np.ndarray) -> np.ndarray:
@@ -166,6 +188,10 @@ def _starts(lengths: np.ndarray) -> np.ndarray:
     return np.cumsum(lengths) - lengths
 
 
+def _earlier_equals(values: np.ndarray) -> np.ndarray:
+    return pd.Series(values).groupby(values).cumcount().to_numpy()
+
+
 def _number_values(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Number the distinct values in order of appearance; also give where each appears first."""
     numbers = pa.array(values).dictionary_encode().indices.to_numpy().astype(np.int64)

@@ -1,8 +1,8 @@
 """The main analyses, run straight from packed files.
 
 Only the files that topic pages name are unpacked, each once. Missing and damaged files are
-reported, and the records before any damage still count. Any other job runs the same way when it is
-given ``packed=True``.
+reported, and the records before any damage still count. Any other batch job on the topic pages'
+texts or links runs the same way when it is given ``packed=True``.
 """
 
 from pyspark.sql import DataFrame, SparkSession

@@ -1,8 +1,8 @@
 -- uses: topic_rows
 WITH needed AS (
     SELECT kind, url,
-           replace(replace(warc_filename, '/warc/', '/' || kind || '/'), 'warc.gz', 'warc.' || kind || '.gz')
-               AS path
+           replace(replace(warc_filename, '/warc/', '/' || kind || '/'),
+                   'warc.gz', 'warc.' || kind || '.gz') AS path
     FROM topic_rows, unnest(['wet', 'wat']) AS kinds(kind)
 )
 SELECT kind, path, count(*) AS n_rows, count(DISTINCT url) AS n_urls,

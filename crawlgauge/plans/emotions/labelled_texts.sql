@@ -4,7 +4,8 @@ WITH summaries AS (
     SELECT *, regexp_extract_all(summary, '[\p{L}\p{Nd}]+') AS tokens
     FROM (
         SELECT crawl, url, warc_filename, on_topic,
-               coalesce(array_to_string(regexp_extract_all(text, '[^ \t\r\n/]+')[:200], ' '), '') AS summary
+               coalesce(array_to_string(regexp_extract_all(text, '[^ \t\r\n/]+')[:200], ' '), '')
+                   AS summary
         FROM indexed_texts WHERE url_host_tld = 'uk' AND text IS NOT NULL
     )
 ),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from crawlgauge.functions.common import settle
 from crawlgauge.functions.text import tokenize
-from crawlgauge.operators import emotions, fetch
+from crawlgauge.operators import emotions
 from crawlgauge.operators.emotions import EmotionModel, LexiconVote, is_negative
 from crawlgauge.operators.ordering import change_since_earlier_crawl
 from crawlgauge.operators.skew import count_rows, repeat_rows
@@ -17,6 +17,7 @@ from crawlgauge.operators.summaries import SUMMARY_LENGTH, SummaryModel, with_su
 from crawlgauge.plans.datasets import NEGATIVE_PAGES
 from crawlgauge.plans.keywords.extraction import described_pages
 from crawlgauge.plans.study import Study
+from crawlgauge.session import run_together
 from crawlgauge.sources.workspace import materialize
 from crawlgauge.topic import UK_MISSPELT_VIRUS, Topic
 
@@ -66,9 +67,13 @@ def emotion_report(
     Reports the pages without a readable text.
     """
     study = Study(spark, data_dir, topic=topic, **options)
-    labelled = _label_and_report(study, "emotion_report", summary_model, emotion_model)
-    study.publish(NEGATIVE_PAGES, labelled.where(is_negative(F.col("emotion"))))
-    return emotions.histogram(labelled, study.tables.crawl_list)
+    labelled = _labelled_fetch(study, summary_model, emotion_model)
+    run_together(
+        spark,
+        lambda: study.publish(NEGATIVE_PAGES, labelled.where(is_negative(F.col("emotion")))),
+        lambda: study.report_fetch("emotion_report", labelled, study.wet),
+    )
+    return emotions.histogram(labelled, study.tables.crawl_rows)
 
 
 def negative_pages(
@@ -84,7 +89,8 @@ def negative_pages(
     Reports the pages without a readable text.
     """
     study = Study(spark, data_dir, **options)
-    labelled = _label_and_report(study, "negative_pages", summary_model, emotion_model)
+    labelled = _labelled_fetch(study, summary_model, emotion_model)
+    study.report_fetch("negative_pages", labelled, study.wet)
     negative = repeat_rows(labelled.where(is_negative(F.col("emotion"))))
     return negative.select("crawl", "url", "summary", "emotion")
 
@@ -101,7 +107,7 @@ def emotion_trend(
     study = Study(spark, data_dir, **options)
     labelled = with_emotion(study, study.texts(), summary_model, emotion_model)
     return (
-        emotions.histogram(labelled, study.tables.crawl_list)
+        emotions.histogram(labelled, study.tables.crawl_rows)
         .withColumn("share", F.try_divide("n", F.sum("n").over(Window.partitionBy("crawl"))))
         .withColumn("share_change", settle(change_since_earlier_crawl("share", "emotion")))
     )
@@ -140,11 +146,11 @@ def with_emotion(
     return emotion_model.label(with_summary(texts, summary_model), "summary")
 
 
-def _label_and_report(
-    study: Study, job: str, summary_model: SummaryModel | None, emotion_model: EmotionModel | None
+def _labelled_fetch(
+    study: Study, summary_model: SummaryModel | None, emotion_model: EmotionModel | None
 ) -> DataFrame:
-    fetched = materialize(study.fetch_texts())
-    study.report_fetch(job, fetched, study.wet)
-    labelled = with_emotion(study, fetch.kept(fetched), summary_model, emotion_model)
-    reported_summary = F.when(is_negative(F.col("emotion")), F.col("summary")).alias("summary")
-    return materialize(labelled.select("crawl", "url", "n_rows", reported_summary, "emotion"))
+    """Every page with its ``emotion`` or its ``drop_reason``, and its ``summary`` if negative."""
+    labelled = with_emotion(study, study.fetch_texts(), summary_model, emotion_model)
+    emotion = F.when(F.col("drop_reason").isNull(), F.col("emotion"))
+    outcome = {"emotion": emotion, "summary": F.when(is_negative(emotion), F.col("summary"))}
+    return materialize(labelled.drop("text").withColumns(outcome))

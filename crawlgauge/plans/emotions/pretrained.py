@@ -1,4 +1,4 @@
-"""Summaries and emotion labels from pretrained transformers. The weights are the user's to bring."""
+"""Summaries and emotion labels from pretrained transformers, whose weights the user supplies."""
 
 from functools import partial
 
@@ -30,4 +30,5 @@ def pretrained_emotion_labels(
 ) -> DataFrame:
     """Label each topic page's generated summary with the ONNX emotion classifier in a folder."""
     summaries = pretrained_summaries(spark, data_dir, summarizer_dir=summarizer_dir, **options)
-    return BatchEmotionModel(partial(OnnxClassifier.load, classifier_dir)).label(summaries, "summary")
+    model = BatchEmotionModel(partial(OnnxClassifier.load, classifier_dir))
+    return model.label(summaries, "summary")

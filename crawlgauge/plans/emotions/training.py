@@ -10,6 +10,8 @@ from crawlgauge.operators.emotions import EMOTIONS, EmotionModel, LexiconVote
 from crawlgauge.plans.datasets import PAGE_LABELS
 from crawlgauge.plans.emotions.labelling import with_emotion
 from crawlgauge.plans.study import Study
+from crawlgauge.session import run_together
+from crawlgauge.sources.tables import value_table
 from crawlgauge.sources.workspace import materialize
 
 CLASSIFIER_FOLDER = "models/emotion_classifier"
@@ -33,7 +35,7 @@ def emotion_model_confusion(
         .groupBy("label", F.coalesce("emotion", F.lit(NO_EMOTION)).alias("predicted"))
         .agg(F.count("*").alias("n"))
     )
-    labels = spark.range(1).select(F.explode(string_array(EMOTIONS)).alias("label"))
+    labels = value_table(spark, "label", EMOTIONS)
     cells = labels.withColumn("predicted", F.explode(string_array([*EMOTIONS, NO_EMOTION])))
     return (
         cells.join(counts, ["label", "predicted"], "left")
@@ -47,18 +49,25 @@ def train_emotion_classifier(
 ) -> DataFrame:
     """Train and save an emotion classifier, and predict the briefs that it hasn't seen.
 
-    Briefs whose id is divisible by ``hold_out_every`` are held out. Reports the accuracy on them.
+    Briefs whose id is divisible by ``hold_out_every`` are held out. Reports the accuracy on them
+    and the folder of the saved model.
     """
     study = Study(spark, data_dir, **options)
     examples = _examples(study)
     held_out = F.pmod("annotation_id", F.lit(hold_out_every)) == 0
     classifier = EmotionClassifier.fit(examples.where(~held_out))
-    classifier.save(study.store.path(CLASSIFIER_FOLDER))
+    model_dir = study.store.new_version(CLASSIFIER_FOLDER)
     labelled = classifier.label(examples.where(held_out), "text", abstain=False)
-    tested = materialize(labelled.select("annotation_id", "label", labelled.emotion.alias("predicted")))
-    is_right = (F.col("label") == F.col("predicted")).cast("int")
-    accuracy = tested.agg(F.count("*").alias("n_held_out"), F.avg(is_right).alias("accuracy"))
-    study.store.report("classifier_accuracy", accuracy)
+    predictions = labelled.select("annotation_id", "label", F.col("emotion").alias("predicted"))
+    tested, _ = run_together(
+        spark, lambda: materialize(predictions), lambda: classifier.save(model_dir)
+    )
+    outcome = tested.agg(
+        F.count("*").alias("n_held_out"),
+        F.avg((F.col("label") == F.col("predicted")).cast("int")).alias("accuracy"),
+        F.lit(model_dir).alias("model_dir"),
+    )
+    study.store.report("classifier_accuracy", outcome)
     return tested
 
 
@@ -71,7 +80,7 @@ def classify_pages_trained(
     """
     study = Study(spark, data_dir, **options)
     if model_dir is None:
-        model_dir = study.store.path(CLASSIFIER_FOLDER)
+        model_dir = study.store.new_version(CLASSIFIER_FOLDER)
         EmotionClassifier.fit(_examples(study)).save(model_dir)
     labelled = with_emotion(study, study.texts(), emotion_model=EmotionClassifier.load(model_dir))
     return study.publish(PAGE_LABELS, labelled)

@@ -15,7 +15,7 @@ def topic_counts(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Count the topic's index rows in each crawl under study, and report a few of their URLs."""
     study = Study(spark, data_dir, **options)
     urls = materialize(study.rows.groupBy("crawl", "url").count())
-    listed = study.tables.crawl_list.select("crawl")
+    listed = study.tables.crawl_rows
     examples = top_k(urls, ["crawl"], ["url"], PREVIEW_ROWS).join(listed, "crawl")
     study.store.report("topic_examples", examples.select("crawl", "url"))
     counts = urls.groupBy("crawl").agg(F.sum("count").alias("n_pages"))
@@ -35,7 +35,7 @@ def multi_topic_counts(spark: SparkSession, data_dir: str, **options) -> DataFra
         .groupBy("topic", "crawl")
         .agg(F.count("*").alias("n_pages"), F.count_distinct("url").alias("n_urls"))
     )
-    cells = tables.crawl_list.select(F.explode(string_array(topics)).alias("topic"), "crawl")
+    cells = tables.crawl_rows.select(F.explode(string_array(topics)).alias("topic"), "crawl")
     return cells.join(counts, ["topic", "crawl"], "left").fillna(0)
 
 
@@ -58,8 +58,8 @@ def topic_page_turnover(spark: SparkSession, data_dir: str, **options) -> DataFr
     """Count the topic URLs that are new, kept, back again or gone from one crawl to the next."""
     study = Study(spark, data_dir, **options)
     in_time = Window.orderBy("crawl")
-    listed = study.tables.crawl_list.select("crawl", F.row_number().over(in_time).alias("place"))
-    # A URL has at most one row per crawl here, so its window is short however often it was captured.
+    listed = study.tables.crawl_rows.select("crawl", F.row_number().over(in_time).alias("place"))
+    # A URL has at most one row per crawl here, however often it was captured.
     gap = F.col("place") - F.lag("place").over(Window.partitionBy("url").orderBy("place"))
     counts = (
         study.rows.join(listed, "crawl")

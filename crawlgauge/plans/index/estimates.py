@@ -50,7 +50,10 @@ def approx_crawl_overlap(spark: SparkSession, data_dir: str, **options) -> DataF
         sketches.withColumn("earlier", earlier)
         .select("crawl", "sketch", F.inline("earlier").alias("crawl_a", "sketch_a"))
         .select(
-            "crawl_a", F.col("crawl").alias("crawl_b"), either.alias("n_either"), both.alias("n_both")
+            "crawl_a",
+            F.col("crawl").alias("crawl_b"),
+            either.alias("n_either"),
+            both.alias("n_both"),
         )
     )
 

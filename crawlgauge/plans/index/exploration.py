@@ -20,8 +20,8 @@ def explore_index(
 ) -> DataFrame:
     """Find the captures whose URL names the disease, with their WARC, WET and WAT files.
 
-    Unless an ``index_dir`` is given, the index is first laid out in ``crawl=/subset=`` folders under
-    the output folder, where later jobs can use it. Reports the number of matches and a preview.
+    Without an ``index_dir``, the index is first laid out in ``crawl=/subset=`` folders under the
+    output folder, where later jobs can use it. Reports the number of matches and a preview.
     """
     study = Study(spark, data_dir, topic=topic, **options)
     if study.index_dir is None:
@@ -42,8 +42,8 @@ def validate_index(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     study = Study(spark, data_dir, **options)
     tables = study.tables
     tables.check("crawl_index")
-    faults = study.publish(INDEX_QUARANTINE, find_faults(tables.index, tables.crawl_list))
-    return count_faults(tables.index, faults)
+    faults = find_faults(tables.index, tables.read("crawl_list"))
+    return count_faults(tables.index, study.publish(INDEX_QUARANTINE, faults))
 
 
 def sample_topic_pages(

@@ -1,6 +1,8 @@
 -- uses: topic_rows
 WITH crawls AS (SELECT crawl, lag(crawl) OVER (ORDER BY crawl) AS previous FROM crawl_list),
-urls AS (SELECT url, list(DISTINCT crawl) AS seen FROM topic_rows JOIN crawls USING (crawl) GROUP BY url),
+urls AS (
+    SELECT url, list(DISTINCT crawl) AS seen FROM topic_rows JOIN crawls USING (crawl) GROUP BY url
+),
 presence AS (
     SELECT crawl, list_contains(seen, crawl) AS here, list_min(seen) = crawl AS is_first,
            coalesce(list_contains(seen, previous), false) AS there

@@ -22,27 +22,27 @@ def page_keywords(spark: SparkSession, data_dir: str, **options) -> DataFrame:
 def publish_keywords(study: Study) -> DataFrame:
     """Run :func:`page_keywords` as a stage of a study."""
     reason = F.coalesce("drop_reason", F.when(F.col("keywords").isNull(), NO_CANDIDATE))
-    described = keywords.with_keyword(study.fetch_texts(), study.tables.stop_words)
+    described = keywords.with_keyword(study.fetch_texts(), study.stop_words)
     fetched = described.drop("text").withColumn("drop_reason", reason)
     return study.publish_fetched("page_keywords", KEYWORDS, fetched)
 
 
 def described_pages(study: Study) -> DataFrame:
     """The pages that have a ``text``, with its ``word_frequency`` and its ``keywords`` or null."""
-    pages = keywords.with_keyword(study.texts(), study.tables.stop_words)
+    pages = keywords.with_keyword(study.texts(), study.stop_words)
     return pages.withColumn("word_frequency", study.frequency)
 
 
 def keyword_term_stats(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Gather the per-page word statistics from which keywords are scored."""
     study = Study(spark, data_dir, **options)
-    return keywords.term_statistics(_keyed_texts(study), study.tables.stop_words)
+    return keywords.term_statistics(_keyed_texts(study), study.stop_words)
 
 
 def page_keyword_scores(spark: SparkSession, data_dir: str, *, k: int = 5, **options) -> DataFrame:
     """Give each topic page its ``k`` best keywords with their scores; lower is better."""
     study = Study(spark, data_dir, **options)
-    return keywords.best_keywords(_keyed_texts(study), study.tables.stop_words, k)
+    return keywords.best_keywords(_keyed_texts(study), study.stop_words, k)
 
 
 def page_key_phrases(
@@ -54,9 +54,9 @@ def page_key_phrases(
     max_similarity: float = 0.6,
     **options,
 ) -> DataFrame:
-    """Give each topic page up to ``k`` phrases of several words, none too similar to a better one."""
+    """Give each topic page up to ``k`` phrases of several words, none too like a better one."""
     study = Study(spark, data_dir, **options)
-    stop_words = study.tables.stop_words
+    stop_words = study.stop_words
     return keywords.best_phrases(_keyed_texts(study), stop_words, k, max_words, max_similarity)
 
 

@@ -9,14 +9,16 @@ WITH features AS (
     WINDOW one_page AS (PARTITION BY page)
 ),
 scores AS (
-    SELECT *, rel * ln(ln(3 + median_sentence)) / (casing + (freq + sentence_share) / rel) AS weight,
+    SELECT *, rel * ln(ln(3 + median_sentence)) / (casing + (freq + sentence_share) / rel)
+               AS weight,
            weight / (tf * (1 + weight)) AS score
     FROM features
     WHERE NOT is_stop AND regexp_full_match(spelling, '\p{L}+')
 ),
 ties AS (
     SELECT *, min(score) OVER (
-        PARTITION BY page ORDER BY score RANGE BETWEEN score * 1e-9 PRECEDING AND CURRENT ROW) AS tie
+        PARTITION BY page ORDER BY score RANGE BETWEEN score * 1e-9 PRECEDING AND CURRENT ROW)
+            AS tie
     FROM scores
 )
 SELECT crawl, url, warc_filename,

@@ -26,7 +26,8 @@ tokens AS (
 ),
 terms AS (
     SELECT page, term, count(*) AS tf, count(*) FILTER (is_upper) AS n_upper,
-           count(*) FILTER (NOT is_upper AND place > 1 AND regexp_matches(token, '^\p{Lu}')) AS n_capital,
+           count(*) FILTER (NOT is_upper AND place > 1 AND regexp_matches(token, '^\p{Lu}'))
+               AS n_capital,
            median(DISTINCT sentence) AS median_sentence,
            count(DISTINCT sentence) / max(n_sentences) AS sentence_share,
            count(DISTINCT on_left) / greatest(count(on_left), 1) AS left_ratio,

@@ -14,7 +14,8 @@ strengths AS (
               SEMI JOIN sampled s ON s.crawl = e.crawl AND s.src = e.dst
 ),
 edges AS MATERIALIZED (
-    SELECT *, strength / sum(strength) OVER (PARTITION BY variant, crawl, src) AS weight FROM strengths
+    SELECT *, strength / sum(strength) OVER (PARTITION BY variant, crawl, src) AS weight
+    FROM strengths
 ),
 preferences AS (
     SELECT variant, v.crawl, id,
@@ -25,7 +26,8 @@ preferences AS (
 ),
 nodes AS MATERIALIZED (
     SELECT variant, crawl, id,
-           coalesce(preference / nullif(avg(preference) OVER (PARTITION BY variant, crawl), 0), 1) AS bias
+           coalesce(preference / nullif(avg(preference) OVER (PARTITION BY variant, crawl), 0), 1)
+               AS bias
     FROM preferences
 ),
 ranks(iteration, variant, crawl, id, bias, value) AS (

@@ -1,6 +1,7 @@
 -- uses: prune_links
 WITH RECURSIVE pairs AS (
-    SELECT crawl, unnest([src, dst]) AS a, unnest([dst, src]) AS b FROM prune_links WHERE mode = 'closed'
+    SELECT crawl, unnest([src, dst]) AS a, unnest([dst, src]) AS b
+    FROM prune_links WHERE mode = 'closed'
 ),
 reached(crawl, id, start) AS (
     SELECT crawl, a, a FROM pairs GROUP BY crawl, a HAVING a <= min(b)

@@ -7,7 +7,8 @@ WITH documents AS (
 parts AS (
     SELECT *, envelope -> 'Payload-Metadata' -> 'HTTP-Response-Metadata' AS response,
            json_transform(response -> 'HTML-Metadata', '{
-               "Head": {"Base": "VARCHAR", "Link": [{"url": "VARCHAR"}], "Scripts": [{"url": "VARCHAR"}]},
+               "Head": {"Base": "VARCHAR", "Link": [{"url": "VARCHAR"}],
+                        "Scripts": [{"url": "VARCHAR"}]},
                "Links": [{"url": "VARCHAR"}]}') AS html
     FROM documents
 )

@@ -1,5 +1,5 @@
--- The links of every response record. Each link takes two hops of RFC 3986 resolution: from the page
--- to its base, and from the base to the target.
+-- The links of every response record. Each link takes two hops of RFC 3986 resolution: from the
+-- page to its base, and from the base to the target.
 -- uses: parsed_records
 WITH RECURSIVE responses AS (
     SELECT * FROM parsed_records WHERE warc_type = 'response' AND src IS NOT NULL
@@ -10,8 +10,8 @@ lists AS (
     FROM responses
 ),
 patterns AS NOT MATERIALIZED (
-    SELECT '^([A-Za-z][A-Za-z0-9+.-]*:)?//([^/?#]*@)?([^/?#@]*\[[^/?#@\]]*|[^/?#@\[]*\][^/?#@]*)([/?#]|$)'
-               AS invalid
+    SELECT '^([A-Za-z][A-Za-z0-9+.-]*:)?//([^/?#]*@)?'
+           || '([^/?#@]*\[[^/?#@\]]*|[^/?#@\[]*\][^/?#@]*)([/?#]|$)' AS invalid
 ),
 hops(path, ordinal, src, origin, url, ahead) AS (
     SELECT path, ordinal, src, origin, src,
@@ -23,7 +23,8 @@ hops(path, ordinal, src, origin, url, ahead) AS (
            CASE WHEN r.scheme <> '' THEN ahead[1]
                 WHEN r.host <> '' THEN b.scheme || r.host || clean || r.query || r.fragment
                 WHEN r.path <> '' THEN b.scheme || b.host || clean || r.query || r.fragment
-                ELSE b.scheme || b.host || b.path || if(r.query = '', b.query, r.query) || r.fragment
+                ELSE b.scheme || b.host || b.path || if(r.query = '', b.query, r.query)
+                     || r.fragment
            END,
            ahead[2:]
     FROM (
@@ -42,7 +43,8 @@ hops(path, ordinal, src, origin, url, ahead) AS (
                 SELECT *, parts[1] AS b, parts[2] AS r
                 FROM (
                     SELECT *, list_transform([url, ahead[1]], lambda text: regexp_extract(
-                        text, '(?s)^([A-Za-z][A-Za-z0-9+.-]*:)?(//[^/?#]*)?([^?#]*)(\?[^#]*)?(#.*)?$',
+                        text,
+                        '(?s)^([A-Za-z][A-Za-z0-9+.-]*:)?(//[^/?#]*)?([^?#]*)(\?[^#]*)?(#.*)?$',
                         ['scheme', 'host', 'path', 'query', 'fragment'])) AS parts
                     FROM hops WHERE len(ahead) > 0
                 )
@@ -55,4 +57,5 @@ SELECT path, ordinal, src, coalesce(url, src) AS dst, origin
 FROM lists LEFT JOIN resolved USING (path, ordinal, origin)
 WHERE entries IS NOT NULL
 UNION ALL
-SELECT path, ordinal, src, content_location, 'header' FROM responses WHERE content_location IS NOT NULL
+SELECT path, ordinal, src, content_location, 'header'
+FROM responses WHERE content_location IS NOT NULL

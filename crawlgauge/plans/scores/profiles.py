@@ -41,7 +41,8 @@ def host_scorecard(spark: SparkSession, data_dir: str, **options) -> DataFrame:
 
 def _profiles(study: Study, texts: DataFrame, *more_columns: str) -> DataFrame:
     """One row per crawl and URL, with the values of the first capture that has a text."""
-    urls = study.rows.groupBy("crawl", "url").agg(F.count_distinct(*CAPTURE_KEY).alias("n_captures"))
+    n_captures = F.count_distinct(*CAPTURE_KEY).alias("n_captures")
+    urls = study.rows.groupBy("crawl", "url").agg(n_captures)
     values = earliest_page(with_emotion(study, texts), "word_frequency", "emotion", *more_columns)
     ranked = with_ranks(urls.join(values, ["crawl", "url"], "left"), page_ranks(study), "left")
     return ranked.withColumn("pt_score", combined_score())

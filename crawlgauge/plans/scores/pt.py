@@ -47,7 +47,8 @@ def stored_pt_score(
 ) -> DataFrame:
     """Score the pages that have a frequency and a rank in ``result_dir``, and store that there."""
     store = ResultStore(spark, result_dir)
-    pages = scoring.with_ranks(store.read(WORD_FREQUENCY, crawls), store.read(RANKED_VERTICES, crawls))
+    frequencies, ranks = store.read(WORD_FREQUENCY, crawls), store.read(RANKED_VERTICES, crawls)
+    pages = scoring.with_ranks(frequencies, ranks)
     score = scoring.combined_score(rank_bounds, frequency_bounds)
     store.replace(PT_SCORE, pages.withColumn("pt_score", score), crawls)
     return store.read(PT_SCORE, crawls)

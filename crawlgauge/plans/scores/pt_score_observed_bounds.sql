@@ -1,9 +1,11 @@
 -- uses: ranked_frequencies
 WITH pages AS (
-    SELECT crawl, url, max(pagerank) AS r, max(word_frequency) AS f FROM ranked_frequencies GROUP BY ALL
+    SELECT crawl, url, max(pagerank) AS r, max(word_frequency) AS f
+    FROM ranked_frequencies GROUP BY ALL
 ),
 bounds AS (
-    SELECT crawl, min(r) AS r_low, max(r) - min(r) AS r_span, min(f) AS f_low, max(f) - min(f) AS f_span
+    SELECT crawl, min(r) AS r_low, max(r) - min(r) AS r_span, min(f) AS f_low, max(f) - min(f)
+               AS f_span
     FROM pages GROUP BY crawl
 ),
 scaled AS (

@@ -5,6 +5,7 @@ from dataclasses import KW_ONLY, dataclass
 from functools import cached_property
 from typing import NamedTuple
 
+from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,6 +43,7 @@ class Study:
         archive_dir: a folder of packed files, in place of the table of packed files.
         packed: take texts and metadata from the packed files instead of the record tables.
         sample: a ``(fraction, seed)`` to work on a repeatable sample of the topic's URLs.
+        language: use Spark's stop words for this language (``"english"``) in place of the table.
     """
 
     spark: SparkSession
@@ -54,6 +56,7 @@ class Study:
     archive_dir: str | None = None
     packed: bool = False
     sample: tuple[float, int] | None = None
+    language: str | None = None
 
     def __post_init__(self) -> None:
         if isinstance(self.crawls, str):
@@ -86,12 +89,41 @@ class Study:
     @cached_property
     def wet(self) -> RecordSource:
         """Where texts come from."""
-        return self._record_source("wet")
+        return self.record_source("wet", self.pages, self.topic.matches_url(F.col("target_uri")))
 
     @cached_property
     def wat(self) -> RecordSource:
         """Where metadata comes from."""
-        return self._record_source("wat")
+        return self.record_source("wat", self.pages, self.topic.matches_url(F.col("target_uri")))
+
+    def record_source(self, kind: str, pages: DataFrame, may_match: Column) -> RecordSource:
+        """The WET or WAT records for some pages.
+
+        ``may_match`` is a cheap test that all their records pass, such as the topic's URL terms. It
+        discards most other records before they are decoded or shuffled.
+        """
+        wanted = pages.select(sibling_path(F.col("warc_filename"), kind).alias("path"))
+        if self.packed:
+            unpacked = read_records(self.tables.archives.transform(key_filter(wanted)))
+            records = materialize(unpacked.where(may_match | F.col("damage").isNotNull()))
+            damage = records.select("path", "damage").dropna()
+            files = self.tables.archives.select("path").join(damage, "path", "left")
+            return RecordSource(records, files)
+
+        table = self.tables.read(f"{kind}_records")
+        if self.crawls is not None:
+            # Paths begin with their crawl, so this range lets Parquet skip the other crawls' data.
+            first, last = wanted.agg(F.min("path"), F.max("path")).first()
+            table = table.where(F.col("path").between(first, last))
+        files = table.select("path").distinct().withColumn("damage", F.lit(None).cast("string"))
+        return RecordSource(table.where(may_match), files)
+
+    @cached_property
+    def stop_words(self) -> list[str]:
+        """The words that can't be keywords."""
+        if self.language:
+            return StopWordsRemover.loadDefaultStopWords(self.language)
+        return [row.word for row in collect_small(self.tables.read("stop_words"), "stop_words")]
 
     @property
     def frequency(self) -> Column:
@@ -166,23 +198,3 @@ class Study:
         else:
             indexed = self.tables.index.select("crawl").distinct()
             yield from (row.crawl for row in collect_small(indexed, "the list of indexed crawls"))
-
-    def _record_source(self, kind: str) -> RecordSource:
-        # A topic page's record has the page's URL, so the URL terms discard most records at once.
-        on_topic = self.topic.matches_url(F.col("target_uri"))
-        wanted = self.pages.select(sibling_path(F.col("warc_filename"), kind).alias("path"))
-        if self.packed:
-            unpacked = read_records(self.tables.archives.transform(key_filter(wanted)))
-            damaged = F.col("damage").isNotNull()
-            records = materialize(unpacked.where(on_topic | damaged).drop("content_type"))
-            damage = records.where(damaged).select("path", "damage")
-            files = self.tables.archives.select("path").join(damage, "path", "left")
-            return RecordSource(records, files)
-
-        table = self.tables.read(f"{kind}_records")
-        if self.crawls is not None:
-            # Paths begin with their crawl, so this range lets Parquet skip the other crawls' data.
-            first, last = wanted.agg(F.min("path"), F.max("path")).first()
-            table = table.where(F.col("path").between(first, last))
-        files = table.select("path").distinct().withColumn("damage", F.lit(None).cast("string"))
-        return RecordSource(table.where(on_topic), files)

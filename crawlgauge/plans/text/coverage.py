@@ -25,10 +25,12 @@ def text_fetch_coverage(spark: SparkSession, data_dir: str, **options) -> DataFr
     fetched = study.fetch_texts(is_empty=F.col("text") == "")
     fetched = materialize(fetch.with_file_reasons(fetched, study.wet.files))
     study.publish_dropped("page_text", fetched)
-    losses = (fetch.NO_FILE, fetch.NO_RECORD, fetch.BAD_ENCODING)
+    reason = F.col("drop_reason")
     return fetched.groupBy("crawl").agg(
         count_rows().alias("n_rows"),
-        *(count_rows(F.col("drop_reason") == reason).alias(f"n_{reason}") for reason in losses),
+        count_rows(reason == fetch.NO_FILE).alias("n_no_file"),
+        count_rows(reason.isin(fetch.NO_RECORD, fetch.DAMAGED_FILE)).alias("n_no_record"),
+        count_rows(reason == fetch.BAD_ENCODING).alias("n_bad_encoding"),
         count_rows(F.col("is_empty")).alias("n_empty"),
         count_rows(~F.col("is_empty")).alias("n_text"),
     )

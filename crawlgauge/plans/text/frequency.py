@@ -46,7 +46,7 @@ def relevance_trend(spark: SparkSession, data_dir: str, **options) -> DataFrame:
         F.max(value).alias("max_frequency"),
     )
     medians = weighted_median(values, ["crawl"], "word_frequency", "n_rows")
-    return study.tables.crawl_list.join(figures.join(medians, "crawl"), "crawl", "left").select(
+    return study.tables.crawl_rows.join(figures.join(medians, "crawl"), "crawl", "left").select(
         "crawl",
         F.zeroifnull("n_pages").alias("n_pages"),
         F.zeroifnull("n_mentioning").alias("n_mentioning"),
@@ -105,10 +105,10 @@ def term_hits_by_crawl(spark: SparkSession, data_dir: str, **options) -> DataFra
 
 def multi_topic_word_frequency(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Measure each page's relevance to every tracked topic that selects it, in one pass."""
-    tables = Study(spark, data_dir, **options).tables
-    topics = selection.read_topics(tables.read("topic_rules"))
+    study = Study(spark, data_dir, **options)
+    topics = selection.read_topics(study.tables.read("topic_rules"))
     pages = selection.distinct_pages(
-        selection.rows_by_topic(tables.index, topics), topics=F.collect_set("topic")
+        selection.rows_by_topic(study.tables.index, topics), topics=F.collect_set("topic")
     )
 
     def hits_by_topic(text: Column) -> Column:
@@ -122,7 +122,7 @@ def multi_topic_word_frequency(spark: SparkSession, data_dir: str, **options) ->
 
     fetched = fetch.fetch_text(
         pages,
-        tables.read("wet_records"),
+        study.record_source("wet", pages, F.col("target_uri").isNotNull()).records,
         hits=bind(F.lower("text"), hits_by_topic),
         pieces=space_pieces(F.col("text")),
     )

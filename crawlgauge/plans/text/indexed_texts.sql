@@ -3,7 +3,8 @@ WITH firsts AS (
     SELECT path, target_uri, arg_min(payload, ordinal) AS payload FROM wet_records GROUP BY ALL
 ),
 located AS (
-    SELECT *, replace(replace(warc_filename, '/warc/', '/wet/'), 'warc.gz', 'warc.wet.gz') AS wet_path
+    SELECT *, replace(replace(warc_filename, '/warc/', '/wet/'), 'warc.gz', 'warc.wet.gz')
+               AS wet_path
     FROM crawl_index WHERE subset = 'warc'
 )
 SELECT crawl, url, warc_filename, url_host_tld, fetch_time, wet_path, payload,

@@ -6,13 +6,12 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crawlgauge.functions.common import string_array
 from crawlgauge.operators.skew import repeat_rows
 from crawlgauge.plans.datasets import WORD_FREQUENCY
 from crawlgauge.plans.study import Study
 from crawlgauge.sources.batch_table import BatchTable
 from crawlgauge.sources.results import Dataset
-from crawlgauge.sources.tables import collect_small
+from crawlgauge.sources.tables import collect_small, value_table
 
 CRAWLS_PER_STEP = 10
 
@@ -63,18 +62,15 @@ def backfill(
     crawls alone, and replaces whatever an interrupted step left behind. Returns the ledger's
     ``(crawl, finished_in_run)`` for the study's crawls.
     """
-    store, crawls = study.store, study.tables.studied_crawls
-    ledger = BatchTable(
-        study.spark, store.path(f"finished_crawls/{dataset.name}"), "crawl string, finished_in_run int"
-    )
+    crawls = study.tables.studied_crawls
+    folder = study.store.path(f"finished_crawls/{dataset.name}")
+    ledger = BatchTable(study.spark, folder, "crawl string, finished_in_run int")
     finished = dict(collect_small(ledger.read(), "the ledger of finished crawls"))
     run = max(finished.values(), default=0) + 1
     pending = [crawl for crawl in crawls if crawl not in finished]
     for start in range(0, len(pending), crawls_per_step):
         step = replace(study, crawls=pending[start : start + crawls_per_step])
         step.publish(dataset, compute(step))
-        entries = study.spark.range(0, 1, numPartitions=1).select(
-            F.explode(string_array(step.crawls)).alias("crawl"), F.lit(run).alias("finished_in_run")
-        )
-        ledger.commit(ledger.last_batch + 1, entries)
+        entries = value_table(study.spark, "crawl", step.crawls)
+        ledger.commit(ledger.last_batch + 1, entries.withColumn("finished_in_run", F.lit(run)))
     return ledger.read().where(F.col("crawl").isin(crawls))

@@ -122,7 +122,7 @@ def read_lines(files: DataFrame) -> DataFrame:
 
 
 def count_lines(files: DataFrame) -> DataFrame:
-    """``(path, n_lines, damage)``; a line ends at CRLF, LF or CR, and damage makes the count null."""
+    """``(path, n_lines, damage)``. A line ends at CRLF, LF or CR; damage makes the count null."""
     text = F.col("text")
     endings = substring_hits(text, "\n") + substring_hits(text, "\r") - substring_hits(text, "\r\n")
     unended = (text != "") & ~text.endswith("\n") & ~text.endswith("\r")

@@ -86,7 +86,7 @@ class BatchTable:
     def _current_folders(self) -> list[str]:
         """The complete folders from the newest snapshot on."""
         markers = find_files(self.spark, self.path, "*/_SUCCESS")
-        folders = [marker.partition("/")[0] for marker in markers]
+        folders = sorted(marker.partition("/")[0] for marker in markers)
         newest = max((name for name in folders if name.endswith("snapshot")), default="")
         return [name for name in folders if name >= newest]
 

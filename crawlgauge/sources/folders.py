@@ -2,24 +2,25 @@
 
 import os
 import re
+from collections.abc import Iterator
 
 from pyarrow import fs
 from pyspark.sql import SparkSession
 
 
-def find_files(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+def find_files(spark: SparkSession, folder: str, pattern: str) -> Iterator[str]:
     """The paths under ``folder`` that match a glob ``pattern``, relative to that folder."""
     literal_folder = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder)
     file_system, glob = _locate(spark, f"{literal_folder}/{pattern}")
     depth = pattern.count("/") + 1
-    paths = (status.getPath().toString() for status in file_system.globStatus(glob) or [])
-    return sorted("/".join(path.split("/")[-depth:]) for path in paths)
+    for status in file_system.globStatus(glob) or []:
+        yield "/".join(status.getPath().toString().split("/")[-depth:])
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small UTF-8 file."""
+    """Write a new, small UTF-8 file."""
     file_system, file = _locate(spark, path)
-    stream = file_system.create(file, True)
+    stream = file_system.create(file, False)
     try:
         stream.write(text.encode())
     finally:

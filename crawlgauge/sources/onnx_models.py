@@ -45,7 +45,8 @@ class OnnxSummarizer:
         while long := [place for place, ids in enumerate(encoded) if len(ids) > room]:
             windows = [_pieces(encoded[place], room) for place in long]
             # Partial summaries fill at most half a window, so each pass shortens the text.
-            partial = iter(self._generate(prompt, list(chain(*windows)), min(max_length, room // 2)))
+            limit = min(max_length, room // 2)
+            partial = iter(self._generate(prompt, list(chain(*windows)), limit))
             for place, own in zip(long, windows):
                 encoded[place] = list(chain(*islice(partial, len(own))))
         summaries = iter(self._generate(prompt, [ids for ids in encoded if ids], max_length))

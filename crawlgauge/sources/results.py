@@ -4,6 +4,7 @@ import json
 import logging
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
+from datetime import datetime, timezone
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -49,9 +50,13 @@ class ResultStore:
     root: str
 
     def path(self, name: str) -> str:
-        """The place of a dataset, model or report."""
+        """The place of a dataset or table."""
         return f"{self.root}/{name}"
 
+    def new_version(self, name: str) -> str:
+        """A place named after the present time, for a model or report that keeps its history."""
+        return self.path(f"{name}/{datetime.now(timezone.utc):%Y%m%dT%H%M%S.%f}")
+
     def read(self, dataset: Dataset, crawls: Sequence[str] | None = None) -> DataFrame:
         """The stored rows of all crawls, or only those of the given crawls' folders."""
         schema = dataset.schema
@@ -60,48 +65,45 @@ class ResultStore:
         return rows if crawls is None else rows.where(F.col("crawl").isin(list(crawls)))
 
     def replace(self, dataset: Dataset, rows: DataFrame, crawls: Iterable[str] | None) -> None:
-        """Store the ``rows`` of a run over ``crawls`` (None for all). Other crawls stay as they are.
+        """Store the ``rows`` of a run over ``crawls`` (None for all), leaving other crawls alone.
 
         A crawl of the run that has no rows loses its earlier ones. ``crawls`` is only read when
         the dataset holds crawls that the rows lack.
         """
         path = self.path(dataset.name)
-        earlier_files = self._files(dataset)
+        earlier = self._first_files(path)
         # Rebalancing gives a small crawl one file and spreads a large one over many tasks.
         rows = rows.select(dataset.schema.names).hint("rebalance", "crawl")
         writer = _writer(dataset, rows).option("partitionOverwriteMode", "dynamic")
         writer.partitionBy("crawl").save(path)
 
-        surviving_files = earlier_files and earlier_files & self._files(dataset)
-        if surviving_files:
+        # Every write names its files anew, so a folder with the same file got no rows.
+        if untouched := earlier and earlier & self._first_files(path):
             rerun = None if crawls is None else set(crawls)
-            for folder in sorted({_folder_of(file) for file in surviving_files}):
-                if rerun is None or _crawl_of(folder) in rerun:
+            for folder, _ in sorted(untouched):
+                if rerun is None or unquote(folder.removeprefix("crawl=")) in rerun:
                     _writer(dataset, rows.drop("crawl").limit(0)).save(f"{path}/{folder}")
 
     def report(self, name: str, figures: DataFrame | Sequence[Mapping]) -> None:
-        """Log a few rows about the latest run, and keep them as ``reports/<name>.jsonl``."""
+        """Log a few rows about a run, and keep them as JSON lines under ``reports/<name>``."""
         if isinstance(figures, DataFrame):
             figures = [row.asDict(recursive=True) for row in collect_small(figures, name)]
         lines = sorted(json.dumps(row, ensure_ascii=False, default=str) + "\n" for row in figures)
         logger.info("%s:\n%s", name, "".join(lines))
-        write_text(self.spark, self.path(f"reports/{name}.jsonl"), "".join(lines))
+        write_text(self.spark, self.new_version(f"reports/{name}") + ".jsonl", "".join(lines))
 
     def report_table(self, name: str, rows: DataFrame) -> None:
-        """Keep findings of the latest run, of any number, as Parquet in ``reports/<name>``."""
-        rows.hint("rebalance").write.parquet(self.path(f"reports/{name}"), mode="overwrite")
+        """Keep a run's findings, of any number, as Parquet under ``reports/<name>``."""
+        path = self.new_version(f"reports/{name}")
+        rows.hint("rebalance").write.parquet(path)
+        logger.info("%s: see %s", name, path)
 
-    def _files(self, dataset: Dataset) -> set[str]:
-        return set(find_files(self.spark, self.path(dataset.name), "crawl=*/part-*"))
+    def _first_files(self, path: str) -> set[tuple[str, str | None]]:
+        return {
+            (folder, next(find_files(self.spark, f"{path}/{folder}", "part-*"), None))
+            for folder in find_files(self.spark, path, "crawl=*")
+        }
 
 
 def _writer(dataset: Dataset, rows: DataFrame) -> DataFrameWriter:
     return rows.write.mode("overwrite").format(dataset.format).options(**dataset.options)
-
-
-def _folder_of(file: str) -> str:
-    return file.partition("/")[0]
-
-
-def _crawl_of(folder: str) -> str:
-    return unquote(folder.removeprefix("crawl="))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from crawlgauge.functions.common import string_array
 from crawlgauge.sources.archives import list_archive_folder
 from crawlgauge.sources.schemas import SCHEMAS
 
@@ -27,6 +28,11 @@ def collect_small(rows: DataFrame, what: str) -> list[Row]:
     return fetched
 
 
+def value_table(spark: SparkSession, column: str, values: Sequence[str]) -> DataFrame:
+    """A few constant strings as a table of one column."""
+    return spark.sql("SELECT 1").select(F.explode(string_array(values)).alias(column))
+
+
 def check_schema(rows: DataFrame, declared: str) -> None:
     """Raise :class:`SchemaMismatch` naming every declared column that is absent or mistyped."""
     found = dict(rows.dtypes)
@@ -95,9 +101,11 @@ class CrawlTables:
         return self.read_chosen("crawl_index")
 
     @cached_property
-    def crawl_list(self) -> DataFrame:
-        """The chosen crawls that are under study, with their periods."""
-        return self.read_chosen("crawl_list")
+    def crawl_rows(self) -> DataFrame:
+        """:attr:`studied_crawls` as a column ``crawl``, for reports that list even empty crawls."""
+        if self.crawls is not None:
+            return value_table(self.spark, "crawl", self.studied_crawls)
+        return self.read("crawl_list").select("crawl")
 
     @cached_property
     def archives(self) -> DataFrame:
@@ -111,10 +119,5 @@ class CrawlTables:
         """The chosen crawls, or else all of the crawl list, in time order."""
         if self.crawls is not None:
             return sorted(set(self.crawls))
-        listed = collect_small(self.crawl_list.select("crawl"), "crawl_list")
+        listed = collect_small(self.crawl_rows, "crawl_list")
         return sorted(row.crawl for row in listed)
-
-    @cached_property
-    def stop_words(self) -> list[str]:
-        """The words that can't be keywords."""
-        return [row.word for row in collect_small(self.read("stop_words"), "stop_words")]

@@ -64,13 +64,16 @@ def follow_keyword_importance(
     folder = study.store.path("live/keyword_importance")
     columns = "crawl string, keywords string, n_pages bigint, importance double"
     table = BatchTable(spark, f"{folder}/importance", columns, summed_by("crawl", "keywords"))
-    pages, stop_words = materialize(study.pages), study.tables.stop_words
-    only_wanted = key_filter(pages.select(sibling_path(F.col("warc_filename"), "wet").alias("path")))
+    pages, stop_words = materialize(study.pages), study.stop_words
+    wet_file = sibling_path(F.col("warc_filename"), "wet").alias("path")
+    only_wanted = key_filter(pages.select(wet_file))
+    on_topic = study.topic.matches_url(F.col("target_uri"))
 
     def add(number: int, files: DataFrame) -> None:
-        records = read_records(only_wanted(files)).where(study.topic.matches_url(F.col("target_uri")))
-        described = with_keyword(fetch.kept(fetch.fetch_text(pages, records)), stop_words)
-        table.commit(number, sum_by_keyword(described.withColumn("word_frequency", study.frequency)))
+        records = read_records(only_wanted(files)).where(on_topic)
+        texts = fetch.kept(fetch.fetch_text(pages, records))
+        described = with_keyword(texts, stop_words).withColumn("word_frequency", study.frequency)
+        table.commit(number, sum_by_keyword(described))
 
     feed.run(feed.read(spark, "archive_files").select("path", "content"), folder, add)
     return table.read()

@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from crawlgauge.sources.schemas import SCHEMAS
 
-# State without a watermark outgrows the heap, so it lives on disk unless the session says otherwise.
+# State without a watermark outgrows the heap, so by default it lives on disk.
 STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 

@@ -30,7 +30,9 @@ def follow_topic_counts(spark: SparkSession, data_dir: str, *, feed: Feed, **opt
     return table.read()
 
 
-def follow_daily_captures(spark: SparkSession, data_dir: str, *, feed: Feed, **options) -> DataFrame:
+def follow_daily_captures(
+    spark: SparkSession, data_dir: str, *, feed: Feed, **options
+) -> DataFrame:
     """Count the topic's captures and their bytes per UTC day of fetching.
 
     Redelivered rows are ignored, and a late row corrects the stored figures of its own day.

@@ -12,11 +12,13 @@ from crawlgauge.operators.selection import PAGE_KEY
 from crawlgauge.operators.skew import lookup
 from crawlgauge.plans.study import Study
 from crawlgauge.sources.batch_table import BatchTable, latest_by, summed_by
-from crawlgauge.sources.workspace import materialize
+from crawlgauge.sources.workspace import cached, materialize
 from crawlgauge.streaming.feed import Feed, first_arrivals
 
 
-def follow_word_frequency(spark: SparkSession, data_dir: str, *, feed: Feed, **options) -> DataFrame:
+def follow_word_frequency(
+    spark: SparkSession, data_dir: str, *, feed: Feed, **options
+) -> DataFrame:
     """Keep the topic pages' word frequencies current as text records arrive in any order.
 
     A page's lowest ordinal wins whenever it comes. If that record can't be decoded, the page has no
@@ -40,10 +42,10 @@ def follow_word_frequency(spark: SparkSession, data_dir: str, *, feed: Feed, **o
     pages = materialize(study.pages.select(*PAGE_KEY, wet_file))
 
     def merge(number: int, records: DataFrame) -> None:
-        wanted = materialize(lookup(records, pages, ["path", "url"]))
-        frequencies.commit(number, _lowest_ordinal(wanted))
-        rejects = wanted.select("path", "ordinal", "url", "payload").dropna()
-        undecodable.commit(number, rejects.distinct())
+        with cached(lookup(records, pages, ["path", "url"])) as wanted:
+            frequencies.commit(number, _lowest_ordinal(wanted))
+            rejects = wanted.select("path", "ordinal", "url", "payload").dropna()
+            undecodable.commit(number, rejects.distinct())
 
     measured = (
         feed.read(spark, "wet_records")

@@ -27,8 +27,8 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
 
 
 def read_report(output_dir: Path | str, name: str) -> list[dict]:
-    """The rows of a job's small report."""
-    with Path(output_dir, "reports", f"{name}.jsonl").open(encoding="utf-8") as lines:
+    """The rows of a job's newest small report."""
+    with max(Path(output_dir, "reports", name).glob("*.jsonl")).open(encoding="utf-8") as lines:
         return [json.loads(line) for line in lines]
 
 

@@ -14,7 +14,7 @@ def spark() -> SparkSession:
         {
             "spark.driver.memory": "4g",
             # Inputs are tiny, so quick compilation pays more than optimised code.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
         },

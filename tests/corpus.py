@@ -12,6 +12,15 @@ import pyarrow.parquet as pq
 START = datetime(2020, 3, 2, tzinfo=timezone.utc)
 FIRST, SECOND, EMPTY, LAST = CRAWLS = [f"CC-MAIN-2020-{week}" for week in (10, 16, 24, 29)]
 UNLISTED = "CC-MAIN-2020-05"
+LEXICON = {
+    "sadness": ["grief"],
+    "joy": ["Glad", "glad"],
+    "anger": ["rage"],
+    "fear": ["dread"],
+    "surprise": ["wow"],
+    "love": ["wow"],
+    "neutral": ["meh"],
+}
 
 _TIME, _TEXT, _INT = pa.timestamp("us", "UTC"), pa.string(), pa.int32()
 _RECORD = {
@@ -67,7 +76,7 @@ def file_path(crawl: str, kind: str = "warc", number: int = 0) -> str:
     return f"crawl-data/{crawl}/segments/0/{kind}/part-{number}.{suffix}"
 
 
-def wat_json(url: str | None, html: dict | None = None, kind: str | None = "response", **headers) -> str:
+def wat_json(url: str, html: dict | None = None, kind: str | None = "response", **headers) -> str:
     response = {"Headers": headers, "HTML-Metadata": html}
     return json.dumps(
         {
@@ -109,30 +118,32 @@ class Corpus:
             self.add("crawl_list", crawl, START, START + timedelta(days=14))
         for word in ("the", "and", "with", "Upper"):
             self.add("stop_words", word)
-        lexicon = "grief sadness,Glad joy,glad joy,rage anger,dread fear,wow surprise,wow love,meh neutral"
-        for pair in lexicon.split(","):
-            self.add("emotion_lexicon", *pair.split())
+        for emotion, terms in LEXICON.items():
+            for term in terms:
+                self.add("emotion_lexicon", term, emotion)
 
     def add(self, table: str, *values) -> dict:
         self.rows[table].append(dict(zip(COLUMNS[table], values)))
         return self.rows[table][-1]
 
-    def capture(self, url: str, crawl: str = FIRST, file: int = 0, copies: int = 1, **changes) -> dict:
+    def capture(
+        self, url: str, crawl: str = FIRST, file: int = 0, copies: int = 1, **changes
+    ) -> dict:
         host, warc = url.split("/")[2], file_path(crawl, number=file)
         offset = 100 * self._take(warc)
         place = (warc, offset, 100, "0", crawl, "warc")
-        row = self.add("crawl_index", url, host, host.split(".")[-1], START, 200, None, None, *place)
+        tld = host.split(".")[-1]
+        row = self.add("crawl_index", url, host, tld, START, 200, None, None, *place)
         row.update(changes)
         self.rows["crawl_index"] += [row] * (copies - 1)
         return row
 
     def text(self, url: str, text: str | bytes, crawl: str = FIRST, file: int = 0) -> dict:
-        path, payload = file_path(crawl, "wet", file), text.encode() if isinstance(text, str) else text
-        return self.add("wet_records", path, self._take(path), crawl, "conversion", url, START, None, payload)
+        payload = text.encode() if isinstance(text, str) else text
+        return self._record("wet", "conversion", url, payload, crawl, file)
 
     def metadata(self, url: str, payload: str, crawl: str = FIRST, file: int = 0) -> dict:
-        path = file_path(crawl, "wat", file)
-        return self.add("wat_records", path, self._take(path), crawl, "metadata", url, START, None, payload)
+        return self._record("wat", "metadata", url, payload, crawl, file)
 
     def page(self, url: str, text, links=(), crawl: str = FIRST, file: int = 0, **changes) -> None:
         self.capture(url, crawl, file, **changes)
@@ -149,13 +160,19 @@ class Corpus:
             return [None if r is None else {"result": r, "metadata": metadata} for r in results]
 
         document, predicted = pieces(texts, None), pieces(labels, [("confidence", "0.5")])
-        return self.add("emotion_annotations", number, news_url(str(number)), time, document, predicted)
+        url = news_url(str(number))
+        return self.add("emotion_annotations", number, url, time, document, predicted)
 
     def write(self, folder: Path) -> str:
         for name, rows in self.rows.items():
             write_table(name, rows, folder / f"{name}.parquet")
         return str(folder)
 
+    def _record(self, kind: str, rec_type: str, url: str, payload, crawl: str, file: int) -> dict:
+        path = file_path(crawl, kind, file)
+        values = (path, self._take(path), crawl, rec_type, url, START, None, payload)
+        return self.add(f"{kind}_records", *values)
+
     def _take(self, path: str) -> int:
         self._next[path] += 1
         return self._next[path] - 1
@@ -193,7 +210,7 @@ def odd_corpus() -> Corpus:
     corpus.capture(news_url("no-file"), file=7)
     head = {"Base": "/news/", "Link": [], "Scripts": [{"href": "x"}, None]}
     for name, payloads in {
-        "request": [wat_json(a, kind="request"), wat_json(news_url("moved"), {"Links": entries(a)})],
+        "request": [wat_json(a, kind="request"), wat_json(news_url("new"), {"Links": entries(a)})],
         "only-request": [wat_json(a, kind="request")],
         "cut": [wat_json(a, kind="request")[:-1], wat_json(a, {"Links": []})],
         "trailing": [wat_json(news_url("trailing"), {"Links": []}) + "x"],
@@ -208,7 +225,8 @@ def odd_corpus() -> Corpus:
     for table in ("wet_records", "wat_records"):
         corpus.rows[table] = corpus.rows[table][::-1] + corpus.rows[table][:3]
 
-    corpus.add("topic_rules", "news", ["uk", "uk", None], ["COVID", "/news/", None], ["covid", "Covid"])
+    url_terms = ["COVID", "/news/", None]
+    corpus.add("topic_rules", "news", ["uk", "uk", None], url_terms, ["covid", "Covid"])
     corpus.add("topic_rules", "literal", ["uk"], ["_19%"], ["12%", "3.5", "(aaa)", "", None])
     corpus.add("topic_rules", "any_org", ["org"], [], ["aa", "a"])
     corpus.add("topic_rules", "no_terms", ["uk"], ["cornavirus"], [])

@@ -59,7 +59,8 @@ def unpack(content: bytes) -> tuple[list[tuple[dict, bytes]], bool]:
     records = []
     for member in members:
         parts = _RECORD.fullmatch(member)
-        lines = (line.split(":", 1) for line in parts[1].decode().split("\r\n")[:-1]) if parts else []
+        head = parts[1].decode() if parts else ""
+        lines = (line.split(":", 1) for line in head.split("\r\n")[:-1])
         headers = {name.lower(): value.strip() for name, value in lines}
         if not parts or headers.get("content-length") != str(len(parts[2])):
             return records, True

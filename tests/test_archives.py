@@ -9,10 +9,10 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from crawlgauge.operators import fetch
 from crawlgauge.plans.archives import analyses, inventory
 from crawlgauge.plans.datasets import dropped_pages
 from crawlgauge.plans.definitions import definition
-from crawlgauge.operators import fetch
 from crawlgauge.sources import archives, warc
 from crawlgauge.sources.results import ResultStore
 from tests import plain
@@ -66,7 +66,8 @@ def test_a_folder_gives_headers_payloads_and_reasons(spark, tmp_path):
     records = inventory.archive_records(spark, "unused", archive_dir=folder, details=True)
     deep, empty = records.orderBy("path").collect()
     assert (deep.path, deep.payload) == ("a/b/c/d/e/f/deep %20.gz", "é".encode())
-    assert deep.headers == {"warc-type": "conversion", "warc-target-uri": "u", "content-length": "2"}
+    headers = {"warc-type": "conversion", "warc-target-uri": "u", "content-length": "2"}
+    assert deep.headers == headers
     assert (empty.path, empty.damaged, empty.damage) == ("empty.gz", True, "empty")
 
 
@@ -80,7 +81,12 @@ def test_lines_end_at_crlf_lf_or_cr_even_across_members(spark, monkeypatch, bloc
         "cut": pack(b"a")[:-1],
     }
     files = spark.createDataFrame(list(contents.items()), ["path", "content"])
-    counts = [("mixed", 7, None), ("nothing", 0, None), ("empty", 0, None), ("cut", None, "cut_off")]
+    counts = [
+        ("mixed", 7, None),
+        ("nothing", 0, None),
+        ("empty", 0, None),
+        ("cut", None, "cut_off"),
+    ]
     assert_same_rows(archives.count_lines(files), counts)
     lines = [row.line for row in archives.read_lines(files).orderBy("block", "position").collect()]
     assert lines == ["a", "b", "", "", "cc\ufffd", "\ufffd", "rest"]
@@ -133,8 +139,9 @@ def test_a_response_is_found_only_by_its_exact_slice(spark, tmp_path, monkeypatc
     found = inventory.fetch_warc_responses(
         spark, corpus.write(tmp_path), archive_dir=folder, details=True
     )
+    payloads = {True: (*digest(b"HTTP"), b"HTTP"), False: (None, None, None)}
     expected = [
-        (file_path(FIRST), offset, target, hit, *((*digest(b"HTTP"), b"HTTP") if hit else [None] * 3))
+        (file_path(FIRST), offset, target, hit, *payloads[hit])
         for (offset, _, target), hit in slices.items()
     ]
     assert_same_rows(found, expected)
@@ -144,13 +151,15 @@ def test_sample_responses_match_brute_force(spark, sample_dir):
     files = {file["path"]: file["content"] for file in rows_of(sample_dir, "archive_files")}
     expected = set()
     for row in rows_of(sample_dir, "crawl_index"):
-        path, offset, length = (row[f"warc_{n}"] for n in ("filename", "record_offset", "record_length"))
+        path = row["warc_filename"]
+        offset, length = row["warc_record_offset"], row["warc_record_length"]
         if (row["subset"], row["url_host_tld"]) == ("warc", "uk") and path in files:
             piece = files[path][offset : offset + length]
             records, damaged = plain.unpack(piece)
             kinds = [(h["warc-type"], h.get("warc-target-uri")) for h, _ in records]
             hit = len(piece) == length and not damaged and kinds == [("response", row["url"])]
-            expected.add((path, offset, row["url"], hit, *(digest(records[0][1]) if hit else [None] * 2)))
+            payload = digest(records[0][1]) if hit else (None, None)
+            expected.add((path, offset, row["url"], hit, *payload))
     assert_same_rows(inventory.fetch_warc_responses(spark, sample_dir), expected)
 
 
@@ -159,7 +168,7 @@ def unpack_tables(data_dir: str, folder: Path) -> str:
     for name in ("crawl_index", "stop_words", "emotion_lexicon"):
         shutil.copyfile(f"{data_dir}/{name}.parquet", folder / f"{name}.parquet")
     rows = [
-        file | {"ordinal": ordinal, "target_uri": headers.get("warc-target-uri"), "payload": payload}
+        dict(file, ordinal=ordinal, target_uri=headers.get("warc-target-uri"), payload=payload)
         for file in rows_of(data_dir, "archive_files")
         for ordinal, (headers, payload) in enumerate(plain.unpack(file["content"])[0])
     ]
@@ -200,5 +209,5 @@ def test_missing_and_damaged_files_are_reported(spark, tmp_path, in_folder):
     assert_same_rows(result, [(FIRST, early, 0.5)])
     dropped = store.read(dropped_pages("word_frequency")).select("url", "reason")
     assert_same_rows(dropped, [(late, "damaged_file"), (lost, "no_file"), (absent, "no_record")])
-    files = spark.read.parquet(store.path("reports/word_frequency_files"))
+    files = spark.read.parquet(store.path("reports/word_frequency_files/*"))
     assert_same_rows(files, [(cut, "cut_off"), (missing, "missing")])

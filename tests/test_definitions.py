@@ -22,7 +22,8 @@ def comparisons(request, spark, sample_dir, odd_dir, empty_dir):
     def compare(name: str, tables: str) -> None:
         assert_matches_sql(JOBS[name](spark, folders[tables]), definition(name), folders[tables])
 
-    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    tests = request.session.items
+    selected = [test.callspec.params for test in tests if test.module is request.module]
     pool = ThreadPoolExecutor(4)
     yield {(case["name"], case["tables"]): pool.submit(compare, **case) for case in selected}
     pool.shutdown(cancel_futures=True)

@@ -57,7 +57,8 @@ def test_distinct_counts(spark, data_dir):
 
 
 def test_crawl_overlap(spark, data_dir):
-    urls = {crawl: set(v) for crawl, v in grouped(definition("topic_rows"), data_dir, "url").items()}
+    captured = grouped(definition("topic_rows"), data_dir, "url")
+    urls = {crawl: set(own) for crawl, own in captured.items()}
     rows = tuples(approx_crawl_overlap(spark, data_dir))
     assert [row[:2] for row in rows] == list(combinations(sorted(urls), 2))
     for a, b, either, both in rows:

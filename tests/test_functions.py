@@ -54,15 +54,17 @@ def test_text_functions_agree_with_python(spark, texts):
 def test_decoding_is_strict_and_changes_nothing(spark):
     # Made-up broken bytes: a lone continuation, a surrogate, an overlong form and a cut character.
     broken = dict.fromkeys([b"\x80", b"\xed\xa0\x80", b"\xc0\xaf", b"a\xe2\x82"])
-    check(spark, text.decode_text, broken | {b"": "", "\ufeff é\0".encode(): "\ufeff é\0"}, "binary")
+    valid = {b"": "", "\ufeff é\0".encode(): "\ufeff é\0"}
+    check(spark, text.decode_text, broken | valid, "binary")
 
 
 def test_tokens_are_runs_of_letters_and_decimal_digits(spark):
-    check(spark, text.tokenize, {"It’s 3.5_km² 山川😷É": ["It", "s", "3", "5", "km", "山川", "É"], "": []})
+    expected = {"It’s 3.5_km² 山川😷É": ["It", "s", "3", "5", "km", "山川", "É"], "": []}
+    check(spark, text.tokenize, expected)
 
 
 def test_links_resolve_as_rfc_3986_says(spark):
-    bases = ["http://a/b/c/d;p?q#f", "http://a", "http://a?x/y", "HTTP://a/./b/../c/", "x:y/z", "x:y"]
+    bases = "http://a/b/c/d;p?q#f http://a http://a?x/y HTTP://a/./b/../c/ x:y/z x:y".split()
     parts = ["", ".", "..", "/", "g", "?", "#", "é x", ":", "\n"]
     links = sorted({"".join(chosen) for chosen in product(parts, repeat=4)})
     pairs = spark.createDataFrame(list(product(bases, links)), "base string, link string")
@@ -121,7 +123,8 @@ def test_only_complete_and_strict_json_parses(spark):
 
 
 def test_scores_are_not_clamped(spark):
-    rows = spark.createDataFrame([(1.0, 0.5), (19.0, 1.0), (0.55, 0.0)], ["pagerank", "word_frequency"])
+    values = [(1.0, 0.5), (19.0, 1.0), (0.55, 0.0)]
+    rows = spark.createDataFrame(values, ["pagerank", "word_frequency"])
     assert [row[0] for row in rows.select(combined_score()).collect()] == [0.5, 3.0, -0.05]
 
 

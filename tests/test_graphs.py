@@ -81,7 +81,8 @@ def test_settled_ranks_are_within_tolerance_of_the_exact_solution(spark):
     feeders = [(f"leaf {i}", f"{1 + i % 4}:0") for i in range(40)]
     graphs = GRAPHS | {"traps": [*cycle(1), *cycle(2), *cycle(3), *cycle(4), *feeders]}
     settled = pagerank.rank_until_settled(edge_table(spark, graphs))
-    limits = {(crawl, name): rank for crawl, name, rank in expected_ranks(graphs, plain.pagerank_limit)}
+    exact = expected_ranks(graphs, plain.pagerank_limit)
+    limits = {(crawl, name): rank for crawl, name, rank in exact}
     found = {(row.crawl, row.id): row.pagerank for row in settled.ranks.collect()}
     assert found == pytest.approx(limits, rel=1e-3)
     assert_same_rows(settled.ranks.drop("pagerank"), expected_ranks(graphs, plain.pagerank))
@@ -95,7 +96,9 @@ def test_levels_chain_through_small_steps(spark):
     assert_same_rows(pagerank.rank_levels(ranks, ["crawl"]), expected)
 
 
-def test_components_of_random_graphs_and_a_long_chain(spark):
+def test_components_of_random_graphs_and_a_long_chain(spark, configure):
+    # With its edges scattered over all tasks, no task can solve a graph by itself.
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     order = random.Random(3).sample(range(300), 300)
     graphs = GRAPHS | {"chain": [(str(a), str(b)) for a, b in zip(order, order[1:])]}
     expected = [

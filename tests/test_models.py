@@ -16,16 +16,18 @@ from tests.compare import assert_same_rows, read_report, run_sql
 
 
 def test_the_classifier_labels_held_out_briefs_and_pages(spark, sample_dir, tmp_path):
-    tested = training.train_emotion_classifier(spark, sample_dir, output_dir=str(tmp_path)).collect()
+    output_dir = str(tmp_path)
+    tested = training.train_emotion_classifier(spark, sample_dir, output_dir=output_dir).collect()
     briefs = run_sql(definition("flatten_predictions"), sample_dir).to_pylist()
     examples = [(b["annotation_id"], b["prediction"]) for b in briefs if b["text"]]
-    held_out = [(number, label) for number, label in examples if label in EMOTIONS and number % 5 == 0]
+    held_out = [(key, label) for key, label in examples if label in EMOTIONS and key % 5 == 0]
     assert_same_rows([row[:2] for row in tested], held_out)
     accuracy = np.mean([row.label == row.predicted for row in tested])
     assert accuracy >= 0.7
-    assert read_report(tmp_path, "classifier_accuracy")[0]["accuracy"] == pytest.approx(accuracy)
+    (report,) = read_report(tmp_path, "classifier_accuracy")
+    assert report["accuracy"] == pytest.approx(accuracy)
 
-    model_dir = str(tmp_path / training.CLASSIFIER_FOLDER)
+    model_dir = report["model_dir"]
     labelled = training.classify_pages_trained(spark, sample_dir, model_dir=model_dir).collect()
     texts = run_sql(definition("labelled_texts"), sample_dir).to_pylist()
     votes = {(t["crawl"], t["url"], t["warc_filename"]): t for t in texts if t["on_topic"]}
@@ -44,7 +46,8 @@ def test_the_classifier_learns_from_very_few_examples(spark):
     labelled = classifier.label(texts, "text").collect()
     assert [row.emotion for row in labelled] == ["joy", "joy", None, None]
     assert 0.5 < labelled[1].confidence < labelled[0].confidence < 1
-    assert {row.emotion for row in classifier.label(texts, "text", abstain=False).collect()} == {"joy"}
+    decided = classifier.label(texts, "text", abstain=False).collect()
+    assert {row.emotion for row in decided} == {"joy"}
     with pytest.raises(ValueError, match="no labelled examples"):
         EmotionClassifier.fit(table.limit(0))
 
@@ -62,7 +65,8 @@ def test_batch_models_replace_the_defaults(spark, odd_dir):
         summary_model=BatchSummaryModel(load_summarizer, batch_size=2),
         emotion_model=BatchEmotionModel(load_classifier, batch_size=1),
     )
-    expected = [("\ufeffMASKS  glad GLAD\twow\r\n\u00a0covid ", "fear")] * 2 + [("glad " * 40, "fear")]
+    short, long = "\ufeffMASKS  glad GLAD\twow\r\n\u00a0covid ", "glad " * 40
+    expected = [(short, "fear"), (short, "fear"), (long, "fear")]
     assert_same_rows(negative.select("summary", "emotion"), expected)
 
 

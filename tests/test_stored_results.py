@@ -84,7 +84,7 @@ def test_validation_quarantines_rows_and_refuses_a_wrong_schema(spark, data_dir,
     validate_index(spark, data_dir, output_dir=store.root)
     quarantine = store.read(datasets.INDEX_QUARANTINE).select("url", "rules", "n_rows")
     assert_same_rows(quarantine, [(A, ["copy"], 2), (LOST, ["missing_host", "bad_locator"], 1)])
-    index = CrawlTables(spark, data_dir).index.drop("subset").withColumn("fetch_status", F.lit("ok"))
+    index = CrawlTables(spark, data_dir).index.drop("subset").withColumn("fetch_status", F.lit(""))
     index.write.parquet(store.path("crawl_index.parquet"))
     with pytest.raises(SchemaMismatch, match="fetch_status should be int.*subset.*missing"):
         validate_index(spark, store.root)
@@ -108,7 +108,8 @@ def test_jobs_hand_their_results_on_through_the_output_folder(spark, data_dir, s
 def test_keyword_maps_are_stored_per_crawl(spark, data_dir, store):
     cloud_weights(spark, data_dir, output_dir=store.root)
     export_top_keywords(spark, data_dir, k=1, output_dir=store.root)
-    assert json_in(store.path(f"word_clouds/crawl={FIRST}")) == {"weights": {"masks": 2, "grief": 0.5}}
+    cloud = json_in(store.path(f"word_clouds/crawl={FIRST}"))
+    assert cloud == {"weights": {"masks": 2, "grief": 0.5}}
     assert json_in(store.path(f"top_keywords/urls/crawl={FIRST}")) == {"urls": {"masks": A}}
 
 
@@ -120,7 +121,8 @@ def test_the_emotion_report_stores_the_negative_pages(spark, data_dir, store):
 
 def test_a_rerun_replaces_exactly_its_crawls(spark, data_dir, store):
     def rerun(run, **options):
-        return backfill.rerun_word_frequency(spark, data_dir, run=run, output_dir=store.root, **options)
+        options |= {"run": run, "output_dir": store.root}
+        return backfill.rerun_word_frequency(spark, data_dir, **options)
 
     rerun(1)
     only_b = Topic(url_terms=["covid-b"], text_terms=["covid"])
@@ -169,7 +171,7 @@ def test_an_unreadable_crawl_does_not_stop_the_analysis(spark, data_dir, store):
     assert "broken.parquet" in status[SECOND]["error"]
 
 
-def test_page_history_ignores_order_and_repeats_and_outlasts_a_stop(spark, data_dir, store, monkeypatch):
+def test_page_history_outlasts_repeats_and_a_stop(spark, data_dir, store, monkeypatch):
     def deliver(*crawls):
         return merge_page_history(spark, data_dir, crawls=crawls, output_dir=store.root)
 

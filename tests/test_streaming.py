@@ -114,7 +114,8 @@ def test_archive_ingest(spark, tmp_path, follow):
     assert_same_rows(result, expected)
     payloads = [(b"",), (b"Masks covid",), (b"x",), (b"MASKS of a covid",)]
     assert_same_rows(side_table(spark, tmp_path, "records", "payload"), payloads)
-    assert_same_rows(side_table(spark, tmp_path, "quarantine", "damage"), [("cut_off",), ("empty",)])
+    quarantine = side_table(spark, tmp_path, "quarantine", "damage")
+    assert_same_rows(quarantine, [("cut_off",), ("empty",)])
 
 
 def test_keyword_importance(follow):
