@@ -59,7 +59,7 @@ def _options(job: Job, chosen: argparse.Namespace) -> dict:
         usual = inspect.signature(job).parameters.get("topic")
         options["topic"] = replace(usual.default if usual else UK_COVID_NEWS, **terms)
     if chosen.inbox:
-        options["feed"] = Feed(chosen.inbox, chosen.files_per_batch, chosen.interval)
+        options["feed"] = Feed(chosen.inbox, **given("files_per_batch", "interval"))
     return options
 
 

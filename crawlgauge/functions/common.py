@@ -23,7 +23,7 @@ def string_array(values: Iterable[str]) -> Column:
 
 
 def settle(value: Column) -> Column:
-    """Round away the noise that the order of a distributed sum leaves in a double."""
+    """A double to nine decimals, without the noise that the order of a distributed sum leaves."""
     return F.round(value, DECIMALS)
 
 

@@ -63,6 +63,11 @@ class Study:
             raise TypeError("crawls must be a list of crawl names, not one string")
         self.output_dir = self.output_dir or fresh_folder(self.spark)
 
+    def for_texts_and_links(self) -> "Study":
+        """Select the pages now, so that fetching both texts and links scans the index once."""
+        self.pages = materialize(selection.distinct_pages(self.rows))
+        return self
+
     @cached_property
     def tables(self) -> CrawlTables:
         """The input tables."""
@@ -83,8 +88,8 @@ class Study:
     def pages(self) -> DataFrame:
         """The topic's distinct pages, each with the ``n_rows`` it stands for."""
         pages = selection.distinct_pages(self.rows)
-        also_chooses_files = self.packed or self.crawls is not None
-        return materialize(pages) if also_chooses_files else pages
+        also_choose_files = self.packed or self.crawls is not None
+        return materialize(pages) if also_choose_files else pages
 
     @cached_property
     def wet(self) -> RecordSource:

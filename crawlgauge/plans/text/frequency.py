@@ -84,7 +84,7 @@ def term_hits_by_crawl(spark: SparkSession, data_dir: str, **options) -> DataFra
     hits = F.array(*(substring_hits(F.lower(text), term) for term in terms)).cast("array<bigint>")
     # Records are measured before their copies are removed, so only numbers are shuffled.
     measured = (
-        study.tables.read_chosen("wet_records")
+        study.tables.chosen(study.tables.read("wet_records"))
         .where((F.col("rec_type") == "conversion") & F.is_valid_utf8(text))
         .select("crawl", "path", "ordinal", hits.alias("hits"), space_pieces(text).alias("pieces"))
         .distinct()

@@ -18,6 +18,8 @@ SETTINGS = {
     # The equal stages of an iterative job share one compiled class.
     "spark.sql.codegen.useIdInClassName": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # The JVM lower-cases text about twice as fast as ICU does.
+    "spark.sql.icu.caseMappings.enabled": "false",
     # Recording the Python call site of every column expression slows the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -35,7 +37,7 @@ def build_session(
 
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Submit independent Spark actions side by side, wait for all, and give their results."""
-    inheriting = inheritable_thread_target(spark)
     with ThreadPoolExecutor(len(actions)) as pool:
-        running = [pool.submit(inheriting(action)) for action in actions]
+        # Each action needs its own copy of the caller's job group and scheduler pool.
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in running]

@@ -35,7 +35,8 @@ def value_table(spark: SparkSession, column: str, values: Sequence[str]) -> Data
 
 def check_schema(rows: DataFrame, declared: str) -> None:
     """Raise :class:`SchemaMismatch` naming every declared column that is absent or mistyped."""
-    found = dict(rows.dtypes)
+    # Times without a zone are read as UTC.
+    found = {name: kind.replace("timestamp_ntz", "timestamp") for name, kind in rows.dtypes}
     faults = [
         f"{field.name} should be {field.dataType.simpleString()}"
         f" but is {found.get(field.name, 'missing')}"
@@ -86,9 +87,8 @@ class CrawlTables:
         """A whole table."""
         return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
 
-    def read_chosen(self, name: str) -> DataFrame:
-        """A table's rows of the chosen crawls."""
-        rows = self.read(name)
+    def chosen(self, rows: DataFrame) -> DataFrame:
+        """Those of ``rows`` that belong to the chosen crawls."""
         return rows if self.crawls is None else rows.where(F.col("crawl").isin(list(self.crawls)))
 
     def check(self, name: str) -> None:
@@ -98,7 +98,7 @@ class CrawlTables:
     @cached_property
     def index(self) -> DataFrame:
         """One row per capture of the chosen crawls."""
-        return self.read_chosen("crawl_index")
+        return self.chosen(self.read("crawl_index"))
 
     @cached_property
     def crawl_rows(self) -> DataFrame:

@@ -16,7 +16,8 @@ def follow_weekly_emotions(
     spark: SparkSession, data_dir: str, *, feed: Feed, **options
 ) -> DataFrame:
     """Tally the six emotions per UTC week, and append each negative item to a report, once."""
-    folder = Study(spark, data_dir, **options).store.path("live/weekly_emotions")
+    study = Study(spark, data_dir, **options)
+    folder = study.store.path("live/weekly_emotions")
     tallies = BatchTable(
         spark,
         f"{folder}/tallies",
@@ -37,7 +38,7 @@ def follow_weekly_emotions(
             report.commit(number, items.where(negative).hint("rebalance"))
 
     labelled = (
-        first_predictions(feed.read(spark, "emotion_annotations"), "annotated_at")
+        first_predictions(feed.read(study.tables, "emotion_annotations"), "annotated_at")
         .withColumnRenamed("prediction", "emotion")
         .where(F.col("emotion").isin(*EMOTIONS))
         .select(

@@ -29,7 +29,8 @@ def ingest_archives(spark: SparkSession, data_dir: str, *, feed: Feed, **options
 
     A damaged file keeps its earlier records and is listed in a quarantine with the reason.
     """
-    folder = Study(spark, data_dir, **options).store.path("live/archive_ingest")
+    study = Study(spark, data_dir, **options)
+    folder = study.store.path("live/archive_ingest")
     records = BatchTable(spark, f"{folder}/records", _RECORD_COLUMNS)
     accounts = BatchTable(spark, f"{folder}/accounts", _ACCOUNT_COLUMNS)
     quarantine = BatchTable(
@@ -49,7 +50,8 @@ def ingest_archives(spark: SparkSession, data_dir: str, *, feed: Feed, **options
             )
             accounts.commit(number, account)
 
-    feed.run(feed.read(spark, "archive_files").select("path", "crawl", "content"), folder, unpack)
+    arriving = feed.read(study.tables, "archive_files").select("path", "crawl", "content")
+    feed.run(arriving, folder, unpack)
     return accounts.read()
 
 
@@ -75,5 +77,5 @@ def follow_keyword_importance(
         described = with_keyword(texts, stop_words).withColumn("word_frequency", study.frequency)
         table.commit(number, sum_by_keyword(described))
 
-    feed.run(feed.read(spark, "archive_files").select("path", "content"), folder, add)
+    feed.run(feed.read(study.tables, "archive_files").select("path", "content"), folder, add)
     return table.read()

@@ -1,6 +1,6 @@
 """Where a stream's input comes from, and at what pace it is taken."""
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crawlgauge.sources.schemas import SCHEMAS
+from crawlgauge.sources.tables import CrawlTables
 
 # State without a watermark outgrows the heap, so by default it lives on disk.
 STATE_DEFAULTS = {
@@ -28,20 +29,24 @@ class Feed:
         files_per_batch: the most files of that folder in one batch; by default all new ones.
         interval: keep running, with a batch this often (``"10 minutes"``). By default a job takes
             what has arrived, stops, and returns its table.
+        state_partitions: the number of parts of the job's state, which its first start fixes for
+            good. Each costs a commit per batch. By default, the session's shuffle partitions.
     """
 
     source: str | DataFrame
     files_per_batch: int | None = None
     interval: str | None = None
+    state_partitions: int | None = None
 
-    def read(self, spark: SparkSession, table: str) -> DataFrame:
-        """The arriving rows, with the declared schema of an input table."""
-        if isinstance(self.source, DataFrame):
-            return self.source
-        reader = spark.readStream.schema(SCHEMAS[table])
-        if self.files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
-        return reader.parquet(self.source)
+    def read(self, tables: CrawlTables, name: str) -> DataFrame:
+        """The arriving rows of the chosen crawls, with the declared schema of an input table."""
+        rows = self.source
+        if not isinstance(rows, DataFrame):
+            reader = tables.spark.readStream.schema(SCHEMAS[name])
+            if self.files_per_batch:
+                reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
+            rows = reader.parquet(self.source)
+        return tables.chosen(rows) if "crawl" in rows.columns else rows
 
     def run(self, rows: DataFrame, folder: str, commit: Callable[[int, DataFrame], None]) -> None:
         """Pass each batch's new or updated ``rows`` to ``commit``, which must tolerate a repeat."""
@@ -52,7 +57,7 @@ class Feed:
             .option("checkpointLocation", f"{folder}/checkpoint")
             .trigger(**trigger)
         )
-        with _default_settings(rows.sparkSession, STATE_DEFAULTS):
+        with _stream_settings(rows.sparkSession, self.state_partitions):
             query = writer.start()
         try:
             query.awaitTermination()
@@ -76,13 +81,19 @@ def first_arrivals(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def _default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    """Fill in unset settings for a block. A stream copies the session's settings as it starts."""
-    unset = [name for name in defaults if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, defaults[name])
+def _stream_settings(spark: SparkSession, state_partitions: int | None) -> Iterator[None]:
+    """Change the session's settings while a stream starts, which is when it copies them."""
+    changes = {name: spark.conf.get(name, value) for name, value in STATE_DEFAULTS.items()}
+    if state_partitions:
+        changes["spark.sql.shuffle.partitions"] = str(state_partitions)
+    earlier = {name: spark.conf.get(name, None) for name in changes}
     try:
+        for name, value in changes.items():
+            spark.conf.set(name, value)
         yield
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        for name, value in earlier.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

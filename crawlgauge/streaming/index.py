@@ -18,7 +18,7 @@ def follow_topic_counts(spark: SparkSession, data_dir: str, *, feed: Feed, **opt
     table = BatchTable(spark, f"{folder}/counts", columns, latest_by("crawl"))
     topic_fetch = F.when(study.topic.selects(), F.col("fetch_time"))
     counts = (
-        feed.read(spark, "crawl_index")
+        feed.read(study.tables, "crawl_index")
         .groupBy("crawl")
         .agg(
             F.count("*").alias("n_rows"),
@@ -46,7 +46,7 @@ def follow_daily_captures(
         totals = F.count("*").alias("n_captures"), F.sum("warc_record_length").alias("n_bytes")
         table.commit(number, captures.groupBy("day").agg(*totals))
 
-    rows = topic_rows(feed.read(spark, "crawl_index"), study.topic).select(
+    rows = topic_rows(feed.read(study.tables, "crawl_index"), study.topic).select(
         *CAPTURE_KEY, "warc_record_length", utc_day(F.col("fetch_time")).alias("day")
     )
     feed.run(first_arrivals(rows), folder, add)

@@ -48,7 +48,7 @@ def follow_word_frequency(
             undecodable.commit(number, rejects.distinct())
 
     measured = (
-        feed.read(spark, "wet_records")
+        feed.read(study.tables, "wet_records")
         .where(study.topic.matches_url(F.col("target_uri")))
         .withColumn("text", decode_text(F.col("payload")))
         .select(
@@ -65,7 +65,8 @@ def follow_word_frequency(
 
 def follow_inlink_counts(spark: SparkSession, data_dir: str, *, feed: Feed, **options) -> DataFrame:
     """Keep count of the distinct other pages that link to each URL in each crawl."""
-    folder = Study(spark, data_dir, **options).store.path("live/inlink_counts")
+    study = Study(spark, data_dir, **options)
+    folder = study.store.path("live/inlink_counts")
     columns = "crawl string, dst string, n_sources bigint"
     table = BatchTable(spark, f"{folder}/counts", columns, summed_by("crawl", "dst"))
 
@@ -73,7 +74,7 @@ def follow_inlink_counts(spark: SparkSession, data_dir: str, *, feed: Feed, **op
         by_target = edges.where(~F.col("is_loop")).groupBy("crawl", "dst")
         table.commit(number, by_target.agg(F.count("*").alias("n_sources")))
 
-    links = extract_links(response_metadata(feed.read(spark, "wat_records")))
+    links = extract_links(response_metadata(feed.read(study.tables, "wat_records")))
     is_loop = (F.col("src") == F.col("dst")).alias("is_loop")
     edges = links.select("crawl", "dst", vertex_key("src").alias("source"), is_loop)
     feed.run(first_arrivals(edges), folder, add)
