@@ -28,6 +28,7 @@ NO_RESPONSE = "no_response"
 
 # About the most slices that one task takes from a file in one go.
 SLICES_PER_READ = 20_000
+MAX_BROADCAST_BYTES = 64 << 20
 
 
 def fetch_text(pages: DataFrame, records: DataFrame, **measures: Column) -> DataFrame:
@@ -97,11 +98,11 @@ def with_file_reasons(fetched: DataFrame, files: DataFrame) -> DataFrame:
     return located.withColumn("drop_reason", exact_reason).drop("_at_hand", "damage")
 
 
-def unusable_files(fetched: DataFrame, files: DataFrame) -> DataFrame:
-    """``(path, problem)`` of the files that a fetch looked in and found missing or damaged."""
+def unusable_files(wanted: DataFrame, files: DataFrame) -> DataFrame:
+    """``(path, problem)`` of the ``wanted`` paths whose file is missing or damaged."""
     at_hand = files.withColumn("_at_hand", F.lit(True))
     problem = F.when(F.col("_at_hand"), F.col("damage")).otherwise("missing")
-    needed = fetched.select("path").distinct().join(at_hand, "path", "left")
+    needed = wanted.select("path").distinct().join(at_hand, "path", "left")
     return needed.select("path", problem.alias("problem")).dropna()
 
 
@@ -128,9 +129,14 @@ def fetch_responses(rows: DataFrame, archives: DataFrame) -> DataFrame:
         .agg(F.sort_array(F.collect_list(F.struct("offset", "length", "url"))).alias("slices"))
         .select("path", "slices")
     )
+    # Packed files are far heavier than the requests, so they stay in place whenever those fit.
+    size = slices.agg(F.sum(F.octet_length("path") + F.octet_length("url"))).first()[0] or 0
+    if size <= MAX_BROADCAST_BYTES:
+        requested = archives.join(F.broadcast(reads), "path")
+    else:
+        requested = archives.transform(key_filter(slices.select("path"))).join(reads, "path")
     found = F.col("rec_type").eqNullSafe("response") & F.col("target_uri").eqNullSafe(F.col("url"))
-    named_files = archives.transform(key_filter(slices.select("path")))
-    return read_slices(named_files.join(reads, "path")).select(
+    return read_slices(requested).select(
         F.col("path").alias("warc_filename"),
         F.col("offset").alias("warc_record_offset"),
         "url",

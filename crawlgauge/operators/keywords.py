@@ -44,8 +44,8 @@ def best_phrases(
     """``(position, phrase, score)`` for each page's ``count`` best phrases of several words.
 
     Going from the best down, a phrase is left out if it is more similar than ``max_similarity`` to
-    one already chosen. Similarity is 1 where one phrase holds the other, and otherwise 1 minus
-    their edit distance over the longer length.
+    one already chosen. Similarity is the share of the shorter phrase's words that the other has
+    too, or, if that is more, 1 minus their edit distance over the longer length.
     """
     if max_words < 2:
         raise ValueError(f"a phrase has at least two words, so max_words can't be {max_words}")
@@ -138,6 +138,7 @@ def _scored_phrases(counts: Column) -> Column:
 
 
 def _similarity(one: Column, other: Column) -> Column:
-    a, b = (F.concat(F.lit(" "), F.lower(p["spelling"]), F.lit(" ")) for p in (one, other))
-    longer = F.greatest(F.length(a), F.length(b)) - 2
-    return F.when(a.contains(b) | b.contains(a), 1.0).otherwise(1 - F.levenshtein(a, b) / longer)
+    a, b = F.lower(one["spelling"]), F.lower(other["spelling"])
+    words = [F.array_distinct(F.split(phrase, " ")) for phrase in (a, b)]
+    shared = F.size(F.array_intersect(*words)) / F.least(*map(F.size, words))
+    return F.greatest(shared, 1 - F.levenshtein(a, b) / F.greatest(F.length(a), F.length(b)))

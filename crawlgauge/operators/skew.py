@@ -51,6 +51,11 @@ def count_rows(condition: Column | None = None) -> Column:
     return F.sum(n_rows if condition is None else F.when(condition, n_rows).otherwise(0))
 
 
+def collapse_rows(rows: DataFrame) -> DataFrame:
+    """Each distinct row once, with the ``n_rows`` it stands for."""
+    return rows.groupBy(rows.columns).agg(F.count("*").alias("n_rows"))
+
+
 def repeat_rows(rows: DataFrame) -> DataFrame:
     """Give each row ``n_rows`` times (at least 1), sharing a hot row's copies among tasks."""
     total, piece = F.col("n_rows"), F.lit(REPEATS_PER_PIECE)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crawlgauge.functions.common import string_array
+from crawlgauge.operators.skew import collapse_rows
 
 RULES = ("missing_host", "tld_mismatch", "bad_locator", "unlisted_crawl", "outside_crawl", "copy")
 
@@ -21,8 +22,7 @@ def find_faults(index: DataFrame, crawl_list: DataFrame) -> DataFrame:
     }
     broken = F.array_compact(F.array(*(F.when(breaks[rule], rule) for rule in RULES)))
     return (
-        index.groupBy(index.columns)
-        .agg(F.count("*").alias("n_rows"))
+        collapse_rows(index)
         .join(crawl_list, "crawl", "left")
         .where(F.greatest(*breaks.values()))
         .select(*index.columns, broken.alias("rules"), "n_rows")

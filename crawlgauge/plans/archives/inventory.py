@@ -9,6 +9,7 @@ from crawlgauge.functions.urls import SIBLING_KINDS, sibling_path
 from crawlgauge.operators.fetch import fetch_responses
 from crawlgauge.plans.study import Study
 from crawlgauge.sources.archives import count_lines, read_lines, read_records
+from crawlgauge.sources.results import PREVIEW_ROWS
 from crawlgauge.sources.workspace import materialize
 
 
@@ -19,7 +20,7 @@ def archive_records(
 
     With ``details``, also gives each record's ``headers`` and ``payload``, and the ``damage``.
     """
-    records = read_records(Study(spark, data_dir, **options).tables.archives, with_headers=details)
+    records = read_records(_chosen_files(Study(spark, data_dir, **options)), with_headers=details)
     return records.select(
         "path",
         "ordinal",
@@ -34,16 +35,18 @@ def archive_records(
 
 def archive_lines(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Read the packed files as raw text lines, record headers included, for a first look."""
-    return read_lines(Study(spark, data_dir, **options).tables.archives)
+    return read_lines(_chosen_files(Study(spark, data_dir, **options)))
 
 
 def archive_line_counts(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    """Count the raw lines of each packed file, and report the unreadable files with the reason.
+    """Count the raw lines of each packed file.
 
-    :func:`archive_lines` gives the lines themselves.
+    Reports the unreadable files and a preview of the lines; :func:`archive_lines` gives them all.
     """
     study = Study(spark, data_dir, **options)
-    counts = materialize(count_lines(study.tables.archives))
+    files = _chosen_files(study)
+    study.store.report("archive_preview", read_lines(files).limit(PREVIEW_ROWS))
+    counts = materialize(count_lines(files))
     study.store.report_table("unreadable_files", counts.select("path", "damage").dropna())
     return counts.drop("damage")
 
@@ -92,6 +95,10 @@ def archive_fetch_plan(spark: SparkSession, data_dir: str, **options) -> DataFra
     )
 
 
+def _chosen_files(study: Study) -> DataFrame:
+    return study.tables.chosen(study.tables.archives)
+
+
 def _payload_digest() -> list[Column]:
     size = F.octet_length("payload").cast("long")
     return [size.alias("payload_bytes"), F.md5("payload").alias("payload_md5")]

@@ -31,9 +31,11 @@ ANALYSIS_IMPORTANCE = Dataset(
     "analysis/importance", "keywords string, n_pages bigint, importance double"
 )
 
+_INPUT_COLUMNS = {name: columns.replace(" crawl string,", "") for name, columns in SCHEMAS.items()}
+WET_RECORDS = Dataset("wet_records.parquet", _INPUT_COLUMNS["wet_records"])
+WAT_RECORDS = Dataset("wat_records.parquet", _INPUT_COLUMNS["wat_records"])
 INDEX_QUARANTINE = Dataset(
-    "index_quarantine",
-    SCHEMAS["crawl_index"].replace(" crawl string,", "") + ", rules array<string>, n_rows bigint",
+    "index_quarantine", _INPUT_COLUMNS["crawl_index"] + ", rules array<string>, n_rows bigint"
 )
 
 

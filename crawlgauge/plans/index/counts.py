@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from crawlgauge.functions.common import string_array
 from crawlgauge.operators.ordering import top_k
 from crawlgauge.operators.selection import read_topics, rows_by_topic
-from crawlgauge.plans.index.exploration import PREVIEW_ROWS
 from crawlgauge.plans.study import Study
+from crawlgauge.sources.results import PREVIEW_ROWS
 from crawlgauge.sources.workspace import materialize
 
 

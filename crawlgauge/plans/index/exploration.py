@@ -9,11 +9,10 @@ from crawlgauge.operators.selection import PAGE_KEY, record_locators
 from crawlgauge.operators.validation import count_faults, find_faults
 from crawlgauge.plans.datasets import INDEX_QUARANTINE
 from crawlgauge.plans.study import Study
+from crawlgauge.sources.results import PREVIEW_ROWS
 from crawlgauge.sources.tables import write_index_layout
 from crawlgauge.topic import FETCHED_SUBSET, UK_DISEASE_NAMES, Topic
 
-PREVIEW_ROWS = 10
-
 
 def explore_index(
     spark: SparkSession, data_dir: str, *, topic: Topic = UK_DISEASE_NAMES, **options

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from crawlgauge.functions.common import collect_map
 from crawlgauge.operators import importance
 from crawlgauge.operators.ordering import number_rows, top_k
-from crawlgauge.operators.skew import count_rows, lookup
+from crawlgauge.operators.skew import collapse_rows, count_rows, lookup
 from crawlgauge.plans import datasets
 from crawlgauge.plans.keywords.extraction import described_pages, publish_keywords
 from crawlgauge.plans.study import Study
@@ -77,7 +77,7 @@ def stored_cloud_weights(
     """
     store = ResultStore(spark, result_dir)
     keywords, frequencies = (
-        store.read(dataset, crawls).withColumn("n_rows", F.lit(1))
+        collapse_rows(store.read(dataset, crawls))
         for dataset in (datasets.KEYWORDS, datasets.WORD_FREQUENCY)
     )
     weighted = importance.weigh_keywords(keywords, frequencies)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from crawlgauge.operators import scoring
 from crawlgauge.operators.ordering import top_k
 from crawlgauge.operators.scoring import FREQUENCY_BOUNDS, RANK_BOUNDS, Bounds
+from crawlgauge.operators.skew import collapse_rows, repeat_rows
 from crawlgauge.plans.datasets import PT_SCORE, RANKED_VERTICES, WORD_FREQUENCY
 from crawlgauge.plans.links.ranking import page_ranks, publish_ranks
 from crawlgauge.plans.study import Study
@@ -47,10 +48,10 @@ def stored_pt_score(
 ) -> DataFrame:
     """Score the pages that have a frequency and a rank in ``result_dir``, and store that there."""
     store = ResultStore(spark, result_dir)
-    frequencies, ranks = store.read(WORD_FREQUENCY, crawls), store.read(RANKED_VERTICES, crawls)
-    pages = scoring.with_ranks(frequencies, ranks)
+    frequencies = collapse_rows(store.read(WORD_FREQUENCY, crawls))
+    pages = scoring.with_ranks(frequencies, store.read(RANKED_VERTICES, crawls))
     score = scoring.combined_score(rank_bounds, frequency_bounds)
-    store.replace(PT_SCORE, pages.withColumn("pt_score", score), crawls)
+    store.replace(PT_SCORE, repeat_rows(pages.withColumn("pt_score", score)), crawls)
     return store.read(PT_SCORE, crawls)
 
 

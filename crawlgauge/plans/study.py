@@ -42,6 +42,7 @@ class Study:
         index_dir: an index in ``crawl=/subset=`` folders, in place of the index table.
         archive_dir: a folder of packed files, in place of the table of packed files.
         packed: take texts and metadata from the packed files instead of the record tables.
+        strict: stop if a needed file is missing or damaged, instead of dropping its pages.
         sample: a ``(fraction, seed)`` to work on a repeatable sample of the topic's URLs.
         language: use Spark's stop words for this language (``"english"``) in place of the table.
     """
@@ -55,6 +56,7 @@ class Study:
     index_dir: str | None = None
     archive_dir: str | None = None
     packed: bool = False
+    strict: bool = False
     sample: tuple[float, int] | None = None
     language: str | None = None
 
@@ -109,19 +111,12 @@ class Study:
         """
         wanted = pages.select(sibling_path(F.col("warc_filename"), kind).alias("path"))
         if self.packed:
-            unpacked = read_records(self.tables.archives.transform(key_filter(wanted)))
-            records = materialize(unpacked.where(may_match | F.col("damage").isNotNull()))
-            damage = records.select("path", "damage").dropna()
-            files = self.tables.archives.select("path").join(damage, "path", "left")
-            return RecordSource(records, files)
-
-        table = self.tables.read(f"{kind}_records")
-        if self.crawls is not None:
-            # Paths begin with their crawl, so this range lets Parquet skip the other crawls' data.
-            first, last = wanted.agg(F.min("path"), F.max("path")).first()
-            table = table.where(F.col("path").between(first, last))
-        files = table.select("path").distinct().withColumn("damage", F.lit(None).cast("string"))
-        return RecordSource(table.where(may_match), files)
+            source = self._packed_records(wanted, may_match)
+        else:
+            source = self._table_records(kind, wanted, may_match)
+        if self.strict and (unusable := fetch.unusable_files(wanted, source.files).first()):
+            raise OSError(f"can't use {unusable.path}: {unusable.problem}")
+        return source
 
     @cached_property
     def stop_words(self) -> list[str]:
@@ -197,6 +192,23 @@ class Study:
         dropped = fetched.withColumnRenamed("drop_reason", "reason").dropna(subset=["reason"])
         return self.publish(dropped_pages(job), dropped)
 
+    def _packed_records(self, wanted: DataFrame, may_match: Column) -> RecordSource:
+        unpacked = read_records(self.tables.archives.transform(key_filter(wanted)))
+        useful = unpacked.where(may_match | F.col("damage").isNotNull())
+        records = materialize(useful.select("path", "ordinal", "target_uri", "payload", "damage"))
+        damage = records.select("path", "damage").dropna()
+        files = self.tables.archives.select("path").join(damage, "path", "left")
+        return RecordSource(records, files)
+
+    def _table_records(self, kind: str, wanted: DataFrame, may_match: Column) -> RecordSource:
+        table = self.tables.read(f"{kind}_records")
+        if self.crawls is not None:
+            # Paths begin with their crawl, so this range lets Parquet skip the other crawls' data.
+            first, last = wanted.agg(F.min("path"), F.max("path")).first()
+            table = table.where(F.col("path").between(first, last))
+        files = table.select("path").distinct().withColumn("damage", F.lit(None).cast("string"))
+        return RecordSource(table.where(may_match), files)
+
     def _covered_crawls(self) -> Iterator[str]:
         if self.crawls is not None:
             yield from self.crawls

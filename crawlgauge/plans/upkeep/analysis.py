@@ -48,9 +48,9 @@ def isolate_failures(crawls: list[str], run: Callable[[list[str]], None]) -> dic
     try:
         run(crawls)
         return {}
-    except (PySparkException, Py4JJavaError) as error:
+    except (PySparkException, Py4JJavaError, OSError) as error:
         if len(crawls) <= 1:
-            logger.warning("crawl %s failed", *crawls)
+            logger.warning("the analysis of %s failed", crawls)
             return dict.fromkeys(crawls, error)
     middle = len(crawls) // 2
     return isolate_failures(crawls[:middle], run) | isolate_failures(crawls[middle:], run)

@@ -4,16 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crawlgauge.operators.selection import CAPTURE_KEY
-from crawlgauge.operators.skew import lookup
 from crawlgauge.plans.study import Study
-from crawlgauge.sources.batch_table import BatchTable, latest_by
+from crawlgauge.sources.batch_table import BatchTable
 
 _CAPTURE_COLUMNS = (
     "warc_filename string, warc_record_offset int, url string, crawl string, fetch_time timestamp"
 )
 _PAGE_COLUMNS = (
-    "url string, first_crawl string, last_crawl string, n_crawls bigint, n_captures bigint,"
-    " last_fetch_time timestamp, last_warc_filename string"
+    "url string, crawls array<string>, n_captures bigint, last_fetch_time timestamp,"
+    " last_warc_filename string"
 )
 
 
@@ -28,20 +27,26 @@ def merge_page_history(spark: SparkSession, data_dir: str, **options) -> DataFra
 class PageHistory:
     """When and how often each URL was captured.
 
-    Distinct counts can't be merged from totals, so a ledger of the captures seen so far stands
-    behind the table. Each delivery adds its new captures there, and the rows of their URLs are
-    recomputed into a new version of the table.
+    A count can't tell a new capture from a repeated one, so a ledger of the captures seen so far
+    stands behind the table. A delivery adds its unseen captures there, and only those are merged
+    into a new version of the table.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.captures = BatchTable(spark, f"{folder}/captures", _CAPTURE_COLUMNS)
-        self.pages = BatchTable(
-            spark, f"{folder}/pages", _PAGE_COLUMNS, latest_by("url"), snapshot_every=0
-        )
+        self.pages = BatchTable(spark, f"{folder}/pages", _PAGE_COLUMNS, _merge, snapshot_every=0)
 
     def read(self) -> DataFrame:
         """The newest complete version of the table."""
-        return self.pages.read()
+        return self.pages.read().select(
+            "url",
+            F.array_min("crawls").alias("first_crawl"),
+            F.array_max("crawls").alias("last_crawl"),
+            F.size("crawls").cast("long").alias("n_crawls"),
+            "n_captures",
+            "last_fetch_time",
+            "last_warc_filename",
+        )
 
     def merge(self, rows: DataFrame) -> None:
         """Insert the new URLs among some index rows and update the known ones."""
@@ -51,17 +56,25 @@ class PageHistory:
         self.captures.commit(delivery, unseen)
 
         # This includes the captures of an earlier merge that stopped before it wrote the table.
-        changed = self.captures.read(after_batch=self.pages.last_batch).select("url").distinct()
-        self.pages.commit(delivery, _summarize(lookup(self.captures.read(), changed, ["url"])))
+        unmerged = self.captures.read(after_batch=self.pages.last_batch).select(
+            "url",
+            F.array("crawl").alias("crawls"),
+            F.lit(1).alias("n_captures"),
+            F.col("fetch_time").alias("last_fetch_time"),
+            F.col("warc_filename").alias("last_warc_filename"),
+        )
+        self.pages.commit(delivery, unmerged)
 
 
-def _summarize(captures: DataFrame) -> DataFrame:
-    latest = F.max(F.struct("fetch_time", "warc_filename"))
-    return captures.groupBy("url").agg(
-        F.min("crawl").alias("first_crawl"),
-        F.max("crawl").alias("last_crawl"),
-        F.size(F.collect_set("crawl")).cast("long").alias("n_crawls"),
-        F.count("*").alias("n_captures"),
-        latest["fetch_time"].alias("last_fetch_time"),
-        latest["warc_filename"].alias("last_warc_filename"),
+def _merge(histories: DataFrame) -> DataFrame:
+    latest = F.max(F.struct("last_fetch_time", "last_warc_filename"))
+    return (
+        histories.select("*", F.posexplode("crawls").alias("place", "crawl"))
+        .groupBy("url")
+        .agg(
+            F.sort_array(F.collect_set("crawl")).alias("crawls"),
+            F.sum(F.when(F.col("place") == 0, F.col("n_captures"))).alias("n_captures"),
+            latest["last_fetch_time"].alias("last_fetch_time"),
+            latest["last_warc_filename"].alias("last_warc_filename"),
+        )
     )

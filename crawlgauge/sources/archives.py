@@ -29,11 +29,13 @@ BATCH_BYTES = 16 << 20
 # spread over the cluster before the next is listed.
 SPREAD_FOLDER_LEVELS = 4
 
+CRAWL_NAME = r"CC-MAIN-\d{4}-\d{2}"
+
 _FILE_COLUMNS = ("content", "root")
 
 
 def list_archive_folder(spark: SparkSession, root: str) -> DataFrame:
-    """``(path, root)`` of every ``.gz`` file under a folder or URI, empty files included."""
+    """``(path, crawl, root)`` of every ``.gz`` file under a folder or URI, even an empty one."""
 
     def descend(entries: DataFrame, recursive: bool) -> DataFrame:
         def children(entry: dict) -> Iterator[dict]:
@@ -52,7 +54,8 @@ def list_archive_folder(spark: SparkSession, root: str) -> DataFrame:
     for level in range(SPREAD_FOLDER_LEVELS + 1):
         entries = descend(entries, recursive=level == SPREAD_FOLDER_LEVELS)
     files = entries.where(F.col("is_file") & F.col("path").endswith(".gz"))
-    return materialize(files.select("path", F.lit(root).alias("root")))
+    crawl = F.coalesce(F.regexp_substr("path", F.lit(CRAWL_NAME)), F.lit("unknown"))
+    return materialize(files.select("path", crawl.alias("crawl"), F.lit(root).alias("root")))
 
 
 def read_records(files: DataFrame, with_headers: bool = False) -> DataFrame:

@@ -16,6 +16,8 @@ from crawlgauge.sources.tables import collect_small
 
 logger = logging.getLogger(__name__)
 
+PREVIEW_ROWS = 10
+
 # RFC 4180 without a header, keeping white space and line breaks inside values.
 CSV_OPTIONS = {
     "header": "false",

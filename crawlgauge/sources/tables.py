@@ -112,7 +112,7 @@ class CrawlTables:
         """The packed files, in the form that :mod:`crawlgauge.sources.archives` reads."""
         if self.archive_dir:
             return list_archive_folder(self.spark, self.archive_dir)
-        return self.read("archive_files").select("path", "content")
+        return self.read("archive_files").select("path", "crawl", "content")
 
     @cached_property
     def studied_crawls(self) -> list[str]:

@@ -8,13 +8,16 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from crawlgauge.operators import fetch
-from crawlgauge.plans.archives import analyses, inventory
+from crawlgauge.plans.archives import analyses, inventory, unpacking
 from crawlgauge.plans.datasets import dropped_pages
 from crawlgauge.plans.definitions import definition
+from crawlgauge.plans.text.frequency import word_frequency
 from crawlgauge.sources import archives, warc
 from crawlgauge.sources.results import ResultStore
+from crawlgauge.sources.tables import CrawlTables
 from tests import plain
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.corpus import FIRST, Corpus, file_path, news_url, pack, record, write_table
@@ -115,6 +118,7 @@ def test_sample_records_and_lines_match_brute_force(spark, sample_dir):
 @pytest.mark.parametrize("in_folder", [False, True])
 def test_a_response_is_found_only_by_its_exact_slice(spark, tmp_path, monkeypatch, in_folder):
     monkeypatch.setattr(fetch, "SLICES_PER_READ", 2)
+    monkeypatch.setattr(fetch, "MAX_BROADCAST_BYTES", 0)
     url = news_url("a")
     response, request = (pack(record(b"HTTP", url, kind)) for kind in ("response", "request"))
     n = len(response)
@@ -211,3 +215,30 @@ def test_missing_and_damaged_files_are_reported(spark, tmp_path, in_folder):
     assert_same_rows(dropped, [(late, "damaged_file"), (lost, "no_file"), (absent, "no_record")])
     files = spark.read.parquet(store.path("reports/word_frequency_files/*"))
     assert_same_rows(files, [(cut, "cut_off"), (missing, "missing")])
+
+
+def test_a_strict_job_stops_at_a_missing_file(spark, odd_dir):
+    with pytest.raises(OSError, match="part-7.warc.wet.gz: missing"):
+        word_frequency(spark, odd_dir, strict=True)
+
+
+@pytest.mark.parametrize("in_folder", [False, True])
+def test_unpacking_stores_every_sound_record(spark, sample_dir, tmp_path, in_folder):
+    files = rows_of(sample_dir, "archive_files")
+    contents = {file["path"]: file["content"] for file in files}
+    folder = write_files(tmp_path / "files", contents) if in_folder else None
+    options = {"archive_dir": folder, "output_dir": str(tmp_path)}
+    account = unpacking.unpack_archives(spark, sample_dir, **options).collect()
+    for kind in ("wet", "wat"):
+        own = [(f, *plain.unpack(f["content"])) for f in files if f".{kind}." in f["path"]]
+        expected = [
+            (file["crawl"], file["path"], ordinal, headers["warc-date"], payload)
+            for file, records, _ in own
+            for ordinal, (headers, payload) in enumerate(records)
+        ]
+        stored = CrawlTables(spark, str(tmp_path)).read(f"{kind}_records")
+        date = F.date_format("warc_date", "yyyy-MM-dd'T'HH:mm:ssX")
+        payload = F.col("payload").cast("binary")
+        assert_same_rows(stored.select("crawl", "path", "ordinal", date, payload), expected)
+        totals = [sum(column) for column in zip(*(row[2:] for row in account if row.kind == kind))]
+        assert totals == [len(own), sum(damaged for *_, damaged in own), len(expected)]

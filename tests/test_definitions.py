@@ -24,7 +24,7 @@ def comparisons(request, spark, sample_dir, odd_dir, empty_dir):
 
     tests = request.session.items
     selected = [test.callspec.params for test in tests if test.module is request.module]
-    pool = ThreadPoolExecutor(4)
+    pool = ThreadPoolExecutor(6)
     yield {(case["name"], case["tables"]): pool.submit(compare, **case) for case in selected}
     pool.shutdown(cancel_futures=True)
 

@@ -85,8 +85,9 @@ def phrase_scores(text, weights, max_words):
 
 
 def too_similar(a, b):
-    nested = f" {a} " in f" {b} " or f" {b} " in f" {a} "
-    return nested or 1 - plain.edit_distance(a, b) / max(len(a), len(b)) > 0.6
+    ours, theirs = set(a.split()), set(b.split())
+    shared = len(ours & theirs) / min(len(ours), len(theirs))
+    return max(shared, 1 - plain.edit_distance(a, b) / max(len(a), len(b))) > 0.6
 
 
 @pytest.mark.parametrize("max_words", [2, 4])
