@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crawlgauge.functions.common import bind, string_array
-from crawlgauge.functions.text import lower_tokens
+from crawlgauge.functions.text import tokenize
 from crawlgauge.operators.skew import count_rows
 from crawlgauge.sources.tables import collect_small
 
@@ -40,13 +40,13 @@ class LexiconVote:
         """Add the ``emotion`` with most votes, and its number of ``votes``."""
 
         def among(tokens: Column, terms: Sequence[str]) -> Column:
-            return F.filter(tokens, lambda token: token.isin(list(terms)))
+            return F.filter(tokens, lambda token: F.lower(token).isin(list(terms)))
 
         def elect(voters: Column) -> Column:
             return strongest([F.size(among(voters, self.terms.get(name, ()))) for name in EMOTIONS])
 
         known = sorted({term for terms in self.terms.values() for term in terms})
-        tokens = lower_tokens(F.coalesce(column, F.lit("")))
+        tokens = tokenize(F.coalesce(column, F.lit("")))
         outcome = F.inline(F.array(bind(among(tokens, known), elect))).alias("emotion", "votes")
         return rows.select("*", outcome)
 

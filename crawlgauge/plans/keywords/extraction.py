@@ -16,15 +16,16 @@ def page_keywords(spark: SparkSession, data_dir: str, **options) -> DataFrame:
 
     Reports the pages without a readable text or without any word that could be a keyword.
     """
-    return publish_keywords(Study(spark, data_dir, **options))
+    study = Study(spark, data_dir, **options)
+    described = keywords.with_keyword(study.fetch_texts(), study.stop_words)
+    return publish_keywords(study, described.drop("text"))
 
 
-def publish_keywords(study: Study) -> DataFrame:
-    """Run :func:`page_keywords` as a stage of a study."""
+def publish_keywords(study: Study, fetched: DataFrame) -> DataFrame:
+    """Store the ``keywords`` of a study's fetched pages, and report the pages without one."""
     reason = F.coalesce("drop_reason", F.when(F.col("keywords").isNull(), NO_CANDIDATE))
-    described = keywords.with_keyword(study.fetch_texts(), study.stop_words)
-    fetched = described.drop("text").withColumn("drop_reason", reason)
-    return study.publish_fetched("page_keywords", KEYWORDS, fetched)
+    explained = fetched.withColumn("drop_reason", reason)
+    return study.publish_fetched("page_keywords", KEYWORDS, explained)
 
 
 def described_pages(study: Study) -> DataFrame:

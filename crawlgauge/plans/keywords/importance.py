@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from crawlgauge.functions.common import collect_map
 from crawlgauge.operators import importance
+from crawlgauge.operators.keywords import with_keyword
 from crawlgauge.operators.ordering import number_rows, top_k
 from crawlgauge.operators.skew import collapse_rows, count_rows, lookup
 from crawlgauge.plans import datasets
@@ -60,7 +61,11 @@ def cloud_weights(
 ) -> DataFrame:
     """Store the pages' keywords and frequencies, then weigh the words of each crawl's cloud."""
     study = Study(spark, data_dir, **options)
-    run_together(spark, lambda: publish_frequencies(study), lambda: publish_keywords(study))
+    described = with_keyword(study.fetch_texts(), study.stop_words)
+    fetched = materialize(described.withColumn("word_frequency", study.frequency).drop("text"))
+    run_together(
+        spark, lambda: publish_frequencies(study, fetched), lambda: publish_keywords(study, fetched)
+    )
     return stored_cloud_weights(spark, study.output_dir, crawls=study.crawls, max_words=max_words)
 
 

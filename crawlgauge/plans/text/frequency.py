@@ -1,6 +1,8 @@
 """Term frequency: how much a text speaks of a topic."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,9 +28,10 @@ def word_frequency(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     return publish_frequencies(Study(spark, data_dir, **options))
 
 
-def publish_frequencies(study: Study) -> DataFrame:
-    """Run :func:`word_frequency` as a stage of a study."""
-    fetched = study.fetch_texts(word_frequency=study.frequency)
+def publish_frequencies(study: Study, fetched: DataFrame | None = None) -> DataFrame:
+    """Store and report a study's word frequencies, computing them unless they are ``fetched``."""
+    if fetched is None:
+        fetched = study.fetch_texts(word_frequency=study.frequency)
     return study.publish_fetched("word_frequency", WORD_FREQUENCY, fetched)
 
 
@@ -120,9 +123,12 @@ def multi_topic_word_frequency(spark: SparkSession, data_dir: str, **options) ->
         # A record has no TLD, so it is measured for all topics that its URL allows.
         return F.map_from_entries(F.transform(selection.matching_topics(topics), entry))
 
+    on_some_topic = reduce(
+        or_, (topic.matches_url(F.col("target_uri")) for topic in topics.values()), F.lit(False)
+    )
     fetched = fetch.fetch_text(
         pages,
-        study.record_source("wet", pages, F.col("target_uri").isNotNull()).records,
+        study.record_source("wet", pages, on_some_topic).records,
         hits=bind(F.lower("text"), hits_by_topic),
         pieces=space_pieces(F.col("text")),
     )

@@ -1,5 +1,7 @@
 """Frequencies and link counts that follow text and metadata records as they arrive."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,12 +11,13 @@ from crawlgauge.operators.fetch import response_metadata
 from crawlgauge.operators.graph import vertex_key
 from crawlgauge.operators.links import extract_links
 from crawlgauge.operators.selection import PAGE_KEY
-from crawlgauge.operators.skew import lookup
 from crawlgauge.plans.study import Study
 from crawlgauge.sources.batch_table import BatchTable, latest_by, summed_by
 from crawlgauge.sources.workspace import cached, materialize
 from crawlgauge.streaming.feed import Feed, first_arrivals
 
+RECORD_KEY = ["path", "url"]
+
 
 def follow_word_frequency(
     spark: SparkSession, data_dir: str, *, feed: Feed, **options
@@ -41,11 +44,12 @@ def follow_word_frequency(
     wet_file = sibling_path(F.col("warc_filename"), "wet").alias("path")
     pages = materialize(study.pages.select(*PAGE_KEY, wet_file))
 
-    def merge(number: int, records: DataFrame) -> None:
-        with cached(lookup(records, pages, ["path", "url"])) as wanted:
-            frequencies.commit(number, _lowest_ordinal(wanted))
-            rejects = wanted.select("path", "ordinal", "url", "payload").dropna()
-            undecodable.commit(number, rejects.distinct())
+    def merge(number: int, batch: DataFrame) -> None:
+        with cached(batch) as records:
+            lowest = _lowest_ordinal(records, RECORD_KEY).join(pages, RECORD_KEY)
+            rejects = records.where(F.col("payload").isNotNull()).distinct()
+            frequencies.commit(number, lowest)
+            undecodable.commit(number, rejects.join(pages, RECORD_KEY, "left_semi"))
 
     measured = (
         feed.read(study.tables, "wet_records")
@@ -81,8 +85,8 @@ def follow_inlink_counts(spark: SparkSession, data_dir: str, *, feed: Feed, **op
     return table.read()
 
 
-def _lowest_ordinal(rows: DataFrame) -> DataFrame:
-    return rows.groupBy(*PAGE_KEY).agg(
+def _lowest_ordinal(rows: DataFrame, key: Sequence[str] = PAGE_KEY) -> DataFrame:
+    return rows.groupBy(*key).agg(
         F.min("ordinal").alias("ordinal"),
         F.min_by("word_frequency", "ordinal").alias("word_frequency"),
     )

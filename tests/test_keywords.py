@@ -9,8 +9,11 @@ from collections import Counter
 import pytest
 
 from crawlgauge.operators import keywords, term_counts
+from crawlgauge.plans.definitions import definition
+from crawlgauge.plans.keywords import extraction
 from tests import plain
-from tests.compare import assert_same_rows
+from tests.compare import assert_matches_sql, assert_same_rows
+from tests.corpus import Corpus, news_url
 
 STOP_WORDS = ["the", "and"]
 
@@ -49,6 +52,25 @@ def test_tied_scores_go_by_first_occurrence(spark):
     assert [row.keywords for row in best.orderBy("position").collect()] == ["zeta", "beta", "alpha"]
 
 
+@pytest.mark.parametrize("job", [extraction.keyword_term_stats, extraction.page_keyword_scores])
+def test_random_texts_match_the_definition(spark, tmp_path, job):
+    corpus, draw = Corpus(), random.Random(1)
+    symbols = [*"aabbABéÉßǅ山٣7²_'😷", *" " * 6, ". ", ".", "?\t", "\n", "\r"]
+    for number, text in enumerate(random_texts(100)):
+        noise = "".join(draw.choices(symbols, k=draw.randrange(400)))
+        corpus.page(news_url(f"{number}-words"), text)
+        corpus.page(news_url(f"{number}-noise"), noise)
+    data_dir = corpus.write(tmp_path)
+    assert_matches_sql(job(spark, data_dir), definition(job.__name__), data_dir)
+
+
+def test_a_language_brings_its_own_stop_words(spark, tmp_path):
+    corpus = Corpus()
+    corpus.page(news_url("a"), "Aber aber aber Masken")
+    best = extraction.page_keyword_scores(spark, corpus.write(tmp_path), language="german")
+    assert [row.keywords for row in best.collect()] == ["Masken"]
+
+
 def test_no_text_affects_another(spark, monkeypatch):
     texts = pages(spark, random_texts(40)).coalesce(1)
     together = keywords.term_statistics(texts, STOP_WORDS).collect()

@@ -1,11 +1,14 @@
 """Streams count late rows, ignore copies, and survive a stop at the worst moment."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date, timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from crawlgauge.sources.batch_table import BatchTable
+from crawlgauge.sources.schemas import SCHEMAS
 from crawlgauge.streaming import annotations, archives, index, records
 from crawlgauge.streaming.feed import Feed
 from tests.compare import assert_same_rows
@@ -62,6 +65,29 @@ def test_topic_counts(follow):
     assert_same_rows(result, [(FIRST, 3, 3, later), (SECOND, 1, 0, None)])
 
 
+def test_a_job_keeps_running_on_any_stream_and_leaves_the_session_alone(spark, tmp_path):
+    corpus, inbox, settings = Corpus(), tmp_path / "inbox", spark.conf.getAll
+    write_table("crawl_index", [corpus.capture(A), corpus.capture(A, SECOND)], inbox / "1.parquet")
+    rows = spark.readStream.schema(SCHEMAS["crawl_index"]).parquet(str(inbox))
+    feed = Feed(rows, interval="100 milliseconds", state_partitions=2)
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(index.follow_topic_counts, spark, "unused", feed=feed, crawls=[FIRST])
+        while not spark.streams.active and not job.done():
+            time.sleep(0.1)
+        for query in spark.streams.active:
+            try:
+                query.processAllAvailable()
+                write_table("crawl_index", [corpus.capture(B)], tmp_path / "2.parquet")
+                (inbox / "2.parquet").hardlink_to(tmp_path / "2.parquet")
+                # The first wait may end with a look at the folder that began before the file came.
+                query.processAllAvailable()
+                query.processAllAvailable()
+            finally:
+                query.stop()
+    assert_same_rows(job.result(), [(FIRST, 2, 2, START)])
+    assert spark.conf.getAll == settings
+
+
 def test_daily_captures(follow):
     corpus = Corpus()
     a, late = corpus.capture(A), corpus.capture(B, warc_record_length=2**31 - 1)
