@@ -15,22 +15,24 @@ from crawlgauge.operators.term_counts import count_phrases, count_terms
 TIE_FACTOR = 1 + 1e-9
 
 
-def term_statistics(pages: DataFrame, stop_words: Sequence[str]) -> DataFrame:
+def term_statistics(pages: DataFrame, stop_words: Sequence[str], window: int = 1) -> DataFrame:
     """One row per page and ``term`` of its ``text``, with the figures that scores are made of."""
-    terms = _expand_text(pages, F.inline(count_terms(F.col("text"), stop_words)["terms"]))
+    terms = _expand_text(pages, F.inline(count_terms(F.col("text"), stop_words, window)["terms"]))
     named = terms.withColumn("spelling", F.lower("spelling")).withColumnRenamed("spelling", "term")
     return named.drop("first_position")
 
 
 def with_keyword(pages: DataFrame, stop_words: Sequence[str]) -> DataFrame:
     """Add ``keywords``: the best word of each ``text`` as first spelt there, or null."""
-    best = _best_terms(F.col("text"), stop_words, 1)
+    best = _best_terms(F.col("text"), stop_words, count=1, window=1)
     return pages.withColumn("keywords", F.explode_outer(best["spelling"]))
 
 
-def best_keywords(pages: DataFrame, stop_words: Sequence[str], count: int) -> DataFrame:
+def best_keywords(
+    pages: DataFrame, stop_words: Sequence[str], count: int, window: int = 1
+) -> DataFrame:
     """``(position, keywords, score)`` for each page's ``count`` best words."""
-    best = _best_terms(F.col("text"), stop_words, count)
+    best = _best_terms(F.col("text"), stop_words, count, window)
     return _expand_text(pages, F.inline(_numbered(best, "keywords")))
 
 
@@ -103,7 +105,7 @@ def _scored_terms(counts: Column) -> Column:
     return F.transform(counts["terms"], score)
 
 
-def _best_terms(text: Column, stop_words: Sequence[str], count: int) -> Column:
+def _best_terms(text: Column, stop_words: Sequence[str], count: int, window: int) -> Column:
     def settle_ties(scored: Column, lowest: Column) -> Column:
         def by_tie(term: Column) -> Column:
             tie = F.array_min(F.filter(lowest, lambda score: term["score"] <= score * TIE_FACTOR))
@@ -117,7 +119,7 @@ def _best_terms(text: Column, stop_words: Sequence[str], count: int) -> Column:
         lowest_scores = F.slice(F.sort_array(scored["score"]), 1, count)
         return bind(lowest_scores, lambda lowest: settle_ties(scored, lowest))
 
-    return bind(bind(count_terms(text, stop_words, for_best=count), _scored_terms), pick)
+    return bind(bind(count_terms(text, stop_words, window, for_best=count), _scored_terms), pick)
 
 
 def _scored_phrases(counts: Column) -> Column:

@@ -56,10 +56,15 @@ def collapse_rows(rows: DataFrame) -> DataFrame:
     return rows.groupBy(rows.columns).agg(F.count("*").alias("n_rows"))
 
 
-def repeat_rows(rows: DataFrame) -> DataFrame:
-    """Give each row ``n_rows`` times (at least 1), sharing a hot row's copies among tasks."""
+def repeat_rows(rows: DataFrame, counts: DataFrame | None = None) -> DataFrame:
+    """Give each row ``n_rows`` times (at least 1), sharing a hot row's copies among tasks.
+
+    Sharing takes a shuffle. For wide rows, pass a cheap table with the same ``n_rows`` as
+    ``counts``: if it shows that no row is hot, the copies are made in place.
+    """
     total, piece = F.col("n_rows"), F.lit(REPEATS_PER_PIECE)
     pieces = rows.withColumn("_left", F.explode(F.sequence(total, F.lit(1), -piece)))
+    if counts is None or counts.agg(F.bool_or(total > piece)).first()[0]:
+        pieces = pieces.hint("rebalance")
     copies = F.array_repeat(F.lit(True), F.least("_left", piece).cast("int"))
-    repeated = pieces.hint("rebalance").withColumn("_copy", F.explode(copies))
-    return repeated.drop("n_rows", "_left", "_copy")
+    return pieces.withColumn("_copy", F.explode(copies)).drop("n_rows", "_left", "_copy")

@@ -34,17 +34,20 @@ _COUNTS = """usual_tf: double, largest_tf: bigint, terms: array<struct<
 _PHRASES = "array<struct<spelling: string, first_position: bigint, tf: bigint, terms: array<int>>>"
 
 
-def count_terms(text: Column, stop_words: Sequence[str], for_best: int | None = None) -> Column:
+def count_terms(
+    text: Column, stop_words: Sequence[str], window: int = 1, for_best: int | None = None
+) -> Column:
     """The text's ``terms``, their ``largest_tf``, and the ``usual_tf`` of all but stop words.
 
     The usual count is the mean plus the standard deviation. A term has its ``spelling`` at its
     ``first_position``; ``n_upper`` counts its occurrences in all capitals, and ``n_capital`` other
-    capitalised ones away from a sentence's start. The ratios are distinct over all direct
-    neighbours within sentences, and ``is_stop`` marks stop words and very short terms.
+    capitalised ones away from a sentence's start. The ratios are distinct over all neighbours up to
+    ``window`` tokens away in a sentence, and ``is_stop`` marks stop words and very short terms.
 
     With ``for_best``, only the words that could be among that many best keywords are listed.
     """
-    return _per_text(partial(_Tokens.terms, for_best=for_best), _COUNTS, stop_words)(text)
+    count = partial(_Tokens.terms, window=window, for_best=for_best)
+    return _per_text(count, _COUNTS, stop_words)(text)
 
 
 def count_phrases(text: Column, stop_words: Sequence[str], max_words: int) -> Column:
@@ -95,30 +98,37 @@ class _Tokens:
         term = lowered.dictionary_encode().indices.to_numpy()[self.spelling]
         self.entry, self.first = _number_values(self.text * len(lowered) + term)
 
-    def terms(self, for_best: int | None = None) -> dict:
+    def terms(self, window: int = 1, for_best: int | None = None) -> dict:
         """The fields of :func:`count_terms`."""
-        entry, first, inside = self.entry, self.first, ~self.opens_sentence
+        entry, first = self.entry, self.first
         text, is_stop = self.text[first], self.is_stop[first]
         tally = partial(np.bincount, minlength=len(first))
         upper = self._matches(r"^\p{Lu}{2,}$")
-        capital = self._matches(r"^\p{Lu}") & ~upper & inside
-        before, after = entry[:-1][inside[1:]], entry[1:][inside[1:]]
-        distinct_before, distinct_after = _distinct_pairs(before, after)
-        tf, n_left, n_right = tally(entry), tally(after), tally(before)
+        capital = self._matches(r"^\p{Lu}") & ~upper & ~self.opens_sentence
+        tf = tally(entry)
 
         n_sentences = np.bincount(self.text[self.opens_sentence], minlength=self.n_texts)
-        sentence = np.cumsum(self.opens_sentence) - 1 - _starts(n_sentences)[self.text]
-        holders, sentences = _distinct_pairs(entry, sentence)
+        sentence = np.cumsum(self.opens_sentence) - 1
+        holders, sentences = _distinct_pairs(entry, sentence - _starts(n_sentences)[self.text])
         held = tally(holders)
         middle = sentences[_starts(held) + (held - 1) // 2] + sentences[_starts(held) + held // 2]
+
+        neighbours = [
+            np.stack([entry[:-gap], entry[gap:]])[:, sentence[:-gap] == sentence[gap:]]
+            for gap in range(1, window + 1)
+        ]
+        before, after = np.concatenate(neighbours, axis=1)
+        distinct_before, distinct_after = _distinct_pairs(before, after)
+        left = tally(distinct_after) / np.maximum(tally(after), 1)
+        right = tally(distinct_before) / np.maximum(tally(before), 1)
         figures = {
             "tf": tf,
             "n_upper": tally(entry[upper]),
             "n_capital": tally(entry[capital]),
             "median_sentence": middle / 2,
             "sentence_share": held / n_sentences[text],
-            "left_ratio": tally(distinct_after) / np.maximum(n_left, 1),
-            "right_ratio": tally(distinct_before) / np.maximum(n_right, 1),
+            "left_ratio": left,
+            "right_ratio": right,
             "is_stop": is_stop,
         }
 
@@ -128,8 +138,8 @@ class _Tokens:
             # come. So only the first few of each kind stand a chance.
             listed = self.is_word[first] & ~is_stop
             single = listed & (tf == 1)
-            kind = text * 6 + (upper | capital)[first] * 3 + n_left + n_right
-            listed[single] = _earlier_equals(kind[single]) < for_best
+            kind = {"text": text, "capitals": (upper | capital)[first], "neighbours": left + right}
+            listed[single] = pd.DataFrame(kind)[single].groupby(list(kind)).cumcount() < for_best
         spellings = self.spellings.take(self.spelling[first[listed]])
         terms = self._by_text(first[listed], spellings, {n: v[listed] for n, v in figures.items()})
 
@@ -188,10 +198,6 @@ def _starts(lengths: np.ndarray) -> np.ndarray:
     return np.cumsum(lengths) - lengths
 
 
-def _earlier_equals(values: np.ndarray) -> np.ndarray:
-    return pd.Series(values).groupby(values).cumcount().to_numpy()
-
-
 def _number_values(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Number the distinct values in order of appearance; also give where each appears first."""
     numbers = pa.array(values).dictionary_encode().indices.to_numpy().astype(np.int64)

@@ -31,8 +31,9 @@ def page_summaries(
     **options,
 ) -> DataFrame:
     """Give each topic row a short summary of its text, and the summary's tokens."""
-    pages = with_summary(Study(spark, data_dir, **options).texts(), summary_model, max_length)
-    return repeat_rows(pages).select(
+    study = Study(spark, data_dir, **options).keep_pages()
+    summaries = with_summary(study.texts(), summary_model, max_length)
+    return repeat_rows(summaries, study.pages).select(
         "crawl", "url", "summary", tokenize(F.col("summary")).alias("tokens")
     )
 

@@ -34,16 +34,23 @@ def described_pages(study: Study) -> DataFrame:
     return pages.withColumn("word_frequency", study.frequency)
 
 
-def keyword_term_stats(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    """Gather the per-page word statistics from which keywords are scored."""
+def keyword_term_stats(
+    spark: SparkSession, data_dir: str, *, window: int = 1, **options
+) -> DataFrame:
+    """Gather the per-page word statistics from which keywords are scored.
+
+    Words up to ``window`` tokens apart count as neighbours.
+    """
     study = Study(spark, data_dir, **options)
-    return keywords.term_statistics(_keyed_texts(study), study.stop_words)
+    return keywords.term_statistics(_keyed_texts(study), study.stop_words, window)
 
 
-def page_keyword_scores(spark: SparkSession, data_dir: str, *, k: int = 5, **options) -> DataFrame:
+def page_keyword_scores(
+    spark: SparkSession, data_dir: str, *, k: int = 5, window: int = 1, **options
+) -> DataFrame:
     """Give each topic page its ``k`` best keywords with their scores; lower is better."""
     study = Study(spark, data_dir, **options)
-    return keywords.best_keywords(_keyed_texts(study), study.stop_words, k)
+    return keywords.best_keywords(_keyed_texts(study), study.stop_words, k, window)
 
 
 def page_key_phrases(
@@ -57,8 +64,8 @@ def page_key_phrases(
 ) -> DataFrame:
     """Give each topic page up to ``k`` phrases of several words, none too like a better one."""
     study = Study(spark, data_dir, **options)
-    stop_words = study.stop_words
-    return keywords.best_phrases(_keyed_texts(study), stop_words, k, max_words, max_similarity)
+    texts = _keyed_texts(study)
+    return keywords.best_phrases(texts, study.stop_words, k, max_words, max_similarity)
 
 
 def _keyed_texts(study: Study) -> DataFrame:

@@ -113,7 +113,7 @@ def host_pagerank(spark: SparkSession, data_dir: str, **options) -> DataFrame:
 
 def topic_biased_pagerank(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Rank so that links from pages which speak much of the topic count for more."""
-    study = Study(spark, data_dir, **options).for_texts_and_links()
+    study = Study(spark, data_dir, **options).keep_pages()
     edges = pruned_edges(study)
     relevance = highest_frequency(study.frequencies()).withColumnRenamed("url", "id")
     nodes = graph.vertices(edges).join(relevance, ["crawl", "id"], "left")

@@ -31,8 +31,8 @@ def page_metadata(spark: SparkSession, data_dir: str, **options) -> DataFrame:
 
 def link_edges(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Extract every outgoing link of every topic row, with its resolved target and its origin."""
-    metadata = fetch.kept(Study(spark, data_dir, **options).fetch_metadata())
-    return extract_links(repeat_rows(metadata))
+    study = Study(spark, data_dir, **options).keep_pages()
+    return extract_links(repeat_rows(fetch.kept(study.fetch_metadata()), study.pages))
 
 
 def prune_links(spark: SparkSession, data_dir: str, **options) -> DataFrame:

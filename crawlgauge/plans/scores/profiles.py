@@ -16,14 +16,14 @@ from crawlgauge.plans.study import Study
 
 def page_profile(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Store relevance, rank, score, keyword and emotion of every topic URL, with nulls for gaps."""
-    study = Study(spark, data_dir, **options).for_texts_and_links()
+    study = Study(spark, data_dir, **options).keep_pages()
     profiles = _profiles(study, described_pages(study), "keywords")
     return study.publish(PAGE_PROFILE, profiles.withColumn("keywords", F.lower("keywords")))
 
 
 def host_scorecard(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Compare publishers by how much, how prominently and how negatively they cover the topic."""
-    study = Study(spark, data_dir, **options).for_texts_and_links()
+    study = Study(spark, data_dir, **options).keep_pages()
     profiles = _profiles(study, study.texts().withColumn("word_frequency", study.frequency))
     return (
         profiles.groupBy(url_host(F.col("url")).alias("host"))

@@ -27,7 +27,7 @@ def pt_score(
     **options,
 ) -> DataFrame:
     """Store the pages' frequencies and ranks, then combine them into one stored score."""
-    study = Study(spark, data_dir, **options).for_texts_and_links()
+    study = Study(spark, data_dir, **options).keep_pages()
     run_together(spark, lambda: publish_frequencies(study), lambda: publish_ranks(study))
     return stored_pt_score(
         spark,
@@ -59,7 +59,7 @@ def top_pages_by_pt_score(
     spark: SparkSession, data_dir: str, *, k: int = 100, **options
 ) -> DataFrame:
     """List each crawl's ``k`` best topic pages by importance plus relevance."""
-    pages = _ranked_pages(Study(spark, data_dir, **options).for_texts_and_links())
+    pages = _ranked_pages(Study(spark, data_dir, **options).keep_pages())
     scored = pages.withColumn("pt_score", scoring.combined_score())
     best = top_k(scored, ["crawl"], [F.desc("pt_score"), "url"], k)
     return best.select("crawl", "url", "position", "pt_score", "pagerank", "word_frequency")
@@ -67,7 +67,7 @@ def top_pages_by_pt_score(
 
 def pt_score_observed_bounds(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Score with each crawl's own extremes as bounds, so that rank and relevance weigh alike."""
-    pages = _ranked_pages(Study(spark, data_dir, **options).for_texts_and_links())
+    pages = _ranked_pages(Study(spark, data_dir, **options).keep_pages())
     return scoring.score_within_observed_bounds(materialize(pages))
 
 

@@ -65,8 +65,8 @@ class Study:
             raise TypeError("crawls must be a list of crawl names, not one string")
         self.output_dir = self.output_dir or fresh_folder(self.spark)
 
-    def for_texts_and_links(self) -> "Study":
-        """Select the pages now, so that fetching both texts and links scans the index once."""
+    def keep_pages(self) -> "Study":
+        """Select the pages now, so that a job that uses them twice scans the index once."""
         self.pages = materialize(selection.distinct_pages(self.rows))
         return self
 

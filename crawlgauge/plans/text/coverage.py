@@ -15,8 +15,8 @@ from crawlgauge.sources.workspace import materialize
 
 def page_text(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Fetch the extracted text of every topic row that has a readable one."""
-    texts = Study(spark, data_dir, **options).texts()
-    return repeat_rows(texts.select(*PAGE_KEY, "text", "n_rows"))
+    study = Study(spark, data_dir, **options).keep_pages()
+    return repeat_rows(study.texts(), study.pages).select(*PAGE_KEY, "text")
 
 
 def text_fetch_coverage(spark: SparkSession, data_dir: str, **options) -> DataFrame:

@@ -90,6 +90,19 @@ def term_weights(terms):
     return weights
 
 
+def test_a_wider_window_counts_more_neighbours(spark):
+    table = pages(spark, ["one one one two. two", *random_texts(30)])
+    terms = keywords.term_statistics(table, STOP_WORDS, window=2).collect()
+    ratios = [(t.term, t.left_ratio, t.right_ratio) for t in terms if t.page == 0]
+    assert_same_rows(ratios, [("one", 1 / 3, 2 / 5), ("two", 1 / 2, 0.0)])
+    for best in keywords.best_keywords(table, STOP_WORDS, 1, window=2).collect():
+        own = [term for term in terms if term.page == best.page]
+        weight = term_weights(own)
+        words = [term for term in own if term.term in weight and term.term.isalpha()]
+        scores = [weight[t.term] / (t.tf * (1 + weight[t.term])) for t in words]
+        assert best.score == pytest.approx(min(scores))
+
+
 def phrase_scores(text, weights, max_words):
     counts = Counter()
     for run in re.findall(r"\w+(?: \w+)*", text.lower()):

@@ -78,6 +78,14 @@ def test_the_copies_of_one_row_are_made_by_many_tasks(spark, configure):
     assert largest_task_share(repeated) < 0.2
 
 
+@pytest.mark.parametrize(("n_rows", "shuffles"), [(3, False), (5000, True)])
+def test_wide_rows_are_shuffled_only_if_one_is_hot(spark, plan, n_rows, shuffles):
+    rows = spark.range(2).withColumn("n_rows", F.lit(n_rows))
+    repeated = skew.repeat_rows(rows, counts=rows)
+    assert ("Exchange" in plan(repeated)) == shuffles
+    assert repeated.count() == 2 * n_rows
+
+
 def test_too_many_keys_are_not_broadcast(spark):
     rows, wanted = spark.range(10), spark.range(3)
     assert rows.transform(skew.key_filter(wanted)).count() == 3
