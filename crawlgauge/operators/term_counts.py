@@ -76,20 +76,28 @@ def _per_text(count: Callable, fields: str, stop_words: Sequence[str]) -> Callab
 
 
 class _Tokens:
-    """The tokens of some texts as parallel arrays. An entry is one term of one text."""
+    """The tokens of some texts, as arrays with one value per token.
+
+    Attributes:
+        text, sentence, spelling, entry: what the token belongs to, numbered from 0 in order of
+            appearance across all the texts. An entry is one term of one text.
+        first: per entry, its first token.
+    """
 
     def __init__(self, texts: pa.Array, stop_words: pa.Array) -> None:
         sentences = pc.split_pattern_regex(texts, SENTENCE_END)
         # Punctuation leaves an empty piece, which tells it from a single space.
         spaced = pc.replace_substring_regex(sentences.flatten(), f"[^{TOKEN_CHARACTERS} ]+", "  ")
         pieces = pc.split_pattern(spaced, " ")
+        filled = np.flatnonzero(pc.binary_length(pieces.flatten()).to_numpy())
+        owner = pc.list_parent_indices(pieces).to_numpy()[filled]
         self.n_texts = len(texts)
-        self.piece = np.flatnonzero(pc.binary_length(pieces.flatten()).to_numpy())
-        sentence = pc.list_parent_indices(pieces).to_numpy()[self.piece]
-        self.text = pc.list_parent_indices(sentences).to_numpy()[sentence]
-        self.opens_sentence = _changes(sentence)
+        self.text = pc.list_parent_indices(sentences).to_numpy()[owner]
+        self.opens_sentence = _changes(owner)
+        self.sentence = np.cumsum(self.opens_sentence) - 1
+        self.follows_space = ~self.opens_sentence & (np.diff(filled, prepend=-1) == 1)
 
-        spellings = pieces.flatten().take(self.piece).dictionary_encode()
+        spellings = pieces.flatten().take(filled).dictionary_encode()
         self.spellings, self.spelling = spellings.dictionary, spellings.indices.to_numpy()
         lowered = pa.array([word.lower() for word in np.asarray(self.spellings)], pa.string())
         is_short = pc.less(pc.utf8_length(lowered), MIN_TERM_LENGTH)
@@ -100,48 +108,13 @@ class _Tokens:
 
     def terms(self, window: int = 1, for_best: int | None = None) -> dict:
         """The fields of :func:`count_terms`."""
-        entry, first = self.entry, self.first
-        text, is_stop = self.text[first], self.is_stop[first]
-        tally = partial(np.bincount, minlength=len(first))
-        upper = self._matches(r"^\p{Lu}{2,}$")
-        capital = self._matches(r"^\p{Lu}") & ~upper & ~self.opens_sentence
-        tf = tally(entry)
-
-        n_sentences = np.bincount(self.text[self.opens_sentence], minlength=self.n_texts)
-        sentence = np.cumsum(self.opens_sentence) - 1
-        holders, sentences = _distinct_pairs(entry, sentence - _starts(n_sentences)[self.text])
-        held = tally(holders)
-        middle = sentences[_starts(held) + (held - 1) // 2] + sentences[_starts(held) + held // 2]
-
-        neighbours = [
-            np.stack([entry[:-gap], entry[gap:]])[:, sentence[:-gap] == sentence[gap:]]
-            for gap in range(1, window + 1)
-        ]
-        before, after = np.concatenate(neighbours, axis=1)
-        distinct_before, distinct_after = _distinct_pairs(before, after)
-        left = tally(distinct_after) / np.maximum(tally(after), 1)
-        right = tally(distinct_before) / np.maximum(tally(before), 1)
-        figures = {
-            "tf": tf,
-            "n_upper": tally(entry[upper]),
-            "n_capital": tally(entry[capital]),
-            "median_sentence": middle / 2,
-            "sentence_share": held / n_sentences[text],
-            "left_ratio": left,
-            "right_ratio": right,
-            "is_stop": is_stop,
-        }
-
-        listed = np.ones(len(first), bool)
-        if for_best is not None:
-            # Words that occur once, alike in capitals and neighbours, differ only in how late they
-            # come. So only the first few of each kind stand a chance.
-            listed = self.is_word[first] & ~is_stop
-            single = listed & (tf == 1)
-            kind = {"text": text, "capitals": (upper | capital)[first], "neighbours": left + right}
-            listed[single] = pd.DataFrame(kind)[single].groupby(list(kind)).cumcount() < for_best
-        spellings = self.spellings.take(self.spelling[first[listed]])
-        terms = self._by_text(first[listed], spellings, {n: v[listed] for n, v in figures.items()})
+        tf, text, is_stop = self._tally(self.entry), self.text[self.first], self.is_stop[self.first]
+        figures = {"tf": tf} | self._capitals() | self._sentences() | self._neighbours(window)
+        figures["is_stop"] = is_stop
+        listed = slice(None) if for_best is None else self._contenders(figures, for_best)
+        first = self.first[listed]
+        columns = {name: values[listed] for name, values in figures.items()}
+        terms = self._by_text(first, self.spellings.take(self.spelling[first]), columns)
 
         largest = np.zeros(self.n_texts, np.int64)
         np.maximum.at(largest, text, tf)
@@ -152,8 +125,7 @@ class _Tokens:
     def phrases(self, max_words: int) -> pa.Array:
         """The list of phrases of each text, found by lengthening all of them one word at a time."""
         may_end = self.is_word & ~self.is_stop
-        follows = self.is_word & ~self.opens_sentence & (np.diff(self.piece, prepend=-1) == 1)
-        follows = np.append(follows, False)
+        follows = np.append(self.is_word & self.follows_space, False)
         start = np.flatnonzero(may_end)
         phrase, found = self.entry[start], []
         for last in range(1, max_words):
@@ -173,6 +145,56 @@ class _Tokens:
         spellings = pc.binary_join(words, pa.scalar(" ", self.spellings.type))
         return self._by_text(start, spellings, {"tf": tf, "terms": terms})
 
+    def _capitals(self) -> dict:
+        upper = self._matches(r"^\p{Lu}{2,}$")
+        capital = self._matches(r"^\p{Lu}") & ~upper & ~self.opens_sentence
+        return {
+            "n_upper": self._tally(self.entry[upper]),
+            "n_capital": self._tally(self.entry[capital]),
+        }
+
+    def _sentences(self) -> dict:
+        in_text = np.bincount(self.text[self.opens_sentence], minlength=self.n_texts)
+        entries, numbers = _distinct_pairs(self.entry, self.sentence - _starts(in_text)[self.text])
+        count = self._tally(entries)
+        start = _starts(count)
+        return {
+            "median_sentence": numbers[start + [(count - 1) // 2, count // 2]].mean(axis=0),
+            "sentence_share": count / in_text[self.text[self.first]],
+        }
+
+    def _neighbours(self, window: int) -> dict:
+        entry, sentence = self.entry, self.sentence
+        pairs = [
+            np.stack([entry[:-gap], entry[gap:]])[:, sentence[:-gap] == sentence[gap:]]
+            for gap in range(1, window + 1)
+        ]
+        before, after = np.concatenate(pairs, axis=1)
+        distinct_before, distinct_after = _distinct_pairs(before, after)
+        return {
+            "left_ratio": self._tally(distinct_after) / np.maximum(self._tally(after), 1),
+            "right_ratio": self._tally(distinct_before) / np.maximum(self._tally(before), 1),
+        }
+
+    def _contenders(self, figures: dict, count: int) -> np.ndarray:
+        """Whether each entry could be among its text's ``count`` best keywords.
+
+        Words that occur once, alike in capitals and neighbours, differ only in how late they come.
+        So only the first ``count`` of each kind stand a chance.
+        """
+        kinds = {
+            "text": self.text[self.first],
+            "capitals": figures["n_upper"] + figures["n_capital"],
+            "neighbours": figures["left_ratio"] + figures["right_ratio"],
+        }
+        contends = self.is_word[self.first] & ~figures["is_stop"]
+        once = contends & (figures["tf"] == 1)
+        contends[once] = pd.DataFrame(kinds)[once].groupby(list(kinds)).cumcount() < count
+        return contends
+
+    def _tally(self, entries: np.ndarray) -> np.ndarray:
+        return np.bincount(entries, minlength=len(self.first))
+
     def _matches(self, pattern: str) -> np.ndarray:
         return np.asarray(pc.match_substring_regex(self.spellings, pattern))[self.spelling]
 
@@ -191,10 +213,12 @@ def _structs(fields: dict) -> pa.Array:
 
 
 def _changes(ascending: np.ndarray) -> np.ndarray:
+    """Whether each value differs from the one before it."""
     return np.diff(ascending, prepend=-1) > 0
 
 
 def _starts(lengths: np.ndarray) -> np.ndarray:
+    """Where each of some consecutive runs begins."""
     return np.cumsum(lengths) - lengths
 
 
@@ -205,6 +229,7 @@ def _number_values(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _distinct_pairs(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct pairs of two parallel arrays, in ascending order."""
     packed = np.sort(left << 32 | right)
     packed = packed[_changes(packed)]
     return packed >> 32, packed & 0xFFFFFFFF
