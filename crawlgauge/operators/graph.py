@@ -36,16 +36,14 @@ def prune(links: DataFrame, mode: str = "closed") -> DataFrame:
 def with_weights(
     edges: DataFrame, by: Sequence[str] = BY_CRAWL, strength: str | None = None
 ) -> DataFrame:
-    """Add the source's ``out_degree``, and as ``weight`` the edge's share of its total strength.
+    """Add as ``weight`` each edge's share of its source's total strength.
 
     Without a ``strength`` column all edges are equally strong. Reads ``edges`` twice.
     """
     own = F.col(strength) if strength else F.lit(1)
-    totals = edges.groupBy(*by, "src").agg(
-        F.count("*").alias("out_degree"), F.sum(own).alias("_total")
-    )
+    totals = edges.groupBy(*by, "src").agg(F.sum(own).alias("_total"))
     weighted = lookup(edges, totals, [*by, "src"])
-    return weighted.select(*edges.columns, "out_degree", (own / F.col("_total")).alias("weight"))
+    return weighted.select(*edges.columns, (own / F.col("_total")).alias("weight"))
 
 
 def vertices(edges: DataFrame, by: Sequence[str] = BY_CRAWL) -> DataFrame:
@@ -85,6 +83,11 @@ def vertex_key(url: str, by: Sequence[str] = BY_CRAWL) -> Column:
     return digest(F.concat_ws("\n", *by, url))
 
 
+def short_vertex_key(url: str, by: Sequence[str] = BY_CRAWL) -> Column:
+    """A 64-bit hash of graph and URL, for steps that check it for collisions."""
+    return F.xxhash64(*by, url)
+
+
 def digest(value: Column) -> Column:
     """128 bits of SHA-256: short, yet free of collisions even among trillions of values."""
     return F.substring(F.unhex(F.sha2(value, 256)), 1, 16)

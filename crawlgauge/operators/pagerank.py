@@ -8,10 +8,16 @@ scaled so that a crawl's ranks sum to its number of vertices.
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from crawlgauge.operators.graph import BY_CRAWL, vertex_key, vertices, with_weights
+from crawlgauge.operators.graph import (
+    BY_CRAWL,
+    short_vertex_key,
+    vertex_key,
+    vertices,
+    with_weights,
+)
 from crawlgauge.operators.ordering import running_total
 from crawlgauge.operators.skew import lookup
 from crawlgauge.sources.workspace import materialize
@@ -138,18 +144,18 @@ class _Walk:
         if not 0 < reset <= 1:
             raise ValueError(f"reset must be above 0 and at most 1, not {reset}")
         nodes = vertices(edges, by) if nodes is None else nodes
-        self._by, self._nodes = by, nodes.withColumn("vertex", vertex_key("id", by))
-        links = with_weights(edges, by, strength).select(
-            vertex_key("src", by).alias("vertex"),
-            vertex_key("dst", by).alias("target"),
-            "weight",
-            (F.col("out_degree") > HUB_OUT_DEGREE).alias("from_hub"),
-        )
-        bias = F.col("bias") if "bias" in nodes.columns else F.lit(1.0).alias("bias")
-        own = self._nodes.select("vertex", F.col("vertex").alias("target"), bias)
-        self.transitions = materialize(links.unionByName(own, allowMissingColumns=True))
+        edges = with_weights(edges, by, strength)
+        # 64-bit keys make iterations much faster. Among billions of vertices two may share one, and
+        # only then are the long keys used.
+        for key in (short_vertex_key, vertex_key):
+            self._by, self._nodes = by, nodes.withColumn("vertex", key("id", by))
+            links = edges.withColumns({"vertex": key("src", by), "target": key("dst", by)})
+            self.transitions = materialize(_with_own_transitions(links, self._nodes))
+            most_vertices, most_edges = _most_per_key(self.transitions)
+            if most_vertices <= 1:
+                break
+        self._has_hub = most_edges > HUB_OUT_DEGREE
         self.start = self.transitions.select("vertex", F.col("bias").alias("rank")).dropna()
-        self._has_hub = self.transitions.agg(F.bool_or("from_hub")).first()[0]
 
         # What a transition adds to its target's next rank, and to its target's present one.
         is_own, rank_now = F.col("bias").isNotNull(), F.col("rank")
@@ -187,6 +193,21 @@ class _Walk:
         return _scaled_to_mean_one(nodes.drop("vertex"), self._by, list(named_ranks))
 
 
+def _with_own_transitions(links: DataFrame, nodes: DataFrame) -> DataFrame:
+    """``(vertex, target)`` with the ``weight`` of each link and the ``bias`` of each vertex."""
+    bias = F.col("bias") if "bias" in nodes.columns else F.lit(1.0).alias("bias")
+    own = nodes.select("vertex", F.col("vertex").alias("target"), bias)
+    return links.select("vertex", "target", "weight").unionByName(own, allowMissingColumns=True)
+
+
+def _most_per_key(transitions: DataFrame) -> Row:
+    """The most vertices, and the most outgoing edges, that share one key."""
+    counts = transitions.groupBy("vertex").agg(
+        F.count("bias").alias("n_vertices"), F.count("weight").alias("n_edges")
+    )
+    return counts.agg(F.zeroifnull(F.max("n_vertices")), F.zeroifnull(F.max("n_edges"))).first()
+
+
 def _scaled_to_mean_one(nodes: DataFrame, by: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Divide columns by their mean in each graph. Where that is 0, all values become 1."""
     nodes = materialize(nodes)

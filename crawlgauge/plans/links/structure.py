@@ -38,7 +38,7 @@ def link_edges(spark: SparkSession, data_dir: str, **options) -> DataFrame:
 def prune_links(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Reduce the links to the weighted graph that gets ranked, in both pruning modes."""
     edges = edges_by_mode(Study(spark, data_dir, **options))
-    return graph.with_weights(edges, BY_MODE_AND_CRAWL).drop("out_degree")
+    return graph.with_weights(edges, BY_MODE_AND_CRAWL)
 
 
 def page_degrees(spark: SparkSession, data_dir: str, **options) -> DataFrame:

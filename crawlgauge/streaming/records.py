@@ -78,9 +78,10 @@ def follow_inlink_counts(spark: SparkSession, data_dir: str, *, feed: Feed, **op
         by_target = edges.where(~F.col("is_loop")).groupBy("crawl", "dst")
         table.commit(number, by_target.agg(F.count("*").alias("n_sources")))
 
-    links = extract_links(response_metadata(feed.read(study.tables, "wat_records")))
+    pages = response_metadata(feed.read(study.tables, "wat_records"))
+    links = extract_links(pages.withColumn("source", vertex_key("src")), "source")
     is_loop = (F.col("src") == F.col("dst")).alias("is_loop")
-    edges = links.select("crawl", "dst", vertex_key("src").alias("source"), is_loop)
+    edges = links.select("crawl", "dst", "source", is_loop)
     feed.run(first_arrivals(edges), folder, add)
     return table.read()
 

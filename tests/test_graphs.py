@@ -77,6 +77,12 @@ def test_sharing_out_a_hub_changes_no_rank(spark, monkeypatch):
     assert_same_rows(ranks, expected_ranks(GRAPHS, lambda e: plain.pagerank(e, iterations=3)))
 
 
+def test_colliding_short_keys_change_no_rank(spark, monkeypatch):
+    monkeypatch.setattr(pagerank, "short_vertex_key", lambda url, by: F.length(url))
+    ranks = pagerank.rank(edge_table(spark, GRAPHS), iterations=3)
+    assert_same_rows(ranks, expected_ranks(GRAPHS, lambda e: plain.pagerank(e, iterations=3)))
+
+
 def test_settled_ranks_are_within_tolerance_of_the_exact_solution(spark):
     feeders = [(f"leaf {i}", f"{1 + i % 4}:0") for i in range(40)]
     graphs = GRAPHS | {"traps": [*cycle(1), *cycle(2), *cycle(3), *cycle(4), *feeders]}
