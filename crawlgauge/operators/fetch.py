@@ -134,7 +134,7 @@ def fetch_responses(rows: DataFrame, archives: DataFrame) -> DataFrame:
     if size <= MAX_BROADCAST_BYTES:
         requested = archives.join(F.broadcast(reads), "path")
     else:
-        requested = archives.transform(key_filter(slices.select("path"))).join(reads, "path")
+        requested = archives.transform(key_filter(files.select("path"))).join(reads, "path")
     found = F.col("rec_type").eqNullSafe("response") & F.col("target_uri").eqNullSafe(F.col("url"))
     return read_slices(requested).select(
         F.col("path").alias("warc_filename"),

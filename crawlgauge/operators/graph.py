@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crawlgauge.functions.urls import url_host
-from crawlgauge.operators.skew import lookup
+from crawlgauge.operators.skew import key_filter, lookup
+from crawlgauge.sources.workspace import materialize
 
 BY_CRAWL = ("crawl",)
 EDGE_KEY = ("crawl", "src", "dst")
@@ -26,8 +27,9 @@ def prune(links: DataFrame, mode: str = "closed") -> DataFrame:
         raise ValueError(f"mode must be one of {PRUNING_MODES}, not {mode!r}")
     edges = links.select(*EDGE_KEY)
     if mode == "closed":
-        sources = links.select("crawl", F.col("src").alias("dst")).distinct()
-        edges = lookup(edges, sources, ["crawl", "dst"])
+        sources = materialize(links.select("crawl", F.col("src").alias("dst")).distinct())
+        # Most links lead to pages outside the graph, and are dropped before any shuffle.
+        edges = lookup(edges.transform(key_filter(sources)), sources, ["crawl", "dst"])
     elif mode == "self":
         edges = edges.where(F.col("src").eqNullSafe(F.col("dst")))
     return edges.distinct()

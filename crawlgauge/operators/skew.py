@@ -5,8 +5,6 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crawlgauge.sources.workspace import materialize
-
 # The most 8-byte key hashes that are broadcast.
 MAX_BROADCAST_KEYS = 4_000_000
 
@@ -31,18 +29,18 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
 
 
 def key_filter(
-    wanted: DataFrame, max_keys: int = MAX_BROADCAST_KEYS
+    keys: DataFrame, max_keys: int = MAX_BROADCAST_KEYS
 ) -> Callable[[DataFrame], DataFrame]:
-    """A step that drops, without a shuffle, heavy rows whose key isn't among the ``wanted`` ones.
+    """A step that drops, without a shuffle, the rows whose key isn't among distinct ``keys``.
 
-    It only saves work ahead of an exact join: unwanted rows may pass, and all do when there are too
-    many wanted keys to broadcast their hashes.
+    It only saves work ahead of an exact join: other rows may pass, and all do when there are too
+    many keys to broadcast their hashes. Reads ``keys`` once to count them and once per use.
     """
-    key_hash = F.xxhash64(*wanted.columns)
-    hashes = materialize(wanted.select(key_hash.alias("_wanted")).distinct())
-    if hashes.count() > max_keys:
+    if keys.count() > max_keys:
         return lambda rows: rows
-    return lambda rows: rows.join(F.broadcast(hashes), key_hash == F.col("_wanted"), "left_semi")
+    key_hash = F.xxhash64(*keys.columns)
+    hashes = F.broadcast(keys.select(key_hash.alias("_wanted")))
+    return lambda rows: rows.join(hashes, key_hash == F.col("_wanted"), "left_semi")
 
 
 def count_rows(condition: Column | None = None) -> Column:

@@ -193,7 +193,7 @@ class Study:
         return self.publish(dropped_pages(job), dropped)
 
     def _packed_records(self, wanted: DataFrame, may_match: Column) -> RecordSource:
-        unpacked = read_records(self.tables.archives.transform(key_filter(wanted)))
+        unpacked = read_records(self.tables.archives.transform(key_filter(wanted.distinct())))
         useful = unpacked.where(may_match | F.col("damage").isNotNull())
         records = materialize(useful.select("path", "ordinal", "target_uri", "payload", "damage"))
         damage = records.select("path", "damage").dropna()

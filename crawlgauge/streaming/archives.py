@@ -68,7 +68,7 @@ def follow_keyword_importance(
     table = BatchTable(spark, f"{folder}/importance", columns, summed_by("crawl", "keywords"))
     pages, stop_words = materialize(study.pages), study.stop_words
     wet_file = sibling_path(F.col("warc_filename"), "wet").alias("path")
-    only_wanted = key_filter(pages.select(wet_file))
+    only_wanted = key_filter(materialize(pages.select(wet_file).distinct()))
     on_topic = study.topic.matches_url(F.col("target_uri"))
 
     def add(number: int, files: DataFrame) -> None:
