@@ -28,9 +28,11 @@ def prune(links: DataFrame, mode: str = "closed") -> DataFrame:
     edges = links.select(*EDGE_KEY)
     if mode == "closed":
         sources = materialize(links.select("crawl", F.col("src").alias("dst")).distinct())
-        # Most links lead to pages outside the graph, and are dropped before any shuffle.
-        edges = lookup(edges.transform(key_filter(sources)), sources, ["crawl", "dst"])
-    elif mode == "self":
+        # Most links lead to pages outside the graph, and are dropped before any shuffle. Repeats go
+        # before the join, since equal rows compress too well for their key to be seen as hot.
+        likely = edges.transform(key_filter(sources)).distinct()
+        return lookup(likely, sources, ["crawl", "dst"])
+    if mode == "self":
         edges = edges.where(F.col("src").eqNullSafe(F.col("dst")))
     return edges.distinct()
 
