@@ -30,22 +30,38 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     A component is named after its smallest vertex.
     """
-    stars = _as_stars(edges.select(vertex_key("src").alias("hub"), vertex_key("dst").alias("tip")))
+    labels = component_labels(edges.select(vertex_key("src"), vertex_key("dst")))
+    members = vertices(edges).withColumn("group", vertex_key("id"))
+    members = materialize(relabel(members, "group", labels))
+    groups = members.groupBy("group").agg(
+        F.min("id").alias("component"), F.count("*").alias("component_size")
+    )
+    return lookup(members, groups, ["group"]).drop("group")
+
+
+def component_labels(pairs: DataFrame) -> DataFrame:
+    """``(vertex, label)`` for two columns of pseudo-random binary keys that are linked row by row.
+
+    Connected vertices share a label. A vertex that is linked only to itself gets no row.
+    """
+    stars = _as_stars(pairs.toDF("hub", "tip"))
     merges = []
-    while not stars.isEmpty():
+    while not merges or not stars.isEmpty():
         merges.append(_lowest_labels(stars))
-        stars = _as_stars(_relabel(_relabel(stars, "hub", merges[-1]), "tip", merges[-1]))
+        stars = _as_stars(relabel(relabel(stars, "hub", merges[-1]), "tip", merges[-1]))
 
     # Later steps have fewer vertices, so following the merges from the last one back is cheapest.
     while len(merges) > 1:
         later = merges.pop()
-        merges[-1] = _relabel(merges[-1], "label", later)
-    members = vertices(edges).withColumn("group", vertex_key("id"))
-    members = materialize(_relabel(members, "group", merges[0]) if merges else members)
-    groups = members.groupBy("group").agg(
-        F.min("id").alias("component"), F.count("*").alias("component_size")
-    )
-    return lookup(members, groups, ["group"]).drop("group")
+        merges[-1] = relabel(merges[-1], "label", later)
+    return merges[0]
+
+
+def relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
+    """Replace the vertices in ``column`` by their labels. Those without one stay as they are."""
+    labels = labels.select(F.col("vertex").alias(column), F.col("label").alias("_label"))
+    labelled = lookup(rows, labels, [column], "left")
+    return labelled.withColumn(column, F.coalesce("_label", column)).drop("_label")
 
 
 def _as_stars(pairs: DataFrame) -> DataFrame:
@@ -72,10 +88,3 @@ def _lowest_labels(stars: DataFrame) -> DataFrame:
     """``(vertex, label)``. Hashing the lowest key gives the next step a new random order."""
     ends = stars.select("hub", F.explode(F.array("hub", "tip")).alias("vertex"))
     return materialize(ends.groupBy("vertex").agg(digest(F.min("hub")).alias("label")))
-
-
-def _relabel(rows: DataFrame, column: str, merge: DataFrame) -> DataFrame:
-    """Replace the vertices in ``column`` by their labels. Those without one are finished."""
-    labels = merge.select(F.col("vertex").alias(column), F.col("label").alias("_label"))
-    labelled = lookup(rows, labels, [column], "left")
-    return labelled.withColumn(column, F.coalesce("_label", column)).drop("_label")

@@ -12,6 +12,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -38,6 +39,22 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_and_release(rows: DataFrame) -> DataFrame:
+    """As ``materialize``, and have Spark drop the shuffle files of this step right away.
+
+    A job of many steps then needs the disk of its largest step, not that of all steps together.
+    """
+    settings = rows.sparkSession.conf
+    usual = settings.get(SHUFFLE_CLEANUP_SETTING)
+    settings.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        # A DataFrame takes the setting when it is made.
+        releasing = rows.select("*")
+    finally:
+        settings.set(SHUFFLE_CLEANUP_SETTING, usual)
+    return materialize(releasing)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for the actions of a block. Lost blocks are recomputed from their lineage."""
