@@ -49,7 +49,7 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's figures under the line and document rules, and whether it is kept."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    judged = clean_documents(docs).drop("clean_text")
+    judged = clean_documents(docs).drop("text", "clean_text")
     first = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     first += ["base_failed", "kept"]
     return judged.select(*first, *judged.drop(*first).columns)
