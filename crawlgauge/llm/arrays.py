@@ -41,6 +41,14 @@ def as_lists(rows: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.arange(len(rows) + 1) * rows.shape[1], rows.ravel())
 
 
+def raw_bytes(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all strings in one array, and their ``offsets_of``. Nulls are empty."""
+    wide = strings.cast(pa.large_binary()).fill_null(b"")
+    _, offsets, data = wide.buffers()
+    offsets = np.frombuffer(offsets, np.int64)[wide.offset : wide.offset + len(wide) + 1]
+    return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit numbers one to one, with the SplitMix64 finaliser."""
     values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
@@ -62,9 +70,13 @@ class Words:
     counts: np.ndarray
 
     @classmethod
-    def split(cls, texts: pa.Array) -> "Words":
-        """Split at ASCII white space. ``codes`` index the vocabulary; ``counts`` are per text."""
-        pieces = pc.ascii_split_whitespace(texts.fill_null(""))
+    def split(cls, texts: pa.Array, gap: str | None = None) -> "Words":
+        """Split at ASCII white space, or at the matches of a ``gap`` pattern.
+
+        ``codes`` index the vocabulary, text after text; ``counts`` are the words of each text.
+        """
+        texts = texts.fill_null("")
+        pieces = pc.split_pattern_regex(texts, gap) if gap else pc.ascii_split_whitespace(texts)
         words = pieces.flatten()
         filled = pc.not_equal(words, "")
         owners = pc.list_parent_indices(pieces).filter(filled).to_numpy()

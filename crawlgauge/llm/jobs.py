@@ -3,12 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crawlgauge.llm import pii
+from crawlgauge.llm import pii, quality_classifier, toxicity
+from crawlgauge.llm.bpe import encode_documents
+from crawlgauge.llm.encoding import tokenizer_file
+from crawlgauge.llm.examples import predictions, training_labels
 from crawlgauge.llm.line_dedup import dedup_lines
 from crawlgauge.llm.near_dedup import duplicate_classes
 from crawlgauge.llm.neighbours import nearest_neighbours
+from crawlgauge.llm.packing import packing_manifest
 from crawlgauge.llm.quality_rules import clean_documents
 
+PACKING_TOKENIZER = "byte_bpe_50k.json"
+MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One of ``documents``, ``labels``, ``embeddings`` and ``conversations``."""
@@ -53,3 +60,40 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     first = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     first += ["base_failed", "kept"]
     return judged.select(*first, *judged.drop(*first).columns)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity, by a classifier that never saw the held-out labels."""
+    docs = read_table(spark, data_dir, "documents")
+    labels = training_labels(read_table(spark, data_dir, "labels"), "toxic")
+    classifier = toxicity.ToxicityClassifier.fit(docs, labels)
+    return predictions(docs, classifier.score(), toxicity.THRESHOLD)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's quality, by a classifier that never saw the held-out labels."""
+    docs = read_table(spark, data_dir, "documents")
+    labels = training_labels(read_table(spark, data_dir, "labels"), "quality")
+    classifier = quality_classifier.QualityClassifier.fit(docs, labels)
+    return predictions(docs, classifier.score(), quality_classifier.THRESHOLD)
+
+
+def sequence_packing(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """The place of every document's pieces in training sequences of 2,048 tokens."""
+    docs = read_table(spark, data_dir, "documents")
+    return packing_manifest(docs, tokenizer_file(PACKING_TOKENIZER, tokenizer_dir))
+
+
+def bpe_round_trip(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Every document's number of tokens, with digests of its ids and of what they decode to."""
+    ranks = tokenizer_file(MULTILINGUAL_RANKS, tokenizer_dir)
+    return encode_documents(read_table(spark, data_dir, "documents"), ranks, decode=True).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
