@@ -1,7 +1,7 @@
 """Summary and emotion models that run as batch inference in the executors' Python workers.
 
 Each takes a ``load`` function, which a worker calls once and whose result it keeps. Any framework
-fits behind it; :mod:`crawlgauge.sources.onnx_models` has loaders for exported transformers.
+fits behind it.
 """
 
 from collections.abc import Callable, Sequence

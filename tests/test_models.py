@@ -1,17 +1,13 @@
 """The trained classifier on held-out briefs, and exchangeable models."""
 
-from types import SimpleNamespace
-
 import numpy as np
 import pytest
-from tokenizers import Tokenizer, models, pre_tokenizers
 
 from crawlgauge.operators.classifier import EmotionClassifier
 from crawlgauge.operators.emotions import EMOTIONS
 from crawlgauge.operators.inference import BatchEmotionModel, BatchSummaryModel
 from crawlgauge.plans.definitions import definition
 from crawlgauge.plans.emotions import labelling, training
-from crawlgauge.sources.onnx_models import OnnxClassifier, OnnxSummarizer
 from tests.compare import assert_same_rows, read_report, run_sql
 
 
@@ -68,46 +64,3 @@ def test_batch_models_replace_the_defaults(spark, odd_dir):
     short, long = "\ufeffMASKS  glad GLAD\twow\r\n\u00a0covid ", "glad " * 40
     expected = [(short, "fear"), (short, "fear"), (long, "fear")]
     assert_same_rows(negative.select("summary", "emotion"), expected)
-
-
-def word_tokenizer():
-    words = ["<pad>", "</s>", "summarize:", "filler", "first", "last", "glad", "dread"]
-    tokenizer = Tokenizer(models.WordLevel({word: i for i, word in enumerate(words)}, "<pad>"))
-    tokenizer.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
-    return tokenizer
-
-
-def network(function, *inputs):
-    """A stand-in for an ONNX session that, like a real one, can't take more than its window."""
-
-    def run(_, given):
-        assert given["input_ids"].shape[1] <= 12
-        return [function(*(given[name] for name in inputs))]
-
-    return SimpleNamespace(run=run, get_inputs=lambda: [SimpleNamespace(name=n) for n in inputs])
-
-
-def test_a_generated_summary_draws_on_the_whole_text():
-    def drop_filler(ids):
-        return np.array([[*row[row > 3], *[1] * np.sum(row <= 3)] for row in ids])
-
-    def copy(written, plan):
-        return np.eye(8)[plan[:, : written.shape[1]]]
-
-    summarize = OnnxSummarizer(
-        {"n_positions": 12, "eos_token_id": 1, "decoder_start_token_id": 0},
-        word_tokenizer(),
-        network(drop_filler, "input_ids"),
-        network(copy, "input_ids", "encoder_hidden_states"),
-    )
-    texts = ["first " + "filler " * 900 + "last", "", "filler", "glad " * 100]
-    assert summarize(texts, 3) == ["first last", "", "", "glad glad glad"]
-
-
-def test_a_classifier_weighs_all_windows_of_a_text():
-    def count(ids):
-        return np.stack([(ids == 6).sum(axis=1), (ids == 7).sum(axis=1)], axis=1)
-
-    config = {"max_position_embeddings": 12, "id2label": {"0": "joy", "1": "fear"}}
-    classify = OnnxClassifier(config, word_tokenizer(), network(count, "input_ids"))
-    assert classify(["glad " * 12 + "dread " * 24, " ", "glad"]) == ["fear", None, "joy"]
