@@ -13,7 +13,8 @@ Only Spark expressions are used.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from crawlgauge.llm.expressions import indices, let, text_or_empty
+from crawlgauge.functions.common import bind
+from crawlgauge.llm.expressions import text_or_empty
 
 OPEN, TEXT, CLOSE = "<turn>", "<text>", "</turn>\n"
 _MARKER_TAIL = r"(?=\\*+(?:/?turn|text)>)"
@@ -44,7 +45,7 @@ def format_conversations(
         F.count("*").over(conversation).alias("n_parts"),
     )
     gathered = keyed.groupBy("key").agg(F.collect_list("one").alias("turns"))
-    rendered = let(_pieces(_merge_roles(F.sort_array("turns")), trained_role), _concatenate)
+    rendered = bind(_pieces(_merge_roles(F.sort_array("turns")), trained_role), _concatenate)
     return gathered.join(parts, "key").select(
         "key.conv_id", "part", "n_parts", F.inline(F.array(rendered))
     )
@@ -59,7 +60,7 @@ def read_turns(formatted: Column) -> Column:
         return F.transform(texts, lambda text: F.struct(role, unescape(text).alias("text")))
 
     blocks = F.split(formatted, CLOSE)
-    return F.flatten(F.transform(blocks, lambda block: let(F.split(block, TEXT), turns_of)))
+    return F.flatten(F.transform(blocks, lambda block: bind(F.split(block, TEXT), turns_of)))
 
 
 def read_loss_text(formatted: Column, loss_spans: Column) -> Column:

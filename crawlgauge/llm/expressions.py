@@ -13,14 +13,6 @@ def text_or_empty(name: str = "text") -> Column:
     return F.coalesce(F.col(name), F.lit(""))
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)``, with the value computed once.
-
-    Spark computes an expression anew at each mention inside a lambda, and for every element.
-    """
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
 def indices(items: Column) -> Column:
     """The positions of an array, from 0."""
     count = F.size(items)

@@ -49,7 +49,7 @@ _IBAN = re.compile(r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})
 _LABEL = r"(?i:\.? ?(?:number|no\.?|nr\.?|id)?(?: is)?) ?[:=#]? ?"
 _ACCOUNT = re.compile(_LABEL + r"([A-Z]{0,3}[0-9](?:[ -]?[0-9]){5,19})(?![ -]?[0-9]|\w)")
 _LOCAL_PHONE = re.compile(_LABEL + r"(\(?[0-9](?:[ ().-]{0,2}[0-9]){6,14})(?![ -]?[0-9]|\w)")
-_ASSIGNED = re.compile(r"""["']? {0,2}[:=] {0,2}["']?([^\s"',;]{8,})""")
+_ASSIGNED = re.compile(r"""["']? {0,2}[:=] {0,2}["']?(?!\[[A-Z_]+\])([^\s"',;]{8,})""")
 _BEFORE_STREET = re.compile(r"\b[0-9]{1,5}[A-Za-z]?,?(?: [A-Z][\w'.-]{1,24}){1,3}\Z")
 _MAX_STREET_CHARS = 90
 

@@ -9,7 +9,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crawlgauge.llm.expressions import has_word, indices, let, text_or_empty, total
+from crawlgauge.functions.common import bind
+from crawlgauge.llm.expressions import has_word, indices, text_or_empty, total
 
 WORD = r"[^\x20\x09-\x0D]+"
 SYMBOLS = "#*$%&|<>"
@@ -72,8 +73,8 @@ def clean_documents(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
     so repeated rows and null ids stay as they are. Input columns with these names are replaced.
     """
     text = text_or_empty()
-    figures = let(F.regexp_extract_all(text, F.lit(WORD), 0), _word_figures)
-    cleaning = let(F.split(text, "\n"), lambda lines: _clean_lines(lines, rules))
+    figures = bind(F.regexp_extract_all(text, F.lit(WORD), 0), _word_figures)
+    cleaning = bind(F.split(text, "\n"), lambda lines: _clean_lines(lines, rules))
     # A generator computes its input once, however many later columns and filters read it.
     measured = docs.select(
         F.struct("*").alias("row"),
@@ -95,7 +96,7 @@ def clean_documents(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
 def failed_rule(line: Column, rules: Rules = Rules()) -> Column:
     """The name of the first rule that a line fails, or null."""
     length = F.length(line)
-    is_menu = let(
+    is_menu = bind(
         _occurrences(line, MENU_SEPARATORS),
         lambda count: (count >= 2) & (length <= rules.max_menu_item_chars * (count + 1)),
     )
@@ -128,9 +129,9 @@ def _clean_lines(lines: Column, rules: Rules) -> Column:
             F.array_join(passed.line, "\n").alias("clean_text"),
         )
 
-    return let(
+    return bind(
         F.transform(lines, judge),
-        lambda judged: let(F.filter(lines, has_word), lambda worded: summarise(judged, worded)),
+        lambda judged: bind(F.filter(lines, has_word), lambda worded: summarise(judged, worded)),
     )
 
 
@@ -173,7 +174,7 @@ def _with_twins(items: Column, key) -> Column:
             | (key(item) == key(F.get(ordered, at + 1))),
         )
 
-    return let(F.sort_array(items), twins)
+    return bind(F.sort_array(items), twins)
 
 
 def _occurrences(text: Column, characters: str) -> Column:
