@@ -13,9 +13,10 @@ A match that fails its check is dropped without a retry.
 - ``phone``: ``\\+[0-9][ ().0-9-]+[0-9]``, with 9 to 15 digits
 
 The further kinds are ``spelled_email`` ("jo [at] example [dot] org"), ``url_login`` (the user and
-password of a URL), ``listed_card`` (a card number among other numbers), ``iban``, ``account`` and
-``local_phone`` (numbers after a cue), ``secret`` (the value given to a cue such as "password") and
-``address`` (house number and street). Spans of different kinds may overlap.
+password of a URL), ``listed_card`` and ``listed_phone`` (such a number next to other numbers),
+``iban``, ``account`` and ``local_phone`` (numbers after a cue), ``secret`` (the value given to a
+cue such as "password") and ``address`` (house number and street). Spans of different kinds may
+overlap.
 """
 
 import re
@@ -35,6 +36,7 @@ SPANS = "array<struct<kind: string, start: int, end: int>>"
 _ARROW_SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32()}))
 
 _DIGITS = frozenset(string.digits)
+_DIALLING_STARTS = [f"+{digit}" for digit in string.digits]
 _MAILBOX = frozenset(f"{string.ascii_letters}{string.digits}._%+-")
 
 # What the parsers read from a given position onward.
@@ -44,6 +46,7 @@ _DOTTED_QUAD = re.compile(r"[0-9]+(?:\.[0-9]+){3}")
 _DIGIT_RUN = re.compile(r"[0-9]+(?:[ -][0-9]+)*")
 _NUMBER = re.compile(r"[0-9]+")
 _DIALLED = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
+_DIALLED_BEFORE_NUMBER = re.compile(r"\+[0-9](?:[ ().-]{0,2}[0-9]){8,14}(?=[ .]* [0-9(])")
 _LOGIN = re.compile(r"[^\s/?#@:]*:[^\s/?#@]+(?=@)")
 _IBAN = re.compile(r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b")
 _LABEL = r"(?i:\.? ?(?:number|no\.?|nr\.?|id)?(?: is)?) ?[:=#]? ?"
@@ -109,7 +112,7 @@ def _card(text: str, start: int, end: int, floor: int) -> _Reading:
 def _listed_card(text: str, start: int, end: int, floor: int) -> _Reading:
     number = _NUMBER.match(text, start)
     beside = (text[max(start - 2, 0) : start][::-1], text[number.end() : number.end() + 2])
-    is_listed = any(side[:1] in " -" and side[1:] in _DIGITS for side in beside)
+    is_listed = any(side[:1] in (" ", "-") and side[1:] in _DIGITS for side in beside)
     return _Reading(*number.span(), is_listed and _passes_luhn(number[0]))
 
 
@@ -118,6 +121,11 @@ def _phone(text: str, start: int, end: int, floor: int) -> _Reading | None:
     return number and _Reading(*number.span(), 9 <= sum(map(str.isdigit, number[0])) <= 15)
 
 
+def _listed_phone(text: str, start: int, end: int, floor: int) -> _Reading | None:
+    number = _DIALLED_BEFORE_NUMBER.match(text, start)
+    return number and _Reading(*number.span(), not _phone(text, start, end, floor).is_valid)
+
+
 def _url_login(text: str, start: int, end: int, floor: int) -> _Reading | None:
     login = _LOGIN.match(text, end)
     return login and _Reading(*login.span())
@@ -157,10 +165,11 @@ _KINDS = {
     "email": (_email, ["@"]),
     "ip": (_ip, string.digits),
     "card": (_card, string.digits),
-    "phone": (_phone, [f"+{digit}" for digit in string.digits]),
+    "phone": (_phone, _DIALLING_STARTS),
     "spelled_email": (_spelled_email, ["[at]", "(at)"]),
     "url_login": (_url_login, ["://"]),
     "listed_card": (_listed_card, string.digits),
+    "listed_phone": (_listed_phone, _DIALLING_STARTS),
     "iban": (_iban, string.digits),
     "account": (_after_cue(_ACCOUNT), ["account", "acct", "passport", "social security", "ssn"]),
     "local_phone": (_after_cue(_LOCAL_PHONE), ["fax", "mobile", "phone", "tel", "telephone"]),
@@ -199,7 +208,7 @@ class Scanner:
         return sorted(spans, key=lambda span: (KINDS.index(span.kind), span.start))
 
     def redact(self, text: str) -> str:
-        """Put ``[KIND]`` in place of each span. Overlapping spans become one, named as the first."""
+        """Put ``[KIND]`` in place of each span. Overlapping ones take the name of the first."""
         pieces, done = [], 0
         for span in sorted(self.spans(text), key=lambda span: (span.start, -span.end)):
             if span.start >= done:

@@ -43,7 +43,7 @@ def by_patterns(text):
     ]
 
 
-BITS = [*"@.+- ()a_0129é٣😷İ\n", "a.b", "a@b.c", "255.", "256", "0001.", "5550100", "4111111111111111"]
+BITS = [*"@.+- ()a_0129é٣😷İ\n", "a.b", "a@b.c", "255.", "256", "0001.", "5550100", "4" + "1" * 15]
 
 
 @settings(max_examples=3000, deadline=None)
@@ -61,6 +61,7 @@ def test_base_spans_are_those_of_the_patterns(text):
         ("root@10.0.0.1 or +1 (017) 555-0100", "[EMAIL] or [PHONE]"),
         ("4111-1111 1111-1111", "[CARD]"),
         ("10.0.0.1 4111111111111111 4111111111111111", "[IP] [LISTED_CARD] [LISTED_CARD]"),
+        ("+1 (017) 555-0100 190.137.223.204", "[LISTED_PHONE] [IP]"),
         ("jo [at] example (DOT) org!", "[SPELLED_EMAIL]!"),
         ("ftp://jo:hunter!@host/x", "ftp://[URL_LOGIN]@host/x"),
         ("Pay GB82 WEST 1234 5698 7654 32.", "Pay [IBAN]."),
