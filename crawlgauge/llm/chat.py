@@ -36,7 +36,8 @@ def format_conversations(
     """
     stretch = F.coalesce(F.floor(F.col("turn") / turns_per_part), F.lit(2**63 - 1))
     turn = F.struct("turn", text_or_empty("role").alias("role"), text_or_empty().alias("text"))
-    keyed = turns.select(F.struct("conv_id", stretch.alias("stretch")).alias("key"), turn.alias("one"))
+    key = F.struct("conv_id", stretch.alias("stretch"))
+    keyed = turns.select(key.alias("key"), turn.alias("one"))
 
     conversation = Window.partitionBy("key.conv_id")
     parts = keyed.select("key").distinct().select(
@@ -142,9 +143,9 @@ def _pieces(blocks: Column, trained_role: str) -> Column:
         return F.struct(chars.alias("chars"), F.lit(is_trained).alias("is_trained"))
 
     def of_block(block: Column) -> Column:
+        is_trained = block.role == trained_role
         texts = F.transform(
-            block.texts,
-            lambda text: F.array(piece(F.lit(TEXT)), piece(escape(text), block.role == trained_role)),
+            block.texts, lambda text: F.array(piece(F.lit(TEXT)), piece(escape(text), is_trained))
         )
         head = piece(F.concat(F.lit(OPEN), escape(block.role)))
         return F.concat(F.array(head), F.flatten(texts), F.array(piece(F.lit(CLOSE))))

@@ -31,7 +31,8 @@ FIELD_SIZE = 1 << int(FIELD_BITS)
 
 # A cell of unit area holds more than ``n`` darts if its hash is above the ``n``-th of these.
 POISSON_STEPS = [
-    np.uint64(share * 2**64) for share in accumulate(1 / math.e / math.factorial(n) for n in range(14))
+    np.uint64(share * 2**64)
+    for share in accumulate(1 / math.e / math.factorial(n) for n in range(14))
 ]
 NO_DART = np.iinfo(np.uint64).max
 
@@ -120,7 +121,7 @@ def band_keys(signatures: np.ndarray, n_bands: int) -> np.ndarray:
 
 
 def connect(sets: WeightedSets, joined: np.ndarray, threshold: float) -> np.ndarray:
-    """For each set, the first one that a chain of similar sets leads to, or -1 for a ``joined`` one.
+    """For each set, the first that a chain of similar sets leads to, or -1 if one is ``joined``.
 
     Similarity is the exact weighted Jaccard. The search never compares sets that it has already
     connected, nor those whose share of elements found nowhere else rules a match out.

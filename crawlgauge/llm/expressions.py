@@ -1,6 +1,6 @@
 """Small column expressions that several operators share."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,6 +13,11 @@ def text_or_empty(name: str = "text") -> Column:
     return F.coalesce(F.col(name), F.lit(""))
 
 
+def unpack(row: str, names: Sequence[str], replaced: Collection[str]) -> list[Column]:
+    """The fields of a struct that carried the input's columns, without the ``replaced`` ones."""
+    return [F.col(row)[name].alias(name) for name in names if name.lower() not in replaced]
+
+
 def indices(items: Column) -> Column:
     """The positions of an array, from 0."""
     count = F.size(items)

@@ -1,10 +1,11 @@
 """The operators applied to a folder of Parquet tables, each job to the whole of its table."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crawlgauge.llm import pii, quality_classifier, toxicity
 from crawlgauge.llm.bpe import encode_documents
+from crawlgauge.llm.chat import format_conversations
 from crawlgauge.llm.encoding import tokenizer_file
 from crawlgauge.llm.examples import predictions, training_labels
 from crawlgauge.llm.line_dedup import dedup_lines
@@ -38,11 +39,16 @@ def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return dedup_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"))
 
 
+def chat_transcripts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation in the chat template, with the spans of its loss mask."""
+    return format_conversations(read_table(spark, data_dir, "conversations"))
+
+
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's spans of personal data, with counts and a digest of the base kinds."""
     found = pii.find_personal_data(read_table(spark, data_dir, "documents"))
 
-    def of_kind(*kinds: str):
+    def of_kind(*kinds: str) -> Column:
         return F.filter("spans", lambda span: span.kind.isin(*kinds))
 
     return found.select(

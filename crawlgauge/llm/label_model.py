@@ -31,7 +31,7 @@ class LabelModel:
     def fit(
         cls, votes: np.ndarray, n_unlabelled: np.ndarray, n_zeros: np.ndarray, n_ones: np.ndarray
     ) -> "LabelModel":
-        """Learn from distinct rows of votes, and how many texts with each label, or none, gave them.
+        """Learn from distinct rows of votes, and how many texts of each label or none gave them.
 
         At the start, a text counts as likelier to have label 1 the more voters fire.
         """

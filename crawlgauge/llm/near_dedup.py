@@ -174,7 +174,8 @@ def _links(members: DataFrame, texts: DataFrame, similarity: Similarity) -> Data
 
     n_bytes, joined = F.col("n_bytes"), F.col("joined")
     sizes = members.groupBy("pivot").agg(count_blocks(n_bytes).alias("n_blocks"))
-    visited = F.when(joined, blocks_below(F.col("n_blocks"))).otherwise(F.array(own_block("n_blocks")))
+    every_block = blocks_below(F.col("n_blocks"))
+    visited = F.when(joined, every_block).otherwise(F.array(own_block("n_blocks")))
     visits = (
         lookup(members, sizes, ["pivot"])
         .withColumn("joined", F.col("key") == F.col("pivot"))
@@ -194,10 +195,11 @@ def _links(members: DataFrame, texts: DataFrame, similarity: Similarity) -> Data
         count_blocks(F.when(joined, n_bytes)).alias("n_joined"),
     )
     block = F.when(joined, n_left + own_block("n_joined")).otherwise(own_block("n_left"))
+    n_to_meet = F.when(joined, n_left).otherwise(n_left + n_joined)
     visits = (
         lookup(crowded, sizes.where(n_left > 0), ["pivot"])
         .withColumn("block", block)
-        .withColumn("other", F.explode(blocks_below(n_left + F.when(joined, 0).otherwise(n_joined))))
+        .withColumn("other", F.explode(blocks_below(n_to_meet)))
         .where(F.col("block") != F.col("other"))
         .select("pivot", "key", "joined", F.sort_array(F.array("block", "other")).alias("tile"))
     )

@@ -55,8 +55,8 @@ def nearest_neighbours(
         return copies.select("*", cell.alias("cell"), F.lit(is_query).alias("is_query"))
 
     def search(rows: pa.Table) -> pa.Table:
-        is_query = rows["is_query"]
-        return _search(_Block.of(rows.filter(is_query)), _Block.of(rows.filter(pc.invert(is_query))), k)
+        is_query = rows["is_query"].to_numpy()
+        return _search(_Block.of(rows.filter(is_query)), _Block.of(rows.filter(~is_query)), k)
 
     found = (
         spread(queries, True, n_rows, n_columns)

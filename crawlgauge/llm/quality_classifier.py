@@ -45,7 +45,8 @@ class QualityClassifier:
             .sort_by("order")
         )
         features = examples["features"].combine_chunks().flatten().to_numpy()
-        return cls(vectors, Network.fit(features.reshape(-1, N_FEATURES), examples["label"].to_numpy()))
+        network = Network.fit(features.reshape(-1, N_FEATURES), examples["label"].to_numpy())
+        return cls(vectors, network)
 
     def score(self, text: Column | str = "text") -> Column:
         """The calibrated probability that a whole text is good. A null text counts as empty."""

@@ -4,13 +4,14 @@ Everything is a Spark expression over one row, so the operator is a single scan
 """
 
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crawlgauge.functions.common import bind
-from crawlgauge.llm.expressions import has_word, indices, text_or_empty, total
+from crawlgauge.llm.expressions import has_word, indices, text_or_empty, total, unpack
 
 WORD = r"[^\x20\x09-\x0D]+"
 SYMBOLS = "#*$%&|<>"
@@ -89,8 +90,7 @@ def clean_documents(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
     kept = ~base_failed & (F.col("lost_share") <= rules.max_lost_share)
     judged = measured.withColumns({"base_failed": base_failed, "kept": kept})
     added = judged.columns[1:]
-    others = [F.col("row")[name].alias(name) for name in docs.columns if name.lower() not in added]
-    return judged.select(*others, *added)
+    return judged.select(*unpack("row", docs.columns, added), *added)
 
 
 def failed_rule(line: Column, rules: Rules = Rules()) -> Column:
@@ -164,7 +164,7 @@ def _count_repeated_words(words: Column) -> Column:
     return F.size(F.array_distinct(F.flatten(covered)))
 
 
-def _with_twins(items: Column, key) -> Column:
+def _with_twins(items: Column, key: Callable[[Column], Column]) -> Column:
     """The items whose key, which must lead their sort order, another item has too."""
 
     def twins(ordered: Column) -> Column:

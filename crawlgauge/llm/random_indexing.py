@@ -14,7 +14,15 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from crawlgauge.llm.arrays import Words, as_lists, hash_strings, mix, offsets_of, raw_bytes, text_cuts
+from crawlgauge.llm.arrays import (
+    Words,
+    as_lists,
+    hash_strings,
+    mix,
+    offsets_of,
+    raw_bytes,
+    text_cuts,
+)
 
 N_SLOTS = 1 << 15
 N_SHAPE_SLOTS = 1 << 12
@@ -30,7 +38,7 @@ WORDS_PER_STEP = 1 << 13
 
 
 def _character_kinds() -> np.ndarray:
-    """One bit for each ASCII punctuation mark, for each other kind of ASCII, and for other bytes."""
+    """A bit each for ASCII small letters, capitals, digits, each punctuation mark and the rest."""
     kinds = [string.ascii_lowercase, string.ascii_uppercase, string.digits, *string.punctuation]
     bits = np.ones(256, np.uint64)
     for number, characters in enumerate(kinds, start=1):
@@ -92,7 +100,7 @@ def _slots(words: Words) -> np.ndarray:
 
 
 def _index_places(side: int) -> np.ndarray:
-    """For each of ``INDEX_SIGNS``, its place in every slot's index vector, as seen from one side."""
+    """For each of ``INDEX_SIGNS``, its place in every slot's index vector, seen from a side."""
     share = DIMENSIONS // len(INDEX_SIGNS)
     seeds = np.arange(len(INDEX_SIGNS) * N_SLOTS, dtype=np.uint64).reshape(-1, N_SLOTS)
     places = (mix(seeds) % share).astype(np.intp) + share * np.arange(len(INDEX_SIGNS))[:, None]

@@ -13,7 +13,9 @@ from crawlgauge.llm.terms import find_terms
 LEXICONS = {
     "insults": "clown coward creep cretin fool freak idiot imbecile jerk loser moron".split(),
     "belittling": "brainless dumb idiotic ignorant pathetic stupid ugly useless worthless".split(),
-    "contempt": "disgusting filth filthy parasite repulsive scum subhuman trash vermin vile".split(),
+    "contempt": (
+        "disgusting filth filthy parasite repulsive scum subhuman trash vermin vile".split()
+    ),
     "profanity": "asshole bastard bitch bullshit crap dickhead fuck fucking shit wanker".split(),
 }
 

@@ -60,7 +60,8 @@ def edited(text, n_edits, draw):
 )
 def test_signatures_agree_as_often_as_the_weighted_jaccard_says(one, other):
     first, second = darts.signatures(darts.shingle(pa.array([one, other]), 5), 4096)
-    assert np.mean(first == second) == pytest.approx(jaccard(weights(one), weights(other)), abs=0.03)
+    similarity = jaccard(weights(one), weights(other))
+    assert np.mean(first == second) == pytest.approx(similarity, abs=0.03)
 
 
 def test_a_signature_depends_on_its_own_text_only():
@@ -90,7 +91,8 @@ def test_a_crowd_split_over_many_blocks_loses_no_link(spark):
 def test_a_pair_exactly_at_the_threshold_is_linked():
     words = [f"w{number}" for number in range(25)]
     for n_words, expected in ((24, [0, 0]), (25, [0, 1])):
-        sets = darts.shingle(pa.array([" ".join(words[:20]).upper(), "\n".join(words[:n_words])]), 5)
+        texts = pa.array([" ".join(words[:20]).upper(), "\n".join(words[:n_words])])
+        sets = darts.shingle(texts, 5)
         assert darts.connect(sets, np.zeros(2, bool), 0.8).tolist() == expected
 
 

@@ -57,7 +57,8 @@ def test_failing_lines_go_and_too_great_a_loss_rejects_the_document(spark):
     ]
     tidy, spoilt = clean_documents(documents(spark, rows)).orderBy("doc_id").collect()
     assert (tidy.clean_text, tidy.kept) == (f"{good}\n", True)
-    assert (tidy.n_navigation_lines, tidy.n_boilerplate_lines, tidy.n_punctuation_lines) == (1, 1, 2)
+    assert tidy.n_navigation_lines == tidy.n_boilerplate_lines == 1
+    assert tidy.n_punctuation_lines == 2
     lost = sum(map(len, clutter))
     assert tidy.lost_share == lost / (lost + len(good.replace("\n", "")))
     assert (spoilt.clean_text, spoilt.base_failed, spoilt.kept) == (good, False, False)
