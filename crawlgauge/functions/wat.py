@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from crawlgauge.functions.common import bind
 
 # The keys of a WAT document that the jobs use. Any of them may be absent.
-WAT_SCHEMA = """struct<Envelope: struct<
+ENVELOPE_SCHEMA = """struct<
     `WARC-Header-Metadata`: struct<`WARC-Type`: string, `WARC-Target-URI`: string>,
     `Payload-Metadata`: struct<`HTTP-Response-Metadata`: struct<
         Headers: struct<`Content-Location`: string>,
@@ -15,7 +15,7 @@ WAT_SCHEMA = """struct<Envelope: struct<
                 Base: string,
                 Link: array<struct<url: string>>,
                 Scripts: array<struct<url: string>>>,
-            Links: array<struct<url: string>>>>>>>"""
+            Links: array<struct<url: string>>>>>>"""
 
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
@@ -30,17 +30,22 @@ def parse_wat(text: Column) -> Column:
     Fields: ``warc_type``, ``src`` (the envelope's target URI), ``content_location``, ``base``, and
     the lists ``head_links``, ``scripts`` and ``links``, with null for an entry that has no URL.
     """
-    # Spark stops reading after the first JSON value. A marker behind the document is only reached
-    # when nothing else follows it.
-    parsed = F.from_json(
-        F.concat(F.lit('{"document":'), text, F.lit(',"complete":true}')),
-        f"document {WAT_SCHEMA}, complete boolean, rejected string",
-        _STRICT_JSON,
-    )
-    return bind(
-        parsed,
-        lambda wat: F.when(wat["complete"] & wat["rejected"].isNull(), _flatten(wat["document"])),
-    )
+
+    # Spark stops reading after the first JSON value, so the text goes in a list between two seals.
+    # They hold its digest, which no text can forge; one valid value gives exactly three elements.
+    def parse(digest: Column) -> Column:
+        seal = F.concat(F.lit('{"seal":"'), digest, F.lit('"}'))
+        sealed = F.concat(F.lit('{"items":['), F.concat_ws(",", seal, text, seal), F.lit("]}"))
+        schema = f"items array<struct<seal: string, Envelope: {ENVELOPE_SCHEMA}>>, rejected string"
+        return bind(F.from_json(sealed, schema, _STRICT_JSON), lambda wat: unseal(wat, digest))
+
+    def unseal(wat: Column, digest: Column) -> Column:
+        first, document, last = (F.get(wat["items"], place) for place in range(3))
+        is_sealed = (first["seal"] == digest) & (last["seal"] == digest)
+        is_valid = (F.size(wat["items"]) == 3) & wat["rejected"].isNull()
+        return F.when(is_sealed & is_valid, _flatten(document))
+
+    return bind(F.sha2(text, 256), parse)
 
 
 def _flatten(document: Column) -> Column:

@@ -117,6 +117,9 @@ def test_only_complete_and_strict_json_parses(spark):
     # Made-up damage: the document cut at every position, and with things after it.
     damaged = [document[:end] for end in range(len(document))]
     damaged += [document + "x", document + "}", document * 2, document.replace('"', "'"), None]
+    endings = [',"x":1', ',"complete":true} junk', ",{}", ",{}]} junk"]
+    endings.append('],"items":[{},' + document)
+    damaged += [document + ending for ending in endings]
     parsed, *others = apply(spark, parse_wat, [f" {document}\n", *damaged])
     assert tuple(parsed) == ("response", "u", None, None, [], None, ["a", None])
     assert set(others) == {None}
