@@ -1,21 +1,22 @@
-"""A trainable emotion model: naive Bayes over the words that tell the emotions apart."""
+"""A trainable emotion model: naive Bayes over hashed words, weighted by how telling they are."""
 
-from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
+import numpy as np
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizerModel, IndexToString
+from pyspark.ml.feature import ElementwiseProduct, HashingTF, IndexToString
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import SparseVector
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crawlgauge.functions.common import string_array
 from crawlgauge.functions.text import lower_tokens
 
 # The chi-squared value that a word unrelated to six labels exceeds with a chance of 5%.
 SIGNIFICANT_CHI_SQUARED = 11.07
-MAX_VOCABULARY = 100_000
+N_FEATURES = 1 << 18
 
 
 @dataclass(frozen=True)
@@ -25,31 +26,43 @@ class EmotionClassifier:
     pipeline: PipelineModel
 
     @classmethod
-    def fit(cls, examples: DataFrame) -> "EmotionClassifier":
-        """Learn from ``(text, label)`` rows, which are read three times."""
-        sizes = dict(sorted(examples.groupBy("label").count().collect()))
-        if not sizes:
-            raise ValueError("there are no labelled examples to learn from")
-        labels = list(sizes)
-        prepared = examples.select(
-            "label",
-            lower_tokens(F.col("text")).alias("_terms"),
-            (F.array_position(string_array(labels), F.col("label")) - 1).alias("_class"),
+    def fit(cls, examples: DataFrame, n_features: int = N_FEATURES) -> "EmotionClassifier":
+        """Learn from ``(text, label)`` rows in one pass. All words are hashed to ``n_features``."""
+        hashing = HashingTF(
+            numFeatures=n_features, binary=True, inputCol="_terms", outputCol="_seen"
+        )
+        totals = sorted(
+            hashing.transform(examples.withColumn("_terms", lower_tokens(F.col("text"))))
+            .groupBy("label")
+            .agg(F.count("*"), Summarizer.sum(F.col("_seen")))
+            .collect()
         )
-        stages = [
-            CountVectorizerModel.from_vocabulary(
-                _telling_words(prepared, sizes), "_terms", "_features", binary=True
-            ),
-            NaiveBayes(
-                featuresCol="_features",
-                labelCol="_class",
-                predictionCol="_predicted",
-                probabilityCol="_chances",
-                rawPredictionCol="_scores",
-            ),
-            IndexToString(inputCol="_predicted", outputCol="emotion", labels=labels),
+        if not totals:
+            raise ValueError("there are no labelled examples to learn from")
+        labels, sizes, counts = zip(*totals)
+        counts = np.array([vector.toArray() for vector in counts])
+        seen = np.flatnonzero(counts.any(axis=0))
+        counts = counts[:, seen]
+        weights = _significance(counts, np.array(sizes))
+
+        # One row stands for all examples of a label. Only the words that occur are smoothed.
+        rows = [
+            (float(number), float(size), SparseVector(n_features, seen, (own + 1) * weights))
+            for number, (size, own) in enumerate(zip(sizes, counts))
         ]
-        return cls(Pipeline(stages=stages).fit(prepared))
+        bayes = NaiveBayes(
+            smoothing=1e-12,
+            weightCol="_size",
+            featuresCol="_features",
+            labelCol="_class",
+            predictionCol="_predicted",
+            probabilityCol="_chances",
+            rawPredictionCol="_scores",
+        ).fit(examples.sparkSession.createDataFrame(rows, ["_class", "_size", "_features"]))
+        scales = SparseVector(n_features, seen, weights)
+        weighting = ElementwiseProduct(scalingVec=scales, inputCol="_seen", outputCol="_features")
+        naming = IndexToString(inputCol="_predicted", outputCol="emotion", labels=list(labels))
+        return cls(PipelineModel([hashing, weighting, bayes, naming]))
 
     @classmethod
     def load(cls, path: str) -> "EmotionClassifier":
@@ -74,20 +87,8 @@ class EmotionClassifier:
         )
 
 
-def _telling_words(examples: DataFrame, sizes: Mapping[str, int]) -> list[str]:
-    """The words whose spread over the labels differs most from that of the examples."""
-    total = sum(sizes.values())
-    chi_squared = F.lit(0.0)
-    for label, size in sizes.items():
-        expected = F.count("*") * (size / total)
-        chi_squared += (F.count_if(F.col("label") == label) - expected) ** 2 / expected
-    ranked = (
-        examples.select("label", F.explode(F.array_distinct("_terms")).alias("term"))
-        .groupBy("term")
-        .agg(chi_squared.alias("chi_squared"))
-        .orderBy(F.desc("chi_squared"), "term")
-        .take(MAX_VOCABULARY)
-    )
-    significant = [row for row in ranked if row.chi_squared >= SIGNIFICANT_CHI_SQUARED]
-    # A handful of examples makes no word significant, and a vocabulary can't be empty.
-    return [row.term for row in significant or ranked] or [""]
+def _significance(counts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Each word's weight: near 0 if it is spread over the labels as by chance, else near 1."""
+    expected = np.outer(sizes / sizes.sum(), counts.sum(axis=0))
+    odds = (((counts - expected) ** 2 / expected).sum(axis=0) / SIGNIFICANT_CHI_SQUARED) ** 4
+    return odds / (1 + odds)

@@ -1,5 +1,7 @@
 """Emotion labels, by an exchangeable model, and their tallies."""
 
+import json
+import zlib
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Protocol
@@ -8,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crawlgauge.functions.common import bind, string_array
-from crawlgauge.functions.text import tokenize
+from crawlgauge.functions.text import lower_tokens
 from crawlgauge.operators.skew import count_rows
 from crawlgauge.sources.tables import collect_small
 
@@ -38,17 +40,23 @@ class LexiconVote:
 
     def label(self, rows: DataFrame, column: str) -> DataFrame:
         """Add the ``emotion`` with most votes, and its number of ``votes``."""
-
-        def among(tokens: Column, terms: Sequence[str]) -> Column:
-            return F.filter(tokens, lambda token: F.lower(token).isin(list(terms)))
-
-        def elect(voters: Column) -> Column:
-            return strongest([F.size(among(voters, self.terms.get(name, ()))) for name in EMOTIONS])
-
-        known = sorted({term for terms in self.terms.values() for term in terms})
-        tokens = tokenize(F.coalesce(column, F.lit("")))
-        outcome = F.inline(F.array(bind(among(tokens, known), elect))).alias("emotion", "votes")
-        return rows.select("*", outcome)
+        # The lexicon is a single constant, a hash table, so its size slows neither plan nor rows.
+        listed = {(term, name) for name in EMOTIONS for term in self.terms.get(name, ())}
+        buckets = [[] for _ in range(len(listed) + 1)]
+        for term, name in sorted(listed):
+            buckets[zlib.crc32(term.encode()) % len(buckets)].append({"term": term, "vote": name})
+        schema = "array<array<struct<term: string, vote: string>>>"
+        table = F.from_json(F.lit(json.dumps(buckets)), schema)
+
+        def votes_of(term: Column) -> Column:
+            bucket = table[(F.crc32(term) % len(buckets)).cast("int")]
+            return F.filter(bucket, lambda entry: entry["term"] == term)["vote"]
+
+        def elect(votes: Column) -> Column:
+            return strongest([F.size(votes) - F.size(F.array_remove(votes, e)) for e in EMOTIONS])
+
+        votes = F.flatten(F.transform(lower_tokens(F.coalesce(column, F.lit(""))), votes_of))
+        return rows.select("*", F.inline(F.array(bind(votes, elect))).alias("emotion", "votes"))
 
 
 def strongest(counts: Sequence[Column]) -> Column:

@@ -48,6 +48,14 @@ def test_the_classifier_learns_from_very_few_examples(spark):
         EmotionClassifier.fit(table.limit(0))
 
 
+def test_the_classifier_drops_no_word_of_a_large_vocabulary(spark):
+    texts = [(" ".join(f"{label}{n}" for n in range(60_000)), label) for label in ("fear", "joy")]
+    classifier = EmotionClassifier.fit(spark.createDataFrame(texts, ["text", "label"]), 1 << 22)
+    words = [(f"{label}{n}", label) for label in ("fear", "joy") for n in (0, 9999, 59_999)]
+    labelled = classifier.label(spark.createDataFrame(words, ["text", "label"]), "text")
+    assert_same_rows(labelled.select("text", "emotion"), words)
+
+
 def test_batch_models_replace_the_defaults(spark, odd_dir):
     def load_summarizer():
         return lambda texts, limit: [text[-limit:] for text in texts]
