@@ -10,24 +10,25 @@ from pyspark.sql import functions as F
 
 from crawlgauge.functions.urls import url_host
 from crawlgauge.operators.skew import key_filter, lookup
-from crawlgauge.sources.workspace import materialize
 
 BY_CRAWL = ("crawl",)
 EDGE_KEY = ("crawl", "src", "dst")
 PRUNING_MODES = ("closed", "self", "none")
 
 
-def prune(links: DataFrame, mode: str = "closed") -> DataFrame:
+def prune(links: DataFrame, mode: str = "closed", sources: DataFrame | None = None) -> DataFrame:
     """The distinct edges among ``links`` that a mode keeps.
 
-    ``closed`` keeps edges to pages that have links themselves, and reads ``links`` twice; ``self``
-    keeps only self-loops; ``none`` keeps all.
+    ``closed`` keeps edges to pages that have links themselves, and reads ``links`` twice unless
+    their ``(crawl, src)`` are given as ``sources``; ``self`` keeps only self-loops; ``none`` keeps
+    all.
     """
     if mode not in PRUNING_MODES:
         raise ValueError(f"mode must be one of {PRUNING_MODES}, not {mode!r}")
     edges = links.select(*EDGE_KEY)
     if mode == "closed":
-        sources = materialize(links.select("crawl", F.col("src").alias("dst")).distinct())
+        sources = links if sources is None else sources
+        sources = sources.select("crawl", F.col("src").alias("dst")).distinct()
         # Most links lead to pages outside the graph, and are dropped before any shuffle. Repeats go
         # before the join, since equal rows compress too well for their key to be seen as hot.
         likely = edges.transform(key_filter(sources)).distinct()

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from crawlgauge.functions.common import settle
 from crawlgauge.operators.ordering import top_k
-from crawlgauge.operators.skew import lookup
+from crawlgauge.operators.skew import count_rows, lookup, with_figures
 
 
 def by_importance() -> list[Column]:
@@ -36,6 +36,15 @@ def weigh_keywords(keywords: DataFrame, frequencies: DataFrame) -> DataFrame:
     )
 
 
+def count_keywords(keywords: DataFrame) -> DataFrame:
+    """As :func:`weigh_keywords`, with the plain number of rows as ``importance``."""
+    return (
+        keywords.where(F.col("keywords").isNotNull())
+        .groupBy("crawl", F.lower("keywords").alias("keywords"))
+        .agg(count_rows().alias("importance"), F.min("url").alias("example_url"))
+    )
+
+
 def sum_by_keyword(pages: DataFrame) -> DataFrame:
     """``(crawl, keywords, n_pages, importance)`` where each row has both values and counts once."""
     return (
@@ -71,7 +80,7 @@ def share_changes(importance: DataFrame) -> DataFrame:
     present, past = ("crawl", "before", share, absent), ("after", "crawl", absent, share)
     roles = F.stack(F.lit(2), *present, *past).alias("later", "previous_crawl", "now", "then")
     pairs = (
-        lookup(importance, crawls, ["crawl"])
+        with_figures(importance, crawls, ["crawl"])
         .select("keywords", roles)
         .dropna(subset=["later", "previous_crawl"])
         .groupBy(F.col("later").alias("crawl"), "keywords", "previous_crawl")

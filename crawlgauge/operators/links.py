@@ -41,6 +41,20 @@ def extract_links(metadata: DataFrame, *keep: str) -> DataFrame:
     )
 
 
+def count_links() -> Column:
+    """The number of rows that :func:`extract_links` gives a page, without making them."""
+    count = F.col("content_location").isNotNull().cast("int")
+    for column in map(F.col, LIST_ORIGINS.values()):
+        n_valid = F.array_size(F.filter(column, is_valid_link))
+        count += F.when(column.isNull(), 0).otherwise(F.greatest(n_valid, F.lit(1)))
+    return count
+
+
+def with_links(metadata: DataFrame) -> DataFrame:
+    """The pages for which :func:`extract_links` gives any row."""
+    return metadata.dropna(how="all", subset=["content_location", *LIST_ORIGINS.values()])
+
+
 def page_base(url: Column, declared: Column) -> Column:
     """The URL that a page's links are relative to: its declared base if valid, else its own."""
     return F.when(is_valid_link(declared), resolve_url(url, declared)).otherwise(url)

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from crawlgauge.operators.skew import lookup
+from crawlgauge.operators.skew import with_figures
 from crawlgauge.sources.workspace import materialize
 
 Order = Sequence[Column | str]
@@ -62,7 +62,7 @@ def weighted_median(rows: DataFrame, group: Sequence[str], value: str, weight: s
     sizes = rows.groupBy(*group).agg(F.sum(weight).alias("_size"))
     last, half = F.col("_last"), F.col("_size") / 2
     return (
-        lookup(running_total(counts, group, [value], F.col("_n"), "_last"), sizes, group)
+        with_figures(running_total(counts, group, [value], F.col("_n"), "_last"), sizes, group)
         .where((last - F.col("_n") <= half) & (half <= last))
         .groupBy(*group)
         .agg(F.avg(value).alias("median"))

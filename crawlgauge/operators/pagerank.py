@@ -19,7 +19,7 @@ from crawlgauge.operators.graph import (
     with_weights,
 )
 from crawlgauge.operators.ordering import running_total
-from crawlgauge.operators.skew import lookup
+from crawlgauge.operators.skew import lookup, with_figures
 from crawlgauge.sources.workspace import materialize
 
 RESET = 0.15
@@ -52,7 +52,7 @@ def rank(
     """The vertices with their ``pagerank`` after a fixed number of iterations.
 
     Args:
-        edges: distinct edges, which are read several times.
+        edges: distinct edges, which are read several times. A ``weight`` is taken as it is.
         nodes: the edges' vertices with any further columns, which are kept. A column ``bias``
             gives the starting ranks and the reset target in place of 1.
         strength: the column by which a source divides its rank among its edges.
@@ -144,7 +144,7 @@ class _Walk:
         if not 0 < reset <= 1:
             raise ValueError(f"reset must be above 0 and at most 1, not {reset}")
         nodes = vertices(edges, by) if nodes is None else nodes
-        edges = with_weights(edges, by, strength)
+        edges = edges if "weight" in edges.columns else with_weights(edges, by, strength)
         # 64-bit keys make iterations much faster. Among billions of vertices two may share one, and
         # only then are the long keys used.
         for key in (short_vertex_key, vertex_key):
@@ -174,13 +174,14 @@ class _Walk:
         """Per vertex, the sums of ``terms`` over its incoming transitions, or else its next rank.
 
         Spark shuffles the transitions once per checkpoint and reuses that shuffle. The ranks are
-        already partitioned alike, so only their pre-summed contributions move in an iteration.
+        already partitioned alike, so only their pre-summed contributions move in an iteration. A
+        task hashes its share of the ranks, so the edges are never sorted.
         """
         transitions = self.transitions if transitions is None else transitions
         if self._has_hub:
             flows = lookup(transitions, ranks, ["vertex"], "left")
         else:
-            flows = transitions.join(ranks.hint("merge"), "vertex", "left")
+            flows = transitions.join(ranks.hint("shuffle_hash"), "vertex", "left")
         sums = (F.sum(term).alias(name) for name, term in (terms or {"rank": self.inflow}).items())
         return flows.groupBy(F.col("target").alias("vertex")).agg(*sums)
 
@@ -189,7 +190,7 @@ class _Walk:
         nodes = self._nodes
         for name, ranks in named_ranks.items():
             column = ranks.select("vertex", F.col("rank").alias(name))
-            nodes = nodes.join(column.hint("merge"), "vertex")
+            nodes = nodes.join(column.hint("shuffle_hash"), "vertex")
         return _scaled_to_mean_one(nodes.drop("vertex"), self._by, list(named_ranks))
 
 
@@ -213,4 +214,4 @@ def _scaled_to_mean_one(nodes: DataFrame, by: Sequence[str], columns: Sequence[s
     nodes = materialize(nodes)
     means = nodes.groupBy(*by).agg(F.struct(*(F.avg(c).alias(c) for c in columns)).alias("_mean"))
     scaled = {c: F.coalesce(F.try_divide(c, F.col("_mean")[c]), F.lit(1.0)) for c in columns}
-    return lookup(nodes, means, by).withColumns(scaled).drop("_mean")
+    return with_figures(nodes, means, by).withColumns(scaled).drop("_mean")

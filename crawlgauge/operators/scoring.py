@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crawlgauge.functions.common import range_scale, settle
-from crawlgauge.operators.skew import lookup
+from crawlgauge.operators.skew import lookup, with_figures
 
 Bounds = tuple[float, float]
 
@@ -44,7 +44,7 @@ def score_within_observed_bounds(pages: DataFrame) -> DataFrame:
     frequency = range_scale(
         F.col("word_frequency"), F.col("frequency_low"), F.col("frequency_high")
     )
-    return lookup(pages, bounds, ["crawl"]).select(
+    return with_figures(pages, bounds, ["crawl"]).select(
         "crawl",
         "url",
         settle(rank).alias("pagerank_scaled"),

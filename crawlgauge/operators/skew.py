@@ -1,12 +1,16 @@
 """Joins and expansions that stay parallel when one key holds a large share of the rows."""
 
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# The most 8-byte key hashes that are broadcast.
-MAX_BROADCAST_KEYS = 4_000_000
+# The most 64-bit words of a Bloom filter. They keep out 98% of other rows with 30 million keys.
+FILTER_WORDS = 1 << 22
+
+# The most short keys, such as paths, that are broadcast as they are.
+MAX_BROADCAST_KEYS = 500_000
 
 # The most copies of a row that one task makes in one piece.
 REPEATS_PER_PIECE = 1_000
@@ -28,19 +32,42 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     return joined.drop("_key_hash", *theirs.values())
 
 
-def key_filter(
-    keys: DataFrame, max_keys: int = MAX_BROADCAST_KEYS
-) -> Callable[[DataFrame], DataFrame]:
-    """A step that drops, without a shuffle, the rows whose key isn't among distinct ``keys``.
+def with_figures(rows: DataFrame, figures: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Add ``figures`` that have one row per crawl, or a fixed few, without moving the rows."""
+    joined = rows.join(F.broadcast(figures), list(by))
+    return joined.select(*rows.columns, *figures.drop(*by).columns)
+
+
+def mark_likely(rows: DataFrame, keys: DataFrame, name: str) -> DataFrame:
+    """Add a flag that is true if a row's key is among ``keys``, and seldom otherwise.
 
-    It only saves work ahead of an exact join: other rows may pass, and all do when there are too
-    many keys to broadcast their hashes. Reads ``keys`` once to count them and once per use.
+    The rows aren't shuffled. What is broadcast is a Bloom filter, whose size has a fixed bound
+    however many keys there are; more keys only make more of the other rows pass.
     """
-    if keys.count() > max_keys:
-        return lambda rows: rows
-    key_hash = F.xxhash64(*keys.columns)
-    hashes = F.broadcast(keys.select(key_hash.alias("_wanted")))
-    return lambda rows: rows.join(hashes, key_hash == F.col("_wanted"), "left_semi")
+    key_hash, hashed = F.xxhash64(*keys.columns), F.col("_hash")
+    word = F.pmod(hashed, F.lit(FILTER_WORDS))
+    places = (F.shiftright(hashed, start).bitwiseAND(63).cast("int") for start in (40, 46, 52, 58))
+    singles = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
+    bits = reduce(lambda some, one: some.bitwiseOR(one), singles)
+    words = keys.select(key_hash.alias("_hash")).groupBy(word.alias("_word"))
+    return (
+        rows.withColumn("_hash", key_hash)
+        .join(F.broadcast(words.agg(F.bit_or(bits).alias("_bits"))), word == F.col("_word"), "left")
+        .withColumn(name, F.bitwise_not("_bits").bitwiseAND(bits) == 0)
+        .drop("_hash", "_word", "_bits")
+    )
+
+
+def key_filter(keys: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A step that keeps the rows which :func:`mark_likely` flags, ahead of an exact join."""
+    return lambda rows: mark_likely(rows, keys, "_likely").where("_likely").drop("_likely")
+
+
+def keep_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Exactly the rows whose key is among distinct ``keys``, which are read several times."""
+    if keys.count() <= MAX_BROADCAST_KEYS:
+        return rows.join(F.broadcast(keys), keys.columns, "left_semi")
+    return rows.transform(key_filter(keys)).join(keys, keys.columns, "left_semi")
 
 
 def count_rows(condition: Column | None = None) -> Column:

@@ -4,13 +4,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crawlgauge.functions.common import string_array
-from crawlgauge.operators.skew import collapse_rows
+from crawlgauge.operators.selection import CAPTURE_KEY
+from crawlgauge.operators.skew import collapse_rows, mark_likely
 
 RULES = ("missing_host", "tld_mismatch", "bad_locator", "unlisted_crawl", "outside_crawl", "copy")
 
 
 def find_faults(index: DataFrame, crawl_list: DataFrame) -> DataFrame:
-    """Each distinct faulty index row, with the ``rules`` it breaks and its ``n_rows`` copies."""
+    """Each distinct faulty index row, with the ``rules`` it breaks and its ``n_rows`` copies.
+
+    Rules are checked at the scan and copies are found by their locators, so sound rows never move.
+    """
     host, tld, time = F.col("url_host_name"), F.col("url_host_tld"), F.col("fetch_time")
     breaks = {
         "missing_host": host.isNull() | tld.isNull(),
@@ -18,12 +22,17 @@ def find_faults(index: DataFrame, crawl_list: DataFrame) -> DataFrame:
         "bad_locator": (F.col("warc_record_offset") < 0) | (F.col("warc_record_length") <= 0),
         "unlisted_crawl": F.col("started_at").isNull(),
         "outside_crawl": (time < F.col("started_at")) | (time >= F.col("ended_at")),
-        "copy": F.col("n_rows") > 1,
     }
+    copied = collapse_rows(index.select(*CAPTURE_KEY)).where(F.col("n_rows") > 1).drop("n_rows")
+    suspects = (
+        mark_likely(index, copied, "_copied")
+        .join(F.broadcast(crawl_list), "crawl", "left")
+        .where(F.greatest("_copied", *breaks.values()))
+    )
+    breaks["copy"] = F.col("n_rows") > 1
     broken = F.array_compact(F.array(*(F.when(breaks[rule], rule) for rule in RULES)))
     return (
-        collapse_rows(index)
-        .join(crawl_list, "crawl", "left")
+        collapse_rows(suspects)
         .where(F.greatest(*breaks.values()))
         .select(*index.columns, broken.alias("rules"), "n_rows")
     )

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from crawlgauge.functions.common import string_array
 from crawlgauge.operators.ordering import top_k
 from crawlgauge.operators.selection import read_topics, rows_by_topic
+from crawlgauge.operators.skew import with_figures
 from crawlgauge.plans.study import Study
 from crawlgauge.sources.results import PREVIEW_ROWS
 from crawlgauge.sources.workspace import materialize
@@ -47,10 +48,9 @@ def top_topic_hosts(spark: SparkSession, data_dir: str, *, k: int = 20, **option
     )
     totals = hosts.groupBy("crawl").agg(F.sum("n_urls").alias("total"))
     share = (F.col("n_urls") / F.col("total")).alias("share")
-    return (
-        top_k(hosts, ["crawl"], [F.desc("n_urls"), "url_host_name"], k)
-        .join(totals, "crawl")
-        .select("crawl", "url_host_name", "position", "n_urls", share)
+    best = top_k(hosts, ["crawl"], [F.desc("n_urls"), "url_host_name"], k)
+    return with_figures(best, totals, ["crawl"]).select(
+        "crawl", "url_host_name", "position", "n_urls", share
     )
 
 

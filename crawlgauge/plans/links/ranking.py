@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crawlgauge.functions.common import settle
-from crawlgauge.operators import graph
+from crawlgauge.operators import fetch, graph
+from crawlgauge.operators.links import count_links, with_links
 from crawlgauge.operators.pagerank import (
     ITERATIONS,
     RESET,
@@ -14,7 +15,6 @@ from crawlgauge.operators.pagerank import (
     with_bias,
 )
 from crawlgauge.operators.scoring import highest_frequency
-from crawlgauge.operators.skew import count_rows
 from crawlgauge.plans.datasets import RANKED_EDGES, RANKED_VERTICES
 from crawlgauge.plans.links.structure import (
     BY_MODE_AND_CRAWL,
@@ -47,12 +47,13 @@ def publish_ranks(
     study: Study, reset: float = RESET, iterations: int = ITERATIONS, pruning: str = "closed"
 ) -> DataFrame:
     """Run :func:`pagerank` as a stage of a study."""
-    n_links = study.links.groupBy("crawl").agg(count_rows().alias("n_links"))
-    edges = pruned_edges(study, pruning)
+    linking = with_links(fetch.kept(study.metadata))
+    n_links = linking.groupBy("crawl").agg(F.sum(F.col("n_rows") * count_links()).alias("n_links"))
+    edges = materialize(graph.with_weights(pruned_edges(study, pruning)))
     ranks, *_ = run_together(
         study.spark,
         lambda: study.publish(RANKED_VERTICES, rank(edges, reset, iterations)),
-        lambda: study.publish(RANKED_EDGES, graph.with_weights(edges)),
+        lambda: study.publish(RANKED_EDGES, edges),
         lambda: study.report_fetch("pagerank", study.metadata, study.wat),
         lambda: study.store.report("pagerank_links", n_links),
     )

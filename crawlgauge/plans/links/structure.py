@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from crawlgauge.operators import fetch, graph
 from crawlgauge.operators.components import connected_components
-from crawlgauge.operators.links import extract_links
+from crawlgauge.operators.links import extract_links, with_links
 from crawlgauge.operators.skew import repeat_rows
 from crawlgauge.plans.study import Study
 from crawlgauge.sources.workspace import materialize
@@ -90,7 +90,8 @@ def all_edges(study: Study) -> DataFrame:
 
 def pruned_edges(study: Study, mode: str = "closed") -> DataFrame:
     """A study's distinct edges after pruning, computed once for repeated reading."""
-    return materialize(graph.prune(study.links, mode))
+    pages = fetch.kept(study.metadata)
+    return materialize(graph.prune(extract_links(pages), mode, with_links(pages)))
 
 
 def edges_by_mode(study: Study) -> DataFrame:
