@@ -1,21 +1,24 @@
 """Giving pages their text, metadata or original response.
 
 ``pages`` are rows of :func:`crawlgauge.operators.selection.distinct_pages`, and ``records`` have
-``path, ordinal, target_uri, payload``. A fetch keeps every page and adds the ``path`` it looked in
-and a ``drop_reason``, which is null where it succeeded.
+``path, ordinal, target_uri, payload``. Records are measured or parsed where they are read, so only
+the results are shuffled. A fetch then keeps every page and adds the ``path`` it looked in and a
+``drop_reason``, which is null where it succeeded.
 
 Both sides are reduced to one row per file and URL before they meet, so neither copies nor a URL
 that fills a file make a hot join key.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crawlgauge.functions.text import decode_text
 from crawlgauge.functions.urls import sibling_path
 from crawlgauge.functions.wat import parse_wat
-from crawlgauge.operators.skew import key_filter, lookup
-from crawlgauge.sources.archives import read_slices
+from crawlgauge.operators.skew import key_filter, lookup, mark_likely
+from crawlgauge.sources.archives import read_cut_slices, read_slices
 from crawlgauge.sources.workspace import materialize
 
 NO_FILE = "no_file"
@@ -29,29 +32,51 @@ NO_RESPONSE = "no_response"
 # About the most slices that one task takes from a file in one go.
 SLICES_PER_READ = 20_000
 MAX_BROADCAST_BYTES = 64 << 20
+FILE_BLOCK_BYTES = 64 << 10
 
+# Adds columns that it computes from the column ``text``, which may be null, and keeps every row.
+TextStep = Callable[[DataFrame], DataFrame]
 
-def fetch_text(pages: DataFrame, records: DataFrame, **measures: Column) -> DataFrame:
-    """Add the ``text`` of the first record for each page's URL in its WET file.
+_RECORD_KEY = ("path", "url", "ordinal")
 
-    With ``measures``, expressions over the column ``text``, those are added in its place. They are
-    computed where the records are read, so the texts themselves are never shuffled.
-    """
-    measures = measures or {"text": F.col("text")}
-    values = {"_decodes": F.col("text").isNotNull(), **measures}
-    firsts = (
-        _decoded(records)
-        .select("path", "url", "ordinal", *(value.alias(name) for name, value in values.items()))
-        .groupBy("path", "url")
-        .agg(*(F.min_by(name, "ordinal").alias(name) for name in values))
+
+def measure_texts(records: DataFrame, *steps: TextStep, **measures: Column) -> DataFrame:
+    """Each record's ``text``, or in its place what ``measures`` and ``steps`` make of it."""
+    texts = _decoded(records).withColumns({"_decodes": F.col("text").isNotNull(), **measures})
+    for step in steps:
+        texts = step(texts)
+    return texts.drop("text") if steps or measures else texts
+
+
+def only_wanted(keys: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A first step that drops nearly all texts whose ``(path, url)`` isn't among ``keys``."""
+
+    def step(texts: DataFrame) -> DataFrame:
+        is_damage = F.col("damage").isNotNull() if "damage" in texts.columns else F.lit(False)
+        marked = mark_likely(texts, keys, "_wanted")
+        return marked.where(F.col("_wanted") | is_damage).drop("_wanted")
+
+    return step
+
+
+def fetch_text(pages: DataFrame, measured: DataFrame) -> DataFrame:
+    """Add the :func:`measure_texts` of the first record for each page's URL in its WET file."""
+    values = measured.drop(*_RECORD_KEY).columns
+    firsts = measured.groupBy("path", "url").agg(
+        *(F.min_by(name, "ordinal").alias(name) for name in values)
     )
     decodes = F.col("_decodes")
     reason = F.when(decodes.isNull(), NO_RECORD).when(~decodes, BAD_ENCODING)
     return _attach(pages, firsts, "wet").withColumn("drop_reason", reason).drop("_decodes")
 
 
-def fetch_metadata(pages: DataFrame, records: DataFrame) -> DataFrame:
-    """Add the parsed fields of each page's response record in its WAT file.
+def parse_metadata(records: DataFrame) -> DataFrame:
+    """Each WAT record's fields as ``wat``, in place of its payload."""
+    return _decoded(records).withColumn("wat", parse_wat(F.col("text"))).drop("text")
+
+
+def fetch_metadata(pages: DataFrame, parsed: DataFrame) -> DataFrame:
+    """Add the :func:`parse_metadata` fields of each page's response record in its WAT file.
 
     Records that describe something else, such as the request, are passed over. An unreadable record
     is not: it may be the response, so the page is dropped.
@@ -59,9 +84,7 @@ def fetch_metadata(pages: DataFrame, records: DataFrame) -> DataFrame:
     wat = F.col("wat")
     may_be_response = wat["warc_type"].isNull() | (wat["warc_type"] == "response")
     firsts = (
-        _decoded(records)
-        .select("path", "url", "ordinal", parse_wat(F.col("text")).alias("wat"))
-        .withColumn("ordinal", F.when(may_be_response, F.col("ordinal")))
+        parsed.withColumn("ordinal", F.when(may_be_response, F.col("ordinal")))
         .groupBy("path", "url")
         .agg(F.min_by("wat", "ordinal").alias("wat"), F.count("ordinal").alias("_candidates"))
     )
@@ -122,21 +145,16 @@ def fetch_responses(rows: DataFrame, archives: DataFrame) -> DataFrame:
         .join(archives.select("path"), "path", "left_semi")
         .distinct()
     )
-    files = slices.groupBy("path").agg(F.ceil(F.count("*") / SLICES_PER_READ).alias("n_reads"))
-    reads = (
-        lookup(slices, files, ["path"])
-        .groupBy("path", F.pmod(F.xxhash64("offset"), "n_reads"))
-        .agg(F.sort_array(F.collect_list(F.struct("offset", "length", "url"))).alias("slices"))
-        .select("path", "slices")
-    )
-    # Packed files are far heavier than the requests, so they stay in place whenever those fit.
+    # Packed files are far heavier than the requests, so whole files are never shuffled.
     size = slices.agg(F.sum(F.octet_length("path") + F.octet_length("url"))).first()[0] or 0
     if size <= MAX_BROADCAST_BYTES:
-        requested = archives.join(F.broadcast(reads), "path")
+        records = read_slices(archives.join(F.broadcast(_as_reads(slices)), "path"))
+    elif "content" in archives.columns:
+        records = read_cut_slices(_cut_from_blocks(slices, archives))
     else:
-        requested = archives.transform(key_filter(files.select("path"))).join(reads, "path")
+        records = read_slices(archives.join(_as_reads(slices), "path"))
     found = F.col("rec_type").eqNullSafe("response") & F.col("target_uri").eqNullSafe(F.col("url"))
-    return read_slices(requested).select(
+    return records.select(
         F.col("path").alias("warc_filename"),
         F.col("offset").alias("warc_record_offset"),
         "url",
@@ -145,9 +163,53 @@ def fetch_responses(rows: DataFrame, archives: DataFrame) -> DataFrame:
     )
 
 
+def _as_reads(slices: DataFrame) -> DataFrame:
+    files = slices.groupBy("path").agg(F.ceil(F.count("*") / SLICES_PER_READ).alias("n_reads"))
+    return (
+        lookup(slices, files, ["path"])
+        .groupBy("path", F.pmod(F.xxhash64("offset"), "n_reads"))
+        .agg(F.sort_array(F.collect_list(F.struct("offset", "length", "url"))).alias("slices"))
+        .select("path", "slices")
+    )
+
+
+def _cut_from_blocks(slices: DataFrame, archives: DataFrame) -> DataFrame:
+    """Add each slice's ``bytes``, or null. Only the blocks that slices touch leave the scan."""
+
+    def blocks_from(start: Column, end: Column) -> Column:
+        first, last = (F.floor(at / FILE_BLOCK_BYTES) for at in (start, end - 1))
+        return F.when((start >= 0) & (start < end), F.sequence(first, last))
+
+    def part(data: str, start: Column, end: Column) -> Column:
+        return F.substring(data, (start + 1).cast("int"), (end - start).cast("int"))
+
+    def numbered(block: Column) -> Column:
+        data = part("content", block * FILE_BLOCK_BYTES, (block + 1) * FILE_BLOCK_BYTES)
+        return F.struct(block.alias("block"), data.alias("data"))
+
+    offset, length = F.col("offset").cast("long"), F.col("length")
+    touches = slices.withColumn("block", F.explode_outer(blocks_from(offset, offset + length)))
+    all_blocks = F.transform(blocks_from(F.lit(0), F.octet_length("content")), numbered)
+    blocks = (
+        archives.transform(key_filter(slices.select("path")))
+        .select("path", F.inline(all_blocks))
+        .transform(key_filter(touches.select("path", "block")))
+    )
+    start = offset - F.col("block") * FILE_BLOCK_BYTES
+    piece = part("data", F.greatest(start, F.lit(0)), start + length).alias("piece")
+    pieces = F.sort_array(F.collect_list(F.struct("block", piece)))["piece"]
+    return (
+        lookup(touches, blocks, ["path", "block"], "left")
+        .groupBy(slices.columns)
+        .agg(F.aggregate(pieces, F.lit(b""), lambda a, b: F.concat(a, b)).alias("bytes"))
+        .withColumn("bytes", F.when(F.octet_length("bytes") == length, F.col("bytes")))
+    )
+
+
 def _decoded(records: DataFrame) -> DataFrame:
-    text = decode_text(F.col("payload"))
-    return records.select("path", F.col("target_uri").alias("url"), "ordinal", text.alias("text"))
+    text = decode_text(F.col("payload")).alias("text")
+    damage = ["damage"] if "damage" in records.columns else []
+    return records.select("path", F.col("target_uri").alias("url"), "ordinal", text, *damage)
 
 
 def _attach(pages: DataFrame, firsts: DataFrame, kind: str) -> DataFrame:

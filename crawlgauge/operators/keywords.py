@@ -22,9 +22,17 @@ def term_statistics(pages: DataFrame, stop_words: Sequence[str], window: int = 1
     return named.drop("first_position")
 
 
-def with_keyword(pages: DataFrame, stop_words: Sequence[str]) -> DataFrame:
-    """Add ``keywords``: the best word of each ``text`` as first spelt there, or null."""
-    best = _best_terms(F.col("text"), stop_words, count=1, window=1)
+def with_keyword(
+    pages: DataFrame, stop_words: Sequence[str], max_words: int = 1, window: int = 1
+) -> DataFrame:
+    """Add ``keywords``: the best word of each ``text`` as first spelt there, or null.
+
+    With ``max_words`` above 1, a phrase of up to that many words wins if it scores better.
+    """
+    best = _best_terms(F.col("text"), stop_words, count=1, window=window)
+    if max_words > 1:
+        phrases = bind(count_phrases(F.col("text"), stop_words, max_words, window), _scored_phrases)
+        best = F.array(F.array_min(F.concat(best, phrases)))
     return pages.withColumn("keywords", F.explode_outer(best["spelling"]))
 
 
@@ -42,6 +50,7 @@ def best_phrases(
     count: int = 5,
     max_words: int = 3,
     max_similarity: float = 0.6,
+    window: int = 1,
 ) -> DataFrame:
     """``(position, phrase, score)`` for each page's ``count`` best phrases of several words.
 
@@ -57,7 +66,7 @@ def best_phrases(
         is_wanted = (F.size(chosen) < count) & ~repeats
         return F.when(is_wanted, F.array_append(chosen, phrase)).otherwise(chosen)
 
-    counts = count_phrases(F.col("text"), stop_words, max_words)
+    counts = count_phrases(F.col("text"), stop_words, max_words, window)
     ranked = F.sort_array(bind(counts, _scored_phrases))
     nothing = F.array().cast("array<struct<score double, first_position bigint, spelling string>>")
     return _expand_text(pages, F.inline(_numbered(F.aggregate(ranked, nothing, choose), "phrase")))

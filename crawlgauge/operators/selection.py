@@ -23,16 +23,16 @@ def topic_rows(index: DataFrame, topic: Topic) -> DataFrame:
     return index.where(topic.selects())
 
 
-def sample_urls(rows: DataFrame, fraction: float = 0.1, seed: int = 0) -> DataFrame:
-    """Keep a fraction of the URLs, with all their rows.
+def in_sample(url: Column, fraction: float = 0.1, seed: int = 0) -> Column:
+    """Whether a URL is in a sample of this fraction of all URLs.
 
-    The choice hangs on a hash of seed and URL alone, so it is the same in every crawl, under any
-    partitioning and after any retry.
+    The choice hangs on a hash of seed and URL alone, so it is the same in every crawl and table,
+    under any partitioning and after any retry.
     """
     if not 0 <= fraction <= 1:
         raise ValueError(f"fraction must lie between 0 and 1, not {fraction}")
-    digest = F.md5(F.concat(F.lit(f"{seed}:"), "url"))
-    return rows.where(F.conv(F.substring(digest, 1, 8), 16, 10).cast("long") < fraction * 2**32)
+    digest = F.md5(F.concat(F.lit(f"{seed}:"), url))
+    return F.conv(F.substring(digest, 1, 8), 16, 10).cast("long") < fraction * 2**32
 
 
 def distinct_pages(rows: DataFrame, **aggregates: Column) -> DataFrame:

@@ -50,7 +50,9 @@ def count_terms(
     return _per_text(count, _COUNTS, stop_words)(text)
 
 
-def count_phrases(text: Column, stop_words: Sequence[str], max_words: int) -> Column:
+def count_phrases(
+    text: Column, stop_words: Sequence[str], max_words: int, window: int = 1
+) -> Column:
     """The fields of :func:`count_terms`, and the text's ``phrases`` of two or more words.
 
     A phrase's words are parted by single spaces, and neither end is a stop word. Its ``terms`` are
@@ -58,7 +60,7 @@ def count_phrases(text: Column, stop_words: Sequence[str], max_words: int) -> Co
     """
 
     def count(tokens: _Tokens) -> dict:
-        return tokens.terms() | {"phrases": tokens.phrases(max_words)}
+        return tokens.terms(window) | {"phrases": tokens.phrases(max_words)}
 
     return _per_text(count, f"{_COUNTS}, phrases: {_PHRASES}", stop_words)(text)
 

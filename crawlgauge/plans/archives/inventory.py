@@ -34,7 +34,10 @@ def archive_records(
 
 
 def archive_lines(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    """Read the packed files as raw text lines, record headers included, for a first look."""
+    """Read the packed files as raw text lines, record headers included, for a first look.
+
+    Lines are numbered. A damaged file ends with a row that gives the reason in ``damage``.
+    """
     return read_lines(_chosen_files(Study(spark, data_dir, **options)))
 
 
@@ -60,7 +63,8 @@ def fetch_warc_responses(
     """
     study = Study(spark, data_dir, **options)
     captures = study.tables.index.where(study.topic.in_domains())
-    responses = fetch_responses(captures, study.tables.archives)
+    wanted = captures.select("crawl", F.col("warc_filename").alias("path"))
+    responses = fetch_responses(captures, study.archives_around(wanted, ".warc.gz"))
     return responses.select(
         *responses.drop("payload").columns, *_payload_digest(), *(["payload"] if details else [])
     )
@@ -86,7 +90,7 @@ def archive_fetch_plan(spark: SparkSession, data_dir: str, **options) -> DataFra
         for kind in SIBLING_KINDS
     )
     unpacked = reduce(DataFrame.unionByName, record_tables).distinct()
-    packed = study.tables.archives.select("path", F.lit("packed").alias("as_file"))
+    packed = study.tables.archives().select("path", F.lit("packed").alias("as_file"))
     location = F.coalesce("as_records", "as_file", F.lit("missing")).alias("location")
     return (
         needed.join(unpacked.withColumn("as_records", F.lit("records")), ["kind", "path"], "left")
@@ -96,7 +100,7 @@ def archive_fetch_plan(spark: SparkSession, data_dir: str, **options) -> DataFra
 
 
 def _chosen_files(study: Study) -> DataFrame:
-    return study.tables.chosen(study.tables.archives)
+    return study.tables.archives(study.crawls)
 
 
 def _payload_digest() -> list[Column]:

@@ -1,5 +1,8 @@
 """Turning packed files into the record tables, so that later jobs needn't decompress them again."""
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,24 +11,28 @@ from crawlgauge.plans.datasets import WAT_RECORDS, WET_RECORDS
 from crawlgauge.plans.study import Study
 from crawlgauge.session import run_together
 from crawlgauge.sources.archives import read_records
+from crawlgauge.sources.tables import collect_small
 from crawlgauge.sources.workspace import cached, materialize
 
 
 def unpack_archives(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Store the records of the packed text and metadata files as tables, crawl by crawl.
 
-    The output folder can then serve other jobs as their data folder. Reports the damaged files,
-    whose earlier records are kept, and returns the numbers of files and records per crawl and kind.
+    The output folder can then serve other jobs as their ``records_dir``. The stored records of
+    every crawl with any packed file are replaced, even by none. Reports the damaged files, whose
+    earlier records are kept, and returns the numbers of files and records per crawl and kind.
     """
     study = Study(spark, data_dir, **options)
+    files = study.tables.archives(study.crawls)
+    packed = collect_small(files.select("crawl").distinct(), "the list of packed crawls")
+    crawls = study.crawls or [row.crawl for row in packed]
     texts, metadata = run_together(
-        spark, lambda: _unpack(study, "wet"), lambda: _unpack(study, "wat")
+        spark, *(partial(_unpack, study, files, crawls, kind) for kind in ("wet", "wat"))
     )
     return texts.unionByName(metadata)
 
 
-def _unpack(study: Study, kind: str) -> DataFrame:
-    files = study.tables.chosen(study.tables.archives)
+def _unpack(study: Study, files: DataFrame, crawls: Sequence[str], kind: str) -> DataFrame:
     members = read_records(files.where(F.col("path").endswith(f".{kind}.gz")), with_headers=True)
     members = members.withColumn("warc_date", F.try_to_timestamp(F.col("headers")["warc-date"]))
     if kind == "wat":
@@ -34,7 +41,7 @@ def _unpack(study: Study, kind: str) -> DataFrame:
     damaged = F.col("damage").isNotNull()
     with cached(members.drop("headers")) as members:
         table = WET_RECORDS if kind == "wet" else WAT_RECORDS
-        study.store.replace(table, members.where(~damaged), study.crawls or [])
+        study.store.replace(table, members.where(~damaged), crawls)
         study.store.report_table(f"damaged_{kind}_files", members.select("path", "damage").dropna())
         account = members.groupBy("crawl", F.lit(kind).alias("kind")).agg(
             F.count_if(F.col("ordinal") == 0).alias("n_files"),

@@ -11,6 +11,7 @@ from crawlgauge.functions.common import settle
 from crawlgauge.functions.text import tokenize
 from crawlgauge.operators import emotions
 from crawlgauge.operators.emotions import EmotionModel, LexiconVote, is_negative
+from crawlgauge.operators.fetch import TextStep
 from crawlgauge.operators.ordering import change_since_earlier_crawl
 from crawlgauge.operators.skew import count_rows, repeat_rows
 from crawlgauge.operators.summaries import SUMMARY_LENGTH, SummaryModel, with_summary
@@ -31,8 +32,8 @@ def page_summaries(
     **options,
 ) -> DataFrame:
     """Give each topic row a short summary of its text, and the summary's tokens."""
-    study = Study(spark, data_dir, **options).keep_pages()
-    summaries = with_summary(study.texts(), summary_model, max_length)
+    study = Study(spark, data_dir, **options)
+    summaries = study.texts(lambda texts: with_summary(texts, summary_model, max_length))
     return repeat_rows(summaries, study.pages).select(
         "crawl", "url", "summary", tokenize(F.col("summary")).alias("tokens")
     )
@@ -48,8 +49,9 @@ def page_emotions(
 ) -> DataFrame:
     """Label each topic row with the emotion of its summary, next to the model's evidence."""
     study = Study(spark, data_dir, **options)
-    texts = study.texts().select("crawl", "url", "n_rows", "text")
-    labelled = with_emotion(study, texts, summary_model, emotion_model).drop("text", "summary")
+    labelled = study.texts(emotion_step(study, summary_model, emotion_model))
+    labelled = labelled.drop("warc_filename", "first_fetch", "summary")
+    labelled = labelled.select("crawl", *labelled.drop("crawl").columns)
     negative = F.coalesce(is_negative(F.col("emotion")), F.lit(False))
     return repeat_rows(labelled).withColumn("is_negative", negative)
 
@@ -106,7 +108,7 @@ def emotion_trend(
 ) -> DataFrame:
     """Follow the mix of emotions in the topic's coverage from crawl to crawl."""
     study = Study(spark, data_dir, **options)
-    labelled = with_emotion(study, study.texts(), summary_model, emotion_model)
+    labelled = study.texts(emotion_step(study, summary_model, emotion_model))
     return (
         emotions.histogram(labelled, study.tables.crawl_rows)
         .withColumn("share", F.try_divide("n", F.sum("n").over(Window.partitionBy("crawl"))))
@@ -125,7 +127,7 @@ def keyword_emotions(
     """Show which emotions go with each keyword, over all crawls."""
     study = Study(spark, data_dir, **options)
     return (
-        with_emotion(study, described_pages(study), summary_model, emotion_model)
+        described_pages(study, emotion_step(study, summary_model, emotion_model))
         .dropna(subset=["keywords", "emotion"])
         .groupBy(F.lower("keywords").alias("keywords"))
         .agg(
@@ -136,22 +138,25 @@ def keyword_emotions(
     )
 
 
-def with_emotion(
+def emotion_step(
     study: Study,
-    texts: DataFrame,
     summary_model: SummaryModel | None = None,
     emotion_model: EmotionModel | None = None,
-) -> DataFrame:
-    """Add the ``summary`` of each text and that summary's ``emotion``."""
+) -> TextStep:
+    """A step that adds the ``summary`` of each text and that summary's ``emotion``."""
     emotion_model = emotion_model or LexiconVote.from_table(study.tables.read("emotion_lexicon"))
-    return emotion_model.label(with_summary(texts, summary_model), "summary")
+    return lambda texts: emotion_model.label(with_summary(texts, summary_model), "summary")
 
 
 def _labelled_fetch(
     study: Study, summary_model: SummaryModel | None, emotion_model: EmotionModel | None
 ) -> DataFrame:
     """Every page with its ``emotion`` or its ``drop_reason``, and its ``summary`` if negative."""
-    labelled = with_emotion(study, study.fetch_texts(), summary_model, emotion_model)
-    emotion = F.when(F.col("drop_reason").isNull(), F.col("emotion"))
-    outcome = {"emotion": emotion, "summary": F.when(is_negative(emotion), F.col("summary"))}
-    return materialize(labelled.drop("text").withColumns(outcome))
+
+    def keep_negative_summaries(labelled: DataFrame) -> DataFrame:
+        emotion = F.when(F.col("text").isNotNull(), F.col("emotion"))
+        summary = F.when(is_negative(emotion), F.col("summary"))
+        return labelled.withColumns({"summary": summary, "emotion": emotion})
+
+    label = emotion_step(study, summary_model, emotion_model)
+    return materialize(study.fetch_texts(label, keep_negative_summaries))

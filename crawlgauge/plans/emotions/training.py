@@ -8,7 +8,7 @@ from crawlgauge.operators.annotations import first_predictions, labelled_example
 from crawlgauge.operators.classifier import EmotionClassifier
 from crawlgauge.operators.emotions import EMOTIONS, EmotionModel, LexiconVote
 from crawlgauge.plans.datasets import PAGE_LABELS
-from crawlgauge.plans.emotions.labelling import with_emotion
+from crawlgauge.plans.emotions.labelling import emotion_step
 from crawlgauge.plans.study import Study
 from crawlgauge.session import run_together
 from crawlgauge.sources.tables import value_table
@@ -82,7 +82,7 @@ def classify_pages_trained(
     if model_dir is None:
         model_dir = study.store.new_version(CLASSIFIER_FOLDER)
         EmotionClassifier.fit(_examples(study)).save(model_dir)
-    labelled = with_emotion(study, study.texts(), emotion_model=EmotionClassifier.load(model_dir))
+    labelled = study.texts(emotion_step(study, emotion_model=EmotionClassifier.load(model_dir)))
     return study.publish(PAGE_LABELS, labelled)
 
 

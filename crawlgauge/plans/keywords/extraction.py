@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crawlgauge.operators import keywords
+from crawlgauge.operators.fetch import TextStep
 from crawlgauge.operators.selection import PAGE_KEY
 from crawlgauge.plans.datasets import KEYWORDS
 from crawlgauge.plans.study import Study
@@ -14,11 +15,11 @@ NO_CANDIDATE = "no_candidate"
 def page_keywords(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Find the one word that best describes each topic page, and store it per crawl.
 
-    Reports the pages without a readable text or without any word that could be a keyword.
+    Reports the pages without a readable text or without any word that could be a keyword. The
+    options ``keyword_words`` and ``keyword_window`` allow phrases and a wider window.
     """
     study = Study(spark, data_dir, **options)
-    described = keywords.with_keyword(study.fetch_texts(), study.stop_words)
-    return publish_keywords(study, described.drop("text"))
+    return publish_keywords(study, study.fetch_texts(study.with_keyword))
 
 
 def publish_keywords(study: Study, fetched: DataFrame) -> DataFrame:
@@ -28,10 +29,9 @@ def publish_keywords(study: Study, fetched: DataFrame) -> DataFrame:
     return study.publish_fetched("page_keywords", KEYWORDS, explained)
 
 
-def described_pages(study: Study) -> DataFrame:
-    """The pages that have a ``text``, with its ``word_frequency`` and its ``keywords`` or null."""
-    pages = keywords.with_keyword(study.texts(), study.stop_words)
-    return pages.withColumn("word_frequency", study.frequency)
+def described_pages(study: Study, *more_steps: TextStep) -> DataFrame:
+    """The pages that have a text, with its ``word_frequency`` and its ``keywords`` or null."""
+    return study.texts(study.with_keyword, *more_steps, word_frequency=study.frequency)
 
 
 def keyword_term_stats(
@@ -60,12 +60,13 @@ def page_key_phrases(
     k: int = 5,
     max_words: int = 3,
     max_similarity: float = 0.6,
+    window: int = 1,
     **options,
 ) -> DataFrame:
     """Give each topic page up to ``k`` phrases of several words, none too like a better one."""
     study = Study(spark, data_dir, **options)
     texts = _keyed_texts(study)
-    return keywords.best_phrases(texts, study.stop_words, k, max_words, max_similarity)
+    return keywords.best_phrases(texts, study.stop_words, k, max_words, max_similarity, window)
 
 
 def _keyed_texts(study: Study) -> DataFrame:

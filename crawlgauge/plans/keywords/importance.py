@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from crawlgauge.functions.common import collect_map
 from crawlgauge.operators import importance
-from crawlgauge.operators.keywords import with_keyword
 from crawlgauge.operators.ordering import number_rows, top_k
-from crawlgauge.operators.skew import collapse_rows, count_rows, lookup
+from crawlgauge.operators.skew import collapse_rows, lookup
 from crawlgauge.plans import datasets
 from crawlgauge.plans.keywords.extraction import described_pages, publish_keywords
 from crawlgauge.plans.study import Study
@@ -29,12 +28,8 @@ def keyword_importance(spark: SparkSession, data_dir: str, **options) -> DataFra
 
 def keyword_counts(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Rank each crawl's keywords by the plain number of topic rows they describe."""
-    counts = (
-        described_pages(Study(spark, data_dir, **options))
-        .where(F.col("keywords").isNotNull())
-        .groupBy("crawl", F.lower("keywords").alias("keywords"))
-        .agg(count_rows().alias("importance"))
-    )
+    study = Study(spark, data_dir, **options)
+    counts = importance.count_keywords(study.texts(study.with_keyword)).drop("example_url")
     return number_rows(counts, ["crawl"], [F.desc("importance"), "keywords"])
 
 
@@ -57,16 +52,25 @@ def keyword_trends(spark: SparkSession, data_dir: str, **options) -> DataFrame:
 
 
 def cloud_weights(
-    spark: SparkSession, data_dir: str, *, max_words: int = CLOUD_WORDS, **options
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    max_words: int = CLOUD_WORDS,
+    weighted: bool = True,
+    **options,
 ) -> DataFrame:
-    """Store the pages' keywords and frequencies, then weigh the words of each crawl's cloud."""
+    """Store the pages' keywords and frequencies, then weigh the words of each crawl's cloud.
+
+    Unless ``weighted``, every topic row counts as 1, however little it speaks of the topic.
+    """
     study = Study(spark, data_dir, **options)
-    described = with_keyword(study.fetch_texts(), study.stop_words)
-    fetched = materialize(described.withColumn("word_frequency", study.frequency).drop("text"))
+    fetched = materialize(study.fetch_texts(study.with_keyword, word_frequency=study.frequency))
     run_together(
         spark, lambda: publish_frequencies(study, fetched), lambda: publish_keywords(study, fetched)
     )
-    return stored_cloud_weights(spark, study.output_dir, crawls=study.crawls, max_words=max_words)
+    return stored_cloud_weights(
+        spark, study.output_dir, crawls=study.crawls, max_words=max_words, weighted=weighted
+    )
 
 
 def stored_cloud_weights(
@@ -75,30 +79,36 @@ def stored_cloud_weights(
     *,
     crawls: Sequence[str] | None = None,
     max_words: int = CLOUD_WORDS,
+    weighted: bool = True,
 ) -> DataFrame:
     """Weigh the words of each crawl's cloud from the keywords and frequencies in ``result_dir``.
 
     Also stores one JSON map from keyword to importance per crawl there, ready for drawing.
     """
     store = ResultStore(spark, result_dir)
-    keywords, frequencies = (
-        collapse_rows(store.read(dataset, crawls))
-        for dataset in (datasets.KEYWORDS, datasets.WORD_FREQUENCY)
-    )
-    weighted = importance.weigh_keywords(keywords, frequencies)
-    words = materialize(importance.cloud_words(weighted, max_words))
+    keywords = collapse_rows(store.read(datasets.KEYWORDS, crawls))
+    if weighted:
+        frequencies = collapse_rows(store.read(datasets.WORD_FREQUENCY, crawls))
+        ranked = importance.weigh_keywords(keywords, frequencies)
+    else:
+        ranked = _unweighted(keywords)
+    words = materialize(importance.cloud_words(ranked, max_words))
     maps = words.groupBy("crawl").agg(collect_map("keywords", "importance").alias("weights"))
     store.replace(datasets.CLOUD_MAPS, maps, crawls)
     return words
 
 
-def export_top_keywords(spark: SparkSession, data_dir: str, *, k: int = 50, **options) -> DataFrame:
+def export_top_keywords(
+    spark: SparkSession, data_dir: str, *, k: int = 50, weighted: bool = True, **options
+) -> DataFrame:
     """Export each crawl's ``k`` most important keywords with an example page, for a website.
 
     Writes JSON lines, CSV and one map from keyword to URL, and returns what the first two hold.
+    Unless ``weighted``, a keyword's value is its plain number of topic rows.
     """
     study = Study(spark, data_dir, **options)
-    best = top_k(_weighted_keywords(study), ["crawl"], importance.by_importance(), k)
+    ranked = _weighted_keywords(study) if weighted else _unweighted(described_pages(study))
+    best = top_k(ranked, ["crawl"], importance.by_importance(), k)
     best = materialize(
         best.withColumnsRenamed({"keywords": "name", "importance": "value", "example_url": "url"})
     )
@@ -124,3 +134,8 @@ def _page_values(study: Study) -> DataFrame:
 def _weighted_keywords(study: Study) -> DataFrame:
     pages = _page_values(study)
     return importance.weigh_keywords(pages, pages)
+
+
+def _unweighted(keywords: DataFrame) -> DataFrame:
+    counted = importance.count_keywords(keywords)
+    return counted.withColumn("importance", F.col("importance").cast("double"))

@@ -8,7 +8,7 @@ from crawlgauge.operators.emotions import is_negative
 from crawlgauge.operators.scoring import combined_score, with_ranks
 from crawlgauge.operators.selection import CAPTURE_KEY, earliest_page
 from crawlgauge.plans.datasets import PAGE_PROFILE
-from crawlgauge.plans.emotions.labelling import with_emotion
+from crawlgauge.plans.emotions.labelling import emotion_step
 from crawlgauge.plans.keywords.extraction import described_pages
 from crawlgauge.plans.links.ranking import page_ranks
 from crawlgauge.plans.study import Study
@@ -17,14 +17,14 @@ from crawlgauge.plans.study import Study
 def page_profile(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Store relevance, rank, score, keyword and emotion of every topic URL, with nulls for gaps."""
     study = Study(spark, data_dir, **options).keep_pages()
-    profiles = _profiles(study, described_pages(study), "keywords")
+    profiles = _profiles(study, described_pages(study, emotion_step(study)), "keywords")
     return study.publish(PAGE_PROFILE, profiles.withColumn("keywords", F.lower("keywords")))
 
 
 def host_scorecard(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Compare publishers by how much, how prominently and how negatively they cover the topic."""
     study = Study(spark, data_dir, **options).keep_pages()
-    profiles = _profiles(study, study.texts().withColumn("word_frequency", study.frequency))
+    profiles = _profiles(study, study.texts(emotion_step(study), word_frequency=study.frequency))
     return (
         profiles.groupBy(url_host(F.col("url")).alias("host"))
         .agg(
@@ -43,6 +43,6 @@ def _profiles(study: Study, texts: DataFrame, *more_columns: str) -> DataFrame:
     """One row per crawl and URL, with the values of the first capture that has a text."""
     n_captures = F.count_distinct(*CAPTURE_KEY).alias("n_captures")
     urls = study.rows.groupBy("crawl", "url").agg(n_captures)
-    values = earliest_page(with_emotion(study, texts), "word_frequency", "emotion", *more_columns)
+    values = earliest_page(texts, "word_frequency", "emotion", *more_columns)
     ranked = with_ranks(urls.join(values, ["crawl", "url"], "left"), page_ranks(study), "left")
     return ranked.withColumn("pt_score", combined_score())

@@ -3,7 +3,6 @@
 from collections.abc import Iterator, Sequence
 from dataclasses import KW_ONLY, dataclass
 from functools import cached_property
-from typing import NamedTuple
 
 from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,9 +11,10 @@ from pyspark.sql import functions as F
 from crawlgauge.functions.text import term_frequency
 from crawlgauge.functions.urls import sibling_path
 from crawlgauge.operators import fetch, selection
-from crawlgauge.operators.links import extract_links
-from crawlgauge.operators.skew import count_rows, key_filter, repeat_rows
+from crawlgauge.operators.keywords import with_keyword
+from crawlgauge.operators.skew import count_rows, keep_keys, repeat_rows
 from crawlgauge.plans.datasets import dropped_pages
+from crawlgauge.plans.records import FileScope, RecordSource
 from crawlgauge.session import run_together
 from crawlgauge.sources.archives import read_records
 from crawlgauge.sources.results import Dataset, ResultStore
@@ -23,13 +23,6 @@ from crawlgauge.sources.workspace import fresh_folder, materialize
 from crawlgauge.topic import UK_COVID_NEWS, Topic
 
 
-class RecordSource(NamedTuple):
-    """The ``records`` that may belong to topic pages, and the ``(path, damage)`` of their files."""
-
-    records: DataFrame
-    files: DataFrame
-
-
 @dataclass
 class Study:
     """One topic, followed through some crawls.
@@ -41,10 +34,13 @@ class Study:
         output_dir: where results and reports go; by default a new folder in the shared workspace.
         index_dir: an index in ``crawl=/subset=`` folders, in place of the index table.
         archive_dir: a folder of packed files, in place of the table of packed files.
+        records_dir: the folder of the record tables, if it isn't ``data_dir``.
         packed: take texts and metadata from the packed files instead of the record tables.
         strict: stop if a needed file is missing or damaged, instead of dropping its pages.
         sample: a ``(fraction, seed)`` to work on a repeatable sample of the topic's URLs.
         language: use Spark's stop words for this language (``"english"``) in place of the table.
+        keyword_words: the most words of a page's keyword; above 1, phrases compete with words.
+        keyword_window: words up to this many tokens apart count as neighbours for that keyword.
     """
 
     spark: SparkSession
@@ -55,10 +51,13 @@ class Study:
     output_dir: str | None = None
     index_dir: str | None = None
     archive_dir: str | None = None
+    records_dir: str | None = None
     packed: bool = False
     strict: bool = False
     sample: tuple[float, int] | None = None
     language: str | None = None
+    keyword_words: int = 1
+    keyword_window: int = 1
 
     def __post_init__(self) -> None:
         if isinstance(self.crawls, str):
@@ -67,13 +66,14 @@ class Study:
 
     def keep_pages(self) -> "Study":
         """Select the pages now, so that a job that uses them twice scans the index once."""
-        self.pages = materialize(selection.distinct_pages(self.rows))
+        self.pages = self._stored_pages
         return self
 
     @cached_property
     def tables(self) -> CrawlTables:
         """The input tables."""
-        return CrawlTables(self.spark, self.data_dir, self.crawls, self.index_dir, self.archive_dir)
+        folders = (self.index_dir, self.archive_dir, self.records_dir)
+        return CrawlTables(self.spark, self.data_dir, self.crawls, *folders)
 
     @cached_property
     def store(self) -> ResultStore:
@@ -84,39 +84,52 @@ class Study:
     def rows(self) -> DataFrame:
         """The topic's index rows, repeats included."""
         rows = selection.topic_rows(self.tables.index, self.topic)
-        return selection.sample_urls(rows, *self.sample) if self.sample else rows
+        return rows.where(self._in_sample(F.col("url")))
 
     @cached_property
     def pages(self) -> DataFrame:
         """The topic's distinct pages, each with the ``n_rows`` it stands for."""
-        pages = selection.distinct_pages(self.rows)
         also_choose_files = self.packed or self.crawls is not None
-        return materialize(pages) if also_choose_files else pages
+        return self._stored_pages if also_choose_files else selection.distinct_pages(self.rows)
+
+    @property
+    def may_want_record(self) -> Column:
+        """Whether a record's ``target_uri`` has the topic's URL terms and is in the sample."""
+        url = F.col("target_uri")
+        return self.topic.matches_url(url) & self._in_sample(url)
 
     @cached_property
     def wet(self) -> RecordSource:
         """Where texts come from."""
-        return self.record_source("wet", self.pages, self.topic.matches_url(F.col("target_uri")))
+        return self.record_source("wet", self.pages, self.may_want_record)
 
     @cached_property
     def wat(self) -> RecordSource:
         """Where metadata comes from."""
-        return self.record_source("wat", self.pages, self.topic.matches_url(F.col("target_uri")))
+        return self.record_source("wat", self.pages, self.may_want_record)
 
     def record_source(self, kind: str, pages: DataFrame, may_match: Column) -> RecordSource:
-        """The WET or WAT records for some pages.
+        """The WET or WAT records for some pages, from the crawls of their files only.
 
         ``may_match`` is a cheap test that all their records pass, such as the topic's URL terms. It
         discards most other records before they are decoded or shuffled.
         """
-        wanted = pages.select(sibling_path(F.col("warc_filename"), kind).alias("path"))
+        wanted = pages.select("crawl", sibling_path(F.col("warc_filename"), kind).alias("path"))
+        required = wanted if self.strict else None
         if self.packed:
-            source = self._packed_records(wanted, may_match)
-        else:
-            source = self._table_records(kind, wanted, may_match)
-        if self.strict and (unusable := fetch.unusable_files(wanted, source.files).first()):
-            raise OSError(f"can't use {unusable.path}: {unusable.problem}")
-        return source
+            files = self.archives_around(wanted, f".{kind}.gz")
+            records = read_records(keep_keys(files, wanted.select("path").distinct()))
+            useful = records.where(may_match | F.col("damage").isNotNull())
+            return RecordSource(useful, files.select("path"), required)
+        table = self.tables.read(f"{kind}_records")
+        if self.crawls is not None:
+            table = FileScope.of(wanted, f".{kind}.gz").narrow(table)
+        return RecordSource(table.where(may_match), table.select("path").distinct(), required)
+
+    def archives_around(self, wanted: DataFrame, usual_suffix: str) -> DataFrame:
+        """The packed files in the scope of some ``(crawl, path)`` rows."""
+        scope = FileScope.of(wanted, usual_suffix)
+        return scope.narrow(self.tables.archives(scope.crawls))
 
     @cached_property
     def stop_words(self) -> list[str]:
@@ -130,32 +143,39 @@ class Study:
         """The frequency of the topic's terms in the column ``text``."""
         return term_frequency(F.col("text"), self.topic.counted_terms)
 
-    def fetch_texts(self, **measures: Column) -> DataFrame:
-        """Every page with its text, or measures of it, or the reason why it has none."""
-        return fetch.fetch_text(self.pages, self.wet.records, **measures)
+    def with_keyword(self, texts: DataFrame) -> DataFrame:
+        """Add the ``keywords`` of each ``text``."""
+        return with_keyword(texts, self.stop_words, self.keyword_words, self.keyword_window)
 
-    def texts(self) -> DataFrame:
-        """The pages that have a ``text``."""
-        return fetch.kept(self.fetch_texts())
+    def fetch_texts(self, *steps: fetch.TextStep, **measures: Column) -> DataFrame:
+        """Every page with its text, or what steps and measures make of it, or why it has none.
+
+        Steps may be costly, so records that no page asks for are filtered out before them.
+        """
+        if steps:
+            self.keep_pages()
+            wet_file = sibling_path(F.col("warc_filename"), "wet").alias("path")
+            steps = (fetch.only_wanted(self.pages.select(wet_file, "url")), *steps)
+        measured = self.wet.read(lambda records: fetch.measure_texts(records, *steps, **measures))
+        return fetch.fetch_text(self.pages, measured)
+
+    def texts(self, *steps: fetch.TextStep, **measures: Column) -> DataFrame:
+        """Those of :meth:`fetch_texts` that have a text."""
+        return fetch.kept(self.fetch_texts(*steps, **measures))
 
     def frequencies(self) -> DataFrame:
         """The pages that have a text, with its ``word_frequency``."""
-        return fetch.kept(self.fetch_texts(word_frequency=self.frequency))
+        return self.texts(word_frequency=self.frequency)
 
     def fetch_metadata(self) -> DataFrame:
         """Every page with its parsed metadata, or the reason why it has none."""
-        return fetch.fetch_metadata(self.pages, self.wat.records)
+        return fetch.fetch_metadata(self.pages, self.wat.read(fetch.parse_metadata))
 
     @cached_property
     def metadata(self) -> DataFrame:
         """:meth:`fetch_metadata`, parsed once for jobs that read it several times."""
         return materialize(self.fetch_metadata())
 
-    @cached_property
-    def links(self) -> DataFrame:
-        """The links in :attr:`metadata`, each with its page's ``n_rows``."""
-        return extract_links(fetch.kept(self.metadata), "n_rows")
-
     def publish(self, dataset: Dataset, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the stored result of this study's crawls, and read them back."""
         self.store.replace(dataset, rows, self._covered_crawls())
@@ -180,9 +200,10 @@ class Study:
     def publish_fetched(self, job: str, dataset: Dataset, fetched: DataFrame) -> DataFrame:
         """Publish one row per topic row of a text fetch that succeeded, and report on the rest."""
         fetched = materialize(fetched)
+        found = fetch.kept(fetched)
         rows, _ = run_together(
             self.spark,
-            lambda: self.publish(dataset, repeat_rows(fetch.kept(fetched))),
+            lambda: self.publish(dataset, repeat_rows(found, counts=found)),
             lambda: self.report_fetch(job, fetched, self.wet),
         )
         return rows
@@ -192,22 +213,12 @@ class Study:
         dropped = fetched.withColumnRenamed("drop_reason", "reason").dropna(subset=["reason"])
         return self.publish(dropped_pages(job), dropped)
 
-    def _packed_records(self, wanted: DataFrame, may_match: Column) -> RecordSource:
-        unpacked = read_records(self.tables.archives.transform(key_filter(wanted.distinct())))
-        useful = unpacked.where(may_match | F.col("damage").isNotNull())
-        records = materialize(useful.select("path", "ordinal", "target_uri", "payload", "damage"))
-        damage = records.select("path", "damage").dropna()
-        files = self.tables.archives.select("path").join(damage, "path", "left")
-        return RecordSource(records, files)
+    @cached_property
+    def _stored_pages(self) -> DataFrame:
+        return materialize(selection.distinct_pages(self.rows))
 
-    def _table_records(self, kind: str, wanted: DataFrame, may_match: Column) -> RecordSource:
-        table = self.tables.read(f"{kind}_records")
-        if self.crawls is not None:
-            # Paths begin with their crawl, so this range lets Parquet skip the other crawls' data.
-            first, last = wanted.agg(F.min("path"), F.max("path")).first()
-            table = table.where(F.col("path").between(first, last))
-        files = table.select("path").distinct().withColumn("damage", F.lit(None).cast("string"))
-        return RecordSource(table.where(may_match), files)
+    def _in_sample(self, url: Column) -> Column:
+        return selection.in_sample(url, *self.sample) if self.sample else F.lit(True)
 
     def _covered_crawls(self) -> Iterator[str]:
         if self.crawls is not None:

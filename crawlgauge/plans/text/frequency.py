@@ -1,7 +1,7 @@
 """Term frequency: how much a text speaks of a topic."""
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -126,12 +126,9 @@ def multi_topic_word_frequency(spark: SparkSession, data_dir: str, **options) ->
     on_some_topic = reduce(
         or_, (topic.matches_url(F.col("target_uri")) for topic in topics.values()), F.lit(False)
     )
-    fetched = fetch.fetch_text(
-        pages,
-        study.record_source("wet", pages, on_some_topic).records,
-        hits=bind(F.lower("text"), hits_by_topic),
-        pieces=space_pieces(F.col("text")),
-    )
+    measures = {"hits": bind(F.lower("text"), hits_by_topic), "pieces": space_pieces(F.col("text"))}
+    source = study.record_source("wet", pages, on_some_topic)
+    fetched = fetch.fetch_text(pages, source.read(partial(fetch.measure_texts, **measures)))
     n_hits = F.col("hits")[F.col("topic")]
     return (
         fetch.kept(fetched)

@@ -7,17 +7,16 @@ split, so the unit of parallelism is the file. A damaged file never stops a job.
 """
 
 import io
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import BinaryIO
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from crawlgauge.functions.text import substring_hits
 from crawlgauge.sources import warc
 from crawlgauge.sources.folders import arrow_file_system
 from crawlgauge.sources.workspace import materialize
@@ -32,10 +31,25 @@ SPREAD_FOLDER_LEVELS = 4
 CRAWL_NAME = r"CC-MAIN-\d{4}-\d{2}"
 
 _FILE_COLUMNS = ("content", "root")
+_SLICE_COLUMNS = (
+    "path string, offset int, url string, rec_type string, target_uri string, payload binary"
+)
 
 
-def list_archive_folder(spark: SparkSession, root: str) -> DataFrame:
-    """``(path, crawl, root)`` of every ``.gz`` file under a folder or URI, even an empty one."""
+def crawl_of(path: Column) -> Column:
+    """The crawl that a path names, or null."""
+    return F.regexp_substr(path, F.lit(CRAWL_NAME))
+
+
+def list_archive_folder(
+    spark: SparkSession, root: str, crawls: Sequence[str] | None = None
+) -> DataFrame:
+    """``(path, crawl, root)`` of every ``.gz`` file under a folder or URI, even an empty one.
+
+    With ``crawls``, the folders and files that name another crawl are passed over.
+    """
+    named = crawl_of(F.col("path"))
+    is_wanted = F.lit(True) if crawls is None else named.isNull() | named.isin(list(crawls))
 
     def descend(entries: DataFrame, recursive: bool) -> DataFrame:
         def children(entry: dict) -> Iterator[dict]:
@@ -52,9 +66,9 @@ def list_archive_folder(spark: SparkSession, root: str) -> DataFrame:
 
     entries = spark.range(1).select(F.lit("").alias("path"), F.lit(False).alias("is_file"))
     for level in range(SPREAD_FOLDER_LEVELS + 1):
-        entries = descend(entries, recursive=level == SPREAD_FOLDER_LEVELS)
+        entries = descend(entries, recursive=level == SPREAD_FOLDER_LEVELS).where(is_wanted)
     files = entries.where(F.col("is_file") & F.col("path").endswith(".gz"))
-    crawl = F.coalesce(F.regexp_substr("path", F.lit(CRAWL_NAME)), F.lit("unknown"))
+    crawl = F.coalesce(named, F.lit("unknown"))
     return materialize(files.select("path", crawl.alias("crawl"), F.lit(root).alias("root")))
 
 
@@ -109,47 +123,61 @@ def read_slices(files: DataFrame) -> DataFrame:
                 record = _only_record(stream.read_at(length, offset)) if inside else {}
                 yield {"path": file["path"]} | wanted | record
 
-    schema = StructType.fromDDL(
-        "path string, offset int, url string, rec_type string, target_uri string, payload binary"
+    return _flat_map(_spread(files), cut, StructType.fromDDL(_SLICE_COLUMNS))
+
+
+def read_cut_slices(slices: DataFrame) -> DataFrame:
+    """As :func:`read_slices`, for rows of ``path, offset, url`` and the slice's own ``bytes``."""
+    return _flat_map(
+        slices,
+        lambda one: [one | _only_record(one.pop("bytes") or b"")],
+        StructType.fromDDL(_SLICE_COLUMNS),
     )
-    return _flat_map(_spread(files), cut, schema)
 
 
 def read_lines(files: DataFrame) -> DataFrame:
-    """The raw ``line``s of the files up to any damage, ordered by ``block`` and ``position``."""
-    blocks = _line_blocks(files).where(F.col("damage").isNull())
-    lines = F.regexp_extract_all(
-        F.make_valid_utf8("text"), F.lit(r"(?!\z)([^\r\n]*+)(?:\r\n|\r|\n)?"), 1
+    """``(path, line_number, line, damage)``: the raw lines of the files, numbered from 1.
+
+    A damaged file gives all lines of the members before the damage, and then a row of only the next
+    number and the reason.
+    """
+    text = F.make_valid_utf8(F.col("payload").cast("string"))
+    lines = F.regexp_extract_all(text, F.lit(r"(?!\z)([^\r\n]*+)(?:\r\n|\r|\n)?"), 1)
+    number = F.col("n_before") + F.zeroifnull("position") + 1
+    return (
+        _line_blocks(files)
+        .select("path", "n_before", "damage", F.posexplode_outer(lines).alias("position", "line"))
+        .select("path", number.alias("line_number"), "line", "damage")
     )
-    return blocks.select("path", "block", F.posexplode(lines).alias("position", "line"))
 
 
 def count_lines(files: DataFrame) -> DataFrame:
     """``(path, n_lines, damage)``. A line ends at CRLF, LF or CR; damage makes the count null."""
-    text = F.col("text")
-    endings = substring_hits(text, "\n") + substring_hits(text, "\r") - substring_hits(text, "\r\n")
-    unended = (text != "") & ~text.endswith("\n") & ~text.endswith("\r")
-    totals = (
-        _line_blocks(files)
-        .groupBy("path")
-        .agg(F.sum(endings + unended.cast("int")).alias("n_lines"), F.max("damage").alias("damage"))
-    )
-    return totals.withColumn("n_lines", F.when(F.col("damage").isNull(), F.col("n_lines")))
+
+    def count(file: dict) -> Iterator[dict]:
+        with _open(file) as stream:
+            try:
+                blocks = warc.line_blocks(warc.unchecked_pieces(stream))
+                yield file | {"n_lines": sum(map(warc.count_lines, blocks))}
+            except warc.DamagedArchive as damage:
+                yield file | {"damage": str(damage)}
+
+    counts = _read_files(files, count, "n_lines bigint, damage string")
+    return counts.select("path", "n_lines", "damage")
 
 
 def _line_blocks(files: DataFrame) -> DataFrame:
     def inflate(file: dict) -> Iterator[dict]:
-        # Block 0 is empty. It gives a file without content a row too.
-        yield file | {"block": 0, "payload": b""}
+        n_before = 0
         with _open(file) as stream:
             try:
-                for number, block in enumerate(warc.line_blocks(stream), start=1):
-                    yield file | {"block": number, "payload": block}
+                for block in warc.line_blocks(warc.members(stream)):
+                    yield file | {"n_before": n_before, "payload": block}
+                    n_before += warc.count_lines(block)
             except warc.DamagedArchive as damage:
-                yield file | {"damage": str(damage)}
+                yield file | {"n_before": n_before, "damage": str(damage)}
 
-    blocks = _read_files(files, inflate, "block int, payload binary, damage string")
-    return blocks.withColumn("text", F.col("payload").cast("string"))
+    return _read_files(files, inflate, "n_before bigint, payload binary, damage string")
 
 
 def _only_record(packed: bytes) -> dict:

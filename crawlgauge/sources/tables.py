@@ -13,7 +13,8 @@ from crawlgauge.sources.archives import list_archive_folder
 from crawlgauge.sources.schemas import SCHEMAS
 
 # The most rows that a job takes as settings (crawl names, word lists, rules) or puts in a report.
-MAX_SMALL_ROWS = 100_000
+MAX_SMALL_ROWS_SETTING = "spark.crawlgauge.maxSmallRows"
+DEFAULT_MAX_SMALL_ROWS = 1_000_000
 
 
 class SchemaMismatch(ValueError):
@@ -22,9 +23,10 @@ class SchemaMismatch(ValueError):
 
 def collect_small(rows: DataFrame, what: str) -> list[Row]:
     """Fetch rows whose number doesn't grow with the crawls' size, and check that it is small."""
-    fetched = rows.take(MAX_SMALL_ROWS + 1)
-    if len(fetched) > MAX_SMALL_ROWS:
-        raise ValueError(f"{what} must have at most {MAX_SMALL_ROWS} rows")
+    limit = int(rows.sparkSession.conf.get(MAX_SMALL_ROWS_SETTING, str(DEFAULT_MAX_SMALL_ROWS)))
+    fetched = rows.take(limit + 1)
+    if len(fetched) > limit:
+        raise ValueError(f"{what} has over {limit} rows; see {MAX_SMALL_ROWS_SETTING}")
     return fetched
 
 
@@ -69,6 +71,7 @@ class CrawlTables:
         crawls: limits the index and the crawl list to these crawls; by default all count.
         index_dir: an index in ``crawl=/subset=`` folders, used in place of ``crawl_index``.
         archive_dir: a folder of packed files, used in place of ``archive_files``.
+        records_dir: the folder of ``wet_records`` and ``wat_records``, if it is another one.
     """
 
     spark: SparkSession
@@ -76,11 +79,14 @@ class CrawlTables:
     crawls: Sequence[str] | None = None
     index_dir: str | None = None
     archive_dir: str | None = None
+    records_dir: str | None = None
 
     def path(self, name: str) -> str:
         """Where a table lies."""
         if name == "crawl_index" and self.index_dir:
             return self.index_dir
+        if name.endswith("_records") and self.records_dir:
+            return f"{self.records_dir}/{name}.parquet"
         return f"{self.data_dir}/{name}.parquet"
 
     def read(self, name: str) -> DataFrame:
@@ -107,12 +113,13 @@ class CrawlTables:
             return value_table(self.spark, "crawl", self.studied_crawls)
         return self.read("crawl_list").select("crawl")
 
-    @cached_property
-    def archives(self) -> DataFrame:
-        """The packed files, in the form that :mod:`crawlgauge.sources.archives` reads."""
+    def archives(self, crawls: Sequence[str] | None = None) -> DataFrame:
+        """The packed files of some or all crawls, in the form that the archive readers take."""
         if self.archive_dir:
-            return list_archive_folder(self.spark, self.archive_dir)
-        return self.read("archive_files").select("path", "crawl", "content")
+            files = list_archive_folder(self.spark, self.archive_dir, crawls)
+        else:
+            files = self.read("archive_files").select("path", "crawl", "content")
+        return files if crawls is None else files.where(F.col("crawl").isin(list(crawls)))
 
     @cached_property
     def studied_crawls(self) -> list[str]:

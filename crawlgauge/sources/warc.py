@@ -15,32 +15,53 @@ class DamagedArchive(Exception):
 
 def records(stream: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
     """Each record's headers, by lower-cased name, and its payload."""
-    pieces = []
     is_empty = True
-    for piece, ends_member in _inflate(stream):
+    for member in members(stream):
         is_empty = False
-        pieces.append(piece)
-        if ends_member:
-            yield _split_record(b"".join(pieces))
-            pieces = []
+        yield _split_record(member)
     if is_empty:
         raise DamagedArchive("empty")
 
 
-def line_blocks(stream: BinaryIO) -> Iterator[bytes]:
-    """The decompressed file in non-empty blocks that never divide a line or a CRLF."""
-    pending = bytearray()
-    searched = 0
-    for piece, _ in _inflate(stream):
-        pending += piece
-        if len(pending) >= BLOCK_BYTES:
-            end = max(pending.rfind(b"\n", searched), pending.rfind(b"\r", searched, -1)) + 1
-            if end:
-                yield bytes(pending[:end])
-                del pending[:end]
-            searched = max(len(pending) - 1, 0)
+def members(stream: BinaryIO) -> Iterator[bytes]:
+    """The content of each gzip member, once its checksum has proved right."""
+    held = []
+    for piece, ends_member in _inflate(stream):
+        held.append(piece)
+        if ends_member:
+            yield b"".join(held)
+            held = []
+
+
+def unchecked_pieces(stream: BinaryIO) -> Iterator[bytes]:
+    """The decompressed file in small pieces, the last of which may be of a damaged member."""
+    return (piece for piece, _ in _inflate(stream))
+
+
+def line_blocks(pieces: Iterator[bytes]) -> Iterator[bytes]:
+    """All pieces before any damage, in non-empty blocks that never divide a line or a CRLF."""
+    pending, searched, damage = bytearray(), 0, None
+    try:
+        for piece in pieces:
+            pending += piece
+            if len(pending) >= BLOCK_BYTES:
+                end = max(pending.rfind(b"\n", searched), pending.rfind(b"\r", searched, -1)) + 1
+                if end:
+                    yield bytes(pending[:end])
+                    del pending[:end]
+                searched = max(len(pending) - 1, 0)
+    except DamagedArchive as error:
+        damage = error
     if pending:
         yield bytes(pending)
+    if damage:
+        raise damage
+
+
+def count_lines(block: bytes) -> int:
+    """The lines of a non-empty block. One ends at CRLF, LF, CR or the block's end."""
+    endings = block.count(b"\n") + block.count(b"\r") - block.count(b"\r\n")
+    return endings + (not block.endswith((b"\n", b"\r")))
 
 
 def _inflate(stream: BinaryIO) -> Iterator[tuple[bytes, bool]]:

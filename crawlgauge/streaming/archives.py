@@ -3,16 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crawlgauge.functions.urls import sibling_path
 from crawlgauge.operators import fetch
 from crawlgauge.operators.importance import sum_by_keyword
-from crawlgauge.operators.keywords import with_keyword
-from crawlgauge.operators.skew import key_filter
+from crawlgauge.operators.skew import keep_keys
 from crawlgauge.plans.study import Study
 from crawlgauge.sources.archives import read_records
 from crawlgauge.sources.batch_table import BatchTable, summed_by
-from crawlgauge.sources.workspace import cached, materialize
+from crawlgauge.sources.workspace import cached
 from crawlgauge.streaming.feed import Feed
+from crawlgauge.streaming.pages import PagesByFile
 
 _RECORD_COLUMNS = (
     "path string, crawl string, ordinal int, rec_type string, target_uri string,"
@@ -66,16 +65,18 @@ def follow_keyword_importance(
     folder = study.store.path("live/keyword_importance")
     columns = "crawl string, keywords string, n_pages bigint, importance double"
     table = BatchTable(spark, f"{folder}/importance", columns, summed_by("crawl", "keywords"))
-    pages, stop_words = materialize(study.pages), study.stop_words
-    wet_file = sibling_path(F.col("warc_filename"), "wet").alias("path")
-    only_wanted = key_filter(materialize(pages.select(wet_file).distinct()))
-    on_topic = study.topic.matches_url(F.col("target_uri"))
+    pages_by_file = PagesByFile(study.rows)
 
-    def add(number: int, files: DataFrame) -> None:
-        records = read_records(only_wanted(files)).where(on_topic)
-        texts = fetch.kept(fetch.fetch_text(pages, records))
-        described = with_keyword(texts, stop_words).withColumn("word_frequency", study.frequency)
-        table.commit(number, sum_by_keyword(described))
+    def add(number: int, batch: DataFrame) -> None:
+        with cached(batch) as files:
+            pages = pages_by_file.of(files)
+            measured = fetch.measure_texts(
+                read_records(keep_keys(files, pages.select("path").distinct())).drop("damage"),
+                fetch.only_wanted(pages.select("path", "url")),
+                study.with_keyword,
+                word_frequency=study.frequency,
+            )
+            table.commit(number, sum_by_keyword(fetch.kept(fetch.fetch_text(pages, measured))))
 
     feed.run(feed.read(study.tables, "archive_files").select("path", "content"), folder, add)
     return table.read()

@@ -1,12 +1,9 @@
 """Frequencies and link counts that follow text and metadata records as they arrive."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crawlgauge.functions.text import decode_text
-from crawlgauge.functions.urls import sibling_path
 from crawlgauge.operators.fetch import response_metadata
 from crawlgauge.operators.graph import vertex_key
 from crawlgauge.operators.links import extract_links
@@ -15,6 +12,7 @@ from crawlgauge.plans.study import Study
 from crawlgauge.sources.batch_table import BatchTable, latest_by, summed_by
 from crawlgauge.sources.workspace import cached, materialize
 from crawlgauge.streaming.feed import Feed, first_arrivals
+from crawlgauge.streaming.pages import PagesByFile
 
 RECORD_KEY = ["path", "url"]
 
@@ -41,19 +39,17 @@ def follow_word_frequency(
         "path string, ordinal int, url string, payload binary",
         latest_by("path", "ordinal"),
     )
-    wet_file = sibling_path(F.col("warc_filename"), "wet").alias("path")
-    pages = materialize(study.pages.select(*PAGE_KEY, wet_file))
+    pages_by_file = PagesByFile(study.rows)
 
     def merge(number: int, batch: DataFrame) -> None:
         with cached(batch) as records:
-            lowest = _lowest_ordinal(records, RECORD_KEY).join(pages, RECORD_KEY)
-            rejects = records.where(F.col("payload").isNotNull()).distinct()
-            frequencies.commit(number, lowest)
-            undecodable.commit(number, rejects.join(pages, RECORD_KEY, "left_semi"))
+            wanted = materialize(records.distinct().join(pages_by_file.of(records), RECORD_KEY))
+        frequencies.commit(number, _lowest_ordinal(wanted))
+        undecodable.commit(number, wanted.where(F.col("payload").isNotNull()))
 
     measured = (
         feed.read(study.tables, "wet_records")
-        .where(study.topic.matches_url(F.col("target_uri")))
+        .where(study.may_want_record)
         .withColumn("text", decode_text(F.col("payload")))
         .select(
             "path",
@@ -86,8 +82,8 @@ def follow_inlink_counts(spark: SparkSession, data_dir: str, *, feed: Feed, **op
     return table.read()
 
 
-def _lowest_ordinal(rows: DataFrame, key: Sequence[str] = PAGE_KEY) -> DataFrame:
-    return rows.groupBy(*key).agg(
+def _lowest_ordinal(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*PAGE_KEY).agg(
         F.min("ordinal").alias("ordinal"),
         F.min_by("word_frequency", "ordinal").alias("word_frequency"),
     )

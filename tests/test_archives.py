@@ -2,7 +2,6 @@
 
 import gzip
 import hashlib
-import re
 import shutil
 from pathlib import Path
 
@@ -10,17 +9,18 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from crawlgauge.operators import fetch
+from crawlgauge.operators import fetch, skew
 from crawlgauge.plans.archives import analyses, inventory, unpacking
 from crawlgauge.plans.datasets import dropped_pages
 from crawlgauge.plans.definitions import definition
+from crawlgauge.plans.study import Study
 from crawlgauge.plans.text.frequency import word_frequency
 from crawlgauge.sources import archives, warc
 from crawlgauge.sources.results import ResultStore
 from crawlgauge.sources.tables import CrawlTables
 from tests import plain
 from tests.compare import assert_matches_sql, assert_same_rows
-from tests.corpus import FIRST, Corpus, file_path, news_url, pack, record, write_table
+from tests.corpus import FIRST, SECOND, Corpus, file_path, news_url, pack, record, write_table
 
 GOOD = record("é".encode(), "u")
 
@@ -81,7 +81,7 @@ def test_lines_end_at_crlf_lf_or_cr_even_across_members(spark, monkeypatch, bloc
         "mixed": pack(b"a\r", b"\nb\r", b"\r\n\n", b"c", b"c\xff\n\xe2\nrest"),
         "nothing": gzip.compress(b""),
         "empty": b"",
-        "cut": pack(b"a")[:-1],
+        "cut": pack(b"a\nb", b"c\nd", b"lost\n")[:-1],
     }
     files = spark.createDataFrame(list(contents.items()), ["path", "content"])
     counts = [
@@ -91,8 +91,9 @@ def test_lines_end_at_crlf_lf_or_cr_even_across_members(spark, monkeypatch, bloc
         ("cut", None, "cut_off"),
     ]
     assert_same_rows(archives.count_lines(files), counts)
-    lines = [row.line for row in archives.read_lines(files).orderBy("block", "position").collect()]
-    assert lines == ["a", "b", "", "", "cc\ufffd", "\ufffd", "rest"]
+    lines = {"mixed": ["a", "b", "", "", "cc\ufffd", "\ufffd", "rest"], "cut": ["a", "bc", "d"]}
+    expected = [(path, *line, None) for path in lines for line in enumerate(lines[path], start=1)]
+    assert_same_rows(archives.read_lines(files), [*expected, ("cut", 4, None, "cut_off")])
 
 
 def test_sample_records_and_lines_match_brute_force(spark, sample_dir):
@@ -106,19 +107,20 @@ def test_sample_records_and_lines_match_brute_force(spark, sample_dir):
         members, broken = plain.gzip_members(file["content"])
         own = b"".join(members).splitlines()
         counts.append((path, None if broken else len(own)))
-        lines += [(path, line.decode(errors="ignore")) for line in own if not broken]
+        texts = [line.decode(errors="ignore") for line in own] + [None] * broken
+        lines += [(path, *line) for line in enumerate(texts, start=1)]
     assert_same_rows(inventory.archive_records(spark, sample_dir), records)
     assert_same_rows(inventory.archive_line_counts(spark, sample_dir), counts)
-    found = inventory.archive_lines(spark, sample_dir).collect()
-    sound_files = {path for path, count in counts if count is not None}
-    readable = [(r.path, re.sub("\ufffd", "", r.line)) for r in found if r.path in sound_files]
-    assert_same_rows(readable, lines)
+    readable = F.replace("line", F.lit("\ufffd"))
+    found = inventory.archive_lines(spark, sample_dir).select("path", "line_number", readable)
+    assert_same_rows(found, lines)
 
 
 @pytest.mark.parametrize("in_folder", [False, True])
 def test_a_response_is_found_only_by_its_exact_slice(spark, tmp_path, monkeypatch, in_folder):
     monkeypatch.setattr(fetch, "SLICES_PER_READ", 2)
     monkeypatch.setattr(fetch, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(fetch, "FILE_BLOCK_BYTES", 1 << 20)
     url = news_url("a")
     response, request = (pack(record(b"HTTP", url, kind)) for kind in ("response", "request"))
     n = len(response)
@@ -151,7 +153,10 @@ def test_a_response_is_found_only_by_its_exact_slice(spark, tmp_path, monkeypatc
     assert_same_rows(found, expected)
 
 
-def test_sample_responses_match_brute_force(spark, sample_dir):
+@pytest.mark.parametrize("max_broadcast", [0, 1 << 30])
+def test_sample_responses_match_brute_force(spark, sample_dir, monkeypatch, max_broadcast):
+    monkeypatch.setattr(fetch, "MAX_BROADCAST_BYTES", max_broadcast)
+    monkeypatch.setattr(fetch, "FILE_BLOCK_BYTES", 300)
     files = {file["path"]: file["content"] for file in rows_of(sample_dir, "archive_files")}
     expected = set()
     for row in rows_of(sample_dir, "crawl_index"):
@@ -242,3 +247,37 @@ def test_unpacking_stores_every_sound_record(spark, sample_dir, tmp_path, in_fol
         assert_same_rows(stored.select("crawl", "path", "ordinal", date, payload), expected)
         totals = [sum(column) for column in zip(*(row[2:] for row in account if row.kind == kind))]
         assert totals == [len(own), sum(damaged for *_, damaged in own), len(expected)]
+
+
+def test_unpacked_tables_serve_other_jobs_and_follow_a_rerun(spark, tmp_path):
+    url, output_dir = news_url("a"), str(tmp_path / "out")
+    for number, (content, expected) in enumerate(
+        [(pack(record(b"covid news", url)), [(FIRST, url, 0.5)]), (b"made-up damage", [])]
+    ):
+        corpus = Corpus()
+        corpus.capture(url)
+        corpus.archive(file_path(FIRST, "wet"), content)
+        data_dir = corpus.write(tmp_path / str(number))
+        (account,) = unpacking.unpack_archives(spark, data_dir, output_dir=output_dir).collect()
+        stored = CrawlTables(spark, output_dir).read("wet_records")
+        assert account.n_records == stored.count() == len(expected)
+        assert_same_rows(word_frequency(spark, data_dir, records_dir=output_dir), expected)
+
+
+@pytest.mark.parametrize("max_keys", [0, 100])
+def test_only_named_files_are_unpacked_into_measures(spark, tmp_path, monkeypatch, max_keys):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_KEYS", max_keys)
+    corpus, url = Corpus(), news_url("a")
+    for number in range(3):
+        corpus.archive(file_path(FIRST, "wet", number), pack(record(b"covid", url)))
+    for number in (0, 2):
+        corpus.capture(url, file=number)
+    study = Study(spark, corpus.write(tmp_path), packed=True)
+    measured = study.wet.read(lambda records: fetch.measure_texts(records, value=study.frequency))
+    assert_same_rows(measured, [(file_path(FIRST, "wet", n), url, 0, True, 1.0) for n in (0, 2)])
+
+
+def test_a_listing_passes_over_other_crawls(spark, tmp_path):
+    folder = write_files(tmp_path, {file_path(crawl): b"" for crawl in (FIRST, SECOND)})
+    listed = archives.list_archive_folder(spark, folder, [SECOND])
+    assert_same_rows(listed.select("path"), [(file_path(SECOND),)])

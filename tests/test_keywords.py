@@ -141,3 +141,20 @@ def test_each_phrase_is_the_best_one_unlike_those_before_it(spark, max_words):
             assert left[phrase] == pytest.approx(row.score) == min(left.values())
             left = {other: score for other, score in left.items() if not too_similar(phrase, other)}
         assert len(chosen) == 4 or not left
+
+
+def test_the_stored_keyword_follows_the_window_and_may_be_a_phrase(spark, tmp_path):
+    corpus = Corpus()
+    for number, text in enumerate(random_texts(40)):
+        corpus.page(news_url(str(number)), text)
+    data_dir = corpus.write(tmp_path)
+    words = extraction.page_keyword_scores(spark, data_dir, k=1, window=3).collect()
+    phrases = extraction.page_key_phrases(spark, data_dir, k=1, max_words=2, window=3).collect()
+
+    def stored(**options):
+        return dict(extraction.page_keywords(spark, data_dir, **options).drop("crawl").collect())
+
+    best_words = {row.url: row.keywords for row in words}
+    assert stored(keyword_window=3) == best_words != stored()
+    best = {row.url: row[-2] for row in sorted(words + phrases, key=lambda row: -row.score)}
+    assert stored(keyword_window=3, keyword_words=2) == best != best_words

@@ -8,13 +8,16 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from crawlgauge.operators import ordering, skew
+from crawlgauge.operators import fetch, ordering, pagerank, skew
+from crawlgauge.operators.validation import find_faults
 from crawlgauge.plans.emotions.labelling import keyword_emotions
-from crawlgauge.plans.links.structure import page_degrees
+from crawlgauge.plans.links.structure import page_degrees, pruned_edges
 from crawlgauge.plans.study import Study
+from crawlgauge.sources.tables import MAX_SMALL_ROWS_SETTING, collect_small
 from crawlgauge.sources.workspace import shared_folder
+from crawlgauge.streaming.pages import PagesByFile
 from tests.compare import assert_same_rows
-from tests.corpus import SECOND
+from tests.corpus import FIRST, SECOND, Corpus, file_path, news_url
 
 UNMERGED_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
@@ -28,6 +31,10 @@ def plan(capsys):
     return explain
 
 
+def shuffled_columns(formatted_plan):
+    return " ".join(re.findall(r"\) Exchange\nInput.*", formatted_plan))
+
+
 def largest_task_share(rows):
     sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
     return max(sizes) / sum(sizes)
@@ -41,9 +48,72 @@ def test_frequencies_prune_their_scans_and_shuffle_no_text(spark, odd_dir, plan)
     assert shuffled and not any(re.search("payload|text", columns) for columns in shuffled)
 
 
-def test_choosing_crawls_prunes_the_record_scan(spark, odd_dir, plan):
-    text = plan(Study(spark, odd_dir, crawls=[SECOND]).frequencies())
+@pytest.mark.parametrize("packed", [False, True])
+@pytest.mark.parametrize("kind", ["wet", "wat"])
+def test_choosing_crawls_prunes_the_record_scan(spark, odd_dir, plan, kind, packed):
+    text = plan(getattr(Study(spark, odd_dir, crawls=[SECOND], packed=packed), kind).records)
     assert f"GreaterThanOrEqual(path,crawl-data/{SECOND}/" in text
+    assert f"EqualTo(crawl,{SECOND})" in text and f"StringEndsWith(path,.{kind}.gz)" in text
+
+
+def test_a_row_may_name_the_file_of_another_crawl(spark, tmp_path):
+    corpus, url = Corpus(), news_url("a")
+    corpus.capture(url, SECOND, warc_filename=file_path(FIRST))
+    corpus.text(url, "covid", FIRST)
+    found = Study(spark, corpus.write(tmp_path), crawls=[SECOND]).frequencies()
+    assert_same_rows(found.select("crawl", "word_frequency"), [(SECOND, 1.0)])
+
+
+def test_keywords_and_emotions_shuffle_no_text(spark, odd_dir, plan):
+    carried = re.findall(r"partial_min_by\((\w+)#", plan(keyword_emotions(spark, odd_dir)))
+    assert set(carried) == {"_decodes", "keywords", "emotion"}
+
+
+def test_a_sample_is_drawn_before_records_are_parsed(spark, odd_dir, plan):
+    text = plan(Study(spark, odd_dir, sample=(0.5, 0)).fetch_metadata(), "simple")
+    assert re.search(r"from_json(.*\n)+.*Filter .*md5\(.*target_uri", text)
+
+
+def test_ranking_sorts_no_edges_and_moves_no_vertices_by_crawl(spark, odd_dir, plan, monkeypatch):
+    edges, stored = pruned_edges(Study(spark, odd_dir)), []
+
+    def note_and_store(rows):
+        stored.append(rows)
+        return rows.checkpoint()
+
+    monkeypatch.setattr(pagerank, "materialize", note_and_store)
+    scaling = plan(pagerank.rank(edges), "simple")
+    assert "BroadcastHashJoin" in scaling and scaling.count("Exchange hashpartitioning") == 1
+    assert "Sort" not in plan(stored[-1], "simple")
+
+
+def test_validation_filters_rows_before_it_shuffles_them_whole(spark, odd_dir, plan):
+    tables = Study(spark, odd_dir).tables
+    text = plan(find_faults(tables.index, tables.read("crawl_list")), "simple")
+    below_shuffle = re.split("Exchange", re.split(r"Exchange .*url_host_name", text)[1])[0]
+    assert re.search(r"Filter .*warc_record_length", below_shuffle)
+
+
+def test_many_requests_shuffle_no_whole_files(spark, odd_dir, plan, monkeypatch):
+    monkeypatch.setattr(fetch, "MAX_BROADCAST_BYTES", -1)
+    tables = Study(spark, odd_dir).tables
+    shuffled = shuffled_columns(plan(fetch.fetch_responses(tables.index, tables.archives())))
+    assert shuffled and "content" not in shuffled
+
+
+def test_a_batch_reads_only_the_pages_of_its_files(spark, odd_dir, plan):
+    batch = spark.createDataFrame([(file_path(SECOND, "wet"),)], ["path"])
+    pages = PagesByFile(Study(spark, odd_dir).rows)
+    assert "EqualTo(bucket," in plan(pages.of(batch))
+    assert_same_rows(pages.of(batch).select("crawl"), [(SECOND,)] * 2)
+    assert pages.of(batch.limit(0)).isEmpty()
+
+
+def test_the_limit_on_small_tables_is_a_setting(spark, configure):
+    configure({MAX_SMALL_ROWS_SETTING: "3"})
+    assert len(collect_small(spark.range(3), "a list")) == 3
+    with pytest.raises(ValueError, match=MAX_SMALL_ROWS_SETTING):
+        collect_small(spark.range(4), "a list")
 
 
 def test_expensive_steps_run_once(spark, odd_dir, plan):
@@ -86,10 +156,14 @@ def test_wide_rows_are_shuffled_only_if_one_is_hot(spark, plan, n_rows, shuffles
     assert repeated.count() == 2 * n_rows
 
 
-def test_too_many_keys_are_not_broadcast(spark):
-    rows, wanted = spark.range(10), spark.range(3)
-    assert rows.transform(skew.key_filter(wanted)).count() == 3
-    assert rows.transform(skew.key_filter(wanted, max_keys=2)) is rows
+def test_a_key_filter_of_bounded_size_loses_no_key(spark, monkeypatch):
+    rows, wanted = spark.range(10_000), spark.range(500)
+    assert_same_rows(rows.transform(skew.key_filter(wanted)), wanted)
+    monkeypatch.setattr(skew, "FILTER_WORDS", 64)
+    monkeypatch.setattr(skew, "MAX_BROADCAST_KEYS", 0)
+    passed = {row.id for row in rows.transform(skew.key_filter(wanted)).collect()}
+    assert set(range(500)) < passed and len(passed) < 1500
+    assert_same_rows(skew.keep_keys(rows, wanted), wanted)
 
 
 def test_numbering_and_medians_hold_across_ranges(spark, configure):

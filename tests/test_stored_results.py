@@ -158,12 +158,15 @@ def test_a_stopped_backfill_resumes_without_redoing_work(spark, data_dir, store)
     assert files_in(finished) == before
 
 
-def test_an_unreadable_crawl_does_not_stop_the_analysis(spark, data_dir, store):
-    index_dir = store.path("index")
-    write_index_layout(CrawlTables(spark, data_dir).index, index_dir)
+@pytest.mark.parametrize("damaged", ["index/crawl={}/subset=warc", "wet_records.parquet/crawl={}"])
+def test_an_unreadable_crawl_does_not_stop_the_analysis(spark, data_dir, store, damaged):
+    tables = CrawlTables(spark, data_dir)
+    folders = {"index_dir": store.path("index"), "records_dir": store.root}
+    write_index_layout(tables.index, folders["index_dir"])
+    store.replace(datasets.WET_RECORDS, tables.read("wet_records"), None)
     # Made-up damage: one crawl's folder gets a file that isn't Parquet.
-    Path(index_dir, f"crawl={SECOND}/subset=warc/broken.parquet").write_bytes(b"not Parquet at all")
-    result = analyze_crawls(spark, data_dir, index_dir=index_dir, output_dir=store.root)
+    Path(store.root, damaged.format(SECOND), "broken.parquet").write_bytes(b"not Parquet at all")
+    result = analyze_crawls(spark, data_dir, output_dir=store.root, **folders)
     expected = [(FIRST, "masks", 1, 0.5), (FIRST, "grief", 1, 0.5), (LAST, "schools", 1, 0.0)]
     assert_same_rows(result, expected)
     status = {row["crawl"]: row for row in read_report(store.root, "analysis_status")}
