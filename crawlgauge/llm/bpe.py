@@ -19,7 +19,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crawlgauge.llm.arrays import SLICE_BYTES, cuts, mix, offsets_of, ranges, raw_bytes, text_cuts
-from crawlgauge.llm.encoding import ID_LISTS, SPLIT_PATTERN, PerWorker, WordCache
+from crawlgauge.llm.encoding import (
+    ENCODING_SLICE_BYTES,
+    ID_LISTS,
+    SPLIT_PATTERN,
+    PerWorker,
+    WordCache,
+)
 
 PAD = -1
 NO_MERGE = np.iinfo(np.int32).max
@@ -40,7 +46,7 @@ def encode_documents(docs: DataFrame, rank_file: str | Path, decode: bool = Fals
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for cut in text_cuts(batch["text"]):
+            for cut in text_cuts(batch["text"], ENCODING_SLICE_BYTES):
                 ids = coder.get().encode(batch["text"][cut])
                 rows = pa.record_batch({"doc_id": batch["doc_id"][cut], "ids": ids})
                 yield rows.append_column("decoded", coder.get().decode(ids)) if decode else rows
@@ -91,8 +97,8 @@ class Coder:
         tokens = self._tokens.take(pc.if_else(is_known, flat, None))
         return pc.binary_join(pa.ListArray.from_arrays(offsets, tokens, mask=ids.is_null()), b"")
 
-    def _encode_words(self, words: list[str]) -> pa.ListArray:
-        split = [self._split(word) for word in words]
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        split = [self._split(word) for word in words.to_pylist()]
         pieces = pa.array(list(chain.from_iterable(split)), pa.binary()).dictionary_encode()
         ids = self._encode_pieces(pieces.dictionary).take(pieces.indices)
         first_pieces = offsets_of(np.fromiter(map(len, split), np.int64))

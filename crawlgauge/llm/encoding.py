@@ -1,6 +1,7 @@
 """What the byte-level tokenisers share: finding their files, and encoding each word only once."""
 
 import os
+import string
 from collections.abc import Callable
 from pathlib import Path
 from typing import Generic, TypeVar
@@ -15,13 +16,18 @@ from crawlgauge.llm.arrays import raw_bytes
 Built = TypeVar("Built")
 
 ID_LISTS = pa.list_(pa.int32())
-CACHE_BYTES = 48 << 20
+CACHE_BYTES = 64 << 20
+
+# The whole cache is scanned for each slice of text, so slices are larger than usual.
+ENCODING_SLICE_BYTES = 8 << 20
 
 # The pattern by which byte-level vocabularies split a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # Whether a character with this first UTF-8 byte is sure not to be white space.
 _STARTS_SOLID = (np.arange(256) > 0x20) & ~np.isin(np.arange(256), [0xC2, 0xE1, 0xE2, 0xE3])
+_IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
+_IS_PUNCTUATION = np.isin(np.arange(256), list(string.punctuation.encode()))
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
@@ -53,7 +59,7 @@ class WordCache:
     """
 
     def __init__(
-        self, encode_words: Callable[[list[str]], pa.ListArray], max_bytes: int = CACHE_BYTES
+        self, encode_words: Callable[[pa.Array], pa.ListArray], max_bytes: int = CACHE_BYTES
     ) -> None:
         self._encode_words, self._max_bytes = encode_words, max_bytes
         self._forget()
@@ -77,7 +83,7 @@ class WordCache:
         slots[places[places >= 0]] = np.flatnonzero(places >= 0)
         new = words.filter(slots < 0)
         slots[slots < 0] = len(self._words) + np.arange(len(new))
-        self._ids = pa.concat_arrays([self._ids, self._encode_words(new.to_pylist())])
+        self._ids = pa.concat_arrays([self._ids, self._encode_words(new)])
         self._words = pa.concat_arrays([self._words, new])
         return self._ids.take(slots)
 
@@ -85,16 +91,29 @@ class WordCache:
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """Cut texts where ``SPLIT_PATTERN`` always starts a match. Gives each text's first word too.
 
-    A match starts at the last white space before any other character, and after it as well unless it
-    is a plain space. The pattern looks neither back nor past such a place.
+    A match starts at the last white space before any other character, and after it as well unless
+    it is a plain space. One also starts at punctuation after a letter. The pattern looks neither
+    back nor past such a place.
     """
     data, offsets = raw_bytes(texts)
     before_solid = _STARTS_SOLID[data[1:]]
     is_break = (data[:-1] == ord("\n")) & before_solid
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[:-2] = is_break | (data[:-1] == ord(" ")) & before_solid
-    is_cut[1:-1] |= is_break
+    is_cut[1:-1] |= is_break | _IS_LETTER[data[:-1]] & _IS_PUNCTUATION[data[1:]]
     is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
-    words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
-    return words, np.searchsorted(cuts, offsets)
+    return _strings(data, cuts), np.searchsorted(cuts, offsets)
+
+
+def join_words(words: pa.Array, max_words: int = 512) -> list[str]:
+    """Consecutive words as fewer strings, joined only where ``split_words`` would cut again."""
+    data, offsets = raw_bytes(words)
+    starts, seconds = offsets[:-1], np.minimum(offsets[:-1] + 1, offsets[1:] - 1)
+    can_follow = (data[starts] == ord(" ")) & _STARTS_SOLID[data[seconds]]
+    can_follow[::max_words] = False
+    return _strings(data, np.append(starts[~can_follow], offsets[-1])).to_pylist()
+
+
+def _strings(data: np.ndarray, cuts: np.ndarray) -> pa.Array:
+    return pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))

@@ -16,9 +16,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-from crawlgauge.llm.arrays import offsets_of, ranges, text_cuts
-from crawlgauge.llm.encoding import ID_LISTS, PerWorker, WordCache
+from crawlgauge.llm.arrays import offsets_of, ranges, raw_bytes, text_cuts
+from crawlgauge.llm.encoding import ENCODING_SLICE_BYTES, ID_LISTS, PerWorker, WordCache, join_words
 from crawlgauge.llm.packing_plan import Run, plan_packing
 from crawlgauge.operators.ordering import running_total
 from crawlgauge.sources.workspace import materialize_and_release
@@ -27,7 +28,7 @@ CAPACITY = 2048
 ID_TYPE = np.dtype("<u4")
 
 # The tokenizer's results are bulky, so it gets only this many strings at a time.
-STRINGS_PER_CALL = 4096
+STRINGS_PER_CALL = 256
 
 _PLACEMENT = ("placed_length", "first_rank", "end_rank", "first_sequence", "times", "first_offset")
 
@@ -48,7 +49,7 @@ def cut_pieces(
 
     def cut_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for cut in text_cuts(batch["text"]):
+            for cut in text_cuts(batch["text"], ENCODING_SLICE_BYTES):
                 ids = encoder.get()(batch["text"][cut])
                 yield _as_pieces(batch["doc_id"][cut], ids, capacity, end_id)
 
@@ -116,23 +117,36 @@ def _load_encoder(definition: bytes) -> Callable[[pa.Array], pa.ListArray]:
     tokenizer.no_padding()
 
     def encode(strings: list[str]) -> pa.ListArray:
-        calls = (strings[at : at + STRINGS_PER_CALL] for at in range(0, len(strings), STRINGS_PER_CALL))
+        starts = range(0, len(strings), STRINGS_PER_CALL)
+        calls = (strings[start : start + STRINGS_PER_CALL] for start in starts)
         encoded = (tokenizer.encode_batch_fast(call, add_special_tokens=False) for call in calls)
-        return pa.array([one.ids for several in encoded for one in several], ID_LISTS)
+        return pa.array((one.ids for several in encoded for one in several), ID_LISTS)
 
-    if _splits_by_pattern(json.loads(definition)):
-        return WordCache(encode).encode
-    return lambda texts: encode(texts.fill_null("").to_pylist())
+    if not _is_plain_byte_level(json.loads(definition)):
+        return lambda texts: encode(texts.fill_null("").to_pylist())
 
+    vocabulary = tokenizer.get_vocab()
+    token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+    token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
 
-def _splits_by_pattern(definition: dict) -> bool:
-    """Whether a tokenizer does nothing to a text before it splits by the byte-level pattern."""
-    splitter = definition.get("pre_tokenizer") or {}
+    def encode_words(words: pa.Array) -> pa.ListArray:
+        # Many words share a call, and the tokens' sizes tell where each word's ids end.
+        ids = encode(join_words(words)).flatten().to_numpy()
+        ends = np.searchsorted(offsets_of(token_bytes[ids]), raw_bytes(words)[1])
+        return pa.ListArray.from_arrays(ends, ids)
+
+    return WordCache(encode_words).encode
+
+
+def _is_plain_byte_level(definition: dict) -> bool:
+    """Whether a tokenizer only splits by the byte-level pattern and merges the bytes."""
+    splitter, model = definition.get("pre_tokenizer") or {}, definition["model"]
     return (
-        splitter.get("type") == "ByteLevel"
+        (splitter.get("type"), model.get("type")) == ("ByteLevel", "BPE")
         and splitter.get("use_regex", True)
-        and not splitter.get("add_prefix_space")
-        and not definition.get("normalizer")
+        and not (splitter.get("add_prefix_space") or definition.get("normalizer"))
+        and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
+        and all(byte in model["vocab"] for byte in ByteLevel.alphabet())
         and all(token["special"] for token in definition.get("added_tokens", []))
     )
 

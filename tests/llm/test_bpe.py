@@ -16,7 +16,7 @@ from crawlgauge.llm.encoding import ID_LISTS, SPLIT_PATTERN, WordCache, tokenize
 from tests.compare import assert_same_rows
 from tests.llm.samples import documents, odd_rows, sample_rows, with_clashing_columns
 
-BITS = [*" \n\r\t\x1c\x85\xa0  　'sA1.é山😷", "  ", "'ll", "the", "ing"]
+BITS = [*" \n\r\t\x1c\x85\xa0  　'sA1.é山😷", "  ", ",", "'ll", "the", "ing"]
 TEXTS = st.lists(st.lists(st.sampled_from(BITS), max_size=30).map("".join), max_size=6)
 
 
@@ -71,7 +71,7 @@ def test_a_full_cache_starts_anew():
     def lengths(text):
         return [len(piece) for piece in regex.findall(SPLIT_PATTERN, text)]
 
-    cache = WordCache(lambda words: pa.array(map(lengths, words), ID_LISTS), max_bytes=100)
+    cache = WordCache(lambda words: pa.array(map(lengths, words.to_pylist()), ID_LISTS), 100)
     for text in ["a bb  ccc", "bb dddd\ne f g h", "a bb", "h\n\n i"]:
         assert cache.encode(pa.array([None, text])).to_pylist() == [[], lengths(text)]
 

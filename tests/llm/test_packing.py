@@ -7,6 +7,7 @@ import struct
 import zlib
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -17,6 +18,7 @@ from crawlgauge.llm.encoding import tokenizer_file
 from crawlgauge.llm.packing_plan import best_fit, plan_packing
 from tests.compare import assert_same_rows
 from tests.llm.samples import documents, odd_rows, sample_rows, with_clashing_columns
+from tests.llm.test_bpe import TEXTS
 
 
 def plain_pieces(rows, file, capacity):
@@ -75,6 +77,19 @@ def test_a_plan_for_billions_of_pieces_is_small_and_tight():
     assert len(runs) < 3 * 2048
 
 
+@pytest.fixture(scope="module")
+def encoders():
+    definition = tokenizer_file(jobs.PACKING_TOKENIZER).read_bytes()
+    return packing._load_encoder(definition), Tokenizer.from_buffer(definition).encode
+
+
+@settings(max_examples=300, deadline=None)
+@given(TEXTS)
+def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(encoders, texts):
+    by_word, whole = encoders
+    assert by_word(pa.array(texts, pa.string())).to_pylist() == [whole(text).ids for text in texts]
+
+
 def test_the_sample_is_cut_exactly_and_packed_tightly(spark, sample_dir):
     packed = jobs.sequence_packing(spark, sample_dir).collect()
     pieces = plain_pieces(sample_rows(sample_dir), tokenizer_file(jobs.PACKING_TOKENIZER), 2048)
