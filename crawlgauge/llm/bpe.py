@@ -61,7 +61,8 @@ def decode_documents(encoded: DataFrame, rank_file: str | Path) -> DataFrame:
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for cut in cuts(pc.list_value_length(batch["ids"]).fill_null(0).to_numpy(), SLICE_BYTES):
+            n_ids = pc.list_value_length(batch["ids"]).fill_null(0).to_numpy()
+            for cut in cuts(n_ids, SLICE_BYTES):
                 decoded = coder.get().decode(batch["ids"][cut])
                 yield pa.record_batch({"doc_id": batch["doc_id"][cut], "decoded": decoded})
 
@@ -148,7 +149,7 @@ class Coder:
         return merged
 
     def _merge_long(self, piece: bytes) -> list[int]:
-        """The same merges in the same order, in ``n log n`` steps. Tokens are known by their start."""
+        """The same merges in ``n log n`` steps. A token is known by the place of its first byte."""
         size = len(piece)
         ends, previous = list(range(1, size + 1)), list(range(-1, size))
         heap = []

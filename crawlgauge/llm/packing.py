@@ -20,6 +20,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from crawlgauge.llm.arrays import offsets_of, ranges, raw_bytes, text_cuts
 from crawlgauge.llm.encoding import ENCODING_SLICE_BYTES, ID_LISTS, PerWorker, WordCache, join_words
+from crawlgauge.llm.expressions import unpack
 from crawlgauge.llm.packing_plan import Run, plan_packing
 from crawlgauge.operators.ordering import running_total
 from crawlgauge.sources.workspace import materialize_and_release
@@ -81,7 +82,7 @@ def pack(
         "sequence_id": F.col("first_sequence") + F.call_function("div", nth, times),
         "offset": F.col("first_offset") + nth % times * length,
     }
-    others = [F.col("row")[name].alias(name) for name in pieces.columns if name.lower() not in added]
+    others = unpack("row", pieces.columns, added)
     return (
         running_total(rows, ["length"], ["row.doc_id", "row.piece"], F.lit(1), "number")
         .join(placements, (length == F.col("placed_length")) & is_placed)
@@ -103,7 +104,7 @@ def assemble(packed: DataFrame) -> DataFrame:
 def packing_manifest(
     docs: DataFrame, tokenizer_json: str | Path, capacity: int = CAPACITY
 ) -> DataFrame:
-    """Where each piece goes, with a checksum ``ids_crc32`` in place of the ids, which never move."""
+    """Where each piece goes, with a checksum ``ids_crc32`` instead of its ids, which stay put."""
     pieces = cut_pieces(docs, tokenizer_json, capacity)
     return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity)
 

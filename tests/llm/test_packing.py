@@ -28,7 +28,8 @@ def plain_pieces(rows, file, capacity):
         ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 0]
         for piece, end in enumerate(reversed(range(len(ids), 0, -capacity))):
             start = max(end - capacity, 0)
-            yield doc_id, piece, start, end - start, struct.pack(f"<{end - start}I", *ids[start:end])
+            own = ids[start:end]
+            yield doc_id, piece, start, len(own), struct.pack(f"<{len(own)}I", *own)
 
 
 def count_gapless_sequences(rows, capacity):
