@@ -40,6 +40,15 @@ TextStep = Callable[[DataFrame], DataFrame]
 _RECORD_KEY = ("path", "url", "ordinal")
 
 
+def likely_text_records(records: DataFrame, pages: DataFrame) -> DataFrame:
+    """Drop, without a shuffle, nearly all WET records that none of ``pages`` asks for."""
+    wet_file = sibling_path(F.col("warc_filename"), "wet").alias("path")
+    keys = pages.select(wet_file, F.col("url").alias("target_uri"))
+    marked = mark_likely(records, keys, "_asked")
+    is_damage = F.col("damage").isNotNull() if "damage" in records.columns else F.lit(False)
+    return marked.where(F.col("_asked") | is_damage).drop("_asked")
+
+
 def measure_texts(records: DataFrame, *steps: TextStep, **measures: Column) -> DataFrame:
     """Each record's ``text``, or in its place what ``measures`` and ``steps`` make of it."""
     texts = _decoded(records).withColumns({"_decodes": F.col("text").isNotNull(), **measures})
@@ -48,17 +57,6 @@ def measure_texts(records: DataFrame, *steps: TextStep, **measures: Column) -> D
     return texts.drop("text") if steps or measures else texts
 
 
-def only_wanted(keys: DataFrame) -> Callable[[DataFrame], DataFrame]:
-    """A first step that drops nearly all texts whose ``(path, url)`` isn't among ``keys``."""
-
-    def step(texts: DataFrame) -> DataFrame:
-        is_damage = F.col("damage").isNotNull() if "damage" in texts.columns else F.lit(False)
-        marked = mark_likely(texts, keys, "_wanted")
-        return marked.where(F.col("_wanted") | is_damage).drop("_wanted")
-
-    return step
-
-
 def fetch_text(pages: DataFrame, measured: DataFrame) -> DataFrame:
     """Add the :func:`measure_texts` of the first record for each page's URL in its WET file."""
     values = measured.drop(*_RECORD_KEY).columns

@@ -150,13 +150,16 @@ class Study:
     def fetch_texts(self, *steps: fetch.TextStep, **measures: Column) -> DataFrame:
         """Every page with its text, or what steps and measures make of it, or why it has none.
 
-        Steps may be costly, so records that no page asks for are filtered out before them.
+        Steps are costly and whole texts heavy, so for those the records that no page asks for are
+        filtered out first.
         """
-        if steps:
-            self.keep_pages()
-            wet_file = sibling_path(F.col("warc_filename"), "wet").alias("path")
-            steps = (fetch.only_wanted(self.pages.select(wet_file, "url")), *steps)
-        measured = self.wet.read(lambda records: fetch.measure_texts(records, *steps, **measures))
+
+        def measure(records: DataFrame) -> DataFrame:
+            if steps or not measures:
+                records = fetch.likely_text_records(records, self.keep_pages().pages)
+            return fetch.measure_texts(records, *steps, **measures)
+
+        measured = self.wet.read(measure)
         return fetch.fetch_text(self.pages, measured)
 
     def texts(self, *steps: fetch.TextStep, **measures: Column) -> DataFrame:

@@ -65,17 +65,14 @@ def follow_keyword_importance(
     folder = study.store.path("live/keyword_importance")
     columns = "crawl string, keywords string, n_pages bigint, importance double"
     table = BatchTable(spark, f"{folder}/importance", columns, summed_by("crawl", "keywords"))
-    pages_by_file = PagesByFile(study.rows)
+    pages_by_file, frequency = PagesByFile(study.rows), study.frequency
 
     def add(number: int, batch: DataFrame) -> None:
         with cached(batch) as files:
             pages = pages_by_file.of(files)
-            measured = fetch.measure_texts(
-                read_records(keep_keys(files, pages.select("path").distinct())).drop("damage"),
-                fetch.only_wanted(pages.select("path", "url")),
-                study.with_keyword,
-                word_frequency=study.frequency,
-            )
+            records = read_records(keep_keys(files, pages.select("path").distinct()))
+            asked = fetch.likely_text_records(records.drop("damage"), pages)
+            measured = fetch.measure_texts(asked, study.with_keyword, word_frequency=frequency)
             table.commit(number, sum_by_keyword(fetch.kept(fetch.fetch_text(pages, measured))))
 
     feed.run(feed.read(study.tables, "archive_files").select("path", "content"), folder, add)
