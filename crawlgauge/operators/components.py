@@ -5,11 +5,12 @@ label, and vertices with the same label merge. The graph shrinks by a constant f
 whatever its shape, so even a long chain needs only a logarithmic number of steps.
 
 Like a partial aggregate, each task first replaces the edges it holds by stars that connect the same
-vertices. That leaves less to shuffle and saves most of the steps.
+vertices. That leaves less to shuffle and saves most of the steps. The tasks become fewer as the
+graph shrinks, and the step that needs only one is the last.
 """
 
+import math
 from collections.abc import Iterator
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -21,8 +22,8 @@ from crawlgauge.operators.graph import digest, vertex_key, vertices
 from crawlgauge.operators.skew import lookup
 from crawlgauge.sources.workspace import materialize
 
-# A task combines this many Arrow batches of edges at a time, which bounds its memory.
-BATCHES_PER_PASS = 100
+# The edges that one task combines, which bounds its memory.
+EDGES_PER_TASK = 500_000
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -44,11 +45,14 @@ def component_labels(pairs: DataFrame) -> DataFrame:
 
     Connected vertices share a label. A vertex that is linked only to itself gets no row.
     """
-    stars = _as_stars(pairs.toDF("hub", "tip"))
-    merges = []
-    while not merges or not stars.isEmpty():
+    pairs, merges, n_tasks = pairs.toDF("hub", "tip"), [], None
+    while n_tasks != 1:
+        edges = materialize(pairs.where(F.col("hub") != F.col("tip")).distinct())
+        n_tasks = max(math.ceil(edges.count() / EDGES_PER_TASK), 1)
+        shares = edges.repartition(n_tasks)
+        stars = materialize(shares.mapInArrow(_as_stars, "hub binary, tip binary"))
         merges.append(_lowest_labels(stars))
-        stars = _as_stars(relabel(relabel(stars, "hub", merges[-1]), "tip", merges[-1]))
+        pairs = relabel(relabel(stars, "hub", merges[-1]), "tip", merges[-1])
 
     # Later steps have fewer vertices, so following the merges from the last one back is cheapest.
     while len(merges) > 1:
@@ -64,14 +68,9 @@ def relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     return labelled.withColumn(column, F.coalesce("_label", column)).drop("_label")
 
 
-def _as_stars(pairs: DataFrame) -> DataFrame:
-    """Edges that connect the same vertices as ``pairs``, each from a ``hub`` to a higher key."""
-    distinct = pairs.where(F.col("hub") != F.col("tip")).distinct()
-    return materialize(distinct.mapInArrow(_combine, "hub binary, tip binary"))
-
-
-def _combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    while some := list(islice(batches, BATCHES_PER_PASS)):
+def _as_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Edges that connect the same vertices as those given, each from a ``hub`` to a higher key."""
+    if some := list(batches):
         ends = pa.concat_arrays([batch[end] for end in ("hub", "tip") for batch in some])
         keys = pc.unique(ends).sort()
         pairs = pc.index_in(ends, keys).to_numpy().reshape(2, -1)

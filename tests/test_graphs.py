@@ -5,7 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from crawlgauge.operators import graph, pagerank
+from crawlgauge.operators import components, graph, pagerank
 from crawlgauge.operators.components import connected_components
 from tests import plain
 from tests.compare import assert_same_rows
@@ -102,9 +102,9 @@ def test_levels_chain_through_small_steps(spark):
     assert_same_rows(pagerank.rank_levels(ranks, ["crawl"]), expected)
 
 
-def test_components_of_random_graphs_and_a_long_chain(spark, configure):
-    # With its edges scattered over all tasks, no task can solve a graph by itself.
-    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+@pytest.mark.parametrize("edges_per_task", [40, 10_000])
+def test_components_of_random_graphs_and_a_long_chain(spark, monkeypatch, edges_per_task):
+    monkeypatch.setattr(components, "EDGES_PER_TASK", edges_per_task)
     order = random.Random(3).sample(range(300), 300)
     graphs = GRAPHS | {"chain": [(str(a), str(b)) for a, b in zip(order, order[1:])]}
     expected = [
