@@ -101,10 +101,13 @@ def _slots(words: Words) -> np.ndarray:
 
 def _index_places(side: int) -> np.ndarray:
     """For each of ``INDEX_SIGNS``, its place in every slot's index vector, seen from a side."""
-    share = DIMENSIONS // len(INDEX_SIGNS)
-    seeds = np.arange(len(INDEX_SIGNS) * N_SLOTS, dtype=np.uint64).reshape(-1, N_SLOTS)
-    places = (mix(seeds) % share).astype(np.intp) + share * np.arange(len(INDEX_SIGNS))[:, None]
-    return (places + side) % DIMENSIONS
+    n_signs = len(INDEX_SIGNS)
+    share = DIMENSIONS // n_signs
+    seeds = np.arange((n_signs + 1) * N_SLOTS, dtype=np.uint64).reshape(-1, N_SLOTS)
+    draws = (mix(seeds) % DIMENSIONS).astype(np.intp)
+    # Each sign has a stretch of its own. Rotating them all makes unrelated vectors uncorrelated.
+    places = draws[1:] % share + share * np.arange(n_signs)[:, None]
+    return (places + draws[0] + side) % DIMENSIONS
 
 
 def _sum_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
