@@ -3,6 +3,7 @@
 A lower score is better. No text affects another, so these steps add no shuffle.
 """
 
+import sys
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -14,6 +15,9 @@ from crawlgauge.operators.term_counts import count_phrases, count_terms
 # Scores within this factor of each other tie, and then the term that occurs first comes first.
 TIE_FACTOR = 1 + 1e-9
 
+# By default, a further keyword of a text must have next to nothing in common with the better ones.
+KEYWORD_SIMILARITY = 0.1
+
 
 def term_statistics(pages: DataFrame, stop_words: Sequence[str], window: int = 1) -> DataFrame:
     """One row per page and ``term`` of its ``text``, with the figures that scores are made of."""
@@ -23,17 +27,44 @@ def term_statistics(pages: DataFrame, stop_words: Sequence[str], window: int = 1
 
 
 def with_keyword(
-    pages: DataFrame, stop_words: Sequence[str], max_words: int = 1, window: int = 1
+    pages: DataFrame,
+    stop_words: Sequence[str],
+    max_words: int = 1,
+    window: int = 1,
+    phrases_only: bool = False,
 ) -> DataFrame:
-    """Add ``keywords``: the best word of each ``text`` as first spelt there, or null.
+    """Add ``keywords``: the first of each ``text``'s :func:`keyword_list`, or null."""
+    best = keyword_list(F.col("text"), stop_words, max_words, window, phrases_only)
+    return pages.withColumn("keywords", F.explode_outer(best))
+
 
-    With ``max_words`` above 1, a phrase of up to that many words wins if it scores better.
+def keyword_list(
+    text: Column,
+    stop_words: Sequence[str],
+    max_words: int = 1,
+    window: int = 1,
+    phrases_only: bool = False,
+    count: int = 1,
+    max_similarity: float = KEYWORD_SIMILARITY,
+) -> Column:
+    """Up to ``count`` keywords of a text, the best first, each as first spelt there.
+
+    With ``max_words`` above 1, phrases of up to that many words compete with the single words or,
+    with ``phrases_only``, take their place. ``max_similarity`` works as in :func:`best_phrases`, so
+    it never changes the first keyword.
     """
-    best = _best_terms(F.col("text"), stop_words, count=1, window=window)
+    if phrases_only and max_words < 2:
+        raise ValueError(f"a phrase has at least two words, so max_words can't be {max_words}")
+    candidates = []
+    if not phrases_only and count == 1:
+        candidates.append(_best_terms(text, stop_words, count, window))
+    elif not phrases_only:
+        # Any number of words may be too similar to a better one, so all of them stand a chance.
+        words = count_terms(text, stop_words, window, for_best=sys.maxsize)
+        candidates.append(bind(words, _scored_terms))
     if max_words > 1:
-        phrases = bind(count_phrases(F.col("text"), stop_words, max_words, window), _scored_phrases)
-        best = F.array(F.array_min(F.concat(best, phrases)))
-    return pages.withColumn("keywords", F.explode_outer(best["spelling"]))
+        candidates.append(bind(count_phrases(text, stop_words, max_words, window), _scored_phrases))
+    return _best_unlike(F.concat(*candidates), count, max_similarity)["spelling"]
 
 
 def best_keywords(
@@ -60,16 +91,22 @@ def best_phrases(
     """
     if max_words < 2:
         raise ValueError(f"a phrase has at least two words, so max_words can't be {max_words}")
+    phrases = bind(count_phrases(F.col("text"), stop_words, max_words, window), _scored_phrases)
+    best = _best_unlike(phrases, count, max_similarity)
+    return _expand_text(pages, F.inline(_numbered(best, "phrase")))
+
+
+def _best_unlike(scored: Column, count: int, max_similarity: float) -> Column:
+    if count == 1:
+        return F.array_compact(F.array(F.array_min(scored)))
 
-    def choose(chosen: Column, phrase: Column) -> Column:
-        repeats = F.exists(chosen, lambda better: _similarity(better, phrase) > max_similarity)
+    def choose(chosen: Column, item: Column) -> Column:
+        repeats = F.exists(chosen, lambda better: _similarity(better, item) > max_similarity)
         is_wanted = (F.size(chosen) < count) & ~repeats
-        return F.when(is_wanted, F.array_append(chosen, phrase)).otherwise(chosen)
+        return F.when(is_wanted, F.array_append(chosen, item)).otherwise(chosen)
 
-    counts = count_phrases(F.col("text"), stop_words, max_words, window)
-    ranked = F.sort_array(bind(counts, _scored_phrases))
     nothing = F.array().cast("array<struct<score double, first_position bigint, spelling string>>")
-    return _expand_text(pages, F.inline(_numbered(F.aggregate(ranked, nothing, choose), "phrase")))
+    return F.aggregate(F.sort_array(scored), nothing, choose)
 
 
 def _expand_text(pages: DataFrame, generator: Column) -> DataFrame:

@@ -1,5 +1,7 @@
 """The results that jobs store per crawl in their output folder."""
 
+from dataclasses import replace
+
 from crawlgauge.sources.results import CSV_OPTIONS, Dataset
 from crawlgauge.sources.schemas import SCHEMAS
 
@@ -39,6 +41,11 @@ INDEX_QUARANTINE = Dataset(
 )
 
 
+def by_weighting(dataset: Dataset, weighted: bool) -> Dataset:
+    """Clouds and exports of plain counts lie under ``unweighted/``, so both kinds can be kept."""
+    return dataset if weighted else replace(dataset, name=f"unweighted/{dataset.name}")
+
+
 def dropped_pages(job: str) -> Dataset:
     """The pages that a job had to leave out, with the file it looked in and the reason."""
     return Dataset(f"dropped_pages/{job}", "url string, path string, reason string, n_rows bigint")

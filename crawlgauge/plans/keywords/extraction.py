@@ -12,21 +12,35 @@ from crawlgauge.plans.study import Study
 NO_CANDIDATE = "no_candidate"
 
 
-def page_keywords(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+def page_keywords(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    k: int = 1,
+    max_similarity: float = keywords.KEYWORD_SIMILARITY,
+    **options,
+) -> DataFrame:
     """Find the one word that best describes each topic page, and store it per crawl.
 
     Reports the pages without a readable text or without any word that could be a keyword. The
-    options ``keyword_words`` and ``keyword_window`` allow phrases and a wider window.
+    options ``keyword_words`` and ``keyword_window`` allow phrases and a wider window. With ``k``
+    above 1, a page gets a row for each of that many keywords, none of them more similar to a better
+    one than ``max_similarity``.
     """
     study = Study(spark, data_dir, **options)
-    return publish_keywords(study, study.fetch_texts(study.with_keyword))
+    return publish_keywords(study, study.fetch_texts(listing_keywords(study, k, max_similarity)))
+
+
+def listing_keywords(study: Study, k: int, max_similarity: float) -> TextStep:
+    """A step that adds up to ``k`` ``keywords`` as a list."""
+    return lambda texts: texts.withColumn("keywords", study.keyword_list(k, max_similarity))
 
 
 def publish_keywords(study: Study, fetched: DataFrame) -> DataFrame:
-    """Store the ``keywords`` of a study's fetched pages, and report the pages without one."""
-    reason = F.coalesce("drop_reason", F.when(F.col("keywords").isNull(), NO_CANDIDATE))
-    explained = fetched.withColumn("drop_reason", reason)
-    return study.publish_fetched("page_keywords", KEYWORDS, explained)
+    """Store the :func:`listing_keywords` of fetched pages, and report the pages without any."""
+    reason = F.coalesce("drop_reason", F.when(F.size("keywords") == 0, NO_CANDIDATE))
+    judged = fetched.withColumn("drop_reason", reason)
+    return study.publish_fetched("page_keywords", KEYWORDS, judged, keywords=F.explode("keywords"))
 
 
 def described_pages(study: Study, *more_steps: TextStep) -> DataFrame:

@@ -1,16 +1,18 @@
 """Which keywords matter in each crawl: rankings, trends, word clouds and exports."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crawlgauge.functions.common import collect_map
 from crawlgauge.operators import importance
+from crawlgauge.operators.keywords import KEYWORD_SIMILARITY
 from crawlgauge.operators.ordering import number_rows, top_k
 from crawlgauge.operators.skew import collapse_rows, lookup
 from crawlgauge.plans import datasets
-from crawlgauge.plans.keywords.extraction import described_pages, publish_keywords
+from crawlgauge.plans.keywords.extraction import described_pages, listing_keywords, publish_keywords
 from crawlgauge.plans.study import Study
 from crawlgauge.plans.text.frequency import publish_frequencies
 from crawlgauge.session import run_together
@@ -18,6 +20,11 @@ from crawlgauge.sources.results import Dataset, ResultStore
 from crawlgauge.sources.workspace import materialize
 
 CLOUD_WORDS = 200
+EXPORTED_WORDS = 50
+PHRASE_SETTINGS = {"keyword_words": 3, "keyword_window": 2}
+
+# Whether a weighting takes the pages' word frequency into account.
+WEIGHTINGS = {"count": False, "relevance": True}
 
 
 def keyword_importance(spark: SparkSession, data_dir: str, **options) -> DataFrame:
@@ -64,15 +71,48 @@ def cloud_weights(
     Unless ``weighted``, every topic row counts as 1, however little it speaks of the topic.
     """
     study = Study(spark, data_dir, **options)
-    fetched = materialize(study.fetch_texts(study.with_keyword, word_frequency=study.frequency))
-    run_together(
-        spark, lambda: publish_frequencies(study, fetched), lambda: publish_keywords(study, fetched)
-    )
+    _store_page_values(study)
     return stored_cloud_weights(
         spark, study.output_dir, crawls=study.crawls, max_words=max_words, weighted=weighted
     )
 
 
+def phrase_clouds(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    max_words: int = CLOUD_WORDS,
+    k: int = EXPORTED_WORDS,
+    per_page: int = 1,
+    max_similarity: float = KEYWORD_SIMILARITY,
+    **options,
+) -> DataFrame:
+    """Store each page's best phrase, and make each crawl's clouds and exports in both weightings.
+
+    The phrase is the first of ``page_key_phrases`` with up to three words and a window of 2, unless
+    options say otherwise. ``count`` weighs it by its topic rows and ``relevance`` by their word
+    frequency. A cloud has ``max_words`` phrases and an export ``k``; the clouds are returned.
+    """
+    options = PHRASE_SETTINGS | options
+    options.setdefault("phrases_only", options["keyword_words"] > 1)
+    study = Study(spark, data_dir, **options)
+    _store_page_values(study, per_page, max_similarity)
+    store, crawls = study.store, study.crawls
+
+    def deliver(weighting: str) -> DataFrame:
+        weighted = WEIGHTINGS[weighting]
+        ranked = materialize(_stored_importance(store, crawls, weighted))
+        cloud, _ = run_together(
+            spark,
+            lambda: _publish_cloud(store, crawls, weighted, ranked, max_words),
+            lambda: _publish_exports(store, crawls, weighted, ranked, k),
+        )
+        return cloud.select(F.lit(weighting).alias("weighting"), "*")
+
+    by_count, by_relevance = run_together(spark, *(partial(deliver, name) for name in WEIGHTINGS))
+    return by_count.unionByName(by_relevance)
+
+
 def stored_cloud_weights(
     spark: SparkSession,
     result_dir: str,
@@ -86,42 +126,90 @@ def stored_cloud_weights(
     Also stores one JSON map from keyword to importance per crawl there, ready for drawing.
     """
     store = ResultStore(spark, result_dir)
-    keywords = collapse_rows(store.read(datasets.KEYWORDS, crawls))
-    if weighted:
-        frequencies = collapse_rows(store.read(datasets.WORD_FREQUENCY, crawls))
-        ranked = importance.weigh_keywords(keywords, frequencies)
-    else:
-        ranked = _unweighted(keywords)
-    words = materialize(importance.cloud_words(ranked, max_words))
-    maps = words.groupBy("crawl").agg(collect_map("keywords", "importance").alias("weights"))
-    store.replace(datasets.CLOUD_MAPS, maps, crawls)
-    return words
+    ranked = _stored_importance(store, crawls, weighted)
+    return _publish_cloud(store, crawls, weighted, ranked, max_words)
 
 
 def export_top_keywords(
-    spark: SparkSession, data_dir: str, *, k: int = 50, weighted: bool = True, **options
+    spark: SparkSession, data_dir: str, *, k: int = EXPORTED_WORDS, weighted: bool = True, **options
 ) -> DataFrame:
     """Export each crawl's ``k`` most important keywords with an example page, for a website.
 
+    Stores the pages' keywords and frequencies, then goes on as :func:`stored_top_keywords`.
+    """
+    study = Study(spark, data_dir, **options)
+    _store_page_values(study)
+    return stored_top_keywords(spark, study.output_dir, crawls=study.crawls, k=k, weighted=weighted)
+
+
+def stored_top_keywords(
+    spark: SparkSession,
+    result_dir: str,
+    *,
+    crawls: Sequence[str] | None = None,
+    k: int = EXPORTED_WORDS,
+    weighted: bool = True,
+) -> DataFrame:
+    """Export each crawl's ``k`` most important keywords from those stored in ``result_dir``.
+
     Writes JSON lines, CSV and one map from keyword to URL, and returns what the first two hold.
     Unless ``weighted``, a keyword's value is its plain number of topic rows.
     """
-    study = Study(spark, data_dir, **options)
-    ranked = _weighted_keywords(study) if weighted else _unweighted(described_pages(study))
-    best = top_k(ranked, ["crawl"], importance.by_importance(), k)
+    store = ResultStore(spark, result_dir)
+    return _publish_exports(store, crawls, weighted, _stored_importance(store, crawls, weighted), k)
+
+
+def _store_page_values(
+    study: Study, per_page: int = 1, max_similarity: float = KEYWORD_SIMILARITY
+) -> None:
+    listing = listing_keywords(study, per_page, max_similarity)
+    fetched = materialize(study.fetch_texts(listing, word_frequency=study.frequency))
+    run_together(
+        study.spark,
+        lambda: publish_frequencies(study, fetched),
+        lambda: publish_keywords(study, fetched),
+    )
+
+
+def _stored_importance(
+    store: ResultStore, crawls: Sequence[str] | None, weighted: bool
+) -> DataFrame:
+    keywords = store.read(datasets.KEYWORDS, crawls).withColumn("n_rows", F.lit(1))
+    if weighted:
+        frequencies = store.read(datasets.WORD_FREQUENCY, crawls).withColumn("n_rows", F.lit(1))
+        return importance.weigh_keywords(collapse_rows(keywords.drop("n_rows")), frequencies)
+    counted = importance.count_keywords(keywords)
+    return counted.withColumn("importance", F.col("importance").cast("double"))
+
+
+def _publish_cloud(
+    store: ResultStore, crawls: Sequence[str] | None, weighted: bool, ranked: DataFrame, size: int
+) -> DataFrame:
+    words = materialize(importance.cloud_words(ranked, size))
+    maps = words.groupBy("crawl").agg(collect_map("keywords", "importance").alias("weights"))
+    store.replace(datasets.by_weighting(datasets.CLOUD_MAPS, weighted), maps, crawls)
+    return words
+
+
+def _publish_exports(
+    store: ResultStore, crawls: Sequence[str] | None, weighted: bool, ranked: DataFrame, size: int
+) -> DataFrame:
+    best = top_k(ranked, ["crawl"], importance.by_importance(), size)
     best = materialize(
         best.withColumnsRenamed({"keywords": "name", "importance": "value", "example_url": "url"})
     )
     maps = best.groupBy("crawl").agg(collect_map("name", "url").alias("urls"))
 
-    def export(dataset: Dataset) -> DataFrame:
-        return study.publish(dataset, best).select(F.lit(dataset.format).alias("format"), "*")
+    def export(dataset: Dataset, rows: DataFrame) -> DataFrame:
+        dataset = datasets.by_weighting(dataset, weighted)
+        store.replace(dataset, rows, crawls)
+        return store.read(dataset, crawls).select(F.lit(dataset.format).alias("format"), "*")
 
     as_json, as_csv, _ = run_together(
-        spark,
-        lambda: export(datasets.TOP_KEYWORDS_JSON),
-        lambda: export(datasets.TOP_KEYWORDS_CSV),
-        lambda: study.publish(datasets.KEYWORD_URL_MAPS, maps),
+        store.spark,
+        lambda: export(datasets.TOP_KEYWORDS_JSON, best),
+        lambda: export(datasets.TOP_KEYWORDS_CSV, best),
+        lambda: export(datasets.KEYWORD_URL_MAPS, maps),
     )
     return as_json.unionByName(as_csv)
 
@@ -134,8 +222,3 @@ def _page_values(study: Study) -> DataFrame:
 def _weighted_keywords(study: Study) -> DataFrame:
     pages = _page_values(study)
     return importance.weigh_keywords(pages, pages)
-
-
-def _unweighted(keywords: DataFrame) -> DataFrame:
-    counted = importance.count_keywords(keywords)
-    return counted.withColumn("importance", F.col("importance").cast("double"))

@@ -1,6 +1,6 @@
 """The inputs, first stages and output folder that all jobs share."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import KW_ONLY, dataclass
 from functools import cached_property
 
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from crawlgauge.functions.text import term_frequency
 from crawlgauge.functions.urls import sibling_path
 from crawlgauge.operators import fetch, selection
-from crawlgauge.operators.keywords import with_keyword
+from crawlgauge.operators.keywords import keyword_list, with_keyword
 from crawlgauge.operators.skew import count_rows, keep_keys, repeat_rows
 from crawlgauge.plans.datasets import dropped_pages
 from crawlgauge.plans.records import FileScope, RecordSource
@@ -41,6 +41,7 @@ class Study:
         language: use Spark's stop words for this language (``"english"``) in place of the table.
         keyword_words: the most words of a page's keyword; above 1, phrases compete with words.
         keyword_window: words up to this many tokens apart count as neighbours for that keyword.
+        phrases_only: a single word can't be that keyword.
     """
 
     spark: SparkSession
@@ -58,6 +59,7 @@ class Study:
     language: str | None = None
     keyword_words: int = 1
     keyword_window: int = 1
+    phrases_only: bool = False
 
     def __post_init__(self) -> None:
         if isinstance(self.crawls, str):
@@ -69,6 +71,11 @@ class Study:
         self.pages = self._stored_pages
         return self
 
+    def narrow_pages(self, choose: Callable[[DataFrame], DataFrame]) -> "Study":
+        """Go on with only some of the pages, so that the others' records aren't fetched."""
+        self._stored_pages = materialize(choose(self._stored_pages))
+        return self.keep_pages()
+
     @cached_property
     def tables(self) -> CrawlTables:
         """The input tables."""
@@ -145,7 +152,12 @@ class Study:
 
     def with_keyword(self, texts: DataFrame) -> DataFrame:
         """Add the ``keywords`` of each ``text``."""
-        return with_keyword(texts, self.stop_words, self.keyword_words, self.keyword_window)
+        return with_keyword(texts, **self._extractor)
+
+    def keyword_list(self, count: int, max_similarity: float) -> Column:
+        """Up to ``count`` keywords of the column ``text``, none too like a better one."""
+        choice = {"count": count, "max_similarity": max_similarity}
+        return keyword_list(F.col("text"), **self._extractor, **choice)
 
     def fetch_texts(self, *steps: fetch.TextStep, **measures: Column) -> DataFrame:
         """Every page with its text, or what steps and measures make of it, or why it has none.
@@ -200,13 +212,18 @@ class Study:
             reports.append(lambda: self.store.report_table(f"{job}_files", unusable))
         run_together(self.spark, *reports)
 
-    def publish_fetched(self, job: str, dataset: Dataset, fetched: DataFrame) -> DataFrame:
-        """Publish one row per topic row of a text fetch that succeeded, and report on the rest."""
+    def publish_fetched(
+        self, job: str, dataset: Dataset, fetched: DataFrame, **columns: Column
+    ) -> DataFrame:
+        """Publish the topic rows whose text fetch succeeded, and report on the rest.
+
+        ``columns`` are computed for the published rows only.
+        """
         fetched = materialize(fetched)
         found = fetch.kept(fetched)
         rows, _ = run_together(
             self.spark,
-            lambda: self.publish(dataset, repeat_rows(found, counts=found)),
+            lambda: self.publish(dataset, repeat_rows(found.withColumns(columns), counts=found)),
             lambda: self.report_fetch(job, fetched, self.wet),
         )
         return rows
@@ -220,6 +237,15 @@ class Study:
     def _stored_pages(self) -> DataFrame:
         return materialize(selection.distinct_pages(self.rows))
 
+    @property
+    def _extractor(self) -> dict:
+        return {
+            "stop_words": self.stop_words,
+            "max_words": self.keyword_words,
+            "window": self.keyword_window,
+            "phrases_only": self.phrases_only,
+        }
+
     def _in_sample(self, url: Column) -> Column:
         return selection.in_sample(url, *self.sample) if self.sample else F.lit(True)
 
