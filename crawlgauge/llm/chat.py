@@ -10,11 +10,14 @@ has backslashes there. Escaped text thus holds no marker, and removing one backs
 Only Spark expressions are used.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crawlgauge.functions.common import bind
 from crawlgauge.llm.expressions import text_or_empty
+from crawlgauge.operators.ordering import running_total
+from crawlgauge.operators.skew import lookup, mark_likely
+from crawlgauge.sources.workspace import materialize
 
 OPEN, TEXT, CLOSE = "<turn>", "<text>", "</turn>\n"
 _MARKER_TAIL = r"(?=\\*+(?:/?turn|text)>)"
@@ -26,30 +29,32 @@ def format_conversations(
     """``(conv_id, part, n_parts, formatted, loss_spans)`` from ``(conv_id, turn, role, text)``.
 
     ``loss_spans`` are the ``(start, end)`` in ``formatted`` of each text of the trained role, in
-    code points with the end excluded. A conversation is one row, unless its turn numbers pass a
-    multiple of ``turns_per_part``: then it continues in further rows, with ``part`` counting from
-    0, so that no task has to gather a huge conversation.
+    code points with the end excluded. A conversation is one row, unless it has more than
+    ``turns_per_part`` turns: then it continues in further rows, with ``part`` counting from 0. So
+    no task has to gather a huge conversation, even if all its turns have one number or are copies.
 
     Every input row is a turn, repeated ones too. They are ordered by ``turn``, nulls last, and ties
     by role and text. A null role or text is empty, and null ids form one conversation. Other
     columns are ignored.
     """
-    stretch = F.coalesce(F.floor(F.col("turn") / turns_per_part), F.lit(2**63 - 1))
+    if turns_per_part < 1:
+        raise ValueError("turns_per_part must be at least 1")
     turn = F.struct("turn", text_or_empty("role").alias("role"), text_or_empty().alias("text"))
-    key = F.struct("conv_id", stretch.alias("stretch"))
-    keyed = turns.select(key.alias("key"), turn.alias("one"))
-
-    conversation = Window.partitionBy("key.conv_id")
-    parts = keyed.select("key").distinct().select(
-        "key",
-        (F.row_number().over(conversation.orderBy("key.stretch")) - 1).alias("part"),
-        F.count("*").over(conversation).alias("n_parts"),
-    )
-    gathered = keyed.groupBy("key").agg(F.collect_list("one").alias("turns"))
-    rendered = bind(_pieces(_merge_roles(F.sort_array("turns")), trained_role), _concatenate)
-    return gathered.join(parts, "key").select(
-        "key.conv_id", "part", "n_parts", F.inline(F.array(rendered))
+    sizes = turns.groupBy("conv_id").count()
+    long_ids = materialize(sizes.where(F.col("count") > turns_per_part).select("conv_id"))
+    # A short conversation that is taken for a long one still comes out as one part.
+    marked = mark_likely(turns.select("conv_id", turn.alias("one")), long_ids, "is_long")
+    is_long = F.col("is_long").eqNullSafe(True)
+    parts = (
+        marked.where(~is_long)
+        .groupBy("conv_id")
+        .agg(F.collect_list("one").alias("turns"))
+        .withColumns({"part": F.lit(0), "n_parts": F.lit(1)})
     )
+    if not long_ids.isEmpty():
+        parts = parts.unionByName(_cut_into_parts(marked.where(is_long), turns_per_part))
+    rendered = bind(_pieces(_merge_roles(_in_order(F.col("turns"))), trained_role), _concatenate)
+    return parts.select("conv_id", "part", "n_parts", F.inline(F.array(rendered)))
 
 
 def read_turns(formatted: Column) -> Column:
@@ -122,6 +127,44 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, rf"<\\{_MARKER_TAIL}", "<")
 
 
+def _cut_into_parts(turns: DataFrame, size: int) -> DataFrame:
+    """``(conv_id, part, turns, n_parts)`` with ``size`` consecutive turns in all but the last part.
+
+    Copies of a turn travel as one row with their number, and each part repeats its share of them.
+    """
+    counted = materialize(turns.groupBy("conv_id", "one").count())
+    count, end, part = F.col("count"), F.col("end"), F.col("part")
+    start = end - count
+    share = F.least(end, (part + 1) * size) - F.greatest(start, part * size)
+    n_parts = F.ceil(F.sum(count) / size).cast("int").alias("n_parts")
+    copies = F.transform("shares", lambda some: F.array_repeat(some.one, some.n_copies))
+    # Inside a struct, a null id is a key like any other.
+    keyed = counted.withColumn("key", F.struct("conv_id"))
+    parts = (
+        running_total(keyed, ["key"], _order(F.col("one")), count, "end")
+        .withColumn("part", F.explode(F.sequence(F.floor(start / size), F.floor((end - 1) / size))))
+        .groupBy("conv_id", "part")
+        .agg(F.collect_list(F.struct("one", share.cast("int").alias("n_copies"))).alias("shares"))
+    )
+    numbers = F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_parts") - 1))
+    totals = counted.groupBy("conv_id").agg(n_parts).withColumn("part", numbers)
+    return lookup(parts, totals, ["conv_id", "part"]).select(
+        "conv_id", part.cast("int"), F.flatten(copies).alias("turns"), "n_parts"
+    )
+
+
+def _order(one: Column) -> list[Column]:
+    """What a turn sorts by: numbered ones first, then by number, role and text."""
+    return [one.turn.isNull(), one]
+
+
+def _in_order(turns: Column) -> Column:
+    def keyed(one: Column) -> Column:
+        return F.struct(*(key.alias(name) for key, name in zip(_order(one), ("is_last", "one"))))
+
+    return F.sort_array(F.transform(turns, keyed)).one
+
+
 def _merge_roles(turns: Column) -> Column:
     """Fold ordered turns into blocks of ``(role, texts)``."""
 

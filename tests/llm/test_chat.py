@@ -6,7 +6,7 @@ from collections import defaultdict
 
 import pytest
 
-from crawlgauge.llm.chat import audit, format_conversations
+from crawlgauge.llm.chat import audit, format_conversations, read_turns
 from tests.compare import assert_same_rows
 from tests.llm.samples import physical_plan, prose, with_clashing_columns
 
@@ -67,5 +67,17 @@ def test_a_huge_conversation_continues_in_further_rows(spark):
     assert_same_rows(audit(formatted).drop("formatted_chars"), digests(rows))
 
 
+def test_parts_stay_small_whatever_the_turn_numbers(spark):
+    rows = [(1, 7, "user", str(number)) for number in range(250)]
+    rows += [(None, None, "assistant", "again")] * 247 + [(None, 0, "user", "first")] * 3
+    rows += [(3, 10**9 * turn, "user", "far apart") for turn in range(100)]
+    formatted = format_conversations(spark.createDataFrame(rows, SCHEMA), turns_per_part=100)
+    parts = formatted.select("conv_id", "part", "n_parts", read_turns(formatted.formatted))
+    expected = [(key, part, 3, n) for key in (1, None) for part, n in enumerate((100, 100, 50))]
+    sizes = [(*place, len(turns)) for *place, turns in parts.collect()]
+    assert_same_rows(sizes, [*expected, (3, 0, 1, 100)])
+    assert_same_rows(audit(formatted).drop("formatted_chars"), digests(rows))
+
+
 def test_an_empty_table_has_no_conversations(spark):
     assert audit(format_conversations(spark.createDataFrame([], SCHEMA))).isEmpty()
