@@ -208,13 +208,24 @@ class Scanner:
         return sorted(spans, key=lambda span: (KINDS.index(span.kind), span.start))
 
     def redact(self, text: str) -> str:
-        """Put ``[KIND]`` in place of each span. Overlapping ones take the name of the first."""
-        pieces, done = [], 0
-        for span in sorted(self.spans(text), key=lambda span: (span.start, -span.end)):
-            if span.start >= done:
-                pieces += [text[done : span.start], f"[{span.kind.upper()}]"]
-            done = max(done, span.end)
-        return "".join([*pieces, text[done:]])
+        """Put ``[KIND]`` in place of each span, until the text has none.
+
+        Removing an item can uncover another, such as a card number whose digits ran on into an IP
+        address. Every pass removes some original characters, so the passes come to an end.
+        """
+        while spans := self.spans(text):
+            text = _with_placeholders(text, spans)
+        return text
+
+
+def _with_placeholders(text: str, spans: list[Span]) -> str:
+    """Overlapping spans become one placeholder, with the name of the first."""
+    pieces, done = [], 0
+    for span in sorted(spans, key=lambda span: (span.start, -span.end)):
+        if span.start >= done:
+            pieces += [text[done : span.start], f"[{span.kind.upper()}]"]
+        done = max(done, span.end)
+    return "".join([*pieces, text[done:]])
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:

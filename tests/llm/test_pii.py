@@ -75,6 +75,27 @@ def test_each_kind_is_redacted(text, redacted):
     assert SCANNER.redact(text) == redacted
 
 
+@pytest.mark.parametrize(
+    ("text", "redacted"),
+    [
+        ("4111 1111 1111 1111 10.0.0.1", "[CARD] [IP]"),
+        ("10.0.0.1 4111-1111-1111-1111", "[IP] [CARD]"),
+        ("+44 20 7946 0958 4111 1111 1111 1111", "[LISTED_PHONE] [CARD]"),
+    ],
+)
+def test_a_card_hidden_by_the_digits_next_to_it_is_redacted(text, redacted):
+    assert SCANNER.redact(text) == redacted
+
+
+CUES = ["token=", "://", ":", "[at]", "[IP]", "tel ", " Street", "10.0.0.1", "4111 1111 1111 1111"]
+
+
+@settings(max_examples=2000, deadline=None)
+@given(st.lists(st.sampled_from(BITS + CUES), max_size=25).map("".join))
+def test_no_pattern_matches_a_redacted_text(text):
+    assert by_patterns(SCANNER.redact(text)) == []
+
+
 @pytest.mark.parametrize(
     "text",
     [
