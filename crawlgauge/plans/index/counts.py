@@ -6,20 +6,24 @@ from pyspark.sql import functions as F
 from crawlgauge.functions.common import string_array
 from crawlgauge.operators.ordering import top_k
 from crawlgauge.operators.selection import read_topics, rows_by_topic
-from crawlgauge.operators.skew import with_figures
+from crawlgauge.operators.skew import count_rows, with_figures
 from crawlgauge.plans.study import Study
 from crawlgauge.sources.results import PREVIEW_ROWS
 from crawlgauge.sources.workspace import materialize
 
+# A crawl's URLs are counted in this many lots, each of which offers one URL as an example.
+EXAMPLE_LOTS = 1024
+
 
 def topic_counts(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Count the topic's index rows in each crawl under study, and report a few of their URLs."""
     study = Study(spark, data_dir, **options)
-    urls = materialize(study.rows.groupBy("crawl", "url").count())
+    by_lot = study.rows.groupBy("crawl", F.pmod(F.xxhash64("url"), EXAMPLE_LOTS).alias("lot"))
+    lots = materialize(by_lot.agg(F.count("*").alias("n_rows"), F.min("url").alias("url")))
     listed = study.tables.crawl_rows
-    examples = top_k(urls, ["crawl"], ["url"], PREVIEW_ROWS).join(listed, "crawl")
+    examples = top_k(lots, ["crawl"], ["url"], PREVIEW_ROWS).join(listed, "crawl")
     study.store.report("topic_examples", examples.select("crawl", "url"))
-    counts = urls.groupBy("crawl").agg(F.sum("count").alias("n_pages"))
+    counts = lots.groupBy("crawl").agg(count_rows().alias("n_pages"))
     return listed.join(counts, "crawl", "left").select(
         "crawl",
         F.regexp_replace("crawl", "^CC-MAIN-", "").alias("label"),

@@ -2,7 +2,7 @@
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from crawlgauge.operators.selection import PAGE_KEY, record_locators
@@ -28,8 +28,11 @@ def explore_index(
         write_index_layout(study.tables.index, folder)
         study = replace(study, index_dir=folder)
     matches = record_locators(study.rows)
-    study.store.report("index_matches", matches.agg(F.count("*").alias("n_matches")))
-    study.store.report("index_preview", matches.orderBy("crawl", "url").limit(PREVIEW_ROWS))
+    # Choosing the preview passes over every match, so the same scan counts them.
+    seen = Observation()
+    counted = matches.observe(seen, F.count("*").alias("n_matches"))
+    study.store.report("index_preview", counted.orderBy("crawl", "url").limit(PREVIEW_ROWS))
+    study.store.report("index_matches", [seen.get])
     return matches
 
 

@@ -73,6 +73,29 @@ def test_exploring_lays_out_the_index_and_reports_matches(spark, data_dir, store
     assert [row["url"] for row in read_report(store.root, "index_preview")] == [A]
 
 
+def test_reports_count_all_matches_and_show_ten(spark, tmp_path_factory, store):
+    corpus = Corpus()
+    urls = [news_url(f"page-{number}") for number in range(40)]
+    for url in urls:
+        corpus.capture(url, copies=500 if url == urls[0] else 1)
+    folder = corpus.write(tmp_path_factory.mktemp("crowded"))
+
+    explore_index(spark, folder, output_dir=store.root)
+    assert read_report(store.root, "index_matches") == [{"n_matches": 539}]
+    assert len(read_report(store.root, "index_preview")) == 10
+
+    counts = topic_counts(spark, folder, crawls=[FIRST], output_dir=store.root)
+    assert_same_rows(counts, [(FIRST, "2020-10", 539)])
+    examples = {row["url"] for row in read_report(store.root, "topic_examples")}
+    assert len(examples) == 10 and examples <= set(urls)
+
+
+@pytest.mark.parametrize("crawls", [[EMPTY], []])
+def test_exploring_no_captures_reports_no_matches(spark, data_dir, store, crawls):
+    assert explore_index(spark, data_dir, crawls=crawls, output_dir=store.root).isEmpty()
+    assert read_report(store.root, "index_matches") == [{"n_matches": 0}]
+
+
 def test_counts_take_crawls_and_terms(spark, data_dir, store):
     options = {"crawls": [FIRST, EMPTY], "topic": Topic(url_terms=["COVID-A"])}
     counts = topic_counts(spark, data_dir, output_dir=store.root, **options)
