@@ -49,11 +49,19 @@ def publish_ranks(
     """Run :func:`pagerank` as a stage of a study."""
     linking = with_links(fetch.kept(study.metadata))
     n_links = linking.groupBy("crawl").agg(F.sum(F.col("n_rows") * count_links()).alias("n_links"))
-    edges = materialize(graph.with_weights(pruned_edges(study, pruning)))
+
+    def publish_graph() -> DataFrame:
+        edges = materialize(graph.with_weights(pruned_edges(study, pruning)))
+        ranks, _ = run_together(
+            study.spark,
+            lambda: study.publish(RANKED_VERTICES, rank(edges, reset, iterations)),
+            lambda: study.publish(RANKED_EDGES, edges),
+        )
+        return ranks
+
     ranks, *_ = run_together(
         study.spark,
-        lambda: study.publish(RANKED_VERTICES, rank(edges, reset, iterations)),
-        lambda: study.publish(RANKED_EDGES, edges),
+        publish_graph,
         lambda: study.report_fetch("pagerank", study.metadata, study.wat),
         lambda: study.store.report("pagerank_links", n_links),
     )
