@@ -8,6 +8,7 @@ from crawlgauge.operators.fetch import TextStep
 from crawlgauge.operators.selection import PAGE_KEY
 from crawlgauge.plans.datasets import KEYWORDS
 from crawlgauge.plans.study import Study
+from crawlgauge.sources.workspace import materialize
 
 NO_CANDIDATE = "no_candidate"
 
@@ -28,7 +29,8 @@ def page_keywords(
     one than ``max_similarity``.
     """
     study = Study(spark, data_dir, **options)
-    return publish_keywords(study, study.fetch_texts(listing_keywords(study, k, max_similarity)))
+    fetched = materialize(study.fetch_texts(listing_keywords(study, k, max_similarity)))
+    return publish_keywords(study, fetched)
 
 
 def listing_keywords(study: Study, k: int, max_similarity: float) -> TextStep:

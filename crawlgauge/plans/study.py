@@ -217,9 +217,8 @@ class Study:
     ) -> DataFrame:
         """Publish the topic rows whose text fetch succeeded, and report on the rest.
 
-        ``columns`` are computed for the published rows only.
+        ``fetched`` is read several times. ``columns`` are computed for the published rows only.
         """
-        fetched = materialize(fetched)
         found = fetch.kept(fetched)
         rows, _ = run_together(
             self.spark,
