@@ -7,13 +7,14 @@ Adjacent turns of one role share a block, in which each text keeps its own marke
 
 A marker inside a text or role gets a backslash after its ``<``, and so does a marker that already
 has backslashes there. Escaped text thus holds no marker, and removing one backslash restores it.
-Only Spark expressions are used.
+Rendering and reading use only Spark expressions.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crawlgauge.functions.common import bind
+from crawlgauge.llm.digests import digest_parts
 from crawlgauge.llm.expressions import text_or_empty
 from crawlgauge.operators.ordering import running_total
 from crawlgauge.operators.skew import lookup, mark_likely
@@ -82,39 +83,29 @@ def audit(formatted: DataFrame) -> DataFrame:
     """Read the result of ``format_conversations`` back, into figures for each conversation.
 
     ``turns_sha256`` digests ``role\\ntext\\n`` of every turn, and ``loss_sha256`` the text under
-    the mask. A digest runs over a whole conversation, so those of several parts are joined for it.
+    the mask. A conversation of several parts is digested part by part, and never put together.
     """
     text, turns = F.col("formatted"), F.col("turns")
     listed = F.transform(turns, lambda one: F.concat_ws("\n", one.role, one.text, F.lit("")))
-    parts = formatted.withColumn("turns", read_turns(text)).select(
+    texts = {"turns_sha256": F.array_join(listed, ""), "loss_sha256": F.col("loss")}
+    counts = {
+        "n_turns": F.size(turns),
+        "loss_chars": F.length("loss"),
+        "formatted_chars": F.length(text),
+    }
+    read = {"turns": read_turns(text), "loss": read_loss_text(text, F.col("loss_spans"))}
+    parts = formatted.withColumns(read).select(
         "conv_id",
         "part",
         "n_parts",
-        F.size(turns).cast("long").alias("n_turns"),
-        F.length(text).cast("long").alias("formatted_chars"),
-        F.array_join(listed, "").alias("listed"),
-        read_loss_text(text, F.col("loss_spans")).alias("loss"),
-    )
-    rejoined = (
-        parts.where(F.col("n_parts") > 1)
-        .groupBy("conv_id")
-        .agg(
-            F.sum("n_turns").alias("n_turns"),
-            F.sum("formatted_chars").alias("formatted_chars"),
-            F.sort_array(F.collect_list(F.struct("part", "listed", "loss"))).alias("parts"),
-        )
-        .withColumns({name: F.array_join(f"parts.{name}", "") for name in ("listed", "loss")})
-        .drop("parts")
-    )
-    whole = parts.where(F.col("n_parts") == 1).drop("part", "n_parts").unionByName(rejoined)
-    return whole.select(
-        "conv_id",
-        "n_turns",
-        F.sha2("listed", 256).alias("turns_sha256"),
-        F.length("loss").cast("long").alias("loss_chars"),
-        F.sha2("loss", 256).alias("loss_sha256"),
-        "formatted_chars",
+        *(value.alias(name) for name, value in texts.items()),
+        *(value.cast("long").alias(name) for name, value in counts.items()),
     )
+    is_whole = F.col("n_parts") == 1
+    short = parts.where(is_whole).withColumns({name: F.sha2(name, 256) for name in texts})
+    long = digest_parts(parts.where(~is_whole), "conv_id", "part", list(texts), list(counts))
+    order = ["conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"]
+    return short.select(order).union(long.select(order))
 
 
 def escape(text: Column) -> Column:
