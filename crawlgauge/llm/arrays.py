@@ -1,5 +1,7 @@
 """Arrow and numpy helpers for tasks that work through texts in slices of bounded size."""
 
+import ctypes
+import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -20,9 +22,24 @@ def cuts(sizes: np.ndarray, limit: int) -> Iterator[slice]:
 
 
 def text_cuts(texts: pa.Array, limit: int = SLICE_BYTES, row_bytes: int = 256) -> Iterator[slice]:
-    """Runs of about ``limit`` bytes of text, counting ``row_bytes`` more for each row."""
+    """Runs of about ``limit`` bytes of text, counting ``row_bytes`` more for each row.
+
+    The memory that the work on them has freed is released after the last one.
+    """
     sizes = pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64)
-    return cuts(sizes + row_bytes, limit)
+    yield from cuts(sizes + row_bytes, limit)
+    release_free_memory()
+
+
+def release_free_memory() -> None:
+    """Hand the pages that the allocators keep for reuse back to the operating system.
+
+    Spark keeps its Python workers between tasks and stages. Each would otherwise stay as large as
+    its largest batch made it, even while it is idle and others work.
+    """
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.pythonapi, "malloc_trim", None)):
+        trim(ctypes.c_size_t(0))
 
 
 def offsets_of(counts: np.ndarray) -> np.ndarray:
