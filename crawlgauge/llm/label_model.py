@@ -48,13 +48,17 @@ class LabelModel:
 
     def posterior(self, votes: np.ndarray) -> np.ndarray:
         """The probability of label 1 for each row of votes."""
+        return sigmoid(self.log_odds(votes))
+
+    def log_odds(self, votes: np.ndarray) -> np.ndarray:
+        """The log odds of label 1 for each row of votes."""
         votes = votes.astype(int)
         log_joint = np.log(self.joint[:, 0, 0].sum(axis=2))[:, votes[:, 0]]
         for voter, parent in enumerate(self.parents[1:], start=1):
             pair = self.joint[:, voter, parent]
             given_parent = pair / pair.sum(axis=1, keepdims=True)
             log_joint += np.log(given_parent)[:, votes[:, voter], votes[:, parent]]
-        return sigmoid(log_joint[1] - log_joint[0])
+        return log_joint[1] - log_joint[0]
 
     @property
     def accuracies(self) -> np.ndarray:

@@ -5,6 +5,7 @@
    how accurate and how correlated they are. Known labels anchor it.
 3. Its posteriors label a sample of all documents, on which a logistic regression over terms is
    trained. That picks up terms which no voter knows but which occur alongside known ones.
+   Every lexicon term and every pattern is a feature too, however rare it is in the sample.
 """
 
 from dataclasses import dataclass, replace
@@ -19,7 +20,7 @@ from crawlgauge.llm.examples import MAX_EXAMPLES, labelled_sample, usable_labels
 from crawlgauge.llm.label_model import LabelModel
 from crawlgauge.llm.network import minimise, sigmoid, smoothed_log_odds
 from crawlgauge.llm.terms import find_terms, telling_terms
-from crawlgauge.llm.voters import Voters
+from crawlgauge.llm.voters import N_MINED_VOTERS, Voters
 from crawlgauge.operators.skew import lookup
 from crawlgauge.sources.workspace import materialize_and_release
 
@@ -35,7 +36,7 @@ N_STEPS = 600
 
 @dataclass(frozen=True)
 class ToxicityClassifier:
-    """A weight for each telling term, and the voters and label model that it was learnt from."""
+    """A weight for each term, then for each pattern, and the voters and label model behind them."""
 
     terms: list[str]
     weights: np.ndarray
@@ -55,8 +56,9 @@ class ToxicityClassifier:
 
         Lexicons are mined from at most ``max_examples`` labelled documents, and the classifier is
         trained on at most as many weakly labelled ones. Votes are counted over all documents. Null
-        labels and ids are ignored, and the labels of a repeated id or text are averaged. If no term
-        is telling, every text gets the smoothed mean posterior as its score.
+        labels and ids are ignored, and the labels of a repeated id or text are averaged. Patterns,
+        and lexicon terms that are not telling in the sample, start from the weight that the label
+        model gives their voter, and keep it if the sample lacks them.
         """
         mined = telling_terms(labelled_sample(docs, labels, max_examples), VOTER_PRECISION)
         voters = replace(voters, mined=mined)
@@ -70,18 +72,21 @@ class ToxicityClassifier:
         sample = labelled_sample(docs, everyone, max_examples)
         examples = materialize_and_release(sample.withColumn("label", posterior("text")))
         terms = telling_terms(examples, FEATURE_PRECISION)
-        return cls(terms, *_fit_weights(examples, terms), voters, label_model)
+        others = sorted(set().union(*voters.lexicons.values()).difference(terms))
+        priors = np.append(np.zeros(len(terms)), _voter_weights(others, voters, label_model))
+        terms += others
+        return cls(terms, *_fit_weights(examples, terms, voters, priors), voters, label_model)
 
     def score(self, text: Column | str = "text") -> Column:
-        """The probability that a whole text is toxic, wherever in it the telling terms are.
+        """The probability that a whole text is toxic, wherever in it the terms and patterns are.
 
         A text without any of them, such as a null or empty one, gets the score of the bias alone.
         """
 
         @F.arrow_udf("double")
         def toxicity(texts: pa.Array) -> pa.Array:
-            hits = find_terms(texts, self.terms)
-            evidence = np.bincount(hits.texts, self.weights[hits.terms], len(texts))
+            owners, numbers = _find_features(texts, self.terms, self.voters)
+            evidence = np.bincount(owners, self.weights[numbers], len(texts))
             return pa.array(sigmoid(self.bias + evidence))
 
         return toxicity(text)
@@ -107,24 +112,47 @@ def _fit_label_model(docs: DataFrame, labels: DataFrame, voters: Voters) -> Labe
     return LabelModel.fit(patterns[:, None] & bits > 0, *texts_by_label)
 
 
-def _fit_weights(examples: DataFrame, terms: list[str]) -> tuple[np.ndarray, float]:
+def _voter_weights(terms: list[str], voters: Voters, label_model: LabelModel) -> np.ndarray:
+    """What each lexicon term, then each pattern, adds to the log odds of a text without votes."""
+    votes = np.zeros((len(terms) + len(voters.patterns), len(voters.names)), bool)
+    for voter, lexicon in enumerate(voters.lexicons.values(), start=N_MINED_VOTERS):
+        votes[: len(terms), voter] = np.isin(terms, lexicon)
+    votes[len(terms) :, N_MINED_VOTERS + len(voters.lexicons) :] = np.eye(len(voters.patterns))
+    return label_model.log_odds(votes) - label_model.log_odds(np.zeros_like(votes))
+
+
+def _find_features(
+    texts: pa.Array, terms: list[str], voters: Voters
+) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers of text and feature for each match, by text. Patterns follow the terms."""
+    hits = find_terms(texts, terms)
+    matched, patterns = np.nonzero(voters.match_patterns(texts))
+    owners, numbers = np.append(hits.texts, matched), np.append(hits.terms, len(terms) + patterns)
+    order = np.argsort(owners, kind="stable")
+    return owners[order], numbers[order]
+
+
+def _fit_weights(
+    examples: DataFrame, terms: list[str], voters: Voters, priors: np.ndarray
+) -> tuple[np.ndarray, float]:
     @F.arrow_udf("array<int>")
-    def term_numbers(texts: pa.Array) -> pa.Array:
-        hits = find_terms(texts, terms)
-        offsets = np.searchsorted(hits.texts, np.arange(len(texts) + 1))
-        return pa.ListArray.from_arrays(offsets, hits.terms.astype(np.int32))
+    def feature_numbers(texts: pa.Array) -> pa.Array:
+        owners, numbers = _find_features(texts, terms, voters)
+        offsets = np.searchsorted(owners, np.arange(len(texts) + 1))
+        return pa.ListArray.from_arrays(offsets, numbers.astype(np.int32))
 
-    table = examples.select(term_numbers("text").alias("terms"), "label").toArrow()
-    lists, labels = table["terms"].combine_chunks(), table["label"].to_numpy()
+    table = examples.select(feature_numbers("text").alias("features"), "label").toArrow()
+    lists, labels = table["features"].combine_chunks(), table["label"].to_numpy()
     owners, numbers = pc.list_parent_indices(lists).to_numpy(), lists.flatten().to_numpy()
-    weights, bias = np.zeros(len(terms)), np.array([smoothed_log_odds(labels)])
+    weights, bias = priors.copy(), np.array([smoothed_log_odds(labels)])
 
     def gradients() -> list[np.ndarray]:
         errors = sigmoid(bias + np.bincount(owners, weights[numbers], len(labels))) - labels
-        by_term = np.bincount(numbers, errors[owners], len(terms))
+        by_feature = np.bincount(numbers, errors[owners], len(weights))
+        pull = WEIGHT_PENALTY * (weights - priors)
         # As in the smoothed odds, one text of each label and without terms keeps the bias finite.
-        return [by_term + WEIGHT_PENALTY * weights, errors.sum() + 2 * sigmoid(bias) - 1]
+        return [by_feature + pull, errors.sum() + 2 * sigmoid(bias) - 1]
 
-    if terms:
+    if len(numbers):
         minimise([weights, bias], gradients, N_STEPS, rate=0.1)
     return weights, float(bias[0])

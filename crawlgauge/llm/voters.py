@@ -64,7 +64,12 @@ class Voters:
         chosen += [np.isin(terms, lexicon)[hits.terms] for lexicon in self.lexicons.values()]
 
         votes = [np.bincount(hits.texts[some], minlength=len(texts)) > 0 for some in chosen]
-        for pattern in self.patterns.values():
+        return np.column_stack([*votes, self.match_patterns(texts)])
+
+    def match_patterns(self, texts: pa.Array) -> np.ndarray:
+        """Whether each pattern (column) occurs anywhere in each text (row)."""
+        matches = np.zeros((len(texts), len(self.patterns)), bool)
+        for number, pattern in enumerate(self.patterns.values()):
             fires = pc.match_substring_regex(texts, pattern).fill_null(False)
-            votes.append(fires.to_numpy(zero_copy_only=False))
-        return np.column_stack(votes)
+            matches[:, number] = fires.to_numpy(zero_copy_only=False)
+        return matches

@@ -81,6 +81,19 @@ def test_slang_is_learnt_from_its_company_without_any_label(spark):
     assert 10 * plain < slang and both >= 0.3
 
 
+def test_patterns_and_rare_lexicon_words_raise_the_score(spark):
+    clean = [prose(60, seed) for seed in range(300)]
+    toxic = [f"{prose(60, seed)} stupid scum idiot" for seed in range(300, 320)]
+    toxic += [f"{prose(60, seed)} I will find you" for seed in range(320, 340)]
+    texts = [f"{text} You will find it, I hope." for text in clean + toxic]
+    labels = spark.createDataFrame([(at, int(at >= 300)) for at in range(len(texts))], LABELS)
+    classifier = ToxicityClassifier.fit(documents(spark, list(enumerate(texts))), labels)
+    probes = ["You will find it", "I will find you", "what a cretin", "drop dead"]
+    plain, threat, unseen_word, unseen_pattern = scores(spark, classifier, probes)
+    assert threat >= 0.3 > plain
+    assert min(unseen_word, unseen_pattern) > 2 * plain
+
+
 def test_odd_rows_get_a_score_and_mined_stems_reach_new_words(spark):
     clean = [(100 + seed, prose(60, seed)) for seed in range(200)]
     toxic = [(400 + n, f"{prose(60, n)} zorb{n}a zorb{n}b zorb{n}c") for n in range(30)]
