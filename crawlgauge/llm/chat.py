@@ -27,12 +27,15 @@ _MARKER_TAIL = r"(?=\\*+(?:/?turn|text)>)"
 def format_conversations(
     turns: DataFrame, trained_role: str = "assistant", turns_per_part: int = 1024
 ) -> DataFrame:
-    """``(conv_id, part, n_parts, formatted, loss_spans)`` from ``(conv_id, turn, role, text)``.
+    """Render ``(conv_id, turn, role, text)`` rows in the template.
 
+    The result is ``(conv_id, part, n_parts, formatted, loss_spans, open_role)``.
     ``loss_spans`` are the ``(start, end)`` in ``formatted`` of each text of the trained role, in
     code points with the end excluded. A conversation is one row, unless it has more than
     ``turns_per_part`` turns: then it continues in further rows, with ``part`` counting from 0. So
     no task has to gather a huge conversation, even if all its turns have one number or are copies.
+    The parts add up to the text of the whole: a block may run on into the next part, which then has
+    its role as ``open_role``. That is null in a part that starts with a block of its own.
 
     Every input row is a turn, repeated ones too. They are ordered by ``turn``, nulls last, and ties
     by role and text. A null role or text is empty, and null ids form one conversation. Other
@@ -51,18 +54,29 @@ def format_conversations(
         .groupBy("conv_id")
         .agg(F.collect_list("one").alias("turns"))
         .withColumns({"part": F.lit(0), "n_parts": F.lit(1)})
+        .withColumns(dict.fromkeys(("role_before", "role_after"), F.lit(None).cast("string")))
     )
     if not long_ids.isEmpty():
         parts = parts.unionByName(_cut_into_parts(marked.where(is_long), turns_per_part))
-    rendered = bind(_pieces(_merge_roles(_in_order(F.col("turns"))), trained_role), _concatenate)
+    before, after = F.col("role_before"), F.col("role_after")
+
+    def render(blocks: Column) -> Column:
+        rendered = bind(_pieces(blocks, trained_role, before, after), _concatenate)
+        return rendered.withField("open_role", F.when(blocks[0].role == before, before))
+
+    rendered = bind(_merge_roles(_in_order(F.col("turns"))), render)
     return parts.select("conv_id", "part", "n_parts", F.inline(F.array(rendered)))
 
 
-def read_turns(formatted: Column) -> Column:
-    """The ``(role, text)`` of every turn that went into a formatted text."""
+def read_turns(formatted: Column, open_role: Column | None = None) -> Column:
+    """The ``(role, text)`` of every turn that went into a formatted text.
+
+    Turns that continue a block of the part before have the ``open_role``, or null without one.
+    """
 
     def turns_of(fields: Column) -> Column:
-        role = unescape(F.substring(fields[0], len(OPEN) + 1, F.length(fields[0]))).alias("role")
+        named = unescape(F.substring(fields[0], len(OPEN) + 1, F.length(fields[0])))
+        role = F.when(fields[0] != "", named).otherwise(open_role).alias("role")
         texts = F.slice(fields, 2, F.size(fields))
         return F.transform(texts, lambda text: F.struct(role, unescape(text).alias("text")))
 
@@ -93,7 +107,10 @@ def audit(formatted: DataFrame) -> DataFrame:
         "loss_chars": F.length("loss"),
         "formatted_chars": F.length(text),
     }
-    read = {"turns": read_turns(text), "loss": read_loss_text(text, F.col("loss_spans"))}
+    read = {
+        "turns": read_turns(text, F.col("open_role")),
+        "loss": read_loss_text(text, F.col("loss_spans")),
+    }
     parts = formatted.withColumns(read).select(
         "conv_id",
         "part",
@@ -122,6 +139,7 @@ def _cut_into_parts(turns: DataFrame, size: int) -> DataFrame:
     """``(conv_id, part, turns, n_parts)`` with ``size`` consecutive turns in all but the last part.
 
     Copies of a turn travel as one row with their number, and each part repeats its share of them.
+    A part also gets the turns next to it, with no share, for ``role_before`` and ``role_after``.
     """
     counted = materialize(turns.groupBy("conv_id", "one").count())
     count, end, part = F.col("count"), F.col("end"), F.col("part")
@@ -129,18 +147,24 @@ def _cut_into_parts(turns: DataFrame, size: int) -> DataFrame:
     share = F.least(end, (part + 1) * size) - F.greatest(start, part * size)
     n_parts = F.ceil(F.sum(count) / size).cast("int").alias("n_parts")
     copies = F.transform("shares", lambda some: F.array_repeat(some.one, some.n_copies))
+    touched = F.sequence(F.floor((start - 1) / size), F.floor(end / size))
     # Inside a struct, a null id is a key like any other.
     keyed = counted.withColumn("key", F.struct("conv_id"))
     parts = (
         running_total(keyed, ["key"], _order(F.col("one")), count, "end")
-        .withColumn("part", F.explode(F.sequence(F.floor(start / size), F.floor((end - 1) / size))))
+        .withColumn("part", F.explode(touched))
         .groupBy("conv_id", "part")
-        .agg(F.collect_list(F.struct("one", share.cast("int").alias("n_copies"))).alias("shares"))
+        .agg(
+            F.collect_list(F.struct("one", share.cast("int").alias("n_copies"))).alias("shares"),
+            F.max(F.when(start < part * size, F.col("one.role"))).alias("role_before"),
+            F.max(F.when(end > (part + 1) * size, F.col("one.role"))).alias("role_after"),
+        )
+        .withColumn("turns", F.flatten(copies))
     )
     numbers = F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_parts") - 1))
     totals = counted.groupBy("conv_id").agg(n_parts).withColumn("part", numbers)
     return lookup(parts, totals, ["conv_id", "part"]).select(
-        "conv_id", part.cast("int"), F.flatten(copies).alias("turns"), "n_parts"
+        "conv_id", part.cast("int"), "turns", "n_parts", "role_before", "role_after"
     )
 
 
@@ -170,19 +194,22 @@ def _merge_roles(turns: Column) -> Column:
     return F.aggregate(turns, F.array().cast("array<struct<role:string,texts:array<string>>>"), add)
 
 
-def _pieces(blocks: Column, trained_role: str) -> Column:
-    """The output as a list of ``(chars, is_trained)``."""
+def _pieces(blocks: Column, trained_role: str, before: Column, after: Column) -> Column:
+    """The output as a list of ``(chars, is_trained)``, between turns of these roles, if any."""
 
     def piece(chars: Column, is_trained: Column | bool = False) -> Column:
         return F.struct(chars.alias("chars"), F.lit(is_trained).alias("is_trained"))
 
-    def of_block(block: Column) -> Column:
+    def of_block(block: Column, at: Column) -> Column:
         is_trained = block.role == trained_role
         texts = F.transform(
             block.texts, lambda text: F.array(piece(F.lit(TEXT)), piece(escape(text), is_trained))
         )
-        head = piece(F.concat(F.lit(OPEN), escape(block.role)))
-        return F.concat(F.array(head), F.flatten(texts), F.array(piece(F.lit(CLOSE))))
+        is_open = (at == 0) & (block.role == before)
+        stays_open = (at == F.size(blocks) - 1) & (block.role == after)
+        head = piece(F.when(is_open, "").otherwise(F.concat(F.lit(OPEN), escape(block.role))))
+        tail = piece(F.when(stays_open, "").otherwise(CLOSE))
+        return F.concat(F.array(head), F.flatten(texts), F.array(tail))
 
     return F.flatten(F.transform(blocks, of_block))
 

@@ -67,6 +67,19 @@ def test_a_huge_conversation_continues_in_further_rows(spark):
     assert_same_rows(audit(formatted).drop("formatted_chars"), digests(rows))
 
 
+def test_a_run_of_one_role_stays_one_block_across_parts(spark):
+    roles = ["user"] * 3 + ["assistant"] * 7 + [None] * 3 + ["user"] * 2
+    rows = [(1, turn, role, str(turn)) for turn, role in enumerate(roles)]
+    rows += [(None, 0, "assistant", "again")] * 7
+    turns = spark.createDataFrame(rows, SCHEMA)
+    whole, cut = format_conversations(turns), format_conversations(turns, turns_per_part=3)
+    joined = defaultdict(str)
+    for row in sorted(cut.collect(), key=lambda row: row.part):
+        joined[row.conv_id] += row.formatted
+    assert joined == {row.conv_id: row.formatted for row in whole.collect()}
+    assert_same_rows(audit(cut), audit(whole))
+
+
 def test_parts_stay_small_whatever_the_turn_numbers(spark):
     rows = [(1, 7, "user", str(number)) for number in range(250)]
     rows += [(None, None, "assistant", "again")] * 247 + [(None, 0, "user", "first")] * 3
