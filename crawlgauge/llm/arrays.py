@@ -1,7 +1,5 @@
 """Arrow and numpy helpers for tasks that work through texts in slices of bounded size."""
 
-import ctypes
-import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -10,6 +8,8 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from crawlgauge.memory import release_free_memory
+
 SLICE_BYTES = 2 << 20
 
 
@@ -31,17 +31,6 @@ def text_cuts(texts: pa.Array, limit: int = SLICE_BYTES, row_bytes: int = 256) -
     release_free_memory()
 
 
-def release_free_memory() -> None:
-    """Hand the pages that the allocators keep for reuse back to the operating system.
-
-    Spark keeps its Python workers between tasks and stages. Each would otherwise stay as large as
-    its largest batch made it, even while it is idle and others work.
-    """
-    pa.default_memory_pool().release_unused()
-    if sys.platform == "linux" and (trim := getattr(ctypes.pythonapi, "malloc_trim", None)):
-        trim(ctypes.c_size_t(0))
-
-
 def offsets_of(counts: np.ndarray) -> np.ndarray:
     """Where each of consecutive runs of these lengths starts, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(counts, dtype=np.int64)])

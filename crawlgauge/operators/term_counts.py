@@ -20,6 +20,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from crawlgauge.functions.text import TOKEN_CHARACTERS
+from crawlgauge.memory import release_free_memory
 
 SENTENCE_END = r"\n|[.!?] "
 MIN_TERM_LENGTH = 3
@@ -69,10 +70,12 @@ def _per_text(count: Callable, fields: str, stop_words: Sequence[str]) -> Callab
     def count_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         stops = pa.array(stop_words, pa.string())
         for batch in batches:
-            texts = batch.fill_null("")
-            group = np.cumsum(pc.binary_length(texts).to_numpy()) // GROUP_BYTES
-            for start, end in pairwise([*np.flatnonzero(_changes(group)), len(texts)]):
-                yield _structs(count(_Tokens(texts[start:end], stops)))
+            group = np.cumsum(pc.binary_length(batch).fill_null(0).to_numpy()) // GROUP_BYTES
+            for start, end in pairwise([*np.flatnonzero(_changes(group)), len(batch)]):
+                # Filling the nulls of a mere slice would reserve room for all texts of the batch.
+                texts = batch.take(np.arange(start, end)).fill_null("")
+                yield _structs(count(_Tokens(texts, stops)))
+                release_free_memory()
 
     return F.arrow_udf(count_texts, f"struct<{fields}>")
 

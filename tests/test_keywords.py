@@ -6,6 +6,7 @@ import re
 import statistics
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
 from crawlgauge.operators import keywords, term_counts
@@ -78,6 +79,16 @@ def test_no_text_affects_another(spark, monkeypatch):
     assert_same_rows(keywords.term_statistics(texts, STOP_WORDS), together)
 
 
+def test_counting_holds_no_copy_of_its_batch(monkeypatch):
+    monkeypatch.setattr(term_counts.F, "arrow_udf", lambda function, _: function)
+    batch = pa.array([None, *["mask rules " + "x" * 4000] * 8000])
+    before, n_texts = pa.total_allocated_bytes(), 0
+    for counts in term_counts.count_phrases(iter([batch]), STOP_WORDS, 3):
+        n_texts += len(counts)
+        assert pa.total_allocated_bytes() - before < batch.nbytes / 2
+    assert n_texts == len(batch)
+
+
 def term_weights(terms):
     counts = [term.tf for term in terms if not term.is_stop]
     weights = {}
