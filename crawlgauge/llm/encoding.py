@@ -97,6 +97,8 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """
     data, offsets = raw_bytes(texts)
     before_solid = _STARTS_SOLID[data[1:]]
+    # What follows a text's last byte belongs to the next text.
+    before_solid[offsets[(offsets > 0) & (offsets < len(data))] - 1] = False
     is_break = (data[:-1] == ord("\n")) & before_solid
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[:-2] = is_break | (data[:-1] == ord(" ")) & before_solid

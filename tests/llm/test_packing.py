@@ -84,6 +84,12 @@ def encoders():
     return packing._load_encoder(definition), Tokenizer.from_buffer(definition).encode
 
 
+def test_white_space_at_the_end_is_not_cut_by_the_next_text(encoders):
+    by_word, whole = encoders
+    texts = ["\n\n", "'", "end\n\n", "", "next"]
+    assert by_word(pa.array(texts)).to_pylist() == [whole(text).ids for text in texts]
+
+
 @settings(max_examples=300, deadline=None)
 @given(TEXTS)
 def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(encoders, texts):
