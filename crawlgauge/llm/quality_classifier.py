@@ -11,6 +11,7 @@ from crawlgauge.llm.arrays import as_lists
 from crawlgauge.llm.examples import MAX_EXAMPLES, labelled_sample
 from crawlgauge.llm.network import Network
 from crawlgauge.llm.random_indexing import N_FEATURES, learn_vectors, pool
+from crawlgauge.memory import release_free_memory
 
 THRESHOLD = 0.7
 
@@ -46,6 +47,8 @@ class QualityClassifier:
         )
         features = examples["features"].combine_chunks().flatten().to_numpy()
         network = Network.fit(features.reshape(-1, N_FEATURES), examples["label"].to_numpy())
+        del examples, features
+        release_free_memory()
         return cls(vectors, network)
 
     def score(self, text: Column | str = "text") -> Column:

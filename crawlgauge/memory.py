@@ -1,4 +1,4 @@
-"""The memory of Spark's Python workers."""
+"""The memory of Spark's Python processes."""
 
 import ctypes
 import sys
@@ -10,7 +10,8 @@ def release_free_memory() -> None:
     """Hand the pages that the allocators keep for reuse back to the operating system.
 
     Spark keeps its Python workers between tasks and stages. Each would otherwise stay as large as
-    its largest batch made it, even while it is idle and others work.
+    its largest batch made it, even while it is idle and others work. So would the process that
+    submits the jobs, once it has fitted a model.
     """
     pa.default_memory_pool().release_unused()
     if sys.platform == "linux" and (trim := getattr(ctypes.pythonapi, "malloc_trim", None)):
