link_target_coverage: join only targets that the index may hold

Symptom: Every link target was shuffled and sorted to look up its URL, although kept targets need no lookup and many others are in no crawl.
Evidence: On 0.04 GB of input, 277,481 targets (13.7 MB) were shuffled to meet 17,947 known URLs.
Fix: Store the known URLs once and test the targets against their Bloom filter, whose size has a fixed bound. Only discarded targets that pass go to the exact join; the others get their status in place.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 411 -> 378 s, shuffle 1.34 -> 0.86 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.42 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 235 -> 105 MB; at 6 GB of input CPU 1108 -> 1011 s, shuffle 8.57 -> 5.10 GB, spill 0.00 -> 0.00 GB, read 2.51 -> 2.51 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 503 -> 243 MB; with hot keys, at 1 GB of input CPU 355 -> 400 s, shuffle 1.34 -> 0.86 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.42 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 235 -> 105 MB.

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crawlgauge.operators import graph
-from crawlgauge.operators.skew import key_filter, lookup
+from crawlgauge.operators.skew import key_filter, lookup, mark_likely
 from crawlgauge.plans.links.structure import all_edges
 from crawlgauge.plans.study import Study
 from crawlgauge.sources.workspace import materialize
@@ -34,9 +34,9 @@ def link_target_coverage(spark: SparkSession, data_dir: str, **options) -> DataF
 def _with_status(targets: DataFrame, index: DataFrame, topic: Topic) -> DataFrame:
     # Few of the index's URLs are targets, and the others are dropped at the scan. The rest shrink
     # to one row per URL, whose lists are no longer than the list of crawls.
-    crawl = F.col("crawl")
-    known = (
-        index.transform(key_filter(targets.where(F.col("out_degree") == 0).select("url")))
+    crawl, is_discarded = F.col("crawl"), F.col("out_degree") == 0
+    known = materialize(
+        index.transform(key_filter(targets.where(is_discarded).select("url")))
         .groupBy("url")
         .agg(
             F.collect_set(crawl).alias("indexed_in"),
@@ -50,7 +50,14 @@ def _with_status(targets: DataFrame, index: DataFrame, topic: Topic) -> DataFram
         .when(F.col("indexed_in").isNotNull(), "other_crawl")
         .otherwise("unindexed")
     )
-    return lookup(targets, known, ["url"], "left").withColumn("status", status)
+    # Targets that are kept, or surely not in the index, get their status without being shuffled.
+    marked = mark_likely(targets, known.select("url"), "_likely")
+    needs_index = is_discarded & F.coalesce("_likely", F.lit(False))
+    return (
+        lookup(marked.where(needs_index), known, ["url"], "left")
+        .unionByName(marked.where(~needs_index), allowMissingColumns=True)
+        .withColumn("status", status)
+    )
 
 
 def _count_by_status(targets: DataFrame) -> DataFrame:

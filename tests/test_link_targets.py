@@ -1,5 +1,9 @@
 """The statuses of made-up link targets, against values worked out by hand."""
 
+import pytest
+
+from crawlgauge.operators import skew
+from crawlgauge.plans.links import targets
 from crawlgauge.plans.links.targets import STATUSES, link_target_coverage
 from tests.compare import assert_same_rows
 from tests.corpus import FIRST, LAST, SECOND, Corpus, news_url
@@ -28,3 +32,34 @@ def test_each_target_gets_the_first_status_that_fits(spark, tmp_path):
     last = [(LAST, status, n, n, float(n)) for status, n in zip(STATUSES, (0, 0, 0, 1, 0))]
     assert_same_rows(link_target_coverage(spark, data_dir), first + last)
     assert_same_rows(link_target_coverage(spark, data_dir, crawls=[FIRST]), first)
+
+
+def test_only_targets_that_the_index_may_hold_are_joined(spark, tmp_path, monkeypatch):
+    corpus, page, sport, joined = Corpus(), news_url("a"), "https://www.example.uk/sport", []
+    corpus.page(page, "", [page, sport, *(f"https://out.org/{n}" for n in range(50))])
+    corpus.capture(sport)
+
+    def note_and_join(rows, *arguments):
+        joined.append(rows)
+        return skew.lookup(rows, *arguments)
+
+    monkeypatch.setattr(targets, "lookup", note_and_join)
+    coverage = link_target_coverage(spark, corpus.write(tmp_path))
+    assert_same_rows(coverage.select("status", "n_links"), zip(STATUSES, (1, 0, 1, 0, 50)))
+    assert_same_rows(joined[0].select("url"), [(sport,)])
+
+
+@pytest.mark.parametrize("filter_words", [1, skew.FILTER_WORDS])
+def test_full_filters_and_odd_index_rows_change_no_status(
+    spark, tmp_path, monkeypatch, filter_words
+):
+    monkeypatch.setattr(skew, "FILTER_WORDS", filter_words)
+    corpus, page = Corpus(), news_url("a")
+    indexed, outside = ([f"https://{host}/{n}" for n in range(100)] for host in ("in.uk", "x.org"))
+    corpus.page(page, "", [*indexed, *outside, "https://in.uk/no-crawl", None], copies=2)
+    for url in indexed:
+        corpus.capture(url, copies=2)
+    corpus.capture("https://in.uk/no-crawl")["crawl"] = None
+    corpus.capture(outside[0])["url"] = None
+    expected = [(FIRST, name, n, n, n / 201) for name, n in zip(STATUSES, (0, 0, 100, 1, 100))]
+    assert_same_rows(link_target_coverage(spark, corpus.write(tmp_path)), expected)
