link_target_coverage: shuffle pages instead of their links

Symptom: Every link was shuffled with both its URLs only to drop repeats. That scattered a page's links over the tasks, so its URL was shuffled from each of them again to count degrees.
Evidence: On 0.04 GB of input, dropping repeats wrote 33.5 MB (580,233 rows) and counting degrees 27.0 MB, of 102 MB in all.
Fix: Partition the pages by crawl and source before their links become rows. Repeated links, and a page's repeated hosts, are then found by a sort in place, which can spill. All jobs on the unpruned graph share this.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 411 -> 378 s, shuffle 1.34 -> 0.86 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.42 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 235 -> 105 MB; at 6 GB of input CPU 1108 -> 1011 s, shuffle 8.57 -> 5.10 GB, spill 0.00 -> 0.00 GB, read 2.51 -> 2.51 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 503 -> 243 MB; with hot keys, at 1 GB of input CPU 355 -> 400 s, shuffle 1.34 -> 0.86 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.42 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 235 -> 105 MB.

@@ -5,7 +5,7 @@ Where a function takes ``by``, those columns tell the graphs apart instead of ``
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crawlgauge.functions.urls import url_host
@@ -34,8 +34,8 @@ def prune(links: DataFrame, mode: str = "closed", sources: DataFrame | None = No
         likely = edges.transform(key_filter(sources)).distinct()
         return lookup(likely, sources, ["crawl", "dst"])
     if mode == "self":
-        edges = edges.where(F.col("src").eqNullSafe(F.col("dst")))
-    return edges.distinct()
+        return edges.where(F.col("src").eqNullSafe(F.col("dst"))).distinct()
+    return edges.withColumn("_first", _is_first_link_to("dst")).where("_first").drop("_first")
 
 
 def with_weights(
@@ -78,8 +78,9 @@ def host_edges(edges: DataFrame) -> DataFrame:
     return (
         edges.select("crawl", "src", F.inline(F.array(hosts)))
         .where(F.col("src_host") != F.col("dst_host"))
+        .withColumn("_first", _is_first_link_to("dst_host"))
         .groupBy("crawl", "src_host", "dst_host")
-        .agg(F.count("*").alias("n_links"), F.count_distinct("src").alias("n_pages"))
+        .agg(F.count("*").alias("n_links"), F.count_if("_first").alias("n_pages"))
     )
 
 
@@ -96,3 +97,12 @@ def short_vertex_key(url: str, by: Sequence[str] = BY_CRAWL) -> Column:
 def digest(value: Column) -> Column:
     """128 bits of SHA-256: short, yet free of collisions even among trillions of values."""
     return F.substring(F.unhex(F.sha2(value, 256)), 1, 16)
+
+
+def _is_first_link_to(target: str) -> Column:
+    """True for exactly one of a page's links to each ``target``.
+
+    On links that are partitioned by source this takes one sort, where a distinct aggregate would
+    hold two hash tables in the same task.
+    """
+    return F.row_number().over(Window.partitionBy("src", "crawl", target).orderBy(target)) == 1

@@ -10,6 +10,7 @@ from crawlgauge.operators.components import connected_components
 from crawlgauge.operators.links import extract_links, with_links
 from crawlgauge.operators.skew import repeat_rows
 from crawlgauge.plans.study import Study
+from crawlgauge.session import shuffle_partitions
 from crawlgauge.sources.workspace import materialize
 
 BY_MODE_AND_CRAWL = ("mode", "crawl")
@@ -84,8 +85,15 @@ def approx_heavy_link_targets(
 
 
 def all_edges(study: Study) -> DataFrame:
-    """A study's distinct edges, unpruned."""
-    return graph.prune(extract_links(fetch.kept(study.fetch_metadata())), "none")
+    """A study's distinct edges, unpruned.
+
+    Pages are shuffled by source before their links become rows, so repeats are dropped and sources
+    counted in place. The fetch leaves one row per file and URL, however often the index has it.
+    """
+    pages = fetch.kept(study.fetch_metadata())
+    # Pages take fewer bytes than their edges, so partitions merged by size would hold too many.
+    by_source = pages.repartition(shuffle_partitions(study.spark), "crawl", "src")
+    return graph.prune(extract_links(by_source), "none")
 
 
 def pruned_edges(study: Study, mode: str = "closed") -> DataFrame:

@@ -42,6 +42,25 @@ def test_pruning(spark, mode, kept):
     assert_same_rows(edges, [("one", *edge) for edge in kept.split()])
 
 
+def test_unpruned_edges_keep_nulls_and_lose_only_repeats(spark):
+    values = ("a", "A", "", None)
+    edges = [(crawl, src, dst) for crawl in ("one", None) for src in values for dst in values]
+    edges += [("one", "only null", None), ("one", "no null", "a")]
+    links = spark.createDataFrame(edges * 3, "crawl string, src string, dst string")
+    assert_same_rows(graph.prune(links, "none"), edges)
+    assert graph.prune(links.limit(0), "none").isEmpty()
+
+
+def test_a_page_counts_once_for_each_host_that_it_links_to(spark):
+    sources = ("http://a.uk/1", "https://A.uk/2", "no host", None)
+    targets = ("http://b.uk/", "http://c.uk/", "https://me@B.uk:1", "http://a.uk/", "", None)
+    crawls = ("one", None)
+    rows = [(crawl, src, dst) for crawl in crawls for src in sources for dst in targets]
+    edges = spark.createDataFrame(rows, "crawl string, src string, dst string")
+    counts = [("a.uk", "b.uk", 4, 2), ("a.uk", "c.uk", 2, 2)]
+    assert_same_rows(graph.host_edges(edges), [(c, *row) for c in crawls for row in counts])
+
+
 def test_bad_parameters_are_refused(spark):
     edges = edge_table(spark, GRAPHS)
     with pytest.raises(ValueError, match="mode"):

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from crawlgauge.operators import fetch, ordering, pagerank, skew
 from crawlgauge.operators.validation import find_faults
 from crawlgauge.plans.emotions.labelling import keyword_emotions
-from crawlgauge.plans.links.structure import page_degrees, pruned_edges
+from crawlgauge.plans.links.structure import all_edges, page_degrees, pruned_edges
 from crawlgauge.plans.study import Study
 from crawlgauge.sources.tables import MAX_SMALL_ROWS_SETTING, collect_small
 from crawlgauge.sources.workspace import shared_folder
@@ -35,6 +35,11 @@ def shuffled_columns(formatted_plan):
     return " ".join(re.findall(r"\) Exchange\nInput.*", formatted_plan))
 
 
+def shuffle_keys(simple_plan):
+    keys = re.findall(r"Exchange hashpartitioning\((.*), \d+\)", simple_plan)
+    return [re.sub(r"#\d+", "", columns) for columns in keys]
+
+
 def largest_task_share(rows):
     sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
     return max(sizes) / sum(sizes)
@@ -122,6 +127,22 @@ def test_expensive_steps_run_once(spark, odd_dir, plan):
     assert text.count("ArrowEvalPython") == text.count("regexp_extract_all") == 1
 
 
+def test_unpruned_links_are_shuffled_by_page(spark, odd_dir, plan):
+    keys = shuffle_keys(plan(all_edges(Study(spark, odd_dir)), "simple"))
+    assert keys[0] == "crawl, src" and not any("dst" in columns for columns in keys)
+
+
+@pytest.mark.parametrize(
+    "setting", ["shuffle.partitions", "adaptive.coalescePartitions.initialPartitionNum"]
+)
+def test_links_of_one_host_to_one_target_fill_all_partitions(spark, tmp_path, configure, setting):
+    configure({f"spark.sql.{setting}": "20"})
+    corpus = Corpus()
+    for number in range(1000):
+        corpus.page(news_url(str(number)), "", ["https://out.org/"])
+    assert largest_task_share(all_edges(Study(spark, corpus.write(tmp_path)))) < 0.1
+
+
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_a_lookup_splits_a_hot_key(spark, configure, how):
     configure(UNMERGED_PARTITIONS)
