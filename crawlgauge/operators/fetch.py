host_link_graph: drop links within a host before any shuffle

Symptom: Links that stay on their page's host were shuffled, resolved and made distinct, and only then discarded.
Evidence: On 0.04 GB of input, the parsed records took 23.7 MB to reach their pages, and the pages 17.6 MB to be grouped by source.
Fix: Drop links that cannot leave the host where the records are parsed. Relative links stay if the page's base lies on another host, and the exact comparison of hosts still follows.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 328 -> 316 s, shuffle 1.03 -> 0.50 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.30 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 222 -> 105 MB; at 6 GB of input CPU 902 -> 798 s, shuffle 6.24 -> 2.93 GB, spill 0.00 -> 0.00 GB, read 1.81 -> 1.81 GB, longest task 14 -> 22 s, peak JVM execution memory of a task 478 -> 210 MB; with hot keys, at 1 GB of input CPU 295 -> 314 s, shuffle 1.03 -> 0.50 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.30 GB, longest task 6 -> 9 s, peak JVM execution memory of a task 222 -> 105 MB.

@@ -37,6 +37,9 @@ FILE_BLOCK_BYTES = 64 << 10
 # Adds columns that it computes from the column ``text``, which may be null, and keeps every row.
 TextStep = Callable[[DataFrame], DataFrame]
 
+# Leaves out of the column ``wat``, which may be null, what a job doesn't need, and keeps every row.
+MetadataStep = Callable[[DataFrame], DataFrame]
+
 _RECORD_KEY = ("path", "url", "ordinal")
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crawlgauge.functions.urls import is_valid_link, resolve_url
+from crawlgauge.functions.urls import is_valid_link, resolve_url, url_host
 
 HEADER_ORIGIN = "header"
 
@@ -55,6 +55,29 @@ def with_links(metadata: DataFrame) -> DataFrame:
     return metadata.dropna(how="all", subset=["content_location", *LIST_ORIGINS.values()])
 
 
+def drop_internal_links(parsed: DataFrame) -> DataFrame:
+    """Drop the links that can't lead to another host from the ``wat`` of parsed records.
+
+    Links aren't resolved for this, so a few internal ones stay, and an emptied list still gives
+    a self-loop. The edges between different hosts don't change.
+    """
+    wat = F.col("wat")
+    hosts = {
+        "_own_host": url_host(wat["src"]),
+        "_base_host": url_host(page_base(wat["src"], wat["base"])),
+    }
+
+    def may_leave(link: Column) -> Column:
+        # Only a link with "//" can name a host. Any other has the host of the base, or none.
+        host = F.when(link.contains("//"), url_host(link)).otherwise(F.col("_base_host"))
+        return ~host.eqNullSafe(F.col("_own_host"))
+
+    narrowed = wat
+    for name in LIST_ORIGINS.values():
+        narrowed = narrowed.withField(name, F.filter(wat[name], may_leave))
+    return parsed.withColumns(hosts).withColumn("wat", narrowed).drop(*hosts)
+
+
 def page_base(url: Column, declared: Column) -> Column:
     """The URL that a page's links are relative to: its declared base if valid, else its own."""
     return F.when(is_valid_link(declared), resolve_url(url, declared)).otherwise(url)

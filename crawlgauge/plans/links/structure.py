@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from crawlgauge.operators import fetch, graph
 from crawlgauge.operators.components import connected_components
-from crawlgauge.operators.links import extract_links, with_links
+from crawlgauge.operators.links import drop_internal_links, extract_links, with_links
 from crawlgauge.operators.skew import repeat_rows
 from crawlgauge.plans.study import Study
 from crawlgauge.session import shuffle_partitions
@@ -49,7 +49,7 @@ def page_degrees(spark: SparkSession, data_dir: str, **options) -> DataFrame:
 
 def host_link_graph(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Show per crawl which other sites the topic's publishers link to."""
-    return graph.host_edges(all_edges(Study(spark, data_dir, **options)))
+    return graph.host_edges(all_edges(Study(spark, data_dir, **options), drop_internal_links))
 
 
 def link_components(spark: SparkSession, data_dir: str, **options) -> DataFrame:
@@ -84,13 +84,13 @@ def approx_heavy_link_targets(
     )
 
 
-def all_edges(study: Study) -> DataFrame:
-    """A study's distinct edges, unpruned.
+def all_edges(study: Study, *steps: fetch.MetadataStep) -> DataFrame:
+    """A study's distinct edges, unpruned but for the links that ``steps`` drop from the records.
 
     Pages are shuffled by source before their links become rows, so repeats are dropped and sources
     counted in place. The fetch leaves one row per file and URL, however often the index has it.
     """
-    pages = fetch.kept(study.fetch_metadata())
+    pages = fetch.kept(study.fetch_metadata(*steps))
     # Pages take fewer bytes than their edges, so partitions merged by size would hold too many.
     by_source = pages.repartition(shuffle_partitions(study.spark), "crawl", "src")
     return graph.prune(extract_links(by_source), "none")

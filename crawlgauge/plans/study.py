@@ -182,9 +182,15 @@ class Study:
         """The pages that have a text, with its ``word_frequency``."""
         return self.texts(word_frequency=self.frequency)
 
-    def fetch_metadata(self) -> DataFrame:
-        """Every page with its parsed metadata, or the reason why it has none."""
-        return fetch.fetch_metadata(self.pages, self.wat.read(fetch.parse_metadata))
+    def fetch_metadata(self, *steps: fetch.MetadataStep) -> DataFrame:
+        """Every page with its parsed metadata, or the reason why it has none.
+
+        Steps narrow the parsed records before those are shuffled.
+        """
+        parsed = self.wat.read(fetch.parse_metadata)
+        for step in steps:
+            parsed = step(parsed)
+        return fetch.fetch_metadata(self.pages, parsed)
 
     @cached_property
     def metadata(self) -> DataFrame:

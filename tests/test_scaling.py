@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from crawlgauge.operators import fetch, ordering, pagerank, skew
 from crawlgauge.operators.validation import find_faults
 from crawlgauge.plans.emotions.labelling import keyword_emotions
-from crawlgauge.plans.links.structure import all_edges, page_degrees, pruned_edges
+from crawlgauge.plans.links.structure import all_edges, host_link_graph, page_degrees, pruned_edges
 from crawlgauge.plans.study import Study
 from crawlgauge.sources.tables import MAX_SMALL_ROWS_SETTING, collect_small
 from crawlgauge.sources.workspace import shared_folder
@@ -127,6 +127,13 @@ def test_expensive_steps_run_once(spark, odd_dir, plan):
     assert text.count("ArrowEvalPython") == text.count("regexp_extract_all") == 1
 
 
+def test_the_host_graph_drops_internal_links_before_any_shuffle(spark, odd_dir, plan):
+    text = plan(host_link_graph(spark, odd_dir), "simple")
+    (parsing,) = (stage for stage in text.split("Exchange") if "from_json" in stage)
+    assert "_own_host" in parsing and text.count("from_json") == 1
+    assert shuffle_keys(text)[:2] == ["crawl, src_host, dst_host", "crawl, src"]
+
+
 def test_unpruned_links_are_shuffled_by_page(spark, odd_dir, plan):
     keys = shuffle_keys(plan(all_edges(Study(spark, odd_dir)), "simple"))
     assert keys[0] == "crawl, src" and not any("dst" in columns for columns in keys)
