@@ -4,10 +4,23 @@ from itertools import product
 
 from crawlgauge.operators import graph
 from crawlgauge.operators.links import drop_internal_links
-from crawlgauge.plans.links.structure import all_edges, host_link_graph
+from crawlgauge.plans.links.structure import all_edges, host_link_graph, page_degrees
 from crawlgauge.plans.study import Study
 from tests.compare import assert_same_rows, tuples
-from tests.corpus import Corpus, entries, news_url, wat_json
+from tests.corpus import FIRST, SECOND, Corpus, entries, news_url, wat_json
+
+
+def test_degrees_merge_all_captures_that_name_one_source(spark, tmp_path):
+    corpus, a, b, c = Corpus(), *map(news_url, "abc")
+    corpus.page(a, "", [b, b, "covid-b", None], copies=3)
+    corpus.page(a, "", [b, ""], file=1)
+    corpus.capture(news_url("moved"), file=2)
+    corpus.metadata(news_url("moved"), wat_json(a, {"Links": entries(b, c)}), file=2)
+    corpus.page(a, "", [], SECOND)
+    corpus.capture(a)["crawl"] = None
+    expected = [(FIRST, a, 1, 3, True), (FIRST, b, 1, 0, False), (FIRST, c, 1, 0, False)]
+    expected += [(SECOND, a, 1, 1, True), (None, a, 0, 1, False), (None, b, 1, 0, False)]
+    assert_same_rows(page_degrees(spark, corpus.write(tmp_path)), expected)
 
 
 def test_internal_links_leave_the_records(spark, tmp_path):

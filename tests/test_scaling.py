@@ -134,6 +134,11 @@ def test_the_host_graph_drops_internal_links_before_any_shuffle(spark, odd_dir,
     assert shuffle_keys(text)[:2] == ["crawl, src_host, dst_host", "crawl, src"]
 
 
+def test_degrees_are_counted_where_the_pages_lie(spark, odd_dir, plan):
+    keys = shuffle_keys(plan(page_degrees(spark, odd_dir), "simple"))
+    assert keys[:2] == ["crawl, id", "crawl, src"]
+
+
 def test_unpruned_links_are_shuffled_by_page(spark, odd_dir, plan):
     keys = shuffle_keys(plan(all_edges(Study(spark, odd_dir)), "simple"))
     assert keys[0] == "crawl, src" and not any("dst" in columns for columns in keys)
